@@ -1,0 +1,38 @@
+"""Sets of numbered months as bits in a few long columns, which `bit_or` can unite."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Leaves room to compute 2**62 in a signed long.
+_MONTHS_PER_WORD = 62
+
+
+@dataclass(frozen=True)
+class MonthSets:
+    """The layout of sets over the months from `first` through `last`."""
+
+    first: int
+    last: int
+
+    def _word_starts(self) -> range:
+        return range(self.first, self.last + 1, _MONTHS_PER_WORD)
+
+    def columns(self, name: str) -> list[str]:
+        return [f"{name}_{number}" for number in range(len(self._word_starts()))]
+
+    def span(self, first: Column, last: Column) -> list[Column]:
+        """The words of the set from `first` through `last`, which must be in that order."""
+
+        def bit(position: Column) -> Column:
+            within_word = F.least(F.greatest(position, F.lit(0)), F.lit(_MONTHS_PER_WORD))
+            return F.call_function("shiftleft", F.lit(1).cast("long"), within_word)
+
+        return [bit(last + 1 - start) - bit(first - start) for start in self._word_starts()]
+
+    def holds(self, name: str, month: Column) -> Column:
+        """Whether the set in `columns(name)` has the month. A null word is empty."""
+        position = month - self.first
+        word = F.get(F.array(*self.columns(name)), (position / _MONTHS_PER_WORD).cast("int"))
+        return F.bit_get(word, position % _MONTHS_PER_WORD).eqNullSafe(1)

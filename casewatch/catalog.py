@@ -23,6 +23,7 @@ QUERIES: dict[str, Query] = {
         report_runs.time_registration_report,
         report_runs.no_activity_report,
         report_runs.report_csv_export,
+        report_runs.report_workbook_export,
         snapshot.source_snapshot_load,
         export_ingest.case_export_ingest,
         export_ingest.case_date_coercion,

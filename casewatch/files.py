@@ -18,6 +18,12 @@ def _resolve(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
+def uri(spark: SparkSession, location: str) -> str:
+    """The location with its scheme and authority, for code that does not go through Hadoop."""
+    system, path = _resolve(spark, location)
+    return system.makeQualified(path).toUri().toASCIIString()
+
+
 def is_file(spark: SparkSession, location: str) -> bool:
     system, path = _resolve(spark, location)
     return system.isFile(path)

@@ -25,6 +25,7 @@ from casewatch.plans.reports import (
 )
 from casewatch.session import materialize, output_folder
 from casewatch.sinks.report_folder import PARQUET, Csv, ReportFolder, ReportFormat
+from casewatch.sinks.workbook import Workbook
 from casewatch.sources.schemas import CASE_KEY
 from casewatch.sources.tables import CaseTables, Source
 
@@ -162,7 +163,20 @@ def report_csv_export(
     spark: SparkSession, source: Source, output: Location | None = None, run_date: date = defaults.RUN_DATE
 ) -> DataFrame:
     """Export all unclosed cases as CSV files for spreadsheets, and return the cells read back as text."""
+    return _export_unclosed_cases(spark, source, output, run_date, Csv())
+
+
+def report_workbook_export(
+    spark: SparkSession, source: Source, output: Location | None = None, run_date: date = defaults.RUN_DATE
+) -> DataFrame:
+    """Export all unclosed cases as spreadsheet workbooks, and return the rows read back from them."""
+    return _export_unclosed_cases(spark, source, output, run_date, Workbook())
+
+
+def _export_unclosed_cases(
+    spark: SparkSession, source: Source, output: Location | None, run_date: date, form: ReportFormat
+) -> DataFrame:
     tables = CaseTables(spark, source)
-    folder = ReportFolder(spark, output_folder(spark, output), run_date, UNCLOSED_CASES, Csv())
+    folder = ReportFolder(spark, output_folder(spark, output), run_date, UNCLOSED_CASES, form)
     folder.write(report_rows(tables.cases.where(is_unclosed()), tables.details))
     return folder.read()

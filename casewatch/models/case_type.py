@@ -2,28 +2,25 @@
 
 from datetime import date
 
-from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewatch import defaults
 from casewatch.functions.dates import day
 from casewatch.functions.text import normalized_or_null
-from casewatch.models.features import term_facts, with_features, words
+from casewatch.models.classifier import classify
+from casewatch.models.features import term_facts, words
 from casewatch.operators.fold import Facts, largest, present, smallest
 from casewatch.plans.case_facts import per_case
 from casewatch.session import materialize
 from casewatch.sources.schemas import CASE_KEY
 from casewatch.sources.tables import CaseTables, Source
 
-# The case system has about a dozen types. This keeps the model small should the column fill with free text.
-MAX_TYPES = 100
-
 
 def case_type_inference(spark: SparkSession, source: Source, run_date: date = defaults.RUN_DATE) -> DataFrame:
     """Every case with the type that its details agree on, if any, and the type that its title suggests.
 
-    Naive Bayes learns in one pass from the cases opened over a year before the run date.
+    The model learns from the cases opened over a year before the run date.
     """
     tables = CaseTables(spark, source)
     case_type = normalized_or_null("sagsart")
@@ -37,16 +34,5 @@ def case_type_inference(spark: SparkSession, source: Source, run_date: date = de
     cases = facts.where("is_case").select(
         CASE_KEY, known_type.alias("known_type"), is_training.alias("is_training"), "terms"
     )
-    return _with_predicted_type(materialize(cases)).select(CASE_KEY, "known_type", "is_training", "predicted_type")
-
-
-def _with_predicted_type(cases: DataFrame) -> DataFrame:
-    training = cases.where("is_training")
-    commonest = training.groupBy("known_type").count().orderBy(F.desc("count"), "known_type").take(MAX_TYPES)
-    if not commonest:
-        return cases.withColumn("predicted_type", F.lit(None).cast("string"))
-    types = F.lit([row.known_type for row in commonest])
-    examples = training.withColumn("label", F.array_position(types, F.col("known_type")) - 1).where("label >= 0")
-    model = NaiveBayes(smoothing=0.03).fit(with_features(examples))
-    predicted = model.transform(with_features(cases))
-    return predicted.withColumn("predicted_type", F.get(types, F.col("prediction").cast("int")))
+    typed = classify(materialize(cases), "known_type", shrinkage=1)
+    return typed.select(CASE_KEY, "known_type", "is_training", F.col("predicted").alias("predicted_type"))

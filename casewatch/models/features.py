@@ -1,19 +1,15 @@
-"""Turning a case's texts into features, and the scorer that the yes-or-no models share.
+"""Turning a case's texts into a set of terms.
 
-Terms are hashed into a fixed number of features. That bounds both the model and the feature set
-of a case, however many rows or words it has, and gives unseen values a place.
+Terms are hashed into a fixed range. That bounds the set of a case, however many rows or words it has.
 """
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casewatch.operators.fold import Facts, distinct_values
 from casewatch.sources.schemas import CASE_KEY
 
-FEATURES = 2**16
+TERM_RANGE = 2**20
 
 
 def words(name: str) -> Column:
@@ -25,28 +21,7 @@ def term_facts(rows: DataFrame, **terms: Column) -> Facts:
     """`terms`: the distinct hashed terms of all of a case's rows. Equal terms of different kinds differ."""
 
     def hashed(kind: str) -> Column:
-        return F.transform(terms[kind], lambda term: F.pmod(F.hash(F.lit(kind), term), F.lit(FEATURES)))
+        return F.transform(terms[kind], lambda term: F.pmod(F.hash(F.lit(kind), term), F.lit(TERM_RANGE)))
 
     one_per_row = rows.select(CASE_KEY, F.explode(F.concat(*map(hashed, terms))).alias("term"))
     return Facts(one_per_row, terms=distinct_values(F.col("term")))
-
-
-def with_features(cases: DataFrame) -> DataFrame:
-    return HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True).transform(cases)
-
-
-def with_probability(cases: DataFrame, outcome: str, name: str, *, shrinkage: float, steps: int) -> DataFrame:
-    """Fit a logistic regression on the rows marked `is_training`, and add every row's chance of the outcome.
-
-    `shrinkage` weighs the prior against one training case, so it matters less as the data grows.
-    If the training rows do not show both outcomes, every row gets their smoothed rate.
-    """
-    cases = with_features(cases).withColumn("_outcome", F.col(outcome).cast("double"))
-    training = cases.where("is_training")
-    examples, positives = training.agg(F.count("*"), F.count_if(outcome)).first()
-    if positives in (0, examples):
-        return cases.withColumn(name, F.lit((positives + 1) / (examples + 2)))
-    regression = LogisticRegression(
-        labelCol="_outcome", regParam=shrinkage / examples, standardization=False, maxIter=steps
-    )
-    return regression.fit(training).transform(cases).withColumn(name, vector_to_array("probability")[1])

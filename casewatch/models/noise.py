@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewatch.models.features import term_facts, with_probability, words
+from casewatch.models.classifier import chance_of_true, classify
+from casewatch.models.features import term_facts, words
 from casewatch.operators.fold import Facts, largest, present
 from casewatch.plans.case_facts import per_case
 from casewatch.session import materialize
@@ -28,5 +29,5 @@ def noise_case_classifier(spark: SparkSession, source: Source) -> DataFrame:
     label = F.col("review.is_noise")
     is_training = label.isNotNull() & ~F.substring(CASE_KEY, -1, 1).isin(*HELD_OUT_DIGITS)
     cases = facts.where("is_case").select(CASE_KEY, label.alias("label"), is_training.alias("is_training"), "terms")
-    scored = with_probability(materialize(cases), "label", "score", shrinkage=0.5, steps=12)
-    return scored.select(CASE_KEY, "label", "is_training", "score")
+    scored = classify(materialize(cases), "label", shrinkage=1)
+    return scored.select(CASE_KEY, "label", "is_training", chance_of_true().alias("score"))

@@ -9,7 +9,8 @@ from casewatch import defaults
 from casewatch.functions.dates import day
 from casewatch.functions.predicates import caseworker, lacks_closing_date
 from casewatch.functions.text import normalized_or_null
-from casewatch.models.features import term_facts, with_probability, words
+from casewatch.models.classifier import chance_of_true, classify
+from casewatch.models.features import term_facts, words
 from casewatch.operators.fold import Facts, any_row, largest, present, smallest
 from casewatch.plans.case_facts import per_case
 from casewatch.session import materialize
@@ -46,5 +47,6 @@ def stall_risk_scores(spark: SparkSession, source: Source, run_date: date = defa
         F.when(opened < F.add_months(F.lit(run_date), -12), stalled).alias("stalled"),
         "terms",
     )
-    scored = with_probability(materialize(cases), "stalled", "risk", shrinkage=8, steps=12)
-    return scored.select(CASE_KEY, opened, "is_training", "stalled", "risk")
+    # No single word decides whether a case stalls, so the weights are held close to zero.
+    scored = classify(materialize(cases), "stalled", shrinkage=8)
+    return scored.select(CASE_KEY, opened, "is_training", "stalled", chance_of_true().alias("risk"))

@@ -102,10 +102,6 @@ def unattended_cases(spark: SparkSession, source: Source) -> DataFrame:
         .when(~F.col("is_active"), "left")
     )
     # The staff list is joined first, because that discards most rows before they are shuffled by case.
-    unattended = (
-        tables.cases.select(CASE_KEY, "tilstand", caseworker())
-        .join(staff, "sagsbehandler", "left")
-        .withColumn("reason", reason)
-        .where(F.col("reason").isNotNull())
-    )
+    staffed = look_up(tables.cases.select(CASE_KEY, "tilstand", caseworker()), staff, "sagsbehandler", "left")
+    unattended = staffed.withColumn("reason", reason).where(F.col("reason").isNotNull())
     return open_rows(unattended, tables.details).select(CASE_KEY, "sagsbehandler", "reason", "team").distinct()

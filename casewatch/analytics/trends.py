@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from casewatch import defaults
 from casewatch.functions.dates import day, months_since, whole_months
-from casewatch.functions.month_sets import MonthSets
 from casewatch.functions.predicates import is_time_registration, is_unclosed
 from casewatch.operators.changes import TRACKING_COLUMNS, last_changes, live_rows
-from casewatch.operators.fold import Facts, Measure, any_row, largest, present, smallest, stack, sum_or_zero
+from casewatch.operators.fold import Facts, any_row, largest, present, smallest, stack, sum_or_zero
 from casewatch.operators.joins import look_up
+from casewatch.operators.number_sets import NumberSets
 from casewatch.plans.case_facts import per_case
 from casewatch.plans.work import work_changes, work_rows
 from casewatch.sources.schemas import CASE_CHANGES, CASE_KEY, TASK_CHANGES
@@ -62,18 +62,15 @@ def findings_backfill(
 ) -> DataFrame:
     """For each past month end, the open cases with a task running, and those with only time registration.
 
-    A task runs from its start date until the day before it finished. Each row's month ends become
-    a bit set, so the rows are shuffled once and not once per month.
+    A task runs from its start date until the day before it finished. Its status is not looked at,
+    because that only tells how it stands today.
     """
     tables, months = CaseTables(spark, source), whole_months(start, run_date)
-    sets = MonthSets(first=-1, last=months - 1)
+    sets = NumberSets(first=-1, last=months - 1)
 
     def last_month_before(name: str) -> Column:
         return F.coalesce(months_since(start, day(name)) - 1, F.lit(months))
 
-    def union_of(name: str, words: list[Column]) -> dict[str, Measure]:
-        return {column: Measure(word, F.bit_or) for column, word in zip(sets.columns(name), words)}
-
     tasks = tables.tasks.where(F.col("startdato").isNotNull()).select(
         CASE_KEY,
         months_since(start, day("startdato")).alias("first"),
@@ -81,14 +78,13 @@ def findings_backfill(
         is_time_registration().alias("registers_time"),
     )
     first, last = F.col("first"), F.col("last")
-    running = sets.span(first, last)
     facts = per_case(
         Facts(
             tasks.where(first <= last),
             first=smallest(F.greatest(first, F.lit(0))),
             last=largest(F.least(last, F.lit(months - 1))),
-            **union_of("running", running),
-            **union_of("working", [F.when(~F.col("registers_time"), word) for word in running]),
+            **sets.union("running", first, last),
+            **sets.union("working", first, last, where=~F.col("registers_time")),
         ),
         Facts(tables.details, open_until=largest(last_month_before("afslutningsdato"))),
     )

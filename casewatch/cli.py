@@ -63,7 +63,7 @@ def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     run = ReportRun(spark, _source(options), options.output, options.run_date, form=FORMATS[options.format])
-    run.write_one(options.name)
+    run.write([options.name])
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:

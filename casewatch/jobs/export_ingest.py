@@ -69,8 +69,7 @@ def case_export_ingest(spark: SparkSession, source: Source, output: files.Locati
 
 
 def _add_new_lines(table: StoredTable, lines: DataFrame) -> None:
-    version = table.version
-    table.add(lines.join(table.read(), _LINE_KEY, "left_anti"), 0 if version is None else version + 1)
+    table.add(lines.join(table.read(), _LINE_KEY, "left_anti"))
 
 
 def case_date_coercion(spark: SparkSession, source: Source) -> DataFrame:

@@ -3,15 +3,17 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casewatch import defaults, files
 from casewatch.functions.dates import day
 from casewatch.operators.changes import live_rows, newest_per_key
-from casewatch.operators.fold import stack
+from casewatch.operators.fold import Facts, stack
 from casewatch.operators.joins import look_up
+from casewatch.operators.number_sets import NumberSets
 from casewatch.operators.ranges import with_range_number
+from casewatch.plans.case_facts import per_case
 from casewatch.plans.work import work_changes, work_rows
 from casewatch.session import materialize, output_folder
 from casewatch.sinks.stored_table import StoredTable
@@ -80,29 +82,42 @@ def findings_ledger(
 
 
 def findings_per_run(tasks: DataFrame, task_changes: DataFrame, run_dates: Sequence[date]) -> DataFrame:
-    """The cases flagged by each run, numbered from 0, from one pass over the tasks.
+    """The cases flagged by each run, numbered from 0, from one pass over the tasks."""
+    runs, run = NumberSets(first=0, last=len(run_dates) - 1), F.col("run")
+    first, last = F.col("first_run"), F.col("last_run")
+    facts = Facts(
+        _work_with_runs(tasks, task_changes, run_dates),
+        **runs.union("has_work", first, last),
+        **runs.union("has_other_work", first, last, where=~F.col("registers_time")),
+    )
+    return (
+        per_case(facts)
+        .withColumn("run", F.explode(F.sequence(F.lit(runs.first), F.lit(runs.last))))
+        .where(runs.holds("has_work", run) & ~runs.holds("has_other_work", run))
+        .select(run, CASE_KEY)
+    )
+
+
+def _work_with_runs(tasks: DataFrame, task_changes: DataFrame, run_dates: Sequence[date]) -> DataFrame:
+    """Each state in which a task was in progress, with the first and the last run that see it.
 
     A run sees the snapshot and the changes logged before its date. So a snapshot row holds until
     the first run that sees a change of its task, and from then on the last change seen does.
     """
-    runs, seen_from = len(run_dates), F.col("seen_from")
+    runs, first = len(run_dates), F.col("first_run")
     logged = task_changes.where(day("logged_at") < run_dates[-1])
-    changes = work_changes(with_range_number(logged, F.date_add(day("logged_at"), 1), run_dates, "seen_from"), seen_from)
-
-    seen = changes.withColumn("run", F.explode(F.sequence(seen_from, F.lit(runs - 1))))
-    changed = live_rows(newest_per_key(seen, ["task_id", "run"], ["changed_at", "change_id"]))
-
-    first_changes = changes.groupBy("task_id").agg(F.min(seen_from).alias("seen_from"))
-    holds_until = F.coalesce(seen_from, F.lit(runs)) - 1
-    unchanged = (
-        look_up(work_rows(tasks), first_changes, "task_id", "left")
-        .where(holds_until >= 0)
-        .withColumn("run", F.explode(F.sequence(F.lit(0), holds_until)))
+    changes = work_changes(with_range_number(logged, F.date_add(day("logged_at"), 1), run_dates, "first_run"), first)
+
+    # The window holds one row per run at most, however often a task changed.
+    so_far = Window.partitionBy("task_id").orderBy(first)
+    state = F.struct("changed_at", "change_id", "is_deleted", CASE_KEY, "registers_time")
+    changed = (
+        newest_per_key(changes, ["task_id", "first_run"], ["changed_at", "change_id"])
+        .withColumns({"state": F.max(state).over(so_far), "last_run": F.lead(first, default=runs).over(so_far) - 1})
+        .select("state.*", first, "last_run")
     )
-    return (
-        stack(unchanged, changed)
-        .groupBy("run", CASE_KEY)
-        .agg(F.bool_and("registers_time").alias("is_flagged"))
-        .where("is_flagged")
-        .select("run", CASE_KEY)
+    first_changes = changes.groupBy("task_id").agg(F.min(first).alias("replaced_in"))
+    unchanged = look_up(work_rows(tasks), first_changes, "task_id", "left").withColumns(
+        {"first_run": F.lit(0), "last_run": F.coalesce("replaced_in", F.lit(runs)) - 1}
     )
+    return stack(unchanged, live_rows(changed))

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import date
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from casewatch.functions.predicates import is_unclosed
 from casewatch.functions.rules import ExclusionRule
 from casewatch.functions.text import LOOSE, TextMode
 from casewatch.jobs.retry import RetryPolicy
-from casewatch.operators.fold import stack
+from casewatch.operators.fold import stack, sum_or_zero
 from casewatch.plans.layout import report_rows
 from casewatch.plans.reports import (
     DAILY_REPORTS,
@@ -23,20 +22,14 @@ from casewatch.plans.reports import (
     report_named,
     reported_rows,
 )
-from casewatch.session import materialize, output_folder
+from casewatch.session import output_folder
 from casewatch.sinks.report_folder import PARQUET, Csv, ReportFolder, ReportFormat
 from casewatch.sinks.workbook import Workbook
 from casewatch.sources.schemas import CASE_KEY
 from casewatch.sources.tables import CaseTables, Source
 
 UNCLOSED_CASES = "unclosed_cases"
-
-
-class WrittenReport(NamedTuple):
-    report: str
-    folder: str
-    row_count: int
-    case_count: int
+_SUMMARY_SCHEMA = "report string, folder string, row_count long, case_count long"
 
 
 class ReportRun:
@@ -67,26 +60,31 @@ class ReportRun:
     def folder(self, name: str) -> ReportFolder:
         return ReportFolder(self._spark, self._output, self._run_date, name, self._form)
 
-    def write_one(self, name: str) -> ReportFolder:
-        rows = self._load([name])
-        folder = self.folder(name)
-        folder.write(rows)
-        return folder
-
-    def write_all(self, names: Sequence[str]) -> list[WrittenReport]:
-        """Load and join the sources once, so that all reports show the same data, and write each."""
-        rows = materialize(self._load(names))
-        cases = rows.select(CASE_KEY, *names).distinct().agg(*[F.count_if(name).alias(name) for name in names]).first()
-        folders = {name: self.folder(name) for name in names}
-        return [
-            WrittenReport(name, folder.name, folder.write(rows.where(F.col(name))), cases[name])
-            for name, folder in folders.items()
-        ]
+    def write(self, names: Sequence[str]) -> DataFrame:
+        """Write the named reports from one load of the sources, and return their rows for `summarize`.
 
-    def _load(self, names: Sequence[str]) -> DataFrame:
+        The rows are computed before any folder is touched, so a failing source destroys no earlier report.
+        """
         reports = [report_named(name) for name in names]
         tables = CaseTables(self._spark, self._source)
-        return reported_rows(tables, reports, tables.rules if self._rules is None else self._rules, self._mode)
+        rows = reported_rows(tables, reports, tables.rules if self._rules is None else self._rules, self._mode)
+        for name in names:
+            self.folder(name).write(rows.where(F.col(name)))
+        return rows
+
+    def summarize(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
+        """One row per report with its folder, rows and cases."""
+        figures = [
+            F.struct(
+                F.lit(name).alias("report"),
+                F.lit(self.folder(name).name).alias("folder"),
+                sum_or_zero(F.when(F.col(name), F.col("count"))).alias("row_count"),
+                F.count_if(name).alias("case_count"),
+            )
+            for name in names
+        ]
+        cases = rows.groupBy(CASE_KEY, *names).count()
+        return cases.agg(F.array(*figures).alias("reports")).select(F.inline("reports"))
 
 
 def daily_report_run(
@@ -106,11 +104,8 @@ def daily_report_run(
     stopped one left and keeps the reports consistent with each other.
     """
     run = ReportRun(spark, source, output, run_date, rules=rules, form=form)
-    written = retry.run(lambda: run.write_all(reports)) or []
-    summary = F.array(*[F.struct(*map(F.lit, report)) for report in written]).cast(
-        "array<struct<report: string, folder: string, row_count: long, case_count: long>>"
-    )
-    return spark.range(1, numPartitions=1).select(F.inline(summary))
+    rows = retry.run(lambda: run.write(reports))
+    return spark.createDataFrame([], _SUMMARY_SCHEMA) if rows is None else run.summarize(rows, reports)
 
 
 def rows_per_case_number(
@@ -132,7 +127,9 @@ def single_report_run(
     form: ReportFormat = PARQUET,
 ) -> DataFrame:
     """The manual run: write one report by name, leave the others alone, and return what was written."""
-    return ReportRun(spark, source, output, run_date, rules=rules, form=form).write_one(report).read()
+    run = ReportRun(spark, source, output, run_date, rules=rules, form=form)
+    run.write([report])
+    return run.folder(report).read()
 
 
 def time_registration_report(

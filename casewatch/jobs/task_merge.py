@@ -1,9 +1,11 @@
 """Keeping a stored copy of the task table current from its change feed."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from casewatch import files
-from casewatch.operators.changes import TRACKING_COLUMNS, apply_changes, live_rows, start_tracking, tracked_schema
+from casewatch.operators.changes import apply_changes, last_changes, live_rows, start_tracking, tracked_schema
 from casewatch.session import output_folder
 from casewatch.sinks.stored_table import StoredTable
 from casewatch.sources.schemas import SCHEMAS, TASK_CHANGES, TASKS
@@ -11,18 +13,19 @@ from casewatch.sources.tables import CaseTables, Source
 
 
 def stored_tasks(spark: SparkSession, output: files.Location) -> StoredTable:
-    return StoredTable(spark, files.child(output, "tasks"), tracked_schema(SCHEMAS[TASKS]))
+    merge = partial(apply_changes, key="task_id")
+    return StoredTable(spark, files.child(output, "tasks"), tracked_schema(SCHEMAS[TASKS]), merge)
 
 
 def task_changes_merge(spark: SparkSession, source: Source, output: files.Location | None = None) -> DataFrame:
     """Upsert and delete tasks by id in the stored table, and return it.
 
-    The first run stores the task snapshot. Later runs may bring any part of the feed, in any order.
-    The merge is written as a new version, so the earlier one stays readable if it stops.
+    The first run stores the task snapshot. Later runs may bring any part of the feed, in any order,
+    and write only each task's last change. If a run stops, the earlier version stays readable.
     """
     tables = CaseTables(spark, source)
     target = stored_tasks(spark, output_folder(spark, output))
     if target.version is None:
         target.replace(start_tracking(tables.tasks))
-    target.replace(apply_changes(target.read(), tables.read(TASK_CHANGES), "task_id"))
-    return live_rows(target.read()).drop(*TRACKING_COLUMNS)
+    target.add(last_changes(tables.read(TASK_CHANGES).drop("logged_at"), "task_id"))
+    return live_rows(target.read()).select(SCHEMAS[TASKS].names)

@@ -9,7 +9,7 @@ from casewatch import defaults, files
 from casewatch.analytics.workload import assignments
 from casewatch.operators.ranking import top_per_group
 from casewatch.plans.case_facts import only_time_registration
-from casewatch.session import output_folder
+from casewatch.session import output_folder, shuffle_partitions
 from casewatch.sinks.report_folder import dated_name, replacing_writer
 from casewatch.sources.schemas import CASE_KEY
 from casewatch.sources.tables import CaseTables, Source
@@ -37,7 +37,9 @@ def caseworker_worklists(
 
     folder = files.child(output_folder(spark, output), dated_name(run_date, "worklists"))
     filed = lists.withColumn("caseworker", _folder_name(F.col("sagsbehandler")))
-    replacing_writer(filed.sortWithinPartitions("caseworker", "list_no")).partitionBy("caseworker").parquet(folder)
+    # The lists are small but many, so their files are shared out among the tasks whatever their size.
+    shared_out = filed.repartition(shuffle_partitions(spark), "caseworker").sortWithinPartitions("caseworker", "list_no")
+    replacing_writer(shared_out).partitionBy("caseworker").parquet(folder)
     return spark.read.schema(filed.schema).parquet(folder).drop("caseworker")
 
 

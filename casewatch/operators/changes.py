@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType, TimestampNTZType
 
-from casewatch.operators.joins import drop_keys, keep_keys
+from casewatch.operators.joins import drop_keys
 
 _TRACKING_FIELDS = [
     StructField("change_id", LongType()),
@@ -50,7 +50,8 @@ def start_tracking(snapshot: DataFrame) -> DataFrame:
 def apply_changes(tracked: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """The tracked table with all rows of each changed key replaced by its last change."""
     changes = changes.select(tracked.columns)
-    rivals = keep_keys(tracked.where(F.col("change_id").isNotNull()), changes, key)
+    # Only snapshot rows can repeat a key, so those written by a change need no care for hot keys.
+    rivals = tracked.where(F.col("change_id").isNotNull()).join(changes.select(key).distinct(), key, "left_semi")
     return drop_keys(tracked, changes, key).unionByName(last_changes(changes.unionByName(rivals), key))
 
 

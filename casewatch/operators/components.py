@@ -53,10 +53,11 @@ def _pick_leaders(edges: DataFrame, pass_number: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    # Both sides of these joins are shuffled afresh, so adaptive execution splits a hub's partition.
+    """The edges between the leaders of each edge's two ends."""
+    moved = edges
     for end in ("a", "b"):
-        edges = edges.join(leaders.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("leader", end)
-    return _simple(edges)
+        moved = look_up(moved, leaders.toDF(end, f"{end}_leader"), end, sampled=edges)
+    return _simple(moved.select(F.col("a_leader").alias("a"), F.col("b_leader").alias("b")))
 
 
 def _follow(earlier: DataFrame, later: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casewatch.operators.skew import HotKey, find_hot_keys, scatter, value_for
+from casewatch.operators.skew import HotKey, find_hot_keys, scatter, value_for, will_be_broadcast
 
 _SLICE = "_slice"
 _MATCHED = "_matched"
@@ -20,17 +20,23 @@ _LEFT, _RIGHT = 0, 1
 
 def _sliced(rows: DataFrame, key: str, hot: Sequence[HotKey], side: int | None) -> DataFrame:
     """Deal out the hot keys that are split on this side, and copy all other hot keys."""
-    dealt = value_for(F.col(key), {one.value: one.slices for one in hot if one.side == side})
-    copied = value_for(F.col(key), {one.value: one.slices for one in hot if one.side != side})
-    slices = F.when(dealt.isNotNull(), F.array(F.pmod(scatter(rows), dealt).cast("int"))).otherwise(
-        F.sequence(F.lit(0), F.coalesce(copied, F.lit(1)) - 1)
-    )
-    return rows.withColumn(_SLICE, F.explode(slices))
+    dealt = {one.value: one.slices for one in hot if one.side == side}
+    copied = {one.value: one.slices for one in hot if one.side != side}
+    own_slice = F.coalesce(scatter(rows, value_for(F.col(key), dealt)), F.lit(0)) if dealt else F.lit(0)
+    if not copied:
+        return rows.withColumn(_SLICE, own_slice)
+    every_slice = F.sequence(F.lit(0), value_for(F.col(key), copied) - 1)
+    return rows.withColumn(_SLICE, F.explode(F.coalesce(every_slice, F.array(own_slice))))
+
 
+def look_up(
+    rows: DataFrame, unique: DataFrame, key: str, how: str = "inner", sampled: DataFrame | None = None
+) -> DataFrame:
+    """Join rows to a table with one row per key. `how` is inner, left, left_semi or left_anti.
 
-def look_up(rows: DataFrame, unique: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join rows to a table with one row per key. `how` is inner, left, left_semi or left_anti."""
-    hot = find_hot_keys(key, rows)
+    Hot keys are sought in the rows, or in `sampled` if that has the same keys and is cheaper to read.
+    """
+    hot = [] if will_be_broadcast(unique) else find_hot_keys(key, rows if sampled is None else sampled)
     if not hot:
         return rows.join(unique, key, how)
     return _sliced(rows, key, hot, _LEFT).join(_sliced(unique, key, hot, None), [key, _SLICE], how).drop(_SLICE)
@@ -49,16 +55,26 @@ def drop_keys(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
 def pair_rows(left: DataFrame, right: DataFrame, key: str, within: DataFrame | None = None) -> DataFrame:
     """Inner join of two tables that may both repeat a key.
 
-    `within`, a table with one row per key, limits the pairs to its keys and adds its columns.
+    `within`, a stored table with one row per key, limits the pairs to its keys and adds its columns.
+    It is applied to both sides first, so if it is small, only the rows that it keeps are shuffled.
     """
     left, right = (side.where(F.col(key).isNotNull()) for side in (left, right))
     hot = find_hot_keys(key, left, right)
-    on = [key]
-    if hot:
-        left, right = _sliced(left, key, hot, _LEFT), _sliced(right, key, hot, _RIGHT)
-        on.append(_SLICE)
+    if hot and within is not None:
+        # A key that is huge on both sides must not be copied to every slice only to be discarded.
+        values = {one.value for one in hot}
+        unwanted = values - {row[key] for row in within.where(F.col(key).isin(values)).select(key).collect()}
+        left, right = (side.where(~F.col(key).isin(unwanted)) for side in (left, right))
+        hot = [one for one in hot if one.value not in unwanted]
+
+    def prepared(rows: DataFrame, side: int | None) -> DataFrame:
+        return _sliced(rows, key, hot, side) if hot else rows
+
+    on = [key, _SLICE] if hot else [key]
+    left, right = prepared(left, _LEFT), prepared(right, _RIGHT)
     if within is not None:
-        left = left.join(_sliced(within, key, hot, None) if hot else within, on)
+        within = prepared(within, None)
+        left, right = left.join(within, on), right.join(within, on, "left_semi")
     return left.join(right, on).drop(_SLICE)
 
 

@@ -1,5 +1,6 @@
 """Sorting, ranking and top lists that never put a whole table or a whole group into one task."""
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -16,7 +17,7 @@ def sort_by(rows: DataFrame, name: str) -> DataFrame:
 
     Ties come in an order fixed by their content, which also lets a frequent value span partitions.
     """
-    content = F.xxhash64(*[F.col(f"`{column}`") for column in rows.columns])
+    content = F.xxhash64(*[f"`{column}`" for column in rows.columns])
     return (
         rows.withColumns({"_content": content, "_origin": F.spark_partition_id()})
         .orderBy(F.asc_nulls_first(name), "_content", "_origin")
@@ -28,8 +29,9 @@ def sort_with_rank(rows: DataFrame, name: str, rank_name: str) -> DataFrame:
     """Sort by one column, nulls first, and add 1 plus the number of rows that sort strictly earlier.
 
     The values are cut into blocks: the nulls, each cut point by itself, and the stretches between
-    cut points. A first pass counts the blocks. A row's rank is then its rank inside its block plus
-    the size of all earlier blocks. Rows in a block of one value all tie, so it is split freely.
+    cut points. A row's rank is its rank inside its block plus the size of all earlier blocks. Rows
+    in a block of one value all tie, so such a block is spread over as many tasks as it needs.
+    The rows are read three times, to sample, count and sort them, so costly ones should be stored.
     """
     value, block = F.col(name), F.col("_block")
     cuts = cut_points(rows, value)
@@ -37,16 +39,20 @@ def sort_with_rank(rows: DataFrame, name: str, rank_name: str) -> DataFrame:
     blocks = with_range_number(rows, value, cuts, "_block").withColumn(
         "_block", F.when(value.isNull(), 0).when(is_cut_point, 2 * block + 2).otherwise(2 * block + 1)
     )
-    sizes = dict(blocks.groupBy(block).count().collect())
-    rows_before = list(accumulate((sizes.get(number, 0) for number in range(2 * len(cuts) + 1)), initial=0))
+    counted = dict(blocks.groupBy(block).count().collect())
+    sizes = [counted.get(number, 0) for number in range(2 * len(cuts) + 2)]
+    fair_share = max(1, sum(sizes) / shuffle_partitions(rows.sparkSession))
+    tasks = [1 if number % 2 else max(1, math.ceil(size / fair_share)) for number, size in enumerate(sizes)]
 
-    slices = 4 * shuffle_partitions(rows.sparkSession)
-    inside = Window.partitionBy(block, "_slice").orderBy(value)
+    def before_block(amounts: list[int]) -> Column:
+        return F.get(F.lit(list(accumulate(amounts, initial=0))), block)
+
+    rank_in_block = F.rank().over(Window.partitionBy("_task").orderBy(value))
     return (
-        blocks.withColumn("_slice", F.when(block % 2 == 0, F.pmod(scatter(rows), F.lit(slices))).otherwise(0))
-        .repartitionByRange(block, "_slice")
-        .withColumn(rank_name, F.get(F.lit(rows_before), block).cast("long") + F.rank().over(inside))
-        .drop("_block", "_slice")
+        blocks.withColumn("_task", before_block(tasks) + scatter(rows, F.get(F.lit(tasks), block)))
+        .repartitionById(sum(tasks), "_task")
+        .withColumn(rank_name, before_block(sizes).cast("long") + rank_in_block)
+        .drop("_block", "_task")
     )
 
 
@@ -60,10 +66,8 @@ def top_per_group(
     """
     in_slice, in_group = Window.partitionBy(group, "_slice"), Window.partitionBy(group)
     leaders = (
-        rows.withColumn("_slice", F.pmod(scatter(rows), F.lit(shuffle_partitions(rows.sparkSession))))
-        .withColumns(
-            {"_place": F.row_number().over(in_slice.orderBy(*order)), "_rows": F.count("*").over(in_slice)}
-        )
+        rows.withColumn("_slice", scatter(rows, shuffle_partitions(rows.sparkSession)))
+        .withColumns({"_place": F.row_number().over(in_slice.orderBy(*order)), "_rows": F.count("*").over(in_slice)})
         .where(F.col("_place") <= size)
     )
     return (

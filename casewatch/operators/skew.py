@@ -11,13 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewatch.operators.fold import stack
-from casewatch.session import shuffle_partitions
+from casewatch.session import broadcast_limit, estimated_bytes, shuffle_partitions
 
-ROWS_PER_SLICE_SETTING = "casewatch.skew.rowsPerSlice"
-DEFAULT_ROWS_PER_SLICE = 100_000
-# Any key beyond the heaviest ones holds under 1/256 of the rows and is joined the ordinary way.
+ROWS_PER_SLICE_SETTING = "spark.casewatch.rowsPerSlice"
+DEFAULT_ROWS_PER_SLICE = 25_000
+# Any key beyond the heaviest ones holds under 1/256 of the rows and is left to adaptive execution.
 MAX_HOT_KEYS = 256
-_SAMPLED_ROWS_PER_SLICE = 200
+_SAMPLED_ROWS_PER_SLICE = 100
 _BYTES_PER_ROW = 64
 
 
@@ -36,8 +36,12 @@ def rows_per_slice(spark: SparkSession) -> int:
 
 def fits_one_task(rows: DataFrame) -> bool:
     """Whether Spark's size estimate already shows that sampling the rows would be wasted."""
-    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return estimate <= rows_per_slice(rows.sparkSession) * _BYTES_PER_ROW
+    return estimated_bytes(rows) <= rows_per_slice(rows.sparkSession) * _BYTES_PER_ROW
+
+
+def will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark finds the rows small enough to join without shuffling the other side."""
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
 def sample_fraction(spark: SparkSession) -> float:
@@ -70,12 +74,13 @@ def find_hot_keys(key: str, *sides: DataFrame) -> list[HotKey]:
     ]
 
 
-def scatter(rows: DataFrame) -> Column:
-    """A number that differs between rows, even between exact copies read by different tasks.
+def scatter(rows: DataFrame, slices: Column | int) -> Column:
+    """A slice number that differs between rows, even between exact copies read by different tasks.
 
     Unlike `rand()` it ignores row order, so a retried task sends each row where it went before.
     """
-    return F.xxhash64(*[F.col(f"`{name}`") for name in rows.columns], F.spark_partition_id())
+    content = F.xxhash64(*[f"`{name}`" for name in rows.columns], F.spark_partition_id())
+    return F.pmod(content, F.lit(slices)).cast("int")
 
 
 def value_for(key: Column, values: Mapping[Hashable, int]) -> Column:

@@ -10,6 +10,7 @@ from casewatch.operators.joins import pair_or_keep_rows
 from casewatch.operators.ranking import sort_with_rank
 from casewatch.plans import layout
 from casewatch.plans.case_facts import per_case
+from casewatch.session import materialize
 from casewatch.sources.schemas import CASE_KEY
 from casewatch.sources.tables import CaseTables, Source
 
@@ -18,7 +19,7 @@ def case_register(spark: SparkSession, source: Source) -> DataFrame:
     """All cases with their details in the report columns, ordered and ranked by case number as text."""
     tables = CaseTables(spark, source)
     rows = layout.report_rows(tables.cases, tables.details).select(*layout.REPORT_COLUMNS)
-    return sort_with_rank(rows, layout.SORT_COLUMN, "sort_rank")
+    return sort_with_rank(materialize(rows), layout.SORT_COLUMN, "sort_rank")
 
 
 def case_task_listing(spark: SparkSession, source: Source) -> DataFrame:

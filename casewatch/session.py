@@ -22,6 +22,7 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -38,6 +39,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The size in bytes up to which Spark broadcasts a side of a join; negative if it never does."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size estimate, which costs no job. It goes by file sizes and assumes that filters keep all."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, which the cluster names in `spark.checkpoint.dir`.
 
@@ -71,8 +82,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yield a function that stores rows as a table which lasts until the block ends.
 
-    Loops use this instead of `materialize`: Spark knows the true size of a written table, while
-    a checkpoint inherits an estimate that grows with every join before it.
+    Rows that go into a join are stored this way and not by `materialize`: Spark knows the true size
+    of a written table, while a checkpoint inherits an estimate that grows with every join before it.
     """
     folders = files.OwnFolders(spark, shared_folder(spark))
     try:

@@ -39,6 +39,14 @@ class _Commit:
     folder: str
 
 
+def _unwritten_version(commits: list[_Commit], wanted: int | None) -> int | None:
+    """The wanted version, or else the next; None if the table has already reached the wanted one."""
+    following = commits[-1].version + 1 if commits else 0
+    if wanted is None:
+        return following
+    return wanted if wanted >= following else None
+
+
 class StoredTable:
     def __init__(
         self,
@@ -80,21 +88,18 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make `rows` the whole table, as the given version or else the next."""
-        current = self.version
-        if current is None:
-            self._write(rows, version or 0, "full")
-        elif version is None or version > current:
-            self._write(rows, version or current + 1, "full")
-
-    def add(self, rows: DataFrame, version: int) -> None:
-        """Merge in `rows`, which hold each key once if the table has keys."""
-        commits = self._commits()
-        if not commits:
+        version = _unwritten_version(self._commits(), version)
+        if version is not None:
             self._write(rows, version, "full")
-        elif version <= commits[-1].version:
+
+    def add(self, rows: DataFrame, version: int | None = None) -> None:
+        """Merge in `rows`, which hold each key once if the table has keys, as the given version or else the next."""
+        commits = self._commits()
+        version = _unwritten_version(commits, version)
+        if version is None:
             return
-        elif self._merge is None or len(commits) < self._compact_after:
-            self._write(rows, version, "changes")
+        if self._merge is None or len(commits) < self._compact_after:
+            self._write(rows, version, "changes" if commits else "full")
         else:
             full, *changes = [commit.folder for commit in commits]
             added = self._load(changes).unionByName(self._shaped(rows))

@@ -60,7 +60,8 @@ class TimeRegistrationFlags(StreamJob):
             before = stage(self.work.read(before=version, only=lambda rows: keep_keys(rows, batch, "task_id")))
             involved = before.unionByName(batch)
             after = last_changes(involved, "task_id")
-            counts = self.flags.read(before=version, only=lambda rows: rows.join(involved, CASE_KEY, "left_semi"))
+            cases = live_rows(involved).select(CASE_KEY).distinct()
+            counts = self.flags.read(before=version, only=lambda rows: rows.join(cases, CASE_KEY, "left_semi"))
             self.flags.add(_flags_from(stack(counts, _counted(before, -1), _counted(after, 1)), version), version)
             self.work.add(after, version)
 

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from casewatch import files
-from casewatch.session import output_folder
+from casewatch.session import output_folder, staging
 from casewatch.sinks.stored_table import Merge, StoredTable
 from casewatch.sources.tables import CaseTables, Source
 
@@ -99,10 +99,11 @@ class StreamJob(ABC):
         return self.result()
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Counting also makes Spark commit its own state for a replayed batch whose writes are all skipped.
-        batch.persist()
-        try:
-            log.info("%s: batch %d has %d rows", self.name, batch_id, batch.count())
-            self.apply(batch, STARTING_VERSION + 1 + batch_id)
-        finally:
-            batch.unpersist()
+        """Store the batch first, so that the stateful steps behind it run exactly once.
+
+        That holds however often `apply` reads it, even never, as in a replay whose writes are all done.
+        Spark also learns its size, and so joins a small batch to a large table without a shuffle.
+        """
+        with staging(self.spark) as stage:
+            self.apply(stage(batch), STARTING_VERSION + 1 + batch_id)
+        log.info("%s: batch %d is stored", self.name, batch_id)

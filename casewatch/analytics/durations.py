@@ -1,5 +1,6 @@
-"""How long decisions take, and how long cases lie still."""
+"""How long decisions take, how long cases stay open, and how long they lie still."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -7,9 +8,9 @@ from pyspark.sql import functions as F
 
 from casewatch import defaults
 from casewatch.functions.dates import day
-from casewatch.functions.predicates import is_time_registration
+from casewatch.functions.predicates import is_time_registration, lacks_closing_date
 from casewatch.functions.text import normalized_or_null
-from casewatch.operators.fold import Facts, smallest
+from casewatch.operators.fold import Facts, any_row, largest, smallest
 from casewatch.operators.joins import look_up
 from casewatch.plans.case_facts import per_case
 from casewatch.sources.schemas import CASE_KEY
@@ -49,6 +50,42 @@ def decision_lead_times(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def time_to_close(
+    spark: SparkSession, source: Source, run_date: date = defaults.RUN_DATE, ages: Sequence[int] = (90, 180, 365, 730)
+) -> DataFrame:
+    """Per case type, the share of cases still open at each age in days, which tells when a case is unusually old.
+
+    An average over closed cases would flatter, since the slowest are still open. This is the
+    Kaplan-Meier estimate, in which an open case counts for as long as it has been seen. Cases without
+    details or a real opening date, and those closed before they opened, are left out.
+    """
+    tables = CaseTables(spark, source)
+    facts = per_case(
+        Facts(tables.cases.where(day("sagsdato") >= FIRST_REAL_DAY), opened=smallest(day("sagsdato"))),
+        Facts(
+            tables.details,
+            sagsart=smallest(normalized_or_null("sagsart")),
+            is_open=any_row(lacks_closing_date() | (day("afslutningsdato") > run_date)),
+            closed=largest(day("afslutningsdato")),
+        ),
+    )
+    days, is_open = F.col("days"), F.col("is_open")
+    last_seen = F.when(is_open, run_date).otherwise(F.col("closed"))
+    histogram = (
+        facts.withColumn("days", F.datediff(last_seen, "opened"))
+        .where(days >= 0)
+        .groupBy("sagsart", days)
+        .agg(F.count("*").alias("cases"), F.count_if(~is_open).alias("closings"))
+    )
+    at_least_as_old = F.sum("cases").over(Window.partitionBy("sagsart").orderBy(days.desc()))
+    shares = {f"open_after_{age}": F.product(F.when(days <= age, F.col("stays_open")).otherwise(1)) for age in ages}
+    return (
+        histogram.withColumn("stays_open", 1 - F.col("closings") / at_least_as_old)
+        .groupBy("sagsart")
+        .agg(F.sum("cases").alias("cases"), *[share.alias(name) for name, share in shares.items()])
+    )
+
+
 def activity_gaps(spark: SparkSession, source: Source, run_date: date = defaults.RUN_DATE) -> DataFrame:
     """Per case, the days before the run date on which real work was running, and the gaps between them.
 

@@ -1,9 +1,14 @@
-"""How much each exclusion rule does."""
+"""How much each exclusion rule does, how well it does it, and what the rules miss."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewatch.operators.fold import stack, sum_or_zero
+from casewatch.functions.rules import first_hit, is_excluded
+from casewatch.functions.text import words
+from casewatch.operators.fold import Facts, any_row, present, smallest, stack, sum_or_zero
+from casewatch.operators.joins import look_up
+from casewatch.plans.case_facts import per_case, review_facts, reviewed_as_noise
+from casewatch.sources.schemas import CASE_KEY, REVIEWS
 from casewatch.sources.tables import CaseTables, Source
 
 
@@ -39,3 +44,55 @@ def exclusion_rule_audit(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("rule_id")
         .agg(*[sum_or_zero(F.when(kind, F.col("count"))).alias(name) for name, kind in kinds.items()])
     )
+
+
+def exclusion_rule_accuracy(spark: SparkSession, source: Source) -> DataFrame:
+    """Per rule, the cases it keeps off the reports, and how many of them were reviewed as noise or as real.
+
+    A case is kept off when all its rows are hit, and counts for the lowest rule that hits one. Real
+    cases under a rule are hidden wrongly. Noise in the row without a rule is what the list misses.
+    """
+    tables, hit = CaseTables(spark, source), F.col("hit")
+    facts = per_case(
+        Facts(
+            tables.cases.withColumn("hit", first_hit(tables.rules)),
+            is_case=present(),
+            passes=any_row(hit.isNull()),
+            rule_id=smallest(hit),
+        ),
+        review_facts(tables.read(REVIEWS)),
+    )
+    return (
+        facts.where("is_case")
+        .groupBy(F.when(~F.col("passes"), F.col("rule_id")).alias("rule_id"))
+        .agg(*_review_counts(reviewed_as_noise()))
+    )
+
+
+def missed_noise_words(
+    spark: SparkSession, source: Source, min_cases: int = 2, min_noise_share: float = 0.8
+) -> DataFrame:
+    """Title words that mark noise among the cases that pass every rule: the material for new rules.
+
+    `unreviewed_cases` tells how many further cases have the word.
+    """
+    tables = CaseTables(spark, source)
+    titles = tables.cases.where(F.col(CASE_KEY).isNotNull() & ~is_excluded(tables.rules)).select(CASE_KEY, "titel")
+    labels = per_case(review_facts(tables.read(REVIEWS))).select(CASE_KEY, reviewed_as_noise().alias("is_noise"))
+    return (
+        look_up(titles, labels, CASE_KEY, "left")
+        .select(CASE_KEY, "is_noise", F.explode(words("titel")).alias("word"))
+        .distinct()
+        .groupBy("word")
+        .agg(*_review_counts(F.col("is_noise")))
+        .where((F.col("noise_cases") >= min_cases) & (F.col("noise_share") >= min_noise_share))
+    )
+
+
+def _review_counts(is_noise: Column) -> list[Column]:
+    return [
+        F.count_if(is_noise).alias("noise_cases"),
+        F.count_if(~is_noise).alias("real_cases"),
+        F.count_if(is_noise.isNull()).alias("unreviewed_cases"),
+        F.try_divide(F.count_if(is_noise), F.count(is_noise)).alias("noise_share"),
+    ]

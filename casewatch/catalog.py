@@ -21,6 +21,7 @@ QUERIES: dict[str, Query] = {
         report_runs.daily_report_run,
         report_runs.single_report_run,
         report_runs.time_registration_report,
+        report_runs.updated_time_registration_report,
         report_runs.no_activity_report,
         report_runs.report_csv_export,
         report_runs.report_workbook_export,
@@ -46,6 +47,8 @@ QUERIES: dict[str, Query] = {
         verdicts.null_hidden_cases,
         verdicts.text_rule_differences,
         rule_usage.exclusion_rule_audit,
+        rule_usage.exclusion_rule_accuracy,
+        rule_usage.missed_noise_words,
         spellings.status_spellings,
         spellings.time_registration_misspellings,
         integrity.key_integrity_audit,
@@ -64,6 +67,7 @@ QUERIES: dict[str, Query] = {
         trends.findings_backfill,
         trends.findings_delta,
         durations.decision_lead_times,
+        durations.time_to_close,
         durations.activity_gaps,
         task_statistics.approx_active_cases,
         task_statistics.approx_task_durations,

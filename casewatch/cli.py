@@ -22,7 +22,7 @@ from casewatch.sinks.report_folder import PARQUET, Csv, dated_name, replacing_wr
 from casewatch.sinks.workbook import Workbook
 from casewatch.sources.database import Database
 from casewatch.sources.schemas import SCHEMAS
-from casewatch.sources.tables import Source
+from casewatch.sources.tables import Source, locations
 
 log = logging.getLogger(__name__)
 
@@ -46,7 +46,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _source(options: argparse.Namespace) -> Source:
-    return {table: files.child(options.source, f"{table}.parquet") for table in SCHEMAS} | dict(options.table)
+    return {**locations(options.source), **dict(options.table)}
 
 
 def _daily(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -7,5 +7,6 @@ line passes today's date unless told otherwise.
 from datetime import date
 
 RUN_DATE = date(2025, 1, 1)
+LATER_RUN_DATE = date(2025, 7, 1)
 HISTORY_START = date(2018, 1, 1)
 LEDGER_RUN_DATES = tuple(date(2025, month, 1) for month in range(1, 8))

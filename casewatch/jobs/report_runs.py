@@ -13,6 +13,7 @@ from casewatch.functions.rules import ExclusionRule
 from casewatch.functions.text import LOOSE, TextMode
 from casewatch.jobs.retry import RetryPolicy
 from casewatch.operators.fold import stack, sum_or_zero
+from casewatch.plans.as_of import source_as_of
 from casewatch.plans.layout import report_rows
 from casewatch.plans.reports import (
     DAILY_REPORTS,
@@ -144,6 +145,13 @@ def time_registration_report(
     return single_report_run(spark, source, output, run_date, report=TIME_REGISTRATION_ONLY.name, rules=rules)
 
 
+def updated_time_registration_report(
+    spark: SparkSession, source: Source, output: Location | None = None, run_date: date = defaults.LATER_RUN_DATE
+) -> DataFrame:
+    """The time-registration report for a date after the snapshot, from the change feeds and not a new extract."""
+    return time_registration_report(spark, source_as_of(spark, source, run_date), output, run_date)
+
+
 def no_activity_report(
     spark: SparkSession,
     source: Source,

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from casewatch import defaults
 from casewatch.functions.dates import day
-from casewatch.functions.text import normalized_or_null
+from casewatch.functions.text import normalized_or_null, words
 from casewatch.models.classifier import classify
-from casewatch.models.features import term_facts, words
+from casewatch.models.features import term_facts
 from casewatch.operators.fold import Facts, largest, present, smallest
 from casewatch.plans.case_facts import per_case
 from casewatch.session import materialize

@@ -12,11 +12,6 @@ from casewatch.sources.schemas import CASE_KEY
 TERM_RANGE = 2**20
 
 
-def words(name: str) -> Column:
-    """The lower-cased runs of letters in a text; none for null."""
-    return F.regexp_extract_all(F.coalesce(F.lower(name), F.lit("")), F.lit(r"[\p{L}\p{M}]+"), 0)
-
-
 def term_facts(rows: DataFrame, **terms: Column) -> Facts:
     """`terms`: the distinct hashed terms of all of a case's rows. Equal terms of different kinds differ."""
 

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casewatch.functions.text import words
 from casewatch.models.classifier import chance_of_true, classify
-from casewatch.models.features import term_facts, words
-from casewatch.operators.fold import Facts, largest, present
-from casewatch.plans.case_facts import per_case
+from casewatch.models.features import term_facts
+from casewatch.operators.fold import Facts, present
+from casewatch.plans.case_facts import per_case, review_facts, reviewed_as_noise
 from casewatch.session import materialize
 from casewatch.sources.schemas import CASE_KEY, REVIEWS
 from casewatch.sources.tables import CaseTables, Source
@@ -24,9 +25,9 @@ def noise_case_classifier(spark: SparkSession, source: Source) -> DataFrame:
     facts = per_case(
         Facts(tables.cases, is_case=present()),
         term_facts(tables.cases, title=words("titel"), number=words("sagsnummer")),
-        Facts(tables.read(REVIEWS), review=largest(F.struct("review_id", "is_noise"))),
+        review_facts(tables.read(REVIEWS)),
     )
-    label = F.col("review.is_noise")
+    label = reviewed_as_noise()
     is_training = label.isNotNull() & ~F.substring(CASE_KEY, -1, 1).isin(*HELD_OUT_DIGITS)
     cases = facts.where("is_case").select(CASE_KEY, label.alias("label"), is_training.alias("is_training"), "terms")
     scored = classify(materialize(cases), "label", shrinkage=1)

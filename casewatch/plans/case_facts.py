@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casewatch.functions.predicates import is_in_progress, is_time_registration, is_unclosed, lacks_closing_date
-from casewatch.operators.fold import Facts, any_row, fold_by_key, present
+from casewatch.operators.fold import Facts, any_row, fold_by_key, largest, present
 from casewatch.operators.joins import keep_keys
 from casewatch.sources.schemas import CASE_KEY
 from casewatch.sources.tables import CaseTables
@@ -28,6 +28,16 @@ def only_time_registration() -> Column:
     return F.col("has_work") & ~F.col("has_other_work")
 
 
+def review_facts(reviews: DataFrame) -> Facts:
+    review_id = F.col("review_id")
+    return Facts(reviews, last_review=largest(review_id), last_noise_review=largest(F.when(F.col("is_noise"), review_id)))
+
+
+def reviewed_as_noise() -> Column:
+    """What the case's latest review found; null if it has none."""
+    return F.when(F.col("last_review").isNotNull(), F.col("last_review").eqNullSafe(F.col("last_noise_review")))
+
+
 def per_open_case(tables: CaseTables, *parts: Facts) -> DataFrame:
     """The given facts for each case that has both an unclosed row and a detail without closing date."""
     facts = per_case(

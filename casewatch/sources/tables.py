@@ -18,6 +18,13 @@ Source = files.Location | Mapping[str, files.Location | DataFrame]
 MAX_RULES = 10_000
 
 
+def locations(source: Source) -> Mapping[str, files.Location | DataFrame]:
+    """Where each table of a source is."""
+    if isinstance(source, Mapping):
+        return source
+    return {table: files.child(source, f"{table}.parquet") for table in schemas.SCHEMAS}
+
+
 @lru_cache(maxsize=64)
 def _stored_schema(spark: SparkSession, location: str, _fingerprint: tuple | None) -> StructType:
     """Reading a Parquet schema costs a Spark job, so it is remembered until the files change."""
@@ -32,12 +39,10 @@ class CaseTables:
 
     def __init__(self, spark: SparkSession, source: Source):
         self.spark = spark
-        self._source = source
+        self._source = locations(source)
         self._loaded: dict[str, DataFrame] = {}
 
     def _locate(self, table: str) -> str | DataFrame:
-        if not isinstance(self._source, Mapping):
-            return files.child(self._source, f"{table}.parquet")
         if table not in self._source:
             raise BusinessError(f"the source has no location for {table}")
         place = self._source[table]

@@ -102,11 +102,11 @@ def text_rule_differences(spark: SparkSession, source: Source) -> DataFrame:
         f"time_only_{name}": smallest(F.when(is_in_progress(mode), is_time_registration(mode)))
         for name, mode in modes.items()
     }
-    # Strict comparison finds the most rows unclosed, and loose comparison the most tasks in progress.
+    # Every row that is unclosed under loose comparison is so under strict comparison too.
     facts = per_case(
         Facts(tables.cases.where(is_unclosed(STRICT)), **eligible),
         open_detail_facts(tables.details),
-        Facts(unsettled_tasks(tables.tasks, LOOSE), has_undated_task=any_row(is_undated()), **time_only),
+        Facts(unsettled_tasks(tables.tasks), has_undated_task=any_row(is_undated()), **time_only),
     )
     loose, strict = (F.col(f"eligible_{name}") & F.col(f"time_only_{name}").eqNullSafe(True) for name in modes)
     return facts.where(F.col("has_open_detail") & F.col("has_undated_task") & (loose != strict)).select(

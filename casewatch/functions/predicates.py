@@ -21,7 +21,8 @@ def is_closed(mode: TextMode = LOOSE) -> Column:
 
 def is_unclosed(mode: TextMode = LOOSE) -> Column:
     """A case row without a state is neither closed nor unclosed: both tests give null."""
-    return ~is_closed(mode)
+    # The plain comparison is implied by the other, but it is one that a Parquet scan can use.
+    return (F.col("tilstand") != CLOSED_STATE) & ~is_closed(mode)
 
 
 def caseworker() -> Column:
@@ -33,12 +34,14 @@ def lacks_closing_date() -> Column:
     return F.col("afslutningsdato").isNull()
 
 
-def is_in_progress(mode: TextMode = LOOSE) -> Column:
-    status = F.col("status")
-    # Nine tasks in ten are finished. Looking at the first letter spares lower-casing their status.
+def may_be_in_progress() -> Column:
+    """A test of the first letter that rules out the finished tasks, which are most, already in the Parquet scan."""
     initials = sorted({change(text[0]) for text in IN_PROGRESS_STATUSES for change in (str.lower, str.upper)})
-    may_match = reduce(operator.or_, map(status.startswith, initials))
-    return may_match & mode.equals(status, *IN_PROGRESS_STATUSES)
+    return reduce(operator.or_, map(F.col("status").startswith, initials))
+
+
+def is_in_progress(mode: TextMode = LOOSE) -> Column:
+    return may_be_in_progress() & mode.equals(F.col("status"), *IN_PROGRESS_STATUSES)
 
 
 def title_contains(text: str, mode: TextMode = LOOSE) -> Column:

@@ -12,7 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casewatch.errors import BusinessError
-from casewatch.functions.predicates import is_in_progress, is_time_registration, is_unclosed, is_undated
+from casewatch.functions.predicates import (
+    is_in_progress,
+    is_time_registration,
+    is_unclosed,
+    is_undated,
+    may_be_in_progress,
+)
 from casewatch.functions.rules import ExclusionRule, is_excluded
 from casewatch.functions.text import LOOSE, TextMode
 from casewatch.operators.fold import Facts, any_row, present
@@ -53,9 +59,9 @@ def report_named(name: str) -> Report:
     return REPORTS[name]
 
 
-def unsettled_tasks(tasks: DataFrame, mode: TextMode = LOOSE) -> DataFrame:
-    """The tasks that bear on any of `task_facts` other than `has_task`."""
-    return tasks.where(is_undated() | is_in_progress(mode))
+def unsettled_tasks(tasks: DataFrame) -> DataFrame:
+    """All tasks that can bear on any of `task_facts` other than `has_task`, by a test that reaches the scan."""
+    return tasks.where(is_undated() | may_be_in_progress())
 
 
 def task_facts(tasks: DataFrame, mode: TextMode = LOOSE) -> Facts:
@@ -77,7 +83,7 @@ def reported_cases(
     facts = per_case(
         Facts(tables.cases.where(is_unclosed(mode)), is_eligible=any_row(~is_excluded(rules, mode))),
         open_detail_facts(tables.details),
-        task_facts(tables.tasks if needs_all_tasks else unsettled_tasks(tables.tasks, mode), mode),
+        task_facts(tables.tasks if needs_all_tasks else unsettled_tasks(tables.tasks), mode),
     )
     return (
         facts.where(F.col("is_eligible") & F.col("has_open_detail"))

@@ -7,7 +7,16 @@ from pyspark.sql import DataFrame
 
 from casewatch.analytics import durations, follow_up, task_statistics, trends, workload
 from casewatch.audits import duplicates, integrity, rule_usage, spellings, verdicts
-from casewatch.jobs import case_tables, export_ingest, ledger, report_runs, snapshot, task_merge, worklists
+from casewatch.jobs import (
+    case_tables,
+    export_ingest,
+    ledger,
+    report_runs,
+    restart_drill,
+    snapshot,
+    task_merge,
+    worklists,
+)
 from casewatch.models import case_type, noise, stall_risk, title_clusters
 from casewatch.plans import listings, selections
 from casewatch.streaming import case_mirror, daily_activity, flags, idle_alerts, screening, work_after_closing
@@ -25,6 +34,7 @@ QUERIES: dict[str, Query] = {
         report_runs.no_activity_report,
         report_runs.report_csv_export,
         report_runs.report_workbook_export,
+        restart_drill.report_run_restart,
         snapshot.source_snapshot_load,
         export_ingest.case_export_ingest,
         export_ingest.case_date_coercion,

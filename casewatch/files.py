@@ -8,17 +8,19 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 Location = str | os.PathLike
 
+MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def child(folder: Location, *names: str) -> str:
     return "/".join([os.fspath(folder).rstrip("/"), *names])
 
 
-def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+def _resolve(spark: SparkSession, location: Location):
+    path = spark._jvm.org.apache.hadoop.fs.Path(os.fspath(location))
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
-def uri(spark: SparkSession, location: str) -> str:
+def uri(spark: SparkSession, location: Location) -> str:
     """The location with its scheme and authority, for code that does not go through Hadoop."""
     system, path = _resolve(spark, location)
     return system.makeQualified(path).toUri().toASCIIString()
@@ -29,6 +31,11 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return system.isFile(path)
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    system, path = _resolve(spark, folder)
+    return system.getContentSummary(path).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it does not exist."""
     system, path = _resolve(spark, folder)
@@ -51,7 +58,7 @@ def fingerprint(spark: SparkSession, location: str) -> tuple[str, int, int] | No
 
 def marking_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that ends by leaving the marker which `is_complete` looks for."""
-    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    return rows.write.option(MARKER_OPTION, "true")
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:

@@ -9,7 +9,7 @@ from casewatch import defaults, files
 from casewatch.analytics.workload import assignments
 from casewatch.operators.ranking import top_per_group
 from casewatch.plans.case_facts import only_time_registration
-from casewatch.session import output_folder, shuffle_partitions
+from casewatch.session import materialize, output_folder, shuffle_partitions
 from casewatch.sinks.report_folder import dated_name, replacing_writer
 from casewatch.sources.schemas import CASE_KEY
 from casewatch.sources.tables import CaseTables, Source
@@ -31,16 +31,20 @@ def caseworker_worklists(
         F.col("sagsbehandler").isNotNull() & only_time_registration()
     )
     oldest_first = [F.asc_nulls_last("opened_at"), CASE_KEY]
-    lists = top_per_group(
+    ranked = top_per_group(
         candidates, "sagsbehandler", oldest_first, list_length, position="list_no", population="candidates"
-    ).select("sagsbehandler", "list_no", CASE_KEY, "opened_at", "candidates")
+    )
+    lists = materialize(ranked.select("sagsbehandler", "list_no", CASE_KEY, "opened_at", "candidates"))
 
-    folder = files.child(output_folder(spark, output), dated_name(run_date, "worklists"))
-    filed = lists.withColumn("caseworker", _folder_name(F.col("sagsbehandler")))
     # The lists are small but many, so their files are shared out among the tasks whatever their size.
-    shared_out = filed.repartition(shuffle_partitions(spark), "caseworker").sortWithinPartitions("caseworker", "list_no")
-    replacing_writer(shared_out).partitionBy("caseworker").parquet(folder)
-    return spark.read.schema(filed.schema).parquet(folder).drop("caseworker")
+    filed = (
+        lists.withColumn("caseworker", _folder_name(F.col("sagsbehandler")))
+        .repartition(shuffle_partitions(spark), "caseworker")
+        .sortWithinPartitions("caseworker", "list_no")
+    )
+    folder = files.child(output_folder(spark, output), dated_name(run_date, "worklists"))
+    replacing_writer(filed).partitionBy("caseworker").parquet(folder)
+    return lists
 
 
 def _folder_name(user: Column) -> Column:

@@ -1,9 +1,9 @@
 """A Parquet table that a job keeps current without ever exposing a half-written state.
 
-Each write is a new numbered folder and counts only once Spark has marked it complete. A folder
-holds either the full table or the changes since the folder before it, so a small batch costs a
-small write. A stopped write leaves the earlier version readable, and writing a version again
-does nothing, which is what makes restarts safe. A table has one writer at a time.
+Each write is a new folder, named after the versions that it covers, and counts only once Spark
+has marked it complete. An addition covers just its own version, so a small batch costs a small
+write. A stopped write leaves the earlier version readable, and writing a version again does
+nothing, which is what makes restarts safe. A table has one writer at a time.
 """
 
 import re
@@ -16,10 +16,12 @@ from pyspark.sql.types import StructType
 from casewatch import files
 from casewatch.operators.changes import newest_per_key
 
-# Combines the stored rows with the rows added since.
+# Combines the rows of one folder with those added since.
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
-_FOLDER_NAME = re.compile(r"v(\d+)-(full|changes)-[0-9a-f]+")
+_FOLDER_NAME = re.compile(r"v(\d+)-(\d+)-[0-9a-f]+")
+# A folder is rewritten only when the later ones have grown to this share of its size.
+_REWRITE_SHARE = 0.25
 
 
 def upsert_by(*keys: str) -> Merge:
@@ -34,8 +36,8 @@ def upsert_by(*keys: str) -> Merge:
 
 @dataclass(frozen=True)
 class _Commit:
+    first_version: int
     version: int
-    is_full: bool
     folder: str
 
 
@@ -54,14 +56,14 @@ class StoredTable:
         folder: str,
         schema: StructType | str,
         merge: Merge | None = None,
-        compact_after: int = 16,
+        max_folders: int = 16,
     ):
-        """Without `merge` rows are only appended. With it, every `compact_after` additions are folded in."""
+        """Without `merge` rows are only appended. A read never has to open more than `max_folders`."""
         self._spark = spark
         self._folder = folder
-        self._schema = schema
+        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._merge = merge
-        self._compact_after = compact_after
+        self._max_folders = max_folders
         self._own = files.OwnFolders(spark, folder)
 
     @property
@@ -77,20 +79,20 @@ class StoredTable:
 
         `only` narrows the rows to some keys before additions are merged in.
         """
-        folders = [commit.folder for commit in self._commits(before)]
-        if self._merge is None or len(folders) <= 1:
-            return only(self._load(folders))
-        return self._merge(only(self._load(folders[:1])), only(self._load(folders[1:])))
+        commits = self._commits(before)
+        if self._merge is None or len(commits) <= 1:
+            return only(self._load(commits))
+        return self._merge(only(self._load(commits[:1])), only(self._load(commits[1:])))
 
     def read_unmerged(self, *, before: int | None = None) -> DataFrame:
         """All rows as they were written, for questions that the merge makes no difference to."""
-        return self._load([commit.folder for commit in self._commits(before)])
+        return self._load(self._commits(before))
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make `rows` the whole table, as the given version or else the next."""
         version = _unwritten_version(self._commits(), version)
         if version is not None:
-            self._write(rows, version, "full")
+            self._write(rows, 0, version)
 
     def add(self, rows: DataFrame, version: int | None = None) -> None:
         """Merge in `rows`, which hold each key once if the table has keys, as the given version or else the next."""
@@ -98,47 +100,50 @@ class StoredTable:
         version = _unwritten_version(commits, version)
         if version is None:
             return
-        if self._merge is None or len(commits) < self._compact_after:
-            self._write(rows, version, "changes" if commits else "full")
+        if len(commits) < self._max_folders:
+            self._write(rows, version, version)
         else:
-            full, *changes = [commit.folder for commit in commits]
-            added = self._load(changes).unionByName(self._shaped(rows))
-            self._write(self._merge(self._load([full]), added), version, "full")
+            oldest, *later = self._worth_rewriting(commits)
+            combine = self._merge or DataFrame.unionByName
+            added = self._load(later).unionByName(rows.to(self._schema))
+            self._write(combine(self._load([oldest]), added), oldest.first_version, version)
 
     def superseded(self) -> list[str]:
         """Folders that are no longer needed. Those of earlier runs are left for a retention job to remove."""
-        needed = self._needed()
-        return [commit.folder for commit in self._folders() if commit.folder not in needed]
+        needed, current = self._needed(), self.version or 0
+        return [commit.folder for commit in self._folders() if commit.version < current and commit.folder not in needed]
 
     def _folders(self) -> list[_Commit]:
         matches = filter(None, map(_FOLDER_NAME.fullmatch, files.list_names(self._spark, self._folder)))
-        found = [_Commit(int(name[1]), name[2] == "full", files.child(self._folder, name[0])) for name in matches]
+        found = [_Commit(int(name[1]), int(name[2]), files.child(self._folder, name[0])) for name in matches]
         return sorted(found, key=lambda commit: commit.version)
 
     def _commits(self, before: int | None = None) -> list[_Commit]:
-        """The last finished full write and the finished additions after it."""
+        """The finished writes that together cover every version once, oldest first."""
         commits = []
         for commit in reversed(self._folders()):
             if (before is None or commit.version < before) and files.is_complete(self._spark, commit.folder):
                 commits.append(commit)
-                if commit.is_full:
-                    break
+                before = commit.first_version
         return commits[::-1]
 
+    def _worth_rewriting(self, commits: list[_Commit]) -> list[_Commit]:
+        """The latest commits, leaving out the older ones that are still far larger than all that follows them."""
+        sizes = [files.size(self._spark, commit.folder) for commit in commits]
+        outgrown = (n for n, size in enumerate(sizes) if sum(sizes[n + 1 :]) >= _REWRITE_SHARE * size)
+        return commits[next(outgrown, -1) :]
+
     def _needed(self) -> set[str]:
-        """The current version, and that before the last full write, which readers may still be scanning."""
+        """The current version, and the one before, which a replayed batch or a slow reader may still use."""
         current = self._commits()
-        earlier = self._commits(before=current[0].version) if current else []
+        earlier = self._commits(before=current[-1].version) if current else []
         return {commit.folder for commit in current + earlier}
 
-    def _load(self, folders: list[str]) -> DataFrame:
-        rows = self._spark.read.schema(self._schema).parquet(*folders)
-        return rows if folders else rows.limit(0)
-
-    def _shaped(self, rows: DataFrame) -> DataFrame:
-        return rows.to(self._load([]).schema)
+    def _load(self, commits: list[_Commit]) -> DataFrame:
+        rows = self._spark.read.schema(self._schema).parquet(*[commit.folder for commit in commits])
+        return rows if commits else rows.limit(0)
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        self._own.write(self._shaped(rows), f"v{version:08d}-{kind}")
-        if kind == "full":
+    def _write(self, rows: DataFrame, first_version: int, version: int) -> None:
+        self._own.write(rows.to(self._schema), f"v{first_version:08d}-{version:08d}")
+        if first_version < version:
             self._own.remove(keep=self._needed())

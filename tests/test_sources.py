@@ -58,6 +58,13 @@ def test_no_snapshot_is_begun_unless_all_schemas_hold(spark, odd_tables, tmp_pat
         open_snapshot(spark, tmp_path, RUN_DATE)
 
 
+def test_a_snapshot_does_not_overwrite_its_own_source(spark, odd_tables, tmp_path):
+    snapshot = take_snapshot(spark, odd_tables, tmp_path, RUN_DATE)
+    with pytest.raises(BusinessError, match="its own source"):
+        take_snapshot(spark, tmp_path / "20250304 snapshot", tmp_path, RUN_DATE)
+    assert CaseTables(spark, snapshot).cases.count() == CaseTables(spark, odd_tables).cases.count()
+
+
 def test_a_snapshot_keeps_days_from_before_the_gregorian_calendar(spark, tmp_path):
     source = write_tables(tmp_path / "source", building_cases=[case("old", sagsdato=datetime(1, 1, 1))])
     assert CaseTables(spark, take_snapshot(spark, source, tmp_path, RUN_DATE)).cases.first().sagsdato == datetime(1, 1, 1)

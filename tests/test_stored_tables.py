@@ -55,7 +55,7 @@ def test_a_failed_write_leaves_the_earlier_version_and_can_be_repeated(spark, tm
 def test_compaction_keeps_the_rows_and_removes_nothing_from_an_earlier_run(spark, tmp_path):
     keyed_table(spark, tmp_path).replace(keys_at(spark, "az", 0))
     [from_earlier_run] = tmp_path.iterdir()
-    table = keyed_table(spark, tmp_path, compact_after=2)
+    table = keyed_table(spark, tmp_path, max_folders=2)
     for version, keys in enumerate(["ab", "bc", "cd", "de", "ef", "fg"], start=1):
         table.add(keys_at(spark, keys, version), version)
     assert dict(table.read().collect()) == {"z": 0, "a": 1, "b": 2, "c": 3, "d": 4, "e": 5, "f": 6, "g": 6}
@@ -64,6 +64,18 @@ def test_compaction_keeps_the_rows_and_removes_nothing_from_an_earlier_run(spark
     assert len(list(tmp_path.iterdir())) == 4
 
 
+@pytest.mark.parametrize(("merge", "versions_kept"), [(None, range(1, 7)), (upsert_by("key"), [6])])
+def test_small_additions_are_compacted_without_rewriting_a_large_table(spark, tmp_path, merge, versions_kept):
+    table = StoredTable(spark, str(tmp_path), SCHEMA, merge, max_folders=3)
+    table.replace(spark.range(5_000).selectExpr("md5(string(id)) AS key", "0 AS version"))
+    [large] = tmp_path.iterdir()
+    for version in range(1, 7):
+        table.add(keys_at(spark, "a", version))
+    folders_read = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert large.name in folders_read and len(folders_read) <= 3
+    assert bag(table.read().select("version")) == {(0,): 5_000} | bag(zip(versions_kept))
+
+
 def test_staged_tables_lie_in_the_shared_folder_until_their_block_ends(spark):
     shared = Path(shared_folder(spark))
     assert str(shared) == spark.conf.get("spark.checkpoint.dir")

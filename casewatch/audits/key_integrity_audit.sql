@@ -21,7 +21,8 @@ WITH sizes AS (
     FROM case_tasks
 ),
 keys AS (
-    SELECT table_name, sagsuuid, count(*) AS key_rows, EXISTS (FROM building_cases WHERE sagsuuid = k.sagsuuid) AS is_case
+    SELECT table_name, sagsuuid, count(*) AS key_rows,
+        EXISTS (FROM building_cases WHERE sagsuuid = k.sagsuuid) AS is_case
     FROM (
         SELECT 'building_cases' AS table_name, sagsuuid FROM building_cases
         UNION ALL SELECT 'case_details', sagsuuid FROM case_details

@@ -16,6 +16,7 @@ from casewatch.errors import BusinessError, TooManyFailuresError
 from casewatch.jobs.report_runs import ReportRun, daily_report_run
 from casewatch.jobs.retry import RetryPolicy
 from casewatch.jobs.snapshot import take_snapshot
+from casewatch.plans.as_of import source_as_of
 from casewatch.plans.reports import DAILY_REPORTS, REPORTS
 from casewatch.session import build_session
 from casewatch.sinks.report_folder import PARQUET, Csv, dated_name, replacing_writer
@@ -45,14 +46,19 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _source(options: argparse.Namespace) -> Source:
+def _stored_source(options: argparse.Namespace) -> Source:
     return {**locations(options.source), **dict(options.table)}
 
 
+def _source(spark: SparkSession, options: argparse.Namespace) -> Source:
+    stored = _stored_source(options)
+    return source_as_of(spark, stored, options.run_date) if options.apply_changes else stored
+
+
 def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
     daily_report_run(
         spark,
-        _source(options),
+        _source(spark, options),
         options.output,
         options.run_date,
         reports=options.reports,
@@ -62,7 +68,7 @@ def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
-    run = ReportRun(spark, _source(options), options.output, options.run_date, form=FORMATS[options.format])
+    run = ReportRun(spark, _source(spark, options), options.output, options.run_date, form=FORMATS[options.format])
     run.write([options.name])
 
 
@@ -70,14 +76,15 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     query = QUERIES[options.name]
     taken = inspect.signature(query).parameters
     offered = {"output": options.output, "run_date": options.run_date, "run_dates": [options.run_date]}
-    result = query(spark, _source(options), **{name: value for name, value in offered.items() if name in taken})
+    result = query(spark, _source(spark, options), **{name: offered[name] for name in offered if name in taken})
     if "output" not in taken:
         replacing_writer(result).parquet(files.child(options.output, dated_name(options.run_date, options.name)))
     log.info("%s is written under %s", options.name, options.output)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
-    STREAM_JOBS[options.name](spark, _source(options), options.output).start(options.interval).awaitTermination()
+    job = STREAM_JOBS[options.name](spark, _stored_source(options), options.output)
+    job.start(options.interval).awaitTermination()
 
 
 def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -107,21 +114,25 @@ def _parser() -> argparse.ArgumentParser:
     output.add_argument("--output", required=True, help="folder to write under")
     dated.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="yyyy-mm-dd; today if omitted")
     form.add_argument("--format", choices=FORMATS, default="parquet")
+    batch = argparse.ArgumentParser(add_help=False, parents=[source, output, dated])
+    batch.add_argument(
+        "--apply-changes", action="store_true", help="bring cases and tasks up to the run date from the change feeds"
+    )
 
     parser = argparse.ArgumentParser(prog="casewatch", description="Housekeeping reports for building cases.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="show every query and job")
 
-    daily = commands.add_parser("daily", parents=[source, output, dated, form], help="the scheduled report run")
+    daily = commands.add_parser("daily", parents=[batch, form], help="the scheduled report run")
     daily.add_argument("--reports", nargs="+", choices=REPORTS, default=DAILY_REPORTS)
     daily.add_argument("--fail-when-exhausted", action="store_true", help="exit with 1 if all three tries fail")
     daily.set_defaults(run=_daily)
 
-    report = commands.add_parser("report", parents=[source, output, dated, form], help="write one report")
+    report = commands.add_parser("report", parents=[batch, form], help="write one report")
     report.add_argument("name", choices=REPORTS)
     report.set_defaults(run=_report)
 
-    query = commands.add_parser("query", parents=[source, output, dated], help="run one query or job")
+    query = commands.add_parser("query", parents=[batch], help="run one query or job")
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.set_defaults(run=_query)
 

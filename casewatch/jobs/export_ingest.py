@@ -7,13 +7,13 @@ from casewatch import files
 from casewatch.functions.dates import coerce_day, day_first
 from casewatch.functions.delimited import field_value, is_whole_line, leading_fields
 from casewatch.functions.text import null_if_empty
+from casewatch.operators.changes import not_yet_stored
 from casewatch.session import concurrently, materialize, output_folder
 from casewatch.sinks.stored_table import StoredTable
 from casewatch.sources.schemas import CASE_KEY, CASES, EXPORT_LINES, SCHEMAS
 from casewatch.sources.tables import CaseTables, Source
 
 CASE_COLUMNS = SCHEMAS[CASES].names
-_LINE_KEY = ["line_id", "file_name"]
 _UUID = r"^\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}\z"
 
 
@@ -69,7 +69,7 @@ def case_export_ingest(spark: SparkSession, source: Source, output: files.Locati
 
 
 def _add_new_lines(table: StoredTable, lines: DataFrame) -> None:
-    table.add(lines.join(table.read(), _LINE_KEY, "left_anti"))
+    table.add(not_yet_stored(lines, table.read(), "line_id", "file_name"))
 
 
 def case_date_coercion(spark: SparkSession, source: Source) -> DataFrame:

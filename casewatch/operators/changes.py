@@ -57,3 +57,17 @@ def apply_changes(tracked: DataFrame, changes: DataFrame, key: str) -> DataFrame
 
 def live_rows(tracked: DataFrame) -> DataFrame:
     return tracked.where(~F.col("is_deleted"))
+
+
+def not_yet_stored(rows: DataFrame, stored: DataFrame, serial: str, *further_keys: str) -> DataFrame:
+    """The rows whose key is not among the stored ones.
+
+    Serial numbers mostly grow with time, so Parquet's statistics let the scan skip nearly all that is stored.
+    """
+    recent = stored.where(F.col(serial) >= rows.agg(F.min(serial)).scalar())
+    return rows.join(recent, [serial, *further_keys], "left_anti")
+
+
+def first_deliveries(changes: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each change once, unless it is among the earlier ones. Map tasks already drop the copies that they meet."""
+    return not_yet_stored(changes.distinct(), earlier, "change_id")

@@ -29,8 +29,8 @@ def only_time_registration() -> Column:
 
 
 def review_facts(reviews: DataFrame) -> Facts:
-    review_id = F.col("review_id")
-    return Facts(reviews, last_review=largest(review_id), last_noise_review=largest(F.when(F.col("is_noise"), review_id)))
+    number = F.col("review_id")
+    return Facts(reviews, last_review=largest(number), last_noise_review=largest(F.when(F.col("is_noise"), number)))
 
 
 def reviewed_as_noise() -> Column:

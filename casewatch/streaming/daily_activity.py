@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 from casewatch.files import Location
 from casewatch.functions.dates import day, interval
 from casewatch.functions.predicates import is_in_progress, is_time_registration
-from casewatch.sinks.stored_table import StoredTable, upsert_by
+from casewatch.operators.changes import first_deliveries
+from casewatch.operators.fold import sum_or_zero
+from casewatch.session import staging
+from casewatch.sinks.stored_table import StoredTable
 from casewatch.sources.schemas import TASK_CHANGES
 from casewatch.sources.tables import Source
 from casewatch.streaming.job import StreamJob
@@ -18,46 +21,49 @@ LATE_AFTER = timedelta(hours=24)
 
 
 class DailyTaskActivity(StreamJob):
-    """A running aggregate over first deliveries. Each batch upserts the days that it touched."""
+    """Each batch adds the counts of the changes that no earlier batch has counted, and notes their ids."""
 
     name = "daily_task_activity"
-    output_mode = "update"
+
+    @cached_property
+    def counted(self) -> StoredTable:
+        return self.table("counted", "change_id long")
 
     @cached_property
     def counts(self) -> StoredTable:
         return self.table(
             "counts",
-            "change_day date, activity string, changes long, in_progress long, late_changes long, version long",
-            upsert_by("change_day", "activity"),
+            "change_day date, activity string, changes long, in_progress long, late_changes long",
+            lambda stored, added: _summed(stored.unionByName(added)),
         )
 
     def changes(self) -> DataFrame:
         activity = (
             F.when(F.col("is_deleted"), "deleted").when(is_time_registration(), "time_registration").otherwise("work")
         )
-        return (
-            self.feed(TASK_CHANGES)
-            .select(
-                "change_id",
-                day("changed_at").alias("change_day"),
-                activity.alias("activity"),
-                is_in_progress().alias("is_in_progress"),
-                (F.col("logged_at") - F.col("changed_at") > interval(LATE_AFTER)).alias("is_late"),
-            )
-            .dropDuplicates(["change_id"])
-            .groupBy("change_day", "activity")
-            .agg(
-                F.count("*").alias("changes"),
-                F.count_if("is_in_progress").alias("in_progress"),
-                F.count_if("is_late").alias("late_changes"),
-            )
+        is_late = F.col("logged_at") - F.col("changed_at") > interval(LATE_AFTER)
+        return self.feed(TASK_CHANGES).select(
+            "change_id",
+            day("changed_at").alias("change_day"),
+            activity.alias("activity"),
+            F.lit(1).alias("changes"),
+            is_in_progress().cast("int").alias("in_progress"),
+            is_late.cast("int").alias("late_changes"),
         )
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        self.counts.add(batch.withColumn("version", F.lit(version)), version)
+        with staging(self.spark) as stage:
+            new = stage(first_deliveries(batch, self.counted.read(before=version)))
+            self.counts.add(_summed(new), version)
+            self.counted.add(new, version)
 
     def result(self) -> DataFrame:
-        return self.counts.read().drop("version")
+        return self.counts.read()
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    sums = [sum_or_zero(name).alias(name) for name in ("changes", "in_progress", "late_changes")]
+    return counts.groupBy("change_day", "activity").agg(*sums)
 
 
 def stream_daily_task_activity(spark: SparkSession, source: Source, output: Location | None = None) -> DataFrame:

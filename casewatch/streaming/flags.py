@@ -57,8 +57,9 @@ class TimeRegistrationFlags(StreamJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         with staging(self.spark) as stage:
-            before = stage(self.work.read(before=version, only=lambda rows: keep_keys(rows, batch, "task_id")))
-            involved = before.unionByName(batch)
+            changes = stage(last_changes(batch, "task_id"))
+            before = stage(self.work.read(before=version, only=lambda rows: keep_keys(rows, changes, "task_id")))
+            involved = before.unionByName(changes)
             after = last_changes(involved, "task_id")
             cases = live_rows(involved).select(CASE_KEY).distinct()
             counts = self.flags.read(before=version, only=lambda rows: rows.join(cases, CASE_KEY, "left_semi"))

@@ -10,6 +10,7 @@ from casewatch.files import Location
 from casewatch.functions.dates import interval, period_number
 from casewatch.functions.predicates import is_time_registration
 from casewatch.operators.fold import stack
+from casewatch.session import staging
 from casewatch.sinks.stored_table import StoredTable, upsert_by
 from casewatch.sources.schemas import CASE_KEY, TASK_CHANGES
 from casewatch.sources.tables import Source
@@ -61,9 +62,11 @@ class IdleAlerts(StreamJob):
         earlier = self.spans.read_unmerged(before=version)
         then, now = _latest(earlier), _latest(self.spans.read_unmerged())
         due_at = F.col("last_at") + interval(MAX_SILENCE)
-        cases = stack(earlier.where((then <= due_at) & (due_at < now)), batch).select(CASE_KEY).distinct()
-        spans = self.spans.read(only=lambda rows: rows.join(cases, CASE_KEY, "left_semi"))
-        self.alerts.add(_silences(spans, now).withColumn("version", F.lit(version)), version)
+        fell_due = earlier.where((then <= due_at) & (due_at < now))
+        with staging(self.spark) as stage:
+            cases = stage(stack(fell_due, batch).select(CASE_KEY).distinct())
+            spans = self.spans.read(only=lambda rows: rows.join(cases, CASE_KEY, "left_semi"))
+            self.alerts.add(_silences(spans, now).withColumn("version", F.lit(version)), version)
 
     def result(self) -> DataFrame:
         return self.alerts.read().select(CASE_KEY, F.inline("silences"))

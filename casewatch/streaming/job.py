@@ -1,22 +1,20 @@
 """What the streaming jobs share: reading the feeds, checkpoints and numbered batches.
 
-No change is ever too late for these jobs, so none sets a watermark. What they must remember lives
-in stored Parquet tables or in RocksDB, never on an executor's heap. Each batch writes the table
-version with its own number, and a version is written once, so a batch that Spark replays after a
-stop is neither lost nor doubled.
+No change is ever too late for these jobs, so no watermark could ever empty a state store. What
+they must remember therefore lives in stored tables, of which a batch reads only what it needs.
+Each batch writes the table version with its own number, and a version is written once, so a batch
+that Spark replays after a stop is neither lost nor doubled.
 """
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from casewatch import files
-from casewatch.session import output_folder, staging
+from casewatch.session import output_folder
 from casewatch.sinks.stored_table import Merge, StoredTable
 from casewatch.sources.tables import CaseTables, Source
 
@@ -25,32 +23,11 @@ log = logging.getLogger(__name__)
 # Version 0 of a table is its starting state, and batch n writes version n + 1.
 STARTING_VERSION = 0
 
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Choose RocksDB for a query started in the block, unless the session has made its own choice."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
 
 class StreamJob(ABC):
     """A job that keeps its checkpoint and tables in `<output>/<name>` and resumes from there."""
 
     name: str
-    output_mode = "append"
 
     def __init__(
         self, spark: SparkSession, source: Source, output: files.Location | None = None, files_per_batch: int = 1000
@@ -83,15 +60,11 @@ class StreamJob(ABC):
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Look for new files every `interval`, such as '5 minutes', or stop after those there now."""
+        changes = self.changes()
         self.prepare()
-        writer = (
-            self.changes()
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", files.child(self.folder, "checkpoint"))
-            .foreachBatch(self._run_batch)
-        )
-        with _state_on_disk(self.spark):
-            return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
+        checkpoint = files.child(self.folder, "checkpoint")
+        writer = changes.writeStream.option("checkpointLocation", checkpoint).foreachBatch(self._run_batch)
+        return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
     def catch_up(self) -> DataFrame:
         """Process all that has arrived and return the result."""
@@ -99,11 +72,5 @@ class StreamJob(ABC):
         return self.result()
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Store the batch first, so that the stateful steps behind it run exactly once.
-
-        That holds however often `apply` reads it, even never, as in a replay whose writes are all done.
-        Spark also learns its size, and so joins a small batch to a large table without a shuffle.
-        """
-        with staging(self.spark) as stage:
-            self.apply(stage(batch), STARTING_VERSION + 1 + batch_id)
+        self.apply(batch, STARTING_VERSION + 1 + batch_id)
         log.info("%s: batch %d is stored", self.name, batch_id)

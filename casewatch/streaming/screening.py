@@ -8,8 +8,9 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from casewatch.files import Location
 from casewatch.functions.rules import first_hit
-from casewatch.operators.changes import live_rows
+from casewatch.operators.changes import first_deliveries, live_rows
 from casewatch.operators.fold import stack
+from casewatch.session import staging
 from casewatch.sinks.stored_table import StoredTable
 from casewatch.sources.schemas import CASE_CHANGES, CASE_KEY, SCHEMAS
 from casewatch.sources.tables import Source
@@ -27,12 +28,14 @@ class CaseScreening(StreamJob):
         return {route: self.table(route, schema) for route in ("kept", "excluded")}
 
     def changes(self) -> DataFrame:
-        first_deliveries = live_rows(self.feed(CASE_CHANGES)).dropDuplicates(["change_id"])
-        return first_deliveries.withColumn("rule_id", first_hit(self.source.rules))
+        return live_rows(self.feed(CASE_CHANGES)).withColumn("rule_id", first_hit(self.source.rules))
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        self.routes["kept"].add(batch.where(F.col("rule_id").isNull()), version)
-        self.routes["excluded"].add(batch.where(F.col("rule_id").isNotNull()), version)
+        earlier = stack(*[table.read(before=version) for table in self.routes.values()])
+        with staging(self.spark) as stage:
+            new = stage(first_deliveries(batch, earlier))
+            self.routes["kept"].add(new.where(F.col("rule_id").isNull()), version)
+            self.routes["excluded"].add(new.where(F.col("rule_id").isNotNull()), version)
 
     def result(self) -> DataFrame:
         routed = [table.read().withColumn("route", F.lit(route)) for route, table in self.routes.items()]

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from casewatch.files import Location
 from casewatch.functions.dates import interval, period_number
 from casewatch.functions.predicates import is_closed, is_in_progress
-from casewatch.operators.changes import live_rows
+from casewatch.operators.changes import first_deliveries, live_rows
 from casewatch.operators.fold import stack
 from casewatch.operators.joins import pair_rows
+from casewatch.session import staging
 from casewatch.sinks.stored_table import StoredTable
 from casewatch.sources.schemas import CASE_CHANGES, CASE_KEY, TASK_CHANGES
 from casewatch.sources.tables import Source
@@ -51,21 +52,24 @@ class WorkAfterClosing(StreamJob):
             live_rows(stack(closings, work))
             .where(F.col(CASE_KEY).isNotNull())
             .select("is_closing", "change_id", CASE_KEY, "task_id", "changed_at")
-            .dropDuplicates(["is_closing", "change_id"])
             .withColumn("period", period_number(F.col("changed_at"), HORIZON))
         )
 
     def apply(self, batch: DataFrame, version: int) -> None:
         period, is_closing = F.col("period"), F.col("is_closing")
-        periods = batch.agg(F.collect_set(period)).first()[0]
-        nearby = sorted({number + step for number in periods for step in (-1, 0, 1)})
-        earlier = self.events.read(before=version).where(period.isin(nearby))
-        found = stack(
-            _pairs(earlier.where(is_closing), batch.where(~is_closing)),
-            _pairs(batch.where(is_closing), stack(earlier, batch).where(~is_closing)),
-        )
-        self.pairs.add(found, version)
-        self.events.add(batch, version)
+        history = self.events.read(before=version)
+        with staging(self.spark) as stage:
+            # Each feed numbers its own changes.
+            per_feed = [first_deliveries(batch.where(feed), history.where(feed)) for feed in (is_closing, ~is_closing)]
+            new = stage(stack(*per_feed))
+            periods = new.agg(F.collect_set(period)).first()[0]
+            nearby = history.where(period.isin({number + step for number in periods for step in (-1, 0, 1)}))
+            found = stack(
+                _pairs(nearby.where(is_closing), new.where(~is_closing)),
+                _pairs(new.where(is_closing), stack(nearby, new).where(~is_closing)),
+            )
+            self.pairs.add(found, version)
+            self.events.add(new, version)
 
     def result(self) -> DataFrame:
         return self.pairs.read()

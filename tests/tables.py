@@ -45,7 +45,8 @@ def task(task_id: int, key: str | None, **values) -> dict:
 
 
 def change(change_id: int, changed_at: datetime, row: dict, **values) -> dict:
-    return row | {"change_id": change_id, "changed_at": changed_at, "logged_at": changed_at, "is_deleted": False} | values
+    tracking = {"change_id": change_id, "changed_at": changed_at, "logged_at": changed_at, "is_deleted": False}
+    return row | tracking | values
 
 
 def rule(rule_id: int, field: str, kind: str, text: str) -> dict:
@@ -134,11 +135,12 @@ def odd_rows(seed: int, cases: int = 150) -> dict[str, list[dict]]:
         }
 
     def task_row() -> dict:
+        misspelt = ["Tidsrægistrering", " tdisregistrering"]
         return {
             "task_id": pick(1, *[chance.randrange(4 * cases)] * 7),
             "sagsuuid": key(1),
             "status": text("Igang", "I gang", "I GANG  ", "igang", " Igang", "I-gang", "Igang\t", "Færdig"),
-            "titel": text(*["Tidsregistrering"] * 4, "tidsreg", "Afventer HØRING", "Tidsrægistrering", " tdisregistrering"),
+            "titel": text(*["Tidsregistrering"] * 4, "tidsreg", "Afventer HØRING", *misspelt),
             "startdato": moment(0.2),
             "afsluttetdato": moment(0.5),
             "fristdato": moment(0.6),
@@ -147,7 +149,8 @@ def odd_rows(seed: int, cases: int = 150) -> dict[str, list[dict]]:
     def feed(make_row, size: int) -> list[dict]:
         rows = []
         for change_id in chance.sample(range(10 * size), size):
-            changed_at = datetime(2024, 12, 30, 2, 30) + timedelta(days=5 * chance.randrange(38), microseconds=pick(0, 1))
+            since_start = timedelta(days=5 * chance.randrange(38), microseconds=pick(0, 1))
+            changed_at = datetime(2024, 12, 30, 2, 30) + since_start
             delay = pick(timedelta(0), timedelta(hours=24), timedelta(hours=45.5), timedelta(days=29))
             rows.append(change(change_id, changed_at, make_row(), logged_at=changed_at + delay))
             rows[-1]["is_deleted"] = chance.random() < 0.12
@@ -155,11 +158,12 @@ def odd_rows(seed: int, cases: int = 150) -> dict[str, list[dict]]:
 
     def export_line() -> str | None:
         uuid = "0a1B2c3D-0000-4000-8000-00000000000f"
-        days = ["2024-02-29", " 2024-05-03T23:59:59 ", '"0001-01-01"', "1582-10-10 00:00:00", "2023-02-29", "0000-01-01"]
+        days = ["2024-02-29", " 2024-05-03T23:59:59 ", '"0001-01-01"', "1582-10-10 00:00:00"]
+        no_days = ["2023-02-29", "0000-01-01", "2024-2-3", "2024-05-03 24:00:00", "2024-05-03 10:00", "2024-05-03\n"]
         fields = [
             pick(*[uuid] * 6, f'"{uuid}"', uuid[:-1], f"{uuid}\n", "", "sagsuuid", '"sagsuuid"', "SAGSUUID"),
             pick("S1 ", "", '""', '""""'),
-            pick(*days, "2024-2-3", "2024-05-03 24:00:00", "2024-05-03 10:00", "2024-05-03\n", "ukendt", "", " "),
+            pick(*days, *no_days, "ukendt", "", " "),
             pick("Carport", '"a;b"', '"a ""b"" c"', 'løs " streng', '"åben', '"lukket" ', '"' + 'x""' * 9_000 + '"'),
             *pick(["bs1", "Modtaget"], ["bs1", "Modtaget"], ["", ""], ["", "to\nlinjer"], ["bs1"], ["a", "b", "c"]),
         ]

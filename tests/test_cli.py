@@ -1,11 +1,13 @@
 """The command line, run in the tests' own session."""
 
+from datetime import datetime
+
 import pyarrow.parquet as pq
 import pytest
 
 from casewatch.catalog import QUERIES
 from casewatch.cli import main
-from tests.tables import case, detail, task, write_file, write_tables
+from tests.tables import case, change, detail, task, write_file, write_tables
 
 
 @pytest.fixture
@@ -34,8 +36,11 @@ def test_the_daily_run(run, tmp_path):
     assert len(list(tmp_path.glob("output/*/*.csv"))) == 2
 
 
-def test_one_report(run):
-    assert run("report", "no_activity", "--run-date", "2025-03-04") == (0, ["20250304 no_activity"])
+def test_one_report_with_the_changes_applied(run, tmp_path):
+    finished = change(1, datetime(2025, 3, 3), task(1, "a", afsluttetdato=datetime(2025, 3, 3)))
+    write_file(tmp_path / "source" / "task_changes.parquet", "task_changes", [finished])
+    assert run("report", "no_activity", "--run-date", "2025-03-04", "--apply-changes") == (0, ["20250304 no_activity"])
+    assert pq.read_table(tmp_path / "output" / "20250304 no_activity")["Sagsnummer"].to_pylist() == ["S-a"]
 
 
 def test_a_query_gets_the_run_date_and_its_result_is_written(run, tmp_path):

@@ -19,7 +19,8 @@ def test_active_cases_are_within_five_percent(spark, source):
         FROM case_tasks WHERE sagsuuid IS NOT NULL AND startdato IS NOT NULL GROUP BY ALL
     """
     keys = dict(sql_rows(source, statement))
-    found = {row.month_start.year * 12 + row.month_start.month: row for row in approx_active_cases(spark, source).collect()}
+    rows = approx_active_cases(spark, source).collect()
+    found = {row.month_start.year * 12 + row.month_start.month: row for row in rows}
     assert found.keys() == keys.keys()
     for month, row in found.items():
         assert (row.month_start.day, row.task_rows) == (1, len(keys[month]))

@@ -105,7 +105,10 @@ def test_every_odd_case_gets_its_facts_and_a_prediction(spark, odd_tables, model
 
 @pytest.mark.parametrize(
     ("year", "reviews", "expected"),
-    [(2024, [], [0.5, None, 0.5]), (2020, [{"review_id": 1, "sagsuuid": "a", "is_noise": False}], [0, "småbygning", 1])],
+    [
+        (2024, [], [0.5, None, 0.5]),
+        (2020, [{"review_id": 1, "sagsuuid": "a", "is_noise": False}], [0, "småbygning", 1]),
+    ],
     ids=["nothing to learn from", "a single outcome"],
 )
 def test_predictions_where_no_model_can_be_fitted(spark, tmp_path, year, reviews, expected):
@@ -117,7 +120,12 @@ def test_predictions_where_no_model_can_be_fitted(spark, tmp_path, year, reviews
 def test_variants_of_a_title_fall_into_one_kind(spark, tmp_path):
     # The misspellings are made up for the test.
     kinds = {
-        "tidsregistrering": {"Tidsregistrering": 900, "Intern tidsregistrering": 50, "Tidsregistering": 1, "TIDSREG": 1},
+        "tidsregistrering": {
+            "Tidsregistrering": 900,
+            "Intern tidsregistrering": 50,
+            "Tidsregistering": 1,
+            "TIDSREG": 1,
+        },
         "mangelbrev": {"Mangelbrev": 700, " Mangelbrev nr. 2": 1, "Mangelbrve": 1, "ord " * 9_000 + "mangelbrev": 1},
         "besigtigelse": {"Besigtigelse": 400},
         "xyz": {"xyz 1": 1, "xyz 2": 1},

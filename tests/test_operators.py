@@ -162,7 +162,11 @@ def test_components_join_long_chains_and_large_stars(spark):
     assert bag(found) == bag((node, min(group), len(group)) for group in (chain, star, ring) for node in group)
 
 
-@pytest.mark.parametrize("deliveries", [[[0, 1, 2, 3, 4, 5]], [[1, 3, 5], [0, 2, 4]], [[0, 2, 4], [1, 3, 5, 5], [0, 2]]])
+@pytest.mark.parametrize(
+    "deliveries",
+    [[[0, 1, 2, 3, 4, 5]], [[1, 3, 5], [0, 2, 4]], [[0, 2, 4], [1, 3, 5, 5], [0, 2]]],
+    ids=["at once", "winners first", "with repeats"],
+)
 def test_changes_give_one_table_however_they_are_delivered(spark, deliveries):
     noon, hour = datetime(2025, 1, 1, 12), timedelta(hours=1)
     feed = [

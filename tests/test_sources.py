@@ -18,8 +18,8 @@ RUN_DATE = date(2025, 3, 4)
 
 
 def test_columns_may_differ_in_case_order_and_width(spark):
-    rows = spark.createDataFrame([("x", True, "k", 7)], "Extra string, IS_NOISE boolean, SagsUUID string, review_id int")
-    conformed = conform(rows, REVIEWS)
+    schema = "Extra string, IS_NOISE boolean, SagsUUID string, review_id int"
+    conformed = conform(spark.createDataFrame([("x", True, "k", 7)], schema), REVIEWS)
     assert conformed.dtypes == [("review_id", "bigint"), ("sagsuuid", "string"), ("is_noise", "boolean")]
     assert conformed.collect() == [(7, "k", True)]
 
@@ -67,7 +67,8 @@ def test_a_snapshot_does_not_overwrite_its_own_source(spark, odd_tables, tmp_pat
 
 def test_a_snapshot_keeps_days_from_before_the_gregorian_calendar(spark, tmp_path):
     source = write_tables(tmp_path / "source", building_cases=[case("old", sagsdato=datetime(1, 1, 1))])
-    assert CaseTables(spark, take_snapshot(spark, source, tmp_path, RUN_DATE)).cases.first().sagsdato == datetime(1, 1, 1)
+    copies = CaseTables(spark, take_snapshot(spark, source, tmp_path, RUN_DATE))
+    assert copies.cases.first().sagsdato == datetime(1, 1, 1)
 
 
 def rows_per_range(values: list, kind: str, cuts: list[str]) -> list[int]:
@@ -96,4 +97,5 @@ def test_id_ranges_take_ids_that_appeared_after_the_bounds_were_read():
 
 def test_a_database_does_not_show_its_credentials():
     # The address and the password are made up for the test.
-    assert "hemmelig" not in repr(Database("jdbc:example://host;password=hemmelig", properties={"password": "hemmelig"}))
+    database = Database("jdbc:example://host;password=hemmelig", properties={"password": "hemmelig"})
+    assert "hemmelig" not in repr(database)

@@ -122,7 +122,14 @@ def test_a_late_change_corrects_the_stored_history(spark, tmp_path):
 def test_ingest_stores_each_line_once_and_quarantines_broken_ones(spark, tmp_path):
     # The export lines, broken ones included, are made up for the test.
     key = "0A1B2C3D-0000-4000-8000-00000000000F"
-    texts = ["sagsuuid;a;b;c;d;e", f'{key};S1;ukendt;"a;b";;Modtaget', 'løs;"', ";S2;;;;", None, f"{key};S3;0001-01-01;;;"]
+    texts = [
+        "sagsuuid;a;b;c;d;e",
+        f'{key};S1;ukendt;"a;b";;Modtaget',
+        'løs;"',
+        ";S2;;;;",
+        None,
+        f"{key};S3;0001-01-01;;;",
+    ]
     lines = [{"line_id": number, "file_name": "cases.csv", "line_text": text} for number, text in enumerate(texts)]
     for run, delivered in enumerate([lines[:3], lines, lines]):
         case_export_ingest(spark, write_tables(tmp_path / f"source{run}", case_export_lines=delivered), tmp_path)

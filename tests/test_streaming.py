@@ -2,6 +2,7 @@
 
 import random
 from datetime import datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -42,6 +43,8 @@ class Feeds:
 
 @pytest.mark.parametrize("job", QUERY_OF_JOB, ids=lambda job: job.name)
 def test_shuffled_and_repeated_deliveries_with_a_stop_inside_a_batch(spark, tmp_path, monkeypatch, job):
+    """The tables are also compacted as often as they can be."""
+    monkeypatch.setattr("casewatch.streaming.job.StoredTable", partial(StoredTable, max_folders=2))
     rows, chance = odd_rows(seed=2), random.Random(2)
     tables = write_tables(tmp_path / "tables", **rows)
     feeds = Feeds(tmp_path, tables)

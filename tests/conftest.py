@@ -1,12 +1,13 @@
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from casewatch.operators.skew import ROWS_PER_SLICE_SETTING
 from casewatch.session import build_session
+from tests.settings import AS_IF_LARGE, configured
 from tests.tables import odd_rows, write_tables
 
 
@@ -32,25 +33,14 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Changes session settings for one test."""
-    earlier = {}
-
-    def change(name: str, value: object) -> None:
-        earlier.setdefault(name, spark.conf.get(name, None))
-        spark.conf.set(name, str(value))
-
-    yield change
-    for name, value in earlier.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(configured(spark, {name: str(value)}))
 
 
 @pytest.fixture
-def as_if_large(configure) -> None:
-    """Makes small tables take the paths of large ones: hot keys are split and nothing is broadcast."""
-    configure(ROWS_PER_SLICE_SETTING, 10)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    with configured(spark, AS_IF_LARGE):
+        yield
 
 
 @pytest.fixture(scope="session")

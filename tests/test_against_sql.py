@@ -1,23 +1,30 @@
 """Every query with an exact result gives the same columns and rows as the SQL file beside its code."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from casewatch.catalog import QUERIES, plain_sql
 from tests.comparison import assert_matches_sql
-
-pytestmark = pytest.mark.parametrize(
-    "query", [query for query in QUERIES.values() if plain_sql(query)], ids=lambda query: query.__name__
-)
+from tests.settings import AS_IF_LARGE, configured
 
 
-def test_on_ordinary_tables(spark, data_dir, query):
-    source = data_dir / "sf0.01"
-    assert assert_matches_sql(query(spark, source), source, plain_sql(query)) > 0
+@pytest.fixture(scope="module", params=["ordinary", "odd", "empty"])
+def comparisons(request, spark, data_dir, odd_tables, empty_tables) -> dict[str, Future]:
+    """Compares the selected queries on one set of tables, several at a time, since each leaves most cores idle."""
+    source = {"ordinary": data_dir / "sf0.01", "odd": odd_tables, "empty": empty_tables}[request.param]
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
 
+    def compare(name: str) -> None:
+        query = QUERIES[name]
+        row_count = assert_matches_sql(query(spark, source), source, plain_sql(query))
+        assert row_count > 0 or source is empty_tables
 
-def test_on_odd_rows_with_hot_keys_split(spark, odd_tables, as_if_large, query):
-    assert assert_matches_sql(query(spark, odd_tables), odd_tables, plain_sql(query)) > 0
+    settings = AS_IF_LARGE if source is odd_tables else {}
+    with configured(spark, settings), ThreadPoolExecutor(4) as batches, ThreadPoolExecutor(1) as streams:
+        return {name: (streams if name.startswith("stream_") else batches).submit(compare, name) for name in selected}
 
 
-def test_on_empty_tables(spark, empty_tables, query):
-    assert_matches_sql(query(spark, empty_tables), empty_tables, plain_sql(query))
+@pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if plain_sql(query)])
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()

@@ -1,6 +1,6 @@
 """Summaries of the task table, the largest, that need one scan and shuffle little."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casewatch.functions.dates import day
@@ -11,8 +11,6 @@ from casewatch.sources.tables import CaseTables, Source
 
 # 2**14 registers give a standard error of 0.8% in 8 kB per month.
 SKETCH_BITS = 14
-# Quantiles are off by at most a thousandth of the group's rows.
-QUANTILE_ACCURACY = 1000
 
 
 def approx_active_cases(spark: SparkSession, source: Source) -> DataFrame:
@@ -41,20 +39,30 @@ def approx_active_cases(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def approx_task_durations(spark: SparkSession, source: Source) -> DataFrame:
-    """Per title, estimates of the median and extreme durations of finished tasks, as a basis for deadlines."""
-    days = F.datediff(day("afsluttetdato"), day("startdato"))
-    quantiles = F.percentile_approx(days, [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
-    return (
+    """Per title, the median and extreme durations of finished tasks, as a basis for deadlines.
+
+    Durations are whole days, so a count of tasks per number of days is a smaller and faster summary
+    than a quantile sketch. Each quantile is the shortest duration within which that share finished.
+    """
+    days, tasks = F.col("days"), F.col("count")
+    histogram = (
         CaseTables(spark, source)
-        .tasks.where(days >= 0)
-        .groupBy(normalized("titel").alias("title"))
-        .agg(
-            F.count("*").alias("tasks"),
-            quantiles[0].alias("p50_days"),
-            quantiles[1].alias("p90_days"),
-            quantiles[2].alias("p99_days"),
-            F.max(days).alias("max_days"),
-        )
+        .tasks.withColumn("days", F.datediff(day("afsluttetdato"), day("startdato")))
+        .where(days >= 0)
+        .groupBy(normalized("titel").alias("title"), days)
+        .count()
+    )
+    title = Window.partitionBy("title")
+
+    def quantile(percent: int) -> Column:
+        is_reached = 100 * F.col("finished_by_then") >= percent * F.col("finished")
+        return F.min(F.when(is_reached, days)).alias(f"p{percent}_days")
+
+    return (
+        histogram.withColumn("finished_by_then", F.sum(tasks).over(title.orderBy(days)))
+        .withColumn("finished", F.sum(tasks).over(title))
+        .groupBy("title")
+        .agg(F.sum(tasks).alias("tasks"), quantile(50), quantile(90), quantile(99), F.max(days).alias("max_days"))
     )
 
 

@@ -18,27 +18,28 @@ def key_integrity_audit(spark: SparkSession, source: Source) -> DataFrame:
     These decide which rows a report loses or multiplies.
     """
     tables = CaseTables(spark, source)
-
-    def copies(table: str) -> DataFrame:
-        rows = tables.read(table)
-        return rows.groupBy(rows.columns).agg(F.count("*").alias(table)).select(CASE_KEY, table)
-
-    per_key = (
-        stack(*map(copies, REPORT_SOURCES))
-        .groupBy(CASE_KEY)
-        .agg(
-            *[
-                F.struct(sum_or_zero(table).alias("rows"), F.count(table).alias("distinct_rows")).alias(table)
-                for table in REPORT_SOURCES
-            ]
-        )
+    keys = stack(*[tables.read(table).select(CASE_KEY, F.lit(1).alias(table)) for table in REPORT_SOURCES])
+    rows_per_key = keys.groupBy(CASE_KEY).agg(*[F.count(table).alias(table) for table in REPORT_SOURCES])
+    figures = rows_per_key.agg(F.array(*map(_key_figures, REPORT_SOURCES)).alias("tables")).select(F.inline("tables"))
+    distinct_rows = [
+        F.when(F.col("table_name") == table, tables.read(table).distinct().agg(F.count("*")).scalar())
+        for table in REPORT_SOURCES
+    ]
+    return figures.select(
+        "table_name",
+        "row_count",
+        "null_key_rows",
+        "distinct_keys",
+        "repeated_keys",
+        "max_rows_per_key",
+        (F.col("row_count") - F.coalesce(*distinct_rows)).alias("surplus_rows"),
+        "orphan_rows",
+        "absent_cases",
     )
-    return per_key.agg(F.array(*map(_key_figures, REPORT_SOURCES)).alias("tables")).select(F.inline("tables"))
 
 
 def _key_figures(table: str) -> Column:
-    rows, has_key = F.col(table)["rows"], F.col(CASE_KEY).isNotNull()
-    is_case = F.col(CASES)["rows"] > 0
+    rows, has_key, is_case = F.col(table), F.col(CASE_KEY).isNotNull(), F.col(CASES) > 0
     return F.struct(
         F.lit(table).alias("table_name"),
         sum_or_zero(rows).alias("row_count"),
@@ -46,7 +47,6 @@ def _key_figures(table: str) -> Column:
         F.count_if(has_key & (rows > 0)).alias("distinct_keys"),
         F.count_if(has_key & (rows > 1)).alias("repeated_keys"),
         F.coalesce(F.max(F.when(has_key, rows)), F.lit(0)).alias("max_rows_per_key"),
-        sum_or_zero(rows - F.col(table)["distinct_rows"]).alias("surplus_rows"),
         sum_or_zero(F.when(has_key & ~is_case, rows)).alias("orphan_rows"),
         F.count_if(has_key & is_case & (rows == 0)).alias("absent_cases"),
     )

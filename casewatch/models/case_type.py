@@ -25,9 +25,8 @@ def case_type_inference(spark: SparkSession, source: Source, run_date: date = de
     tables = CaseTables(spark, source)
     case_type = normalized_or_null("sagsart")
     facts = per_case(
-        Facts(tables.cases, is_case=present(), opened=smallest(day("sagsdato"))),
+        term_facts(tables.cases, {"title": words("titel")}, is_case=present(), opened=smallest(day("sagsdato"))),
         Facts(tables.details, first_type=smallest(case_type), last_type=largest(case_type)),
-        term_facts(tables.cases, title=words("titel")),
     )
     known_type = F.when(F.col("first_type") == F.col("last_type"), F.col("first_type"))
     is_training = known_type.isNotNull() & (F.col("opened") < F.add_months(F.lit(run_date), -12)).eqNullSafe(True)

@@ -3,20 +3,24 @@
 Terms are hashed into a fixed range. That bounds the set of a case, however many rows or words it has.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casewatch.operators.fold import Facts, distinct_values
-from casewatch.sources.schemas import CASE_KEY
+from casewatch.operators.fold import Facts, Measure, distinct_values
 
 TERM_RANGE = 2**20
 
 
-def term_facts(rows: DataFrame, **terms: Column) -> Facts:
-    """`terms`: the distinct hashed terms of all of a case's rows. Equal terms of different kinds differ."""
-
-    def hashed(kind: str) -> Column:
-        return F.transform(terms[kind], lambda term: F.pmod(F.hash(F.lit(kind), term), F.lit(TERM_RANGE)))
+def term_facts(rows: DataFrame, texts: Mapping[str, Column], **measures: Measure) -> Facts:
+    """`terms`: the distinct hashed terms of all of a case's rows, given an array of texts for each kind of term.
 
-    one_per_row = rows.select(CASE_KEY, F.explode(F.concat(*map(hashed, terms))).alias("term"))
-    return Facts(one_per_row, terms=distinct_values(F.col("term")))
+    Equal texts of different kinds are different terms, and an empty array is a term too. The further
+    measures see a row once per term, so they must not count rows.
+    """
+    by_kind = F.map_from_arrays(F.lit(list(texts)), F.array(*texts.values()))
+    one_per_row = rows.select("*", F.explode(by_kind).alias("kind", "texts")).withColumn(
+        "text", F.explode_outer("texts")
+    )
+    return Facts(one_per_row, terms=distinct_values(F.pmod(F.hash("kind", "text"), F.lit(TERM_RANGE))), **measures)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from casewatch.functions.text import words
 from casewatch.models.classifier import chance_of_true, classify
 from casewatch.models.features import term_facts
-from casewatch.operators.fold import Facts, present
+from casewatch.operators.fold import present
 from casewatch.plans.case_facts import per_case, review_facts, reviewed_as_noise
 from casewatch.session import materialize
 from casewatch.sources.schemas import CASE_KEY, REVIEWS
@@ -23,8 +23,7 @@ def noise_case_classifier(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = CaseTables(spark, source)
     facts = per_case(
-        Facts(tables.cases, is_case=present()),
-        term_facts(tables.cases, title=words("titel"), number=words("sagsnummer")),
+        term_facts(tables.cases, {"title": words("titel"), "number": words("sagsnummer")}, is_case=present()),
         review_facts(tables.read(REVIEWS)),
     )
     label = reviewed_as_noise()

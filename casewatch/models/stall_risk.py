@@ -11,7 +11,7 @@ from casewatch.functions.predicates import caseworker, lacks_closing_date
 from casewatch.functions.text import normalized_or_null, words
 from casewatch.models.classifier import chance_of_true, classify
 from casewatch.models.features import term_facts
-from casewatch.operators.fold import Facts, any_row, largest, present, smallest
+from casewatch.operators.fold import any_row, largest, present, smallest
 from casewatch.plans.case_facts import per_case
 from casewatch.session import materialize
 from casewatch.sources.schemas import CASE_KEY
@@ -28,15 +28,18 @@ def stall_risk_scores(spark: SparkSession, source: Source, run_date: date = defa
     """
     tables = CaseTables(spark, source)
     facts = per_case(
-        Facts(tables.cases, opened=smallest(day("sagsdato"))),
-        Facts(
+        term_facts(
+            tables.cases,
+            {"title": words("titel"), "caseworker": F.array(caseworker())},
+            opened=smallest(day("sagsdato")),
+        ),
+        term_facts(
             tables.details,
+            {"case_type": F.array(normalized_or_null("sagsart"))},
             has_detail=present(),
             has_open_detail=any_row(lacks_closing_date()),
             closed=largest(day("afslutningsdato")),
         ),
-        term_facts(tables.cases, title=words("titel"), caseworker=F.array(caseworker())),
-        term_facts(tables.details, case_type=F.array(normalized_or_null("sagsart"))),
     )
     opened = F.col("opened")
     stalled = F.col("has_open_detail") | (F.datediff("closed", opened) > STALLED_AFTER_DAYS)

@@ -1,4 +1,4 @@
-"""The sketched statistics stay within their error bounds of exact counts."""
+"""The task statistics stay within their error bounds of exact counts."""
 
 from bisect import bisect_left, bisect_right
 

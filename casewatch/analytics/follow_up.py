@@ -23,7 +23,10 @@ from casewatch.sources.tables import CaseTables, Source
 
 
 def idle_or_deadline_only_cases(spark: SparkSession, source: Source) -> DataFrame:
-    """Open cases with no unfinished task, or whose unfinished tasks all have a deadline."""
+    """Open cases with no unfinished task, or whose unfinished tasks all have a deadline.
+
+    Nobody has standing work on these cases. `first_deadline` tells when one will next come up, if ever.
+    """
     tables = CaseTables(spark, source)
     facts = per_open_case(
         tables,
@@ -38,7 +41,10 @@ def idle_or_deadline_only_cases(spark: SparkSession, source: Source) -> DataFram
 
 
 def open_tasks_without_start_date(spark: SparkSession, source: Source) -> DataFrame:
-    """Open cases with unfinished tasks that have no start date, and how many of those claim to be in progress."""
+    """Open cases with unfinished tasks that have no start date: work that was noted but never begun.
+
+    Tasks are counted by their id. `marked_in_progress` counts those whose status claims otherwise.
+    """
     tables = CaseTables(spark, source)
     unstarted = (
         tables.tasks.where(is_unfinished() & F.col("startdato").isNull())
@@ -55,7 +61,10 @@ def open_tasks_without_start_date(spark: SparkSession, source: Source) -> DataFr
 
 
 def overdue_tasks(spark: SparkSession, source: Source, run_date: date = defaults.RUN_DATE) -> DataFrame:
-    """Unfinished tasks in progress on open cases whose deadline lies before the run date."""
+    """Unfinished tasks in progress on open cases whose deadline lies before the run date, for chasing.
+
+    A task that is stored in several versions appears once, with its earliest missed deadline.
+    """
     tables = CaseTables(spark, source)
     overdue = tables.tasks.where(
         F.col(CASE_KEY).isNotNull() & is_unfinished() & (day("fristdato") < run_date) & is_in_progress()
@@ -93,7 +102,10 @@ def dormant_cases(
 
 
 def unattended_cases(spark: SparkSession, source: Source) -> DataFrame:
-    """Open cases with a row whose caseworker is missing, not on the staff list, or has left."""
+    """Open cases that need a new caseworker, since theirs is missing, not on the staff list, or has left.
+
+    Each open row is tested by itself, so a case is listed even if another of its rows names an active caseworker.
+    """
     tables = CaseTables(spark, source)
     staff = tables.read(CASEWORKERS).withColumnRenamed("username", "sagsbehandler")
     reason = (

@@ -29,7 +29,11 @@ def assignments(tables: CaseTables) -> DataFrame:
 
 
 def caseworker_backlog(spark: SparkSession, source: Source) -> DataFrame:
-    """Per caseworker, the open cases, and how many have no work or only time registration in progress."""
+    """Per caseworker, the open cases, and how many have no work or only time registration in progress.
+
+    `stalled_share` is the part of the caseload that stands still. Cases without a caseworker form one row, and a
+    case whose rows disagree counts under each name.
+    """
     tables = CaseTables(spark, source)
     teams = tables.read(CASEWORKERS).select(F.col("username").alias("sagsbehandler"), "team")
     counts = {
@@ -48,7 +52,10 @@ def caseworker_backlog(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def open_case_aging(spark: SparkSession, source: Source, run_date: date = defaults.RUN_DATE) -> DataFrame:
-    """Open cases counted by type and age band, by type, and in total."""
+    """Open cases counted by type and age band, by type, and in total, to show where old cases pile up.
+
+    A case counts once at each grain: by its earliest date and, if its details disagree, the first of its types.
+    """
     tables = CaseTables(spark, source)
     facts = per_case(
         Facts(tables.cases, is_unclosed=any_row(is_unclosed()), opened=smallest(day("sagsdato"))),

@@ -15,13 +15,12 @@ from casewatch.sources.tables import CaseTables, Source
 PLACEHOLDER_ADDRESS = "ukendt adresse"
 
 
-def duplicate_case_groups(spark: SparkSession, source: Source, sprawl_rows: int = 64) -> DataFrame:
+def duplicate_case_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Groups of cases linked, directly or through others, by a case number or by a title and an address.
 
-    Every number, and every combination of a case's titles and addresses, is a mark. Each case is
-    linked to the smallest case with the same mark only, so a mark on n cases makes n links rather
-    than n² pairs. A case with more than `sprawl_rows` of both titles and addresses would have too
-    many combinations and is linked another way. The result does not depend on that threshold.
+    Every number, and every combination of a case's titles and addresses, is a mark. Each case is linked to the
+    smallest case with the same mark only, so a mark on n cases makes n links rather than n² pairs. A group is named
+    after its smallest case key.
     """
     tables = CaseTables(spark, source)
     numbers = _texts(tables.cases, "sagsnummer")
@@ -29,8 +28,7 @@ def duplicate_case_groups(spark: SparkSession, source: Source, sprawl_rows: int
     addresses = _texts(tables.details, "sagsadresse").where(F.col("sagsadresse") != PLACEHOLDER_ADDRESS)
 
     with staging(spark) as stage:
-        sizes = per_case(Facts(tables.cases, rows=total(F.lit(1))), Facts(tables.details, details=total(F.lit(1))))
-        sprawling = sizes.where(F.least("rows", "details") > sprawl_rows)
+        sprawling = _sprawling_cases(tables)
         links, ordinary_titles = [], titles
         if not sprawling.isEmpty():
             sprawling = stage(sprawling)
@@ -41,6 +39,16 @@ def duplicate_case_groups(spark: SparkSession, source: Source, sprawl_rows: int
     return groups.toDF(CASE_KEY, "group_id", "group_size")
 
 
+def _sprawling_cases(tables: CaseTables) -> DataFrame:
+    """The rare cases with more combinations of title and address than both tables have rows.
+
+    For those it is cheaper to find the cases that share a title, and those that share an address, and intersect them.
+    """
+    rows, details = F.col("rows"), F.col("details")
+    sizes = per_case(Facts(tables.cases, rows=total(F.lit(1))), Facts(tables.details, details=total(F.lit(1))))
+    return sizes.where(rows.cast("double") * details > sizes.agg(F.sum(rows + details)).scalar())
+
+
 def _texts(rows: DataFrame, name: str) -> DataFrame:
     """The case key and one cleaned, non-empty text."""
     filled = rows.where(F.col(CASE_KEY).isNotNull() & (F.trim(name) != ""))

@@ -53,7 +53,10 @@ def _key_figures(table: str) -> Column:
 
 
 def state_conflicts(spark: SparkSession, source: Source) -> DataFrame:
-    """One row per case and way in which its state, closing dates and tasks contradict each other."""
+    """One row per case and way in which its state, closing dates and tasks contradict each other.
+
+    The reports take a case for open only if state and dates agree, so a wrong entry can hide it.
+    """
     tables = CaseTables(spark, source)
     facts = per_case(
         Facts(tables.cases, marked_closed=any_row(is_closed()), marked_open=any_row(is_unclosed())),
@@ -71,7 +74,10 @@ def state_conflicts(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def date_order_violations(spark: SparkSession, source: Source) -> DataFrame:
-    """Per case and kind of impossible date order, the rows that show it and by how many days at worst."""
+    """Per case and kind of impossible date order, the rows that show it and by how many days at worst.
+
+    Such rows distort every duration. Dates compare as calendar days, and a case opens on its earliest date.
+    """
     tables = CaseTables(spark, source)
     openings = per_case(Facts(tables.cases, opened=smallest(day("sagsdato"))))
     dates = stack(

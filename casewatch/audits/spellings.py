@@ -49,7 +49,10 @@ def _spellings(rows: DataFrame, name: str, origin: str, known: Sequence[str]) ->
 
 
 def time_registration_misspellings(spark: SparkSession, source: Source, max_edits: int = 2) -> DataFrame:
-    """Titles of tasks in progress that are a few typing errors from time registration yet count as work."""
+    """Titles of tasks in progress that are a few typing errors from time registration yet count as work.
+
+    Each such task keeps its case off the report. An error is one inserted, dropped or replaced character.
+    """
     title = F.col("title")
     edits = F.levenshtein(title, F.lit(TIME_REGISTRATION_TITLE), max_edits)
     return (

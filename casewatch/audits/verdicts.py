@@ -47,7 +47,10 @@ def case_verdicts(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def near_miss_cases(spark: SparkSession, source: Source) -> DataFrame:
-    """Open cases with time registration and exactly one other task in progress, and that task."""
+    """Open cases with time registration and exactly one other task in progress, and that task.
+
+    If the task was merely never ticked off, the case is as stalled as those on the report.
+    """
     tables = CaseTables(spark, source)
     blocks = F.col("blocks")
     facts = per_open_case(
@@ -90,7 +93,8 @@ def null_hidden_cases(spark: SparkSession, source: Source) -> DataFrame:
 def text_rule_differences(spark: SparkSession, source: Source) -> DataFrame:
     """Cases that are on the report under only one of loose and strict text comparison, and which.
 
-    Both ways are judged in the same pass.
+    A database may ignore letter case and trailing spaces where Spark would not. These are the cases for which that
+    choice matters. Both ways are tested in the same pass.
     """
     tables = CaseTables(spark, source)
     modes = {"loose": LOOSE, "strict": STRICT}

@@ -27,7 +27,8 @@ def _store(rows: DataFrame, output: files.Location | None, name: str) -> DataFra
 def case_summary(spark: SparkSession, source: Source, output: files.Location | None = None) -> DataFrame:
     """Replace and return a table with one row per case: its key dates, addresses and task counts.
 
-    A case has a closing date only if every one of its details has.
+    Unlike the sources it can be joined by case key without multiplying rows. A case has a closing date only if
+    every one of its details has.
     """
     tables = CaseTables(spark, source)
     tasks = tables.tasks.groupBy(CASE_KEY, "task_id").agg(

@@ -70,7 +70,10 @@ def findings_ledger(
     output: files.Location | None = None,
     run_dates: Sequence[date] = defaults.LEDGER_RUN_DATES,
 ) -> DataFrame:
-    """Record each run that the stored ledger still lacks, one after the other, and return the ledger."""
+    """Record each run that the stored ledger still lacks, one after the other, and return the ledger.
+
+    It tells a case that has been stalled for months from one that is flagged for the first time.
+    """
     ledger = Ledger(spark, output_folder(spark, output))
     pending = ledger.pending(run_dates)
     if pending:

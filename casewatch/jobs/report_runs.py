@@ -99,10 +99,11 @@ def daily_report_run(
     form: ReportFormat = PARQUET,
     retry: RetryPolicy = RetryPolicy(),
 ) -> DataFrame:
-    """The scheduled run. Returns each written report's folder, rows and cases; nothing if every try failed.
+    """The scheduled run: write the day's reports and return each one's folder, rows and cases.
 
-    A further try loads the sources again and rewrites all reports, which clears whatever the
-    stopped one left and keeps the reports consistent with each other.
+    A further try loads the sources again and rewrites all reports, which clears whatever the stopped one left and
+    keeps the reports consistent with each other. If every try fails, the result is empty unless `retry` asks for an
+    error.
     """
     run = ReportRun(spark, source, output, run_date, rules=rules, form=form)
     rows = retry.run(lambda: run.write(reports))
@@ -141,7 +142,10 @@ def time_registration_report(
     *,
     rules: Sequence[ExclusionRule] | None = None,
 ) -> DataFrame:
-    """Write and return the open cases with an undated task whose only work in progress is time registration."""
+    """Write and return the open cases with an undated task whose only work in progress is time registration.
+
+    Their task in progress makes these cases look active in the case system, although nobody is working on them.
+    """
     return single_report_run(spark, source, output, run_date, report=TIME_REGISTRATION_ONLY.name, rules=rules)
 
 
@@ -160,7 +164,10 @@ def no_activity_report(
     *,
     rules: Sequence[ExclusionRule] | None = None,
 ) -> DataFrame:
-    """Write and return the open cases that have no unfinished task, or only ones with a deadline."""
+    """Write and return the open cases that have no unfinished task, or only ones with a deadline.
+
+    These cases have no standing work at all. The exclusion rules and columns are those of the other reports.
+    """
     return single_report_run(spark, source, output, run_date, report=NO_ACTIVITY.name, rules=rules)
 
 

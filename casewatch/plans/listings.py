@@ -16,14 +16,21 @@ from casewatch.sources.tables import CaseTables, Source
 
 
 def case_register(spark: SparkSession, source: Source) -> DataFrame:
-    """All cases with their details in the report columns, ordered and ranked by case number as text."""
+    """All cases with their details in the report columns, ordered and ranked by case number as text.
+
+    This is a report without any test, for looking cases up. A case without details has no row. Equal numbers share
+    a rank, and 'S2023-9' comes after 'S2023-118'.
+    """
     tables = CaseTables(spark, source)
     rows = layout.report_rows(tables.cases, tables.details).select(*layout.REPORT_COLUMNS)
     return sort_with_rank(materialize(rows), layout.SORT_COLUMN, "sort_rank")
 
 
 def case_task_listing(spark: SparkSession, source: Source) -> DataFrame:
-    """Every unclosed case row with each of its tasks; a case without tasks appears once."""
+    """Every unclosed case row with each of its tasks, to see what lies behind a finding.
+
+    A case row without tasks appears once, with nulls in the task columns. Repeats on both sides multiply.
+    """
     tables = CaseTables(spark, source)
     cases = tables.cases.where(is_unclosed()).select(CASE_KEY, F.trim("sagsnummer").alias("sagsnummer"))
     tasks = tables.tasks.select(

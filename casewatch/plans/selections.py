@@ -24,25 +24,38 @@ PASSIVE_WORK_PATTERNS = (TIME_REGISTRATION, "Afventer", "høring")
 
 
 def exclusion_filter(spark: SparkSession, source: Source) -> DataFrame:
-    """The case rows that no exclusion rule hits, unchanged. Each row is judged alone."""
+    """The case rows that no exclusion rule hits: the real cases, without tests, templates and admin cases.
+
+    Each row is tested by itself and comes out unchanged, also if it repeats or has no key.
+    """
     tables = CaseTables(spark, source)
     return tables.cases.where(~is_excluded(tables.rules))
 
 
 def open_cases(spark: SparkSession, source: Source) -> DataFrame:
-    """The case rows that are open by both their own state and a missing closing date, unchanged."""
+    """The case rows that are open by both their own state and a missing closing date, unchanged.
+
+    The two can disagree, so neither is trusted alone. One detail without closing date is enough, and a case without
+    details is not open.
+    """
     tables = CaseTables(spark, source)
     return open_rows(tables.cases, tables.details)
 
 
 def cases_with_task_in_progress(spark: SparkSession, source: Source) -> DataFrame:
-    """The case rows with at least one task in progress, unchanged and not multiplied."""
+    """The case rows with at least one task in progress, whatever their state.
+
+    Only the key's membership is tested, so a row comes out as often as it went in, however many tasks match.
+    """
     tables = CaseTables(spark, source)
     return keep_keys(tables.cases, tables.tasks.where(is_in_progress()), CASE_KEY)
 
 
 def undated_or_taskless_cases(spark: SparkSession, source: Source) -> DataFrame:
-    """Cases in any state that have no task, or tasks with neither a finish date nor a deadline."""
+    """Cases in any state that have no task, or tasks with neither a finish date nor a deadline.
+
+    No deadline will bring such work back to anyone's desk. `undated_rows` counts task rows, repeats included.
+    """
     tables = CaseTables(spark, source)
     facts = per_case(
         Facts(tables.cases, is_case=present()),
@@ -76,7 +89,10 @@ def all_tasks_match(
 
 
 def task_match_counts(spark: SparkSession, source: Source) -> DataFrame:
-    """Per case key, its task rows in progress and how many are time registration or untitled."""
+    """Per case key, its task rows in progress and how many are time registration or untitled.
+
+    These are the figures from which the report concludes that only time is being registered.
+    """
     return (
         CaseTables(spark, source)
         .tasks.where(F.col(CASE_KEY).isNotNull() & is_in_progress())

@@ -4,6 +4,7 @@ import os
 from collections.abc import Mapping
 from functools import cached_property, lru_cache
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -25,10 +26,24 @@ def locations(source: Source) -> Mapping[str, files.Location | DataFrame]:
     return {table: files.child(source, f"{table}.parquet") for table in schemas.SCHEMAS}
 
 
+def _read_schema(spark: SparkSession, location: str) -> StructType:
+    try:
+        return spark.read.parquet(location).schema
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise BusinessError(f"there are no Parquet files at {location}") from error
+        raise
+
+
 @lru_cache(maxsize=64)
-def _stored_schema(spark: SparkSession, location: str, _fingerprint: tuple | None) -> StructType:
+def _remembered_schema(spark: SparkSession, location: str, _fingerprint: tuple) -> StructType:
+    return _read_schema(spark, location)
+
+
+def _schema_at(spark: SparkSession, location: str) -> StructType:
     """Reading a Parquet schema costs a Spark job, so it is remembered until the files change."""
-    return spark.read.parquet(location).schema
+    fingerprint = files.fingerprint(spark, location)
+    return _remembered_schema(spark, location, fingerprint) if fingerprint else _read_schema(spark, location)
 
 
 class CaseTables:
@@ -48,14 +63,11 @@ class CaseTables:
         place = self._source[table]
         return place if isinstance(place, DataFrame) else os.fspath(place)
 
-    def _schema_at(self, location: str) -> StructType:
-        return _stored_schema(self.spark, location, files.fingerprint(self.spark, location))
-
     def read(self, table: str) -> DataFrame:
         if table not in self._loaded:
             rows = self._locate(table)
             if isinstance(rows, str):
-                rows = self.spark.read.schema(self._schema_at(rows)).parquet(rows)
+                rows = self.spark.read.schema(_schema_at(self.spark, rows)).parquet(rows)
             self._loaded[table] = schemas.conform(rows, table)
         return self._loaded[table]
 

@@ -6,12 +6,13 @@ from casewatch.audits.duplicates import duplicate_case_groups
 from tests.tables import case, detail, write_tables
 
 
-@pytest.mark.parametrize("sprawl_rows", [64, 1], ids=["by marks", "as a sprawling case"])
-def test_cases_are_linked_by_a_number_or_by_both_a_title_and_an_address(spark, tmp_path, sprawl_rows):
+@pytest.mark.parametrize("further_filings", [0, 30], ids=["ordinary case", "sprawling case"])
+def test_cases_are_linked_by_a_number_or_by_both_a_title_and_an_address(spark, tmp_path, further_filings):
     filings = [
         ("a", "S1", "Skur", "Vej 9"),
         ("b", " s1", "Hal", "Vej 1"),
         ("b", "S2", "Carport", "Vej 2"),
+        *[("b", None, f"Titel {number}", f"Gade {number}") for number in range(further_filings)],
         ("c", "S3", "HAL ", "vej 2"),
         ("title only", "S4", "Hal", "Vej 3"),
         ("address only", "S5", "Kvist", "Vej 2"),
@@ -25,5 +26,5 @@ def test_cases_are_linked_by_a_number_or_by_both_a_title_and_an_address(spark, t
         building_cases=[case(key, sagsnummer=number, titel=title) for key, number, title, _ in filings],
         case_details=[detail(key, sagsadresse=address) for key, _, _, address in filings],
     )
-    groups = duplicate_case_groups(spark, source, sprawl_rows)
+    groups = duplicate_case_groups(spark, source)
     assert sorted(groups.collect()) == [("a", "a", 3), ("b", "a", 3), ("c", "a", 3)]

@@ -36,9 +36,11 @@ def test_a_table_that_is_rewritten_is_checked_again(spark, tmp_path):
         CaseTables(spark, tmp_path).read("building_cases")
 
 
-def test_a_table_without_location_is_named(spark):
+def test_a_table_without_location_or_files_is_named(spark, tmp_path):
     with pytest.raises(BusinessError, match="no location for case_details"):
         CaseTables(spark, {}).read(DETAILS)
+    with pytest.raises(BusinessError, match="no Parquet files at .*case_details"):
+        CaseTables(spark, tmp_path).read(DETAILS)
 
 
 def test_a_snapshot_equals_its_source_and_a_reload_replaces_it(spark, odd_tables, tmp_path):

@@ -76,4 +76,4 @@ def _links_by_mark(marks: DataFrame) -> DataFrame:
 def _partners(texts: DataFrame, cases: DataFrame) -> DataFrame:
     """Each of the given cases with every case that shares a text with it."""
     own = keep_keys(texts, cases, CASE_KEY).distinct()
-    return pair_rows(own.toDF("a", "text"), texts.distinct().toDF("b", "text"), "text").select("a", "b")
+    return pair_rows(own.toDF("a", "text"), texts.distinct().toDF("b", "text"), "text").select("a", "b").distinct()

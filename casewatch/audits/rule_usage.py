@@ -24,13 +24,12 @@ def exclusion_rule_audit(spark: SparkSession, source: Source) -> DataFrame:
     patterns = tables.cases.groupBy(matches.alias("matches")).count()
 
     outcomes = F.arrays_zip(rule_ids.alias("rule_id"), F.col("matches").alias("matched"))
+    hitting = F.filter(outcomes, lambda outcome: ~outcome["matched"].eqNullSafe(False))
     hits = patterns.select(
-        "count", F.filter(outcomes, lambda outcome: ~outcome["matched"].eqNullSafe(False)).alias("hits")
-    ).select(
         "count",
-        F.array_min("hits.rule_id").alias("first_rule_id"),
-        F.size("hits").alias("rules_hitting"),
-        F.inline("hits"),
+        F.array_min(hitting["rule_id"]).alias("first_rule_id"),
+        F.size(hitting).alias("rules_hitting"),
+        F.inline(hitting),
     )
     kinds = {
         "matched_rows": F.col("matched"),

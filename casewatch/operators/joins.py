@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casewatch.operators.skew import HotKey, find_hot_keys, scatter, value_for, will_be_broadcast
+from casewatch.session import materialize, staging
 
 _SLICE = "_slice"
 _MATCHED = "_matched"
@@ -52,36 +53,42 @@ def drop_keys(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
     return look_up(rows, members.select(key).distinct(), key, "left_anti").select(rows.columns)
 
 
-def pair_rows(left: DataFrame, right: DataFrame, key: str, within: DataFrame | None = None) -> DataFrame:
-    """Inner join of two tables that may both repeat a key.
+def pair_rows(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Inner join of two tables that may both repeat a key."""
+    left, right = (side.where(F.col(key).isNotNull()) for side in (left, right))
+    hot = [] if will_be_broadcast(left) or will_be_broadcast(right) else find_hot_keys(key, left, right)
+    if not hot:
+        return left.join(right, key)
+    return _sliced(left, key, hot, _LEFT).join(_sliced(right, key, hot, _RIGHT), [key, _SLICE]).drop(_SLICE)
+
 
-    `within`, a stored table with one row per key, limits the pairs to its keys and adds its columns.
-    It is applied to both sides first, so if it is small, only the rows that it keeps are shuffled.
+def pair_members(left: DataFrame, right: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """Compute `pair_rows` for the keys of `members`, a table with one row per key, and add its columns.
+
+    The members are stored first, so that Spark knows how few they are. If they can be broadcast,
+    all other rows of both tables are dropped before the shuffle.
     """
     left, right = (side.where(F.col(key).isNotNull()) for side in (left, right))
-    hot = find_hot_keys(key, left, right)
-    if hot and within is not None:
+    if will_be_broadcast(right):
+        return materialize(look_up(left, members, key).join(right, key))
+    with staging(members.sparkSession) as stage:
+        members, hot = stage(members), find_hot_keys(key, left, right)
         # A key that is huge on both sides must not be copied to every slice only to be discarded.
         values = {one.value for one in hot}
-        unwanted = values - {row[key] for row in within.where(F.col(key).isin(values)).select(key).collect()}
+        unwanted = values - {row[key] for row in members.where(F.col(key).isin(values)).collect()}
         left, right = (side.where(~F.col(key).isin(unwanted)) for side in (left, right))
-        hot = [one for one in hot if one.value not in unwanted]
-
-    def prepared(rows: DataFrame, side: int | None) -> DataFrame:
-        return _sliced(rows, key, hot, side) if hot else rows
+        hot, on = [one for one in hot if one.value not in unwanted], [key, _SLICE]
 
-    on = [key, _SLICE] if hot else [key]
-    left, right = prepared(left, _LEFT), prepared(right, _RIGHT)
-    if within is not None:
-        within = prepared(within, None)
-        left, right = left.join(within, on), right.join(within, on, "left_semi")
-    return left.join(right, on).drop(_SLICE)
+        members = _sliced(members, key, hot, None)
+        left = _sliced(left, key, hot, _LEFT).join(members, on)
+        right = _sliced(right, key, hot, _RIGHT).join(members, on, "left_semi")
+        return materialize(left.join(right, on).drop(_SLICE))
 
 
 def pair_or_keep_rows(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Left outer join of two tables that may both repeat a key."""
     right = right.where(F.col(key).isNotNull())
-    hot = find_hot_keys(key, left, right)
+    hot = [] if will_be_broadcast(right) else find_hot_keys(key, left, right)
     if not hot:
         return left.join(right, key, "left")
     joined = _sliced(left, key, hot, _LEFT).join(

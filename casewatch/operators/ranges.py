@@ -4,33 +4,40 @@
 pass and use the counts in the next need bounds that stay put.
 """
 
-from collections.abc import Sequence
+import json
+import math
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
 
-from casewatch.operators.skew import sample_fraction
+from casewatch.operators.skew import rows_per_slice
 from casewatch.session import shuffle_partitions
 
+_SAMPLED_PER_RANGE = 20
+
+
+def constant_array(values: Iterable, element_type: DataType) -> Column:
+    """An array constant of any length. `lit` would make several calls to the JVM for each element."""
+    return F.from_json(F.lit(json.dumps(list(values), default=str)), ArrayType(element_type))
+
 
 def cut_points(rows: DataFrame, value: Column) -> list:
-    """Ascending quantiles of a sample, at most one per shuffle partition. Frequent values are among them."""
-    spark = rows.sparkSession
-    ends = (
-        rows.select(value.alias("value"))
-        .dropna()
-        .sample(sample_fraction(spark), seed=0)
-        .repartitionByRange(shuffle_partitions(spark), "value")
-        .groupBy(F.spark_partition_id().alias("partition"))
-        .agg(F.max("value").alias("value"))
-        .collect()
-    )
-    return sorted({end.value for end in ends})
+    """Ascending quantiles of a sample, about one per shuffle partition at most. Frequent values are among them."""
+    spark, values = rows.sparkSession, rows.select(value.alias("value")).dropna()
+    count = values.count()
+    ranges = min(math.ceil(count / rows_per_slice(spark)), shuffle_partitions(spark))
+    if ranges < 2:
+        return []
+    sample = values.sample(min(1.0, _SAMPLED_PER_RANGE * ranges / count), seed=0)
+    ascending = sorted(row.value for row in sample.collect())
+    return sorted(set(ascending[_SAMPLED_PER_RANGE::_SAMPLED_PER_RANGE]))
 
 
 def with_range_number(rows: DataFrame, value: Column, cuts: Sequence, name: str) -> DataFrame:
     """Add the number of cut points that lie below the value, by binary search; 0 for null."""
-    bounds, found = F.lit(list(cuts)), F.col(name)
+    bounds, found = constant_array(cuts, rows.select(value).schema[0].dataType), F.col(name)
     rows = rows.withColumn(name, F.lit(0))
     for power in reversed(range(len(cuts).bit_length())):
         further = found + 2**power

@@ -1,14 +1,15 @@
 """Sorting, ranking and top lists that never put a whole table or a whole group into one task."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from casewatch.operators.ranges import cut_points, with_range_number
-from casewatch.operators.skew import scatter
+from casewatch.operators.ranges import constant_array, cut_points, with_range_number
+from casewatch.operators.skew import rows_per_slice, scatter
 from casewatch.session import shuffle_partitions
 
 
@@ -35,23 +36,23 @@ def sort_with_rank(rows: DataFrame, name: str, rank_name: str) -> DataFrame:
     """
     value, block = F.col(name), F.col("_block")
     cuts = cut_points(rows, value)
-    is_cut_point = F.get(F.lit(cuts), block) == value
+    is_cut_point = F.get(constant_array(cuts, rows.schema[name].dataType), block) == value
     blocks = with_range_number(rows, value, cuts, "_block").withColumn(
         "_block", F.when(value.isNull(), 0).when(is_cut_point, 2 * block + 2).otherwise(2 * block + 1)
     )
     counted = dict(blocks.groupBy(block).count().collect())
     sizes = [counted.get(number, 0) for number in range(2 * len(cuts) + 2)]
-    fair_share = max(1, sum(sizes) / shuffle_partitions(rows.sparkSession))
+    fair_share = max(sum(sizes) / shuffle_partitions(rows.sparkSession), rows_per_slice(rows.sparkSession))
     tasks = [1 if number % 2 else max(1, math.ceil(size / fair_share)) for number, size in enumerate(sizes)]
 
-    def before_block(amounts: list[int]) -> Column:
-        return F.get(F.lit(list(accumulate(amounts, initial=0))), block)
+    def of_block(amounts: Iterable[int]) -> Column:
+        return F.get(constant_array(amounts, LongType()), block)
 
-    rank_in_block = F.rank().over(Window.partitionBy("_task").orderBy(value))
+    first_task, rows_before = of_block(accumulate(tasks, initial=0)), of_block(accumulate(sizes, initial=0))
     return (
-        blocks.withColumn("_task", before_block(tasks) + scatter(rows, F.get(F.lit(tasks), block)))
+        blocks.withColumn("_task", first_task.cast("int") + scatter(rows, of_block(tasks)))
         .repartitionById(sum(tasks), "_task")
-        .withColumn(rank_name, before_block(sizes).cast("long") + rank_in_block)
+        .withColumn(rank_name, rows_before + F.rank().over(Window.partitionBy("_task").orderBy(value)))
         .drop("_block", "_task")
     )
 

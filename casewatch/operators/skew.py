@@ -79,8 +79,8 @@ def scatter(rows: DataFrame, slices: Column | int) -> Column:
 
     Unlike `rand()` it ignores row order, so a retried task sends each row where it went before.
     """
-    content = F.xxhash64(*[f"`{name}`" for name in rows.columns], F.spark_partition_id())
-    return F.pmod(content, F.lit(slices)).cast("int")
+    content = F.hash(*[f"`{name}`" for name in rows.columns]).cast("long")
+    return F.pmod(content + F.spark_partition_id(), F.lit(slices)).cast("int")
 
 
 def value_for(key: Column, values: Mapping[Hashable, int]) -> Column:

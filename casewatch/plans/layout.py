@@ -49,9 +49,9 @@ def detail_cells(details: DataFrame) -> DataFrame:
     )
 
 
-def report_rows(cases: DataFrame, details: DataFrame, within: DataFrame | None = None) -> DataFrame:
+def report_rows(cases: DataFrame, details: DataFrame) -> DataFrame:
     """One row per pair of a case row and a detail row with the same key: the key and the report columns."""
-    return pair_rows(case_cells(cases), detail_cells(details), CASE_KEY, within)
+    return pair_rows(case_cells(cases), detail_cells(details), CASE_KEY)
 
 
 def shown_length(rows: DataFrame, name: str) -> Column:

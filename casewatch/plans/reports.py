@@ -22,9 +22,9 @@ from casewatch.functions.predicates import (
 from casewatch.functions.rules import ExclusionRule, is_excluded
 from casewatch.functions.text import LOOSE, TextMode
 from casewatch.operators.fold import Facts, any_row, present
+from casewatch.operators.joins import pair_members
 from casewatch.plans.case_facts import only_time_registration, open_detail_facts, per_case
-from casewatch.plans.layout import report_rows
-from casewatch.session import materialize, staging
+from casewatch.plans.layout import case_cells, detail_cells
 from casewatch.sources.schemas import CASE_KEY
 from casewatch.sources.tables import CaseTables
 
@@ -95,11 +95,6 @@ def reported_cases(
 def reported_rows(
     tables: CaseTables, reports: Sequence[Report], rules: Sequence[ExclusionRule], mode: TextMode = LOOSE
 ) -> DataFrame:
-    """Compute the rows of all the reports together, with the case key and a column that marks each report's own.
-
-    The qualifying keys are stored first. Spark then knows how few they are, and if they can be
-    broadcast, the full rows of all other cases are dropped in the scan.
-    """
-    with staging(tables.spark) as stage:
-        cases = stage(reported_cases(tables, reports, rules, mode))
-        return materialize(report_rows(tables.cases, tables.details, within=cases))
+    """Compute the rows of all the reports together, with the case key and a column that marks each report's own."""
+    cases = reported_cases(tables, reports, rules, mode)
+    return pair_members(case_cells(tables.cases), detail_cells(tables.details), cases, CASE_KEY)

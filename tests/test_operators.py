@@ -15,7 +15,7 @@ from casewatch.operators.fold import Facts, any_row, distinct_values, fold_by_ke
 from casewatch.operators.number_sets import NumberSets
 from casewatch.operators.ranges import with_range_number
 from casewatch.operators.ranking import sort_by, sort_with_rank, top_per_group
-from casewatch.operators.skew import find_hot_keys
+from casewatch.operators.skew import find_hot_keys, scatter
 from tests.comparison import bag
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -61,6 +61,18 @@ def test_hot_keys_are_found_from_a_sample_with_their_heavier_side(spark, configu
     assert all(5 <= one.slices <= 8 for one in hot)
 
 
+def test_a_task_deals_its_rows_alike_in_whatever_order_it_gets_them(spark):
+    upwards, downwards = spark.range(0, 100, 1, numPartitions=1), spark.range(99, -1, -1, numPartitions=1)
+    first, second = (dict(rows.select("id", scatter(rows, 5)).collect()) for rows in (upwards, downwards))
+    assert first == second
+    assert set(first.values()) == set(range(5))
+
+
+def test_copies_of_one_row_go_to_another_slice_from_each_task(spark):
+    copies = spark.range(600, numPartitions=6).select(F.lit("same").alias("value"))
+    assert bag(copies.select(scatter(copies, 6))) == {(number,): 100 for number in range(6)}
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_look_up_splits_hot_and_null_keys(spark, how):
     rows = keyed(spark, "x", {"hot": 400, "unknown": 400, None: 400} | ordinary(0, 100))
@@ -91,11 +103,12 @@ def test_left_join_adds_no_row_for_slices_that_exact_copies_leave_empty(spark):
     assert bag(joins.pair_or_keep_rows(left, right, "key")) == {("hot", 0, 7): 300}
 
 
-def test_pairing_within_keys_drops_other_hot_keys(spark):
-    left = keyed(spark, "x", {"in": 100, "out": 200} | ordinary(0, 20))
-    right = keyed(spark, "y", {"in": 3, "out": 200} | ordinary(0, 20))
-    within = keyed(spark, "z", {"in": 1} | ordinary(10, 30))
-    assert bag(joins.pair_rows(left, right, "key", within)) == bag(left.join(within, "key").join(right, "key"))
+@pytest.mark.parametrize(("member_rows", "other_rows"), [(100, 200), (1, 200), (1, 1)])
+def test_pairing_members_drops_other_keys_however_hot(spark, member_rows, other_rows):
+    left = keyed(spark, "x", {"in": member_rows, "out": other_rows} | ordinary(0, 20))
+    right = keyed(spark, "y", {"in": 3, "out": other_rows} | ordinary(0, 20))
+    members = keyed(spark, "z", {"in": 1} | ordinary(10, 30))
+    assert bag(joins.pair_members(left, right, members, "key")) == bag(left.join(members, "key").join(right, "key"))
 
 
 @pytest.mark.parametrize("cuts", [[], [3], [1, 2, 4, 8], [0, 2, 3, 5, 7, 8, 9]])

@@ -62,3 +62,7 @@ def test_no_query_pairs_all_rows_forces_a_broadcast_or_calls_python(spark, odd_t
     assert not [step for step in steps if re.search("Cartesian|Broadcast|Python|Pandas", step)]
     if name in SHUFFLES:
         assert steps.count("Exchange") == SHUFFLES[name]
+
+
+def test_the_rule_audit_tests_each_row_once(spark, odd_tables):
+    assert plan_of(QUERIES["exclusion_rule_audit"](spark, odd_tables)).count("skabelon") == 1

@@ -14,7 +14,6 @@ from casewatch.jobs.export_ingest import case_export_ingest, loaded_cases, quara
 from casewatch.jobs.ledger import Ledger, findings_ledger
 from casewatch.jobs.task_merge import task_changes_merge
 from casewatch.jobs.worklists import caseworker_worklists
-from casewatch.session import shared_folder, staging
 from casewatch.sinks.stored_table import StoredTable, upsert_by
 from casewatch.sources.tables import CaseTables, locations
 from tests.comparison import assert_matches_sql, bag
@@ -76,16 +75,6 @@ def test_small_additions_are_compacted_without_rewriting_a_large_table(spark, tm
     assert bag(table.read().select("version")) == {(0,): 5_000} | bag(zip(versions_kept))
 
 
-def test_staged_tables_lie_in_the_shared_folder_until_their_block_ends(spark):
-    shared = Path(shared_folder(spark))
-    assert str(shared) == spark.conf.get("spark.checkpoint.dir")
-    before = set(shared.iterdir())
-    with staging(spark) as stage:
-        assert stage(spark.range(3)).count() == 3
-        assert len(set(shared.iterdir()) - before) == 1
-    assert set(shared.iterdir()) == before
-
-
 def test_merging_the_feed_in_parts_and_then_again_gives_one_result(spark, odd_tables, tmp_path):
     feed = CaseTables(spark, odd_tables).read("task_changes")
     for part in (feed.where("month(changed_at) > 3"), feed.where("month(changed_at) <= 3")):

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewatch.operators.fold import stack
-from casewatch.session import broadcast_limit, estimated_bytes, shuffle_partitions
+from casewatch.session import broadcast_limit, estimated_bytes, scanned_files, shuffle_partitions
 
 ROWS_PER_SLICE_SETTING = "spark.casewatch.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 25_000
@@ -19,6 +19,9 @@ DEFAULT_ROWS_PER_SLICE = 25_000
 MAX_HOT_KEYS = 256
 _SAMPLED_ROWS_PER_SLICE = 100
 _BYTES_PER_ROW = 64
+# Of a large table, one file in 16 is opened for the sample, but no fewer than this many.
+FEWEST_SAMPLED_FILES = 256
+_SPARSEST_FILE_SAMPLE = 16
 
 
 @dataclass(frozen=True)
@@ -44,8 +47,13 @@ def will_be_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
-def sample_fraction(spark: SparkSession) -> float:
-    return min(1.0, _SAMPLED_ROWS_PER_SLICE / rows_per_slice(spark))
+def sample_rows(rows: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """About the given share of the rows. Unlike `sample` alone, this leaves most files of a large table unread."""
+    one_file_in = min(scanned_files(rows) // FEWEST_SAMPLED_FILES, _SPARSEST_FILE_SAMPLE, int(1 / fraction))
+    if one_file_in < 2:
+        return rows.sample(fraction, seed)
+    file = rows.metadataColumn("_metadata")["file_path"]
+    return rows.where(F.pmod(F.hash(file), F.lit(one_file_in)) == 0).sample(fraction * one_file_in, seed)
 
 
 def find_hot_keys(key: str, *sides: DataFrame) -> list[HotKey]:
@@ -53,9 +61,10 @@ def find_hot_keys(key: str, *sides: DataFrame) -> list[HotKey]:
     if all(fits_one_task(side) for side in sides):
         return []
     spark = sides[0].sparkSession
-    fraction, slice_rows = sample_fraction(spark), rows_per_slice(spark)
+    slice_rows = rows_per_slice(spark)
+    fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / slice_rows)
     sampled = stack(
-        *[side.select(key, F.lit(n).alias("side")).sample(fraction, seed=n) for n, side in enumerate(sides)]
+        *[sample_rows(side.select(key, F.lit(n).alias("side")), fraction, seed=n) for n, side in enumerate(sides)]
     )
     # A key seen once in the sample most likely has one row, so only further sightings are scaled up.
     sizes = [F.greatest(F.count_if(F.col("side") == n) - 1, F.lit(0)) / fraction + 1 for n in range(len(sides))]

@@ -50,6 +50,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def scanned_files(rows: DataFrame) -> int:
+    """The number of files behind rows that are only selected and filtered from one table; 0 for any others."""
+    step = rows._jdf.queryExecution().analyzed()
+    while step.nodeName() in ("Project", "Filter"):
+        step = step.child()
+    return len(rows._jdf.inputFiles()) if step.nodeName() == "LogicalRelation" else 0
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, which the cluster names in `spark.checkpoint.dir`.
 

@@ -8,14 +8,13 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casewatch.operators import joins, timeline
+from casewatch.operators import joins, skew, timeline
 from casewatch.operators.changes import apply_changes, live_rows, start_tracking
 from casewatch.operators.components import connected_components
 from casewatch.operators.fold import Facts, any_row, distinct_values, fold_by_key, smallest, total
 from casewatch.operators.number_sets import NumberSets
 from casewatch.operators.ranges import with_range_number
 from casewatch.operators.ranking import sort_by, sort_with_rank, top_per_group
-from casewatch.operators.skew import find_hot_keys, scatter
 from tests.comparison import bag
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -52,25 +51,37 @@ def test_folding_stacks_tables_without_multiplying_rows(spark):
 
 
 def test_hot_keys_are_found_from_a_sample_with_their_heavier_side(spark, configure):
-    configure("spark.casewatch.rowsPerSlice", 5_000)
+    configure(skew.ROWS_PER_SLICE_SETTING, 5_000)
     number = F.col("id")
     left = spark.range(90_000).select(F.when(number % 3 > 0, number).alias("key"))
     right = spark.range(90_000).select(F.when(number % 3 == 0, 7).otherwise(number).alias("key"))
-    hot = find_hot_keys("key", left, right)
+    hot = skew.find_hot_keys("key", left, right)
     assert {(one.value, one.side) for one in hot} == {(None, 0), (7, 1)}
     assert all(5 <= one.slices <= 8 for one in hot)
 
 
+def test_a_table_of_many_files_is_sampled_from_some_of_them(spark, configure, monkeypatch, tmp_path):
+    configure(skew.ROWS_PER_SLICE_SETTING, 1_000)
+    monkeypatch.setattr(skew, "FEWEST_SAMPLED_FILES", 40)
+    spark.range(120_000, numPartitions=120).selectExpr("if(id % 3 = 0, 7, id) AS key").write.parquet(f"{tmp_path}/keys")
+    rows = spark.read.parquet(f"{tmp_path}/keys")
+    sample = skew.sample_rows(rows, 0.1, seed=0).where("key <> 7")
+    assert 10 < sample.select(F.floor(F.col("key") / 1_000)).distinct().count() < 70
+    [hot] = skew.find_hot_keys("key", rows)
+    assert hot.value == 7 and hot.slices >= 10
+    assert skew.sample_rows(rows.distinct(), 0.1, seed=0).count() == pytest.approx(8_000, rel=0.1)
+
+
 def test_a_task_deals_its_rows_alike_in_whatever_order_it_gets_them(spark):
     upwards, downwards = spark.range(0, 100, 1, numPartitions=1), spark.range(99, -1, -1, numPartitions=1)
-    first, second = (dict(rows.select("id", scatter(rows, 5)).collect()) for rows in (upwards, downwards))
+    first, second = (dict(rows.select("id", skew.scatter(rows, 5)).collect()) for rows in (upwards, downwards))
     assert first == second
     assert set(first.values()) == set(range(5))
 
 
 def test_copies_of_one_row_go_to_another_slice_from_each_task(spark):
     copies = spark.range(600, numPartitions=6).select(F.lit("same").alias("value"))
-    assert bag(copies.select(scatter(copies, 6))) == {(number,): 100 for number in range(6)}
+    assert bag(copies.select(skew.scatter(copies, 6))) == {(number,): 100 for number in range(6)}
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

@@ -1,3 +1,5 @@
+"""Runs the command line as `python -m casewatch`."""
+
 import sys
 
 from casewatch.cli import main

@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casewatch.operators.skew import HotKey, find_hot_keys, scatter, value_for, will_be_broadcast
+from casewatch.operators.sizing import will_be_broadcast
+from casewatch.operators.skew import HotKey, find_hot_keys, scatter, value_for
 from casewatch.session import materialize, staging
 
 _SLICE = "_slice"

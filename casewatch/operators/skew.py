@@ -11,14 +11,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewatch.operators.fold import stack
-from casewatch.session import broadcast_limit, estimated_bytes, scanned_files, shuffle_partitions
+from casewatch.operators.sizing import scanned_files
+from casewatch.session import shuffle_partitions
 
 ROWS_PER_SLICE_SETTING = "spark.casewatch.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 25_000
 # Any key beyond the heaviest ones holds under 1/256 of the rows and is left to adaptive execution.
 MAX_HOT_KEYS = 256
 _SAMPLED_ROWS_PER_SLICE = 100
-_BYTES_PER_ROW = 64
+# Slices reach their tasks by hashing, which comes out even only if each task gets many.
+_MOST_SLICES_PER_TASK = 16
 # Of a large table, one file in 16 is opened for the sample, but no fewer than this many.
 FEWEST_SAMPLED_FILES = 256
 _SPARSEST_FILE_SAMPLE = 16
@@ -37,16 +39,6 @@ def rows_per_slice(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
 
 
-def fits_one_task(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate already shows that sampling the rows would be wasted."""
-    return estimated_bytes(rows) <= rows_per_slice(rows.sparkSession) * _BYTES_PER_ROW
-
-
-def will_be_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark finds the rows small enough to join without shuffling the other side."""
-    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
-
-
 def sample_rows(rows: DataFrame, fraction: float, seed: int) -> DataFrame:
     """About the given share of the rows. Unlike `sample` alone, this leaves most files of a large table unread."""
     one_file_in = min(scanned_files(rows) // FEWEST_SAMPLED_FILES, _SPARSEST_FILE_SAMPLE, int(1 / fraction))
@@ -58,8 +50,6 @@ def sample_rows(rows: DataFrame, fraction: float, seed: int) -> DataFrame:
 
 def find_hot_keys(key: str, *sides: DataFrame) -> list[HotKey]:
     """The values, null included, for which a join of the sides would give more than a slice of rows."""
-    if all(fits_one_task(side) for side in sides):
-        return []
     spark = sides[0].sparkSession
     slice_rows = rows_per_slice(spark)
     fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / slice_rows)
@@ -76,20 +66,21 @@ def find_hot_keys(key: str, *sides: DataFrame) -> list[HotKey]:
         .limit(MAX_HOT_KEYS)
         .collect()
     )
-    most_slices = 4 * shuffle_partitions(spark)
+    most_slices = _MOST_SLICES_PER_TASK * shuffle_partitions(spark)
     return [
-        HotKey(value, min(math.ceil(weight / slice_rows), most_slices), per_side.index(max(per_side)))
+        HotKey(value, math.ceil(min(weight / slice_rows, max(per_side), most_slices)), per_side.index(max(per_side)))
         for value, weight, per_side in heaviest
     ]
 
 
 def scatter(rows: DataFrame, slices: Column | int) -> Column:
-    """A slice number that differs between rows, even between exact copies read by different tasks.
+    """A slice number for each row. Unlike `rand()`, it sends a retried task's rows where they went before.
 
-    Unlike `rand()` it ignores row order, so a retried task sends each row where it went before.
+    Files are always read in the same order, so their rows go by position, which parts even exact copies.
+    After a shuffle the order is not fixed, so other rows go by their content and their task.
     """
-    content = F.hash(*[f"`{name}`" for name in rows.columns]).cast("long")
-    return F.pmod(content + F.spark_partition_id(), F.lit(slices)).cast("int")
+    marks = [F.monotonically_increasing_id()] if scanned_files(rows) else [f"`{name}`" for name in rows.columns]
+    return F.pmod(F.hash(*marks).cast("long") + F.spark_partition_id(), F.lit(slices)).cast("int")
 
 
 def value_for(key: Column, values: Mapping[Hashable, int]) -> Column:

@@ -40,24 +40,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The size in bytes up to which Spark broadcasts a side of a join; negative if it never does."""
-    return spark._jconf.autoBroadcastJoinThreshold()
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate, which costs no job. It goes by file sizes and assumes that filters keep all."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def scanned_files(rows: DataFrame) -> int:
-    """The number of files behind rows that are only selected and filtered from one table; 0 for any others."""
-    step = rows._jdf.queryExecution().analyzed()
-    while step.nodeName() in ("Project", "Filter"):
-        step = step.child()
-    return len(rows._jdf.inputFiles()) if step.nodeName() == "LogicalRelation" else 0
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, which the cluster names in `spark.checkpoint.dir`.
 

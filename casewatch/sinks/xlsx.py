@@ -14,7 +14,9 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
 
+# What Danish spreadsheets call their first sheet.
 SHEET_NAME = "Ark1"
+# The markup before and after a cell's value.
 TEXT_CELL = ('<c t="inlineStr"><is><t xml:space="preserve">', "</t></is></c>")
 DATE_CELL = ('<c s="1"><v>', "</v></c>")
 EMPTY_CELL = "<c/>"

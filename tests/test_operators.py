@@ -84,6 +84,13 @@ def test_copies_of_one_row_go_to_another_slice_from_each_task(spark):
     assert bag(copies.select(skew.scatter(copies, 6))) == {(number,): 100 for number in range(6)}
 
 
+def test_copies_of_one_row_in_one_file_are_joined_by_many_tasks(spark, tmp_path):
+    keyed(spark, "x", {"hot": 600}).drop("x").coalesce(1).write.parquet(f"{tmp_path}/copies")
+    joined = joins.look_up(spark.read.parquet(f"{tmp_path}/copies"), keyed(spark, "y", {"hot": 1}), "key")
+    assert bag(joined) == {("hot", 0): 600}
+    assert largest_share(joined) < 0.28
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_look_up_splits_hot_and_null_keys(spark, how):
     rows = keyed(spark, "x", {"hot": 400, "unknown": 400, None: 400} | ordinary(0, 100))

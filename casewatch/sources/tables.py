@@ -16,7 +16,8 @@ from casewatch.sources import schemas
 # A folder that holds `<table>.parquet` for each table, or each table's own location or DataFrame.
 Source = files.Location | Mapping[str, files.Location | DataFrame]
 
-MAX_RULES = 10_000
+# The rules become one column expression, which cannot grow without limit. A hand-kept list has a few dozen.
+MAX_RULES = 1_000
 
 
 def locations(source: Source) -> Mapping[str, files.Location | DataFrame]:

@@ -23,11 +23,14 @@ def constant_array(values: Iterable, element_type: DataType) -> Column:
     return F.from_json(F.lit(json.dumps(list(values), default=str)), ArrayType(element_type))
 
 
-def cut_points(rows: DataFrame, value: Column) -> list:
-    """Ascending quantiles of a sample, about one per shuffle partition at most. Frequent values are among them."""
+def cut_points(rows: DataFrame, value: Column, rows_per_range: int | None = None) -> list:
+    """Ascending quantiles of a sample, about one per shuffle partition at most. Frequent values are among them.
+
+    Wide rows call for fewer `rows_per_range` than the session's rows per slice.
+    """
     spark, values = rows.sparkSession, rows.select(value.alias("value")).dropna()
     count = values.count()
-    ranges = min(math.ceil(count / rows_per_slice(spark)), shuffle_partitions(spark))
+    ranges = min(math.ceil(count / (rows_per_range or rows_per_slice(spark))), shuffle_partitions(spark))
     if ranges < 2:
         return []
     sample = values.sample(min(1.0, _SAMPLED_PER_RANGE * ranges / count), seed=0)

@@ -1,12 +1,20 @@
 """What Spark knows about the size of a DataFrame without running a job. PySpark has no public API for it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The size in bytes up to which the session allows a table to be sent to every executor."""
+    return spark._jconf.autoBroadcastJoinThreshold()
 
 
 def will_be_broadcast(rows: DataFrame) -> bool:
     """Whether Spark finds the rows small enough to join without shuffling the other side."""
-    estimated_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return estimated_bytes <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
 def scanned_files(rows: DataFrame) -> int:

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from casewatch.operators.fold import stack
 from casewatch.operators.sizing import scanned_files
@@ -16,8 +17,6 @@ from casewatch.session import shuffle_partitions
 
 ROWS_PER_SLICE_SETTING = "spark.casewatch.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 25_000
-# Any key beyond the heaviest ones holds under 1/256 of the rows and is left to adaptive execution.
-MAX_HOT_KEYS = 256
 _SAMPLED_ROWS_PER_SLICE = 100
 # Slices reach their tasks by hashing, which comes out even only if each task gets many.
 _MOST_SLICES_PER_TASK = 16
@@ -49,27 +48,31 @@ def sample_rows(rows: DataFrame, fraction: float, seed: int) -> DataFrame:
 
 
 def find_hot_keys(key: str, *sides: DataFrame) -> list[HotKey]:
-    """The values, null included, for which a join of the sides would give more than a slice of rows."""
+    """Every value, null included, for which a join of the sides would give more than a slice of rows.
+
+    Where very many keys are that large, a slice grows to a sixteenth of a task's fair share of their rows.
+    So there are fewer than sixteen hot keys per shuffle partition, and no other key can burden a task.
+    """
     spark = sides[0].sparkSession
-    slice_rows = rows_per_slice(spark)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / slice_rows)
+    least_slice, most_slices = rows_per_slice(spark), _MOST_SLICES_PER_TASK * shuffle_partitions(spark)
+    fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / least_slice)
     sampled = stack(
         *[sample_rows(side.select(key, F.lit(n).alias("side")), fraction, seed=n) for n, side in enumerate(sides)]
     )
     # A key seen once in the sample most likely has one row, so only further sightings are scaled up.
     sizes = [F.greatest(F.count_if(F.col("side") == n) - 1, F.lit(0)) / fraction + 1 for n in range(len(sides))]
-    heaviest = (
+    heavy = (
         sampled.groupBy(key)
         .agg(math.prod(sizes).alias("weight"), F.array(*sizes).alias("sizes"))
-        .where(F.col("weight") > slice_rows)
-        .orderBy(F.desc("weight"))
-        .limit(MAX_HOT_KEYS)
-        .collect()
+        .where(F.col("weight") > least_slice)
     )
-    most_slices = _MOST_SLICES_PER_TASK * shuffle_partitions(spark)
+    heaviest, slice_rows = heavy.orderBy(F.desc("weight")).take(most_slices), least_slice
+    if len(heaviest) == most_slices:
+        slice_rows = heavy.agg(F.sum("weight")).first()[0] / most_slices
     return [
         HotKey(value, math.ceil(min(weight / slice_rows, max(per_side), most_slices)), per_side.index(max(per_side)))
         for value, weight, per_side in heaviest
+        if weight > slice_rows
     ]
 
 
@@ -79,10 +82,19 @@ def scatter(rows: DataFrame, slices: Column | int) -> Column:
     Files are always read in the same order, so their rows go by position, which parts even exact copies.
     After a shuffle the order is not fixed, so other rows go by their content and their task.
     """
-    marks = [F.monotonically_increasing_id()] if scanned_files(rows) else [f"`{name}`" for name in rows.columns]
+    content = [f"`{field.name}`" for field in rows.schema if _is_hashable(field.dataType)]
+    marks = [F.monotonically_increasing_id()] if scanned_files(rows) else content
     return F.pmod(F.hash(*marks).cast("long") + F.spark_partition_id(), F.lit(slices)).cast("int")
 
 
+def _is_hashable(kind: DataType) -> bool:
+    if isinstance(kind, StructType):
+        return all(_is_hashable(field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        return _is_hashable(kind.elementType)
+    return not isinstance(kind, MapType | VariantType)
+
+
 def value_for(key: Column, values: Mapping[Hashable, int]) -> Column:
     """Look a key up in a small mapping that may hold None; null for any other key."""
     found = F.when(key.isNull(), F.lit(values.get(None)).cast("int"))

@@ -53,9 +53,11 @@ def carry(rows: DataFrame, /, **working: Column) -> DataFrame:
 
 def release(carried: DataFrame, original: DataFrame, /, **results: Column) -> DataFrame:
     """Undo `carry` and add results. As with `withColumns`, a result replaces a column of the same name."""
-    pending = {name.lower(): value.alias(name) for name, value in results.items()}
+    pending = {name.lower(): (name, value) for name, value in results.items()}
     restored = [
-        pending.pop(name.lower(), F.col(position).alias(name))
+        pending.pop(name.lower(), (name, F.col(position)))
         for name, position in zip(original.columns, carried_names(original))
     ]
-    return carried.select(*restored, *pending.values())
+    names, values = zip(*restored, *pending.values())
+    # Named only afterwards: inside an array function, an alias of the same select would hide a working column.
+    return carried.select(*values).toDF(*names)

@@ -1,6 +1,6 @@
 WITH screened AS (
     SELECT sagsuuid, (
-        SELECT min(rule_id)
+        SELECT list({'rule_id': rule_id, 'by_null': value IS NULL})
         FROM (
             SELECT rule_id, match_kind, lower(match_text) AS text,
                 lower(CASE case_field
@@ -15,21 +15,34 @@ WITH screened AS (
             WHEN 'prefix' THEN starts_with(value, text)
             ELSE rtrim(value, ' ') = rtrim(text, ' ')
         END
-    ) AS hit
+    ) AS hits
     FROM building_cases c
     WHERE sagsuuid IS NOT NULL
 ),
-cases AS (
-    SELECT sagsuuid, CASE WHEN count(hit) = count(*) THEN min(hit) END AS rule_id FROM screened GROUP BY sagsuuid
+passing AS (
+    SELECT DISTINCT sagsuuid FROM screened WHERE hits IS NULL
+),
+charged AS (
+    SELECT sagsuuid, hit.rule_id, bool_or(NOT hit.by_null) AS by_text, bool_or(hit.by_null) AS by_null,
+        bool_or(len(hits) = 1) AS alone
+    FROM (SELECT sagsuuid, hits, unnest(hits) AS hit FROM screened ANTI JOIN passing USING (sagsuuid))
+    GROUP BY ALL
+    UNION ALL
+    SELECT sagsuuid, NULL, true, false, false FROM passing
 ),
 labels AS (
     SELECT sagsuuid, arg_max(is_noise, review_id) AS is_noise FROM case_reviews GROUP BY sagsuuid
 )
 SELECT
-    rule_id,
-    count(*) FILTER (is_noise) AS noise_cases,
-    count(*) FILTER (NOT is_noise) AS real_cases,
-    count(*) - count(is_noise) AS unreviewed_cases,
-    avg(is_noise::INTEGER) AS noise_share
-FROM cases LEFT JOIN labels USING (sagsuuid)
-GROUP BY rule_id
+    listed.rule_id,
+    count(*) FILTER (by_text AND is_noise) AS noise_cases,
+    count(*) FILTER (by_text AND NOT is_noise) AS real_cases,
+    count(*) FILTER (by_text AND is_noise IS NULL) AS unreviewed_cases,
+    avg(is_noise::INTEGER) FILTER (by_text) AS noise_share,
+    count(*) FILTER (by_null AND is_noise) AS null_noise_cases,
+    count(*) FILTER (by_null AND NOT is_noise) AS null_real_cases,
+    count(*) FILTER (alone AND is_noise) AS sole_noise_cases,
+    count(*) FILTER (alone AND NOT is_noise) AS sole_real_cases
+FROM (SELECT rule_id FROM exclusion_rules UNION SELECT NULL) listed
+LEFT JOIN (charged LEFT JOIN labels USING (sagsuuid)) ON listed.rule_id IS NOT DISTINCT FROM charged.rule_id
+GROUP BY listed.rule_id

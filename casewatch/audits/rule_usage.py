@@ -1,9 +1,11 @@
 """How much each exclusion rule does, how well it does it, and what the rules miss."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewatch.functions.rules import first_hit, is_excluded
+from casewatch.functions.rules import CASE_FIELDS, ExclusionRule, is_excluded, matching_rules, rule_ids, rules_on_nulls
 from casewatch.functions.text import words
 from casewatch.operators.fold import Facts, any_row, present, smallest, stack, sum_or_zero
 from casewatch.operators.joins import look_up
@@ -19,55 +21,64 @@ def exclusion_rule_audit(spark: SparkSession, source: Source) -> DataFrame:
     counted per pattern of hits, so only those few patterns are unpacked into a row per rule.
     """
     tables = CaseTables(spark, source)
-    rule_ids = F.lit([rule.rule_id for rule in tables.rules]).cast("array<long>")
-    matches = F.array(*[rule.matches() for rule in tables.rules]).cast("array<boolean>")
-    patterns = tables.cases.groupBy(matches.alias("matches")).count()
-
-    outcomes = F.arrays_zip(rule_ids.alias("rule_id"), F.col("matches").alias("matched"))
-    hitting = F.filter(outcomes, lambda outcome: ~outcome["matched"].eqNullSafe(False))
-    hits = patterns.select(
-        "count",
-        F.array_min(hitting["rule_id"]).alias("first_rule_id"),
-        F.size(hitting).alias("rules_hitting"),
-        F.inline(hitting),
-    )
-    kinds = {
-        "matched_rows": F.col("matched"),
-        "null_rows": F.col("matched").isNull(),
-        "first_hit_rows": F.col("rule_id") == F.col("first_rule_id"),
-        "sole_hit_rows": F.col("rules_hitting") == 1,
-    }
-    every_rule = spark.range(1, numPartitions=1).select(F.explode(rule_ids).alias("rule_id"))
+    blanked = [F.when(F.col(field).isNotNull(), "").alias(field) for field in CASE_FIELDS]
+    patterns = tables.cases.groupBy(matching_rules(tables.rules).alias("matching"), *blanked).count()
+    kinds = {"matched_rows": "by_text", "null_rows": "by_null", "first_hit_rows": "is_first", "sole_hit_rows": "alone"}
     return (
-        stack(hits, every_rule)
+        stack(_hits(patterns, tables.rules, "count"), _listed(spark, rule_ids(tables.rules)))
+        .where(F.col("rule_id").isNotNull())
         .groupBy("rule_id")
-        .agg(*[sum_or_zero(F.when(kind, F.col("count"))).alias(name) for name, kind in kinds.items()])
+        .agg(*[sum_or_zero(F.when(F.col(kind), F.col("count"))).alias(name) for name, kind in kinds.items()])
     )
 
 
 def exclusion_rule_accuracy(spark: SparkSession, source: Source) -> DataFrame:
-    """Per rule, the cases it keeps off the reports, and how many of them were reviewed as noise or as real.
+    """Per rule, the cases that it helps to keep off the reports, by whether they were reviewed as noise or as real.
 
-    A case is kept off when all its rows are hit, and counts for the lowest rule that hits one. Real
-    cases under a rule are hidden wrongly. Noise in the row without a rule is what the list misses.
+    A case is kept off when all its rows are hit, and then counts for every rule that hits one. The plain counts are
+    of matches of the rule's text, and the `null_` counts of hits on an empty field. The `sole_` counts are of the
+    cases that would come back without the rule. The row without a rule has the cases that pass: its noise is missed.
     """
-    tables, hit = CaseTables(spark, source), F.col("hit")
-    facts = per_case(
-        Facts(
-            tables.cases.withColumn("hit", first_hit(tables.rules)),
-            is_case=present(),
-            passes=any_row(hit.isNull()),
-            rule_id=smallest(hit),
-        ),
-        review_facts(tables.read(REVIEWS)),
+    tables, is_noise = CaseTables(spark, source), F.col("is_noise")
+    rows = tables.cases.where(F.col(CASE_KEY).isNotNull())
+    cases = per_case(
+        Facts(rows, is_case=present(), passes=any_row(~is_excluded(tables.rules))), review_facts(tables.read(REVIEWS))
+    )
+    cases = cases.where("is_case").select(CASE_KEY, "passes", reviewed_as_noise().alias("is_noise"))
+    hits = (
+        _hits(rows.withColumn("matching", matching_rules(tables.rules)), tables.rules, CASE_KEY)
+        .groupBy(CASE_KEY, "rule_id")
+        .agg(*[F.bool_or(kind).alias(kind) for kind in ("by_text", "by_null", "alone")])
     )
+    has_no_rule = F.col("rule_id").isNull()
+    charged = look_up(hits, cases, CASE_KEY, sampled=rows).where(F.col("passes") == has_no_rule)
+    further = [
+        F.count_if(F.col(kind) & verdict).alias(f"{prefix}_{label}_cases")
+        for prefix, kind in (("null", "by_null"), ("sole", "alone"))
+        for label, verdict in (("noise", is_noise), ("real", ~is_noise))
+    ]
     return (
-        facts.where("is_case")
-        .groupBy(F.when(~F.col("passes"), F.col("rule_id")).alias("rule_id"))
-        .agg(*_review_counts(reviewed_as_noise()))
+        stack(charged, _listed(spark, F.array_append(rule_ids(tables.rules), F.lit(None).cast("long"))))
+        .groupBy("rule_id")
+        .agg(*_review_counts(is_noise, F.col("passes") | F.col("by_text")), *further)
     )
 
 
+def _hits(rows: DataFrame, rules: Sequence[ExclusionRule], kept: str) -> DataFrame:
+    """From rows with their `matching` rules to a row for each rule that hits them, or one without a rule."""
+    hitting, by_text = F.concat("matching", rules_on_nulls(rules)), F.col("place") < F.col("matches")
+    return (
+        rows.select(kept, F.size("matching").alias("matches"), hitting.alias("hitting"))
+        .withColumns({"first_rule_id": F.array_min("hitting"), "alone": F.size("hitting") == 1})
+        .select("*", F.posexplode_outer("hitting").alias("place", "rule_id"))
+        .withColumns({"by_text": by_text, "by_null": ~by_text, "is_first": F.col("rule_id") == F.col("first_rule_id")})
+    )
+
+
+def _listed(spark: SparkSession, ids: Column) -> DataFrame:
+    return spark.range(1, numPartitions=1).select(F.explode(ids).alias("rule_id"))
+
+
 def missed_noise_words(
     spark: SparkSession, source: Source, min_cases: int = 2, min_noise_share: float = 0.8
 ) -> DataFrame:
@@ -88,10 +99,11 @@ def missed_noise_words(
     )
 
 
-def _review_counts(is_noise: Column) -> list[Column]:
+def _review_counts(is_noise: Column, counted: Column | bool = True) -> list[Column]:
+    noise, real = F.count_if(is_noise & counted), F.count_if(~is_noise & counted)
     return [
-        F.count_if(is_noise).alias("noise_cases"),
-        F.count_if(~is_noise).alias("real_cases"),
-        F.count_if(is_noise.isNull()).alias("unreviewed_cases"),
-        F.try_divide(F.count_if(is_noise), F.count(is_noise)).alias("noise_share"),
+        noise.alias("noise_cases"),
+        real.alias("real_cases"),
+        F.count_if(is_noise.isNull() & counted).alias("unreviewed_cases"),
+        F.try_divide(noise, noise + real).alias("noise_share"),
     ]

@@ -1,20 +1,24 @@
 """Exclusion rules, which keep test, template and admin cases off the reports.
 
-A rule list is configuration. It becomes one column expression, so applying it needs no join
-and works on streams too.
+A rule list is configuration. It becomes a few array constants in one column expression, which has the
+same size for any number of rules, needs no join and works on streams too.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructType
 
 from casewatch.functions.text import LOOSE, TextMode
+from casewatch.operators.ranges import constant_array
 
 CASE_FIELDS = ("sagsnummer", "titel", "sagsbehandler_brugernavn")
 MATCH_KINDS = ("contains", "prefix", "equals")
 
+_RULE = StructType().add("rule_id", LongType()).add("text", StringType())
+
 
 @dataclass(frozen=True)
 class ExclusionRule:
@@ -28,45 +32,75 @@ class ExclusionRule:
     match_kind: str
     match_text: str
 
-    @property
-    def is_known(self) -> bool:
-        return self.case_field in CASE_FIELDS and self.match_kind in MATCH_KINDS
 
-    def matches(self, mode: TextMode = LOOSE) -> Column:
-        """Whether the field matches; null where the field is null."""
-        if not self.is_known:
-            return F.lit(False)
-        return self.matches_folded(mode.fold(F.col(self.case_field)), mode)
+def is_excluded(rules: Sequence[ExclusionRule], mode: TextMode = LOOSE) -> Column:
+    """Whether any rule hits the row. Never null."""
 
-    def matches_folded(self, value: Column, mode: TextMode) -> Column:
-        text = mode.fold(F.lit(self.match_text))
-        if self.match_kind == "contains":
-            return value.contains(text)
-        if self.match_kind == "prefix":
-            return value.startswith(text)
-        return mode.unpad(value) == mode.unpad(text)
+    def any_matches(field: str, on_field: Sequence[ExclusionRule]) -> Column:
+        def matches(value: Column) -> Column:
+            return F.greatest(F.lit(False), *[F.exists(*test) for test in _tests(value, on_field, mode)])
 
+        return F.exists(_folded_once(field, mode), matches)
 
-def is_excluded(rules: Sequence[ExclusionRule], mode: TextMode = LOOSE) -> Column:
-    """Whether any rule hits the row. Never null."""
     excluded = F.lit(False)
-    for field in CASE_FIELDS:
-        on_field = [rule for rule in rules if rule.is_known and rule.case_field == field]
-        if on_field:
-            excluded = excluded | F.col(field).isNull() | _any_matches(F.col(field), on_field, mode)
+    for field, on_field in _by_field(rules).items():
+        excluded = excluded | F.col(field).isNull() | any_matches(field, on_field)
     return excluded
 
 
-def _any_matches(value: Column, rules: Sequence[ExclusionRule], mode: TextMode) -> Column:
-    # A filter would lower-case the value anew for each rule. The one-element array binds it once.
-    return F.exists(
-        F.array(mode.fold(value)),
-        lambda folded: F.greatest(F.lit(False), *[rule.matches_folded(folded, mode) for rule in rules]),
-    )
+def matching_rules(rules: Sequence[ExclusionRule], mode: TextMode = LOOSE) -> Column:
+    """The ids of the rules that hit the row by their text."""
+
+    def matching(field: str, on_field: Sequence[ExclusionRule]) -> Column:
+        def ids(value: Column) -> Column:
+            return F.concat(*[F.filter(*test) for test in _tests(value, on_field, mode)])["rule_id"]
+
+        return F.transform(_folded_once(field, mode), ids)[0]
+
+    return F.concat(rule_ids([]), *[matching(*group) for group in _by_field(rules).items()])
+
+
+def rules_on_nulls(rules: Sequence[ExclusionRule]) -> Column:
+    """The ids of the rules that hit the row because their field is null."""
+    none = rule_ids([])
+    by_field = [F.when(F.isnull(field), rule_ids(some)).otherwise(none) for field, some in _by_field(rules).items()]
+    return F.concat(none, *by_field)
 
 
 def first_hit(rules: Sequence[ExclusionRule], mode: TextMode = LOOSE) -> Column:
     """The lowest id among the rules that hit the row; null if none does."""
-    no_rule = F.lit(None).cast("long")
-    hits = [F.when(F.coalesce(rule.matches(mode), F.lit(True)), rule.rule_id) for rule in rules]
-    return F.least(no_rule, *hits) if hits else no_rule
+    return F.array_min(F.concat(matching_rules(rules, mode), rules_on_nulls(rules)))
+
+
+def rule_ids(rules: Sequence[ExclusionRule]) -> Column:
+    return constant_array([rule.rule_id for rule in rules], LongType())
+
+
+def _by_field(rules: Sequence[ExclusionRule]) -> dict[str, list[ExclusionRule]]:
+    known = [rule for rule in rules if rule.match_kind in MATCH_KINDS]
+    groups = {field: [rule for rule in known if rule.case_field == field] for field in CASE_FIELDS}
+    return {field: some for field, some in groups.items() if some}
+
+
+def _folded_once(field: str, mode: TextMode) -> Column:
+    """A one-element array. Without it, the value would be lower-cased anew for each rule."""
+    return F.array(mode.fold(F.col(field)))
+
+
+def _tests(
+    value: Column, rules: Sequence[ExclusionRule], mode: TextMode
+) -> Iterator[tuple[Column, Callable[[Column], Column]]]:
+    """For each kind of match, its rules as an array, and the test of one of them against a folded value."""
+    tests = {
+        "contains": lambda rule: value.contains(rule["text"]),
+        "prefix": lambda rule: value.startswith(rule["text"]),
+        "equals": lambda rule: mode.unpad(value) == mode.unpad(rule["text"]),
+    }
+    for kind, test in tests.items():
+        of_kind = [
+            {"rule_id": rule.rule_id, "text": rule.match_text.lower() if mode.ignore_case else rule.match_text}
+            for rule in rules
+            if rule.match_kind == kind
+        ]
+        if of_kind:
+            yield constant_array(of_kind, _RULE), test

@@ -1,6 +1,7 @@
 """Access to the case tables, wherever they are kept."""
 
 import os
+import re
 from collections.abc import Mapping
 from functools import cached_property, lru_cache
 
@@ -9,15 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from casewatch import files
-from casewatch.errors import BusinessError
+from casewatch.errors import BusinessError, IncompleteOutputError
 from casewatch.functions.rules import ExclusionRule
 from casewatch.sources import schemas
 
 # A folder that holds `<table>.parquet` for each table, or each table's own location or DataFrame.
 Source = files.Location | Mapping[str, files.Location | DataFrame]
 
-# The rules become one column expression, which cannot grow without limit. A hand-kept list has a few dozen.
-MAX_RULES = 1_000
+_IN_SNAPSHOT = re.compile(r"((?:.*/)?\d{8} snapshot)/[^/]+/?")
 
 
 def locations(source: Source) -> Mapping[str, files.Location | DataFrame]:
@@ -27,6 +27,12 @@ def locations(source: Source) -> Mapping[str, files.Location | DataFrame]:
     return {table: files.child(source, f"{table}.parquet") for table in schemas.SCHEMAS}
 
 
+def _refuse_unfinished_snapshot(spark: SparkSession, location: str) -> None:
+    """A table of a snapshot counts only under the marker of the whole, so that it cannot be older than the others."""
+    if (found := _IN_SNAPSHOT.fullmatch(location)) and not files.is_complete(spark, found[1]):
+        raise IncompleteOutputError(f"{found[1]} has not been written completely")
+
+
 def _read_schema(spark: SparkSession, location: str) -> StructType:
     try:
         return spark.read.parquet(location).schema
@@ -68,6 +74,7 @@ class CaseTables:
         if table not in self._loaded:
             rows = self._locate(table)
             if isinstance(rows, str):
+                _refuse_unfinished_snapshot(self.spark, rows)
                 rows = self.spark.read.schema(_schema_at(self.spark, rows)).parquet(rows)
             self._loaded[table] = schemas.conform(rows, table)
         return self._loaded[table]
@@ -100,8 +107,6 @@ class CaseTables:
 
     @cached_property
     def rules(self) -> tuple[ExclusionRule, ...]:
-        """The exclusion rules in list order."""
-        rows = self.read(schemas.RULES).take(MAX_RULES + 1)
-        if len(rows) > MAX_RULES:
-            raise BusinessError(f"{schemas.RULES} holds more than {MAX_RULES} rules")
+        """The exclusion rules in list order. They are configuration, and do not grow with the cases."""
+        rows = self.read(schemas.RULES).collect()
         return tuple(sorted((ExclusionRule(*row) for row in rows), key=lambda rule: rule.rule_id))

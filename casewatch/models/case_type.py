@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from casewatch import defaults
 from casewatch.functions.dates import day
 from casewatch.functions.text import normalized_or_null, words
-from casewatch.models.classifier import classify
 from casewatch.models.features import term_facts
+from casewatch.models.naive_bayes import with_prediction
 from casewatch.operators.fold import Facts, largest, present, smallest
 from casewatch.plans.case_facts import per_case
 from casewatch.session import materialize
@@ -33,5 +33,5 @@ def case_type_inference(spark: SparkSession, source: Source, run_date: date = de
     cases = facts.where("is_case").select(
         CASE_KEY, known_type.alias("known_type"), is_training.alias("is_training"), "terms"
     )
-    typed = classify(materialize(cases), "known_type", shrinkage=1)
+    typed = with_prediction(materialize(cases), CASE_KEY, "known_type")
     return typed.select(CASE_KEY, "known_type", "is_training", F.col("predicted").alias("predicted_type"))

@@ -1,56 +1,38 @@
-"""The logistic regression that the case models share.
+"""The logistic regression behind the yes-or-no models.
 
-Its input has a row per case with `terms` and `is_training`. Nothing, not even the vocabulary, is
-learned from the other rows.
+Its input has a row per case with `terms` and `is_training`. Nothing is learned from the other rows.
 """
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The most common terms and outcomes are learned, which bounds the model at their product.
-VOCABULARY_SIZE = 2**15
-MAX_OUTCOMES = 100
-STEPS = 15
+from casewatch.models.features import TERM_RANGE
 
+TOLERANCE = 1e-6
+_UNTIL_CONVERGED = 2**31 - 1
 
-def classify(cases: DataFrame, outcome: str, shrinkage: float) -> DataFrame:
-    """Add `predicted`, the likeliest outcome, and `chances`, a map from each outcome to its probability.
+
+def with_chance(cases: DataFrame, outcome: str, shrinkage: float) -> DataFrame:
+    """Add `chance`, the probability that the outcome is true. It is one half where there is nothing to learn from.
 
     `shrinkage` weighs the prior against one training case, so it matters less as the data grows.
-    Without training cases both columns are null.
     """
     cases = cases.withColumn("_terms", F.array_append(F.col("terms").cast("array<string>"), "any"))
-    training = cases.where("is_training")
-    counts = dict(training.groupBy(outcome).count().orderBy(F.desc("count"), outcome).take(MAX_OUTCOMES))
-    outcomes = F.lit(list(counts)).cast(f"array<{cases.schema[outcome].dataType.simpleString()}>")
-    if len(counts) < 2:
-        certain = F.map_from_arrays(outcomes, F.array_repeat(F.lit(1.0), len(counts)))
-        return cases.withColumns({"predicted": F.get(outcomes, 0), "chances": F.when(F.lit(bool(counts)), certain)})
-
-    examples = training.withColumn("_label", F.array_position(outcomes, F.col(outcome)) - 1).where("_label >= 0")
-    return _fit(examples, shrinkage / sum(counts.values())).transform(cases).withColumns(
-        {
-            "predicted": F.get(outcomes, F.col("prediction").cast("int")),
-            "chances": F.map_from_arrays(outcomes, vector_to_array("probability")),
-        }
+    examples = cases.where("is_training").withColumn("_label", F.col(outcome).cast("double"))
+    count, share = examples.agg(F.count("*"), F.avg("_label")).first()
+    if not count or share in (0, 1):
+        return cases.withColumn("chance", F.lit(share if count else 0.5))
+
+    # Terms are hashed into a fixed range, and every value of it that occurs gets a weight.
+    vectorizer = CountVectorizer(inputCol="_terms", outputCol="features", vocabSize=TERM_RANGE + 1).fit(examples)
+    regression = LogisticRegression(
+        labelCol="_label", regParam=shrinkage / count, standardization=False, tol=TOLERANCE, maxIter=_UNTIL_CONVERGED
     )
-
-
-def chance_of_true() -> Column:
-    """For a yes-or-no outcome after `classify`. Even odds where nothing could be learned."""
-    chances = F.col("chances")
-    return F.when(chances.isNull(), 0.5).otherwise(F.coalesce(F.try_element_at(chances, F.lit(True)), F.lit(0.0)))
-
-
-def _fit(examples: DataFrame, penalty: float) -> PipelineModel:
-    vectorizer = CountVectorizer(inputCol="_terms", outputCol="features", vocabSize=VOCABULARY_SIZE).fit(examples)
-    regression = LogisticRegression(labelCol="_label", regParam=penalty, standardization=False, maxIter=STEPS)
     model = regression.fit(vectorizer.transform(examples))
     # The training summary drags the session into every scoring task, and a session that has
     # counted rows with an Observation cannot be serialised.
-    model._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())
-    return PipelineModel([vectorizer, model])
+    model._java_obj.setSummary(cases.sparkSession._jvm.scala.Option.empty())
+    return model.transform(vectorizer.transform(cases)).withColumn("chance", vector_to_array("probability")[1])

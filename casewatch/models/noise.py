@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewatch.functions.text import words
-from casewatch.models.classifier import chance_of_true, classify
+from casewatch.models.classifier import with_chance
 from casewatch.models.features import term_facts
 from casewatch.operators.fold import present
 from casewatch.plans.case_facts import per_case, review_facts, reviewed_as_noise
@@ -29,5 +29,5 @@ def noise_case_classifier(spark: SparkSession, source: Source) -> DataFrame:
     label = reviewed_as_noise()
     is_training = label.isNotNull() & ~F.substring(CASE_KEY, -1, 1).isin(*HELD_OUT_DIGITS)
     cases = facts.where("is_case").select(CASE_KEY, label.alias("label"), is_training.alias("is_training"), "terms")
-    scored = classify(materialize(cases), "label", shrinkage=1)
-    return scored.select(CASE_KEY, "label", "is_training", chance_of_true().alias("score"))
+    scored = with_chance(materialize(cases), "label", shrinkage=1)
+    return scored.select(CASE_KEY, "label", "is_training", F.col("chance").alias("score"))

@@ -9,7 +9,7 @@ from casewatch import defaults
 from casewatch.functions.dates import day
 from casewatch.functions.predicates import caseworker, lacks_closing_date
 from casewatch.functions.text import normalized_or_null, words
-from casewatch.models.classifier import chance_of_true, classify
+from casewatch.models.classifier import with_chance
 from casewatch.models.features import term_facts
 from casewatch.operators.fold import any_row, largest, present, smallest
 from casewatch.plans.case_facts import per_case
@@ -51,5 +51,5 @@ def stall_risk_scores(spark: SparkSession, source: Source, run_date: date = defa
         "terms",
     )
     # No single word decides whether a case stalls, so the weights are held close to zero.
-    scored = classify(materialize(cases), "stalled", shrinkage=8)
-    return scored.select(CASE_KEY, opened, "is_training", "stalled", chance_of_true().alias("risk"))
+    scored = with_chance(materialize(cases), "stalled", shrinkage=8)
+    return scored.select(CASE_KEY, opened, "is_training", "stalled", F.col("chance").alias("risk"))

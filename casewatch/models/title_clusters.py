@@ -1,57 +1,63 @@
 """Clustering free-text task titles into kinds of activity.
 
-Titles are a few standard wordings with a long tail of numbered, annotated and misspelt variants,
-so this is density clustering on character trigrams. Wordings that hold a minimum share of the
-tasks are cores, cores that largely contain one another form one kind, and every title joins its
-nearest core. The number of kinds need not be known, and the same tasks give the same kinds.
+Titles are standard wordings with a long tail of numbered, annotated and misspelt variants. MinHash bands
+of character trigrams put similar wordings into common buckets, and a wording is compared only with the most
+used one of each of its buckets. It joins those that are near enough, and what is joined forms a kind.
+A mere variant joins only the closest, so a stray fragment cannot tie two kinds together. The number of kinds
+need not be known, and a rare activity is treated like a common one.
 """
 
-import json
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casewatch.functions.predicates import is_in_progress
 from casewatch.functions.text import normalized, null_if_empty
-from casewatch.session import materialize
+from casewatch.operators.components import connected_components
+from casewatch.operators.joins import look_up
+from casewatch.session import materialize, staging
 from casewatch.sources.tables import CaseTables, Source
 
-# At most 1 / CORE_SHARE wordings can be cores, which bounds the model.
-CORE_SHARE = 0.001
 SAME_KIND_OVERLAP = 0.8
-MEMBER_OVERLAP = 0.6
+# A misspelling has one edit for so many letters at most, and never more than two.
+LETTERS_PER_EDIT = 5
+MOST_EDITS = 2
+# A wording is a mere variant if it is used once, or one near it is used so many times as often.
+VARIANT_RATIO = 100
+_MIN_HASHES = 24
+# Narrow bands find a wording inside a longer one. Wide ones stay selective among very many wordings.
+_BAND_WIDTHS = (1, 2, 3)
 
 
 def task_title_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """One row per distinct title with its kind, which is named after the kind's most common wording.
 
-    `similarity` is the title's overlap with its core. A title near no core is a kind of its own
-    wording and has no similarity. Tasks without a title are left out.
+    `similarity` is the share of trigrams that the title has in common with the wording that it joined. It is 1
+    for a kind's own wording, and null for a wording that stands alone. Tasks without a title are left out.
     """
-    titles = materialize(
-        CaseTables(spark, source)
-        .tasks.where(F.col("titel").isNotNull())
-        .groupBy(normalized("titel").alias("title"))
-        .agg(F.count("*").alias("task_rows"), F.count_if(is_in_progress()).alias("rows_in_progress"))
-        .withColumn("wording", _wording(F.col("title")))
-    )
-    cores = F.from_json(
-        F.lit(json.dumps(_with_kinds(_find_cores(titles)))), "array<struct<kind: string, trigrams: array<string>>>"
-    )
-    nearest = F.array_max(F.transform(cores, lambda core: _closeness(F.col("trigrams"), core)))
-    member = F.when(F.col("nearest.overlap") >= MEMBER_OVERLAP, F.col("nearest"))
-    return (
-        titles.withColumn("trigrams", _trigrams(F.col("wording")))
-        .withColumn("nearest", nearest)
-        .select(
-            "title",
-            F.coalesce(member["kind"], "wording", "title").alias("kind"),
-            member["overlap"].alias("similarity"),
-            "task_rows",
-            "rows_in_progress",
+    with staging(spark) as stage:
+        titles = stage(
+            CaseTables(spark, source)
+            .tasks.where(F.col("titel").isNotNull())
+            .groupBy(normalized("titel").alias("title"))
+            .agg(F.count("*").alias("task_rows"), F.count_if(is_in_progress()).alias("rows_in_progress"))
+            .withColumn("wording", _wording(F.col("title")))
         )
-    )
+        # Nodes ascend from the most used wording, so the smallest node of a group names it.
+        node = F.struct((-F.sum("task_rows")).alias("rarity"), "wording")
+        wordings = titles.where(F.col("wording").isNotNull()).groupBy("wording").agg(node.alias("a"))
+        links = stage(_links(_candidates(stage(wordings.select("a", F.explode(_buckets()).alias("bucket"))))))
+        kinds = (
+            connected_components(links)
+            .join(links.groupBy("a").agg(F.max("overlap").alias("overlap")), F.col("node") == F.col("a"), "left")
+            .select(
+                "node.wording",
+                F.col("component.wording").alias("kind"),
+                F.coalesce("overlap", F.lit(1.0)).alias("similarity"),
+            )
+        )
+        kind = F.coalesce("kind", "wording", "title").alias("kind")
+        named = look_up(titles, kinds, "wording", "left")
+        return materialize(named.select("title", kind, "similarity", "task_rows", "rows_in_progress"))
 
 
 def _wording(title: Column) -> Column:
@@ -63,42 +69,41 @@ def _trigrams(wording: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.concat(F.lit(" "), wording, F.lit(" ")), F.lit("(?=(...))"), 1))
 
 
-def _closeness(trigrams: Column, core: Column) -> Column:
-    """Orders by the share of the shorter text's trigrams that the other has, then by their number."""
-    shared = F.size(F.array_intersect(trigrams, core["trigrams"]))
-    overlap = shared / F.least(F.size(trigrams), F.size(core["trigrams"]))
-    return F.when(
-        trigrams.isNotNull(), F.struct(overlap.alias("overlap"), shared.alias("shared"), core["kind"].alias("kind"))
-    )
+def _buckets() -> Column:
+    """A hash of each band of the wording's MinHash signature."""
+    numbers = F.sequence(F.lit(1), F.lit(_MIN_HASHES))
 
+    def signature(trigrams: Column) -> Column:
+        return F.transform(numbers, lambda n: F.array_min(F.transform(trigrams, lambda one: F.xxhash64(n, one))))
 
-def _find_cores(titles: DataFrame) -> list[Row]:
-    """The frequent wordings with their trigrams, most common first."""
-    cores = (
-        titles.where(F.col("wording").isNotNull())
-        .groupBy("wording")
-        .agg(F.sum("task_rows").alias("weight"))
-        .where(F.col("weight") >= titles.agg(F.sum("task_rows")).scalar() * CORE_SHARE)
-        .withColumn("trigrams", _trigrams(F.col("wording")))
-        .collect()
+    def bands(hashes: Column) -> Column:
+        def of_width(width: int) -> Column:
+            return F.transform(numbers, lambda first: F.xxhash64(F.slice(hashes, first, width)))
+
+        return F.concat(*map(of_width, _BAND_WIDTHS))
+
+    return F.array_distinct(F.transform(F.transform(F.array(_trigrams(F.col("wording"))), signature), bands)[0])
+
+
+def _candidates(members: DataFrame) -> DataFrame:
+    """Each wording `a` with the head `b` of each of its buckets."""
+    heads = members.groupBy("bucket").agg(F.min("a").alias("b"), F.count("*").alias("size")).where("size > 1")
+    return look_up(members, heads, "bucket").where(F.col("a") != F.col("b")).select("a", "b").distinct()
+
+
+def _links(candidates: DataFrame) -> DataFrame:
+    """The candidates that are joined. A wording has no more of them than it has buckets."""
+    own, other = F.col("a.wording"), F.col("b.wording")
+    shared = F.size(F.array_intersect(_trigrams(own), _trigrams(other)))
+    overlap = shared / F.least(F.size(_trigrams(own)), F.size(_trigrams(other)))
+    is_misspelt = F.levenshtein(own, other, MOST_EDITS).between(0, F.length(other) / LETTERS_PER_EDIT)
+    of_wording = Window.partitionBy("a")
+    uses, most_uses_nearby = -F.col("a.rarity"), -F.min("b.rarity").over(of_wording)
+    return (
+        candidates.where((overlap >= SAME_KIND_OVERLAP) | is_misspelt)
+        .withColumns({"overlap": overlap, "shared": shared})
+        .withColumn("is_variant", (uses == 1) | (most_uses_nearby >= VARIANT_RATIO * uses))
+        .withColumn("place", F.row_number().over(of_wording.orderBy(F.desc("overlap"), F.desc("shared"), "b")))
+        .where(~F.col("is_variant") | (F.col("place") == 1))
+        .select("a", "b", "overlap")
     )
-    return sorted(cores, key=lambda core: (-core.weight, core.wording))
-
-
-def _with_kinds(cores: Sequence[Row]) -> list[dict]:
-    """Grow a kind from each core in turn that has none yet, over all cores that it reaches."""
-    unassigned = {core.wording: set(core.trigrams) for core in cores}
-    assigned = []
-    while unassigned:
-        kind = next(iter(unassigned))
-        frontier = [unassigned.pop(kind)]
-        while frontier:
-            own = frontier.pop()
-            assigned.append({"kind": kind, "trigrams": sorted(own)})
-            near = [
-                wording
-                for wording, other in unassigned.items()
-                if len(own & other) >= SAME_KIND_OVERLAP * min(len(own), len(other))
-            ]
-            frontier += map(unassigned.pop, near)
-    return assigned

@@ -1,5 +1,7 @@
 """The models, measured on cases that they did not learn from."""
 
+import random
+import string
 from datetime import datetime
 
 import pandas as pd
@@ -55,6 +57,11 @@ def shouted(name: str):
     return F.concat(F.lit("  "), F.upper(name), F.lit(" "))
 
 
+def made_up_words(count: int, letters: int = 12) -> list[str]:
+    chance = random.Random(0)
+    return ["".join(chance.choices(string.ascii_lowercase, k=letters)) for _ in range(count)]
+
+
 @pytest.fixture(scope="module")
 def source(data_dir):
     return data_dir / "sf0.01"
@@ -117,6 +124,39 @@ def test_predictions_where_no_model_can_be_fitted(spark, tmp_path, year, reviews
     assert [model(spark, tables).first()[-1] for model in KNOWN_FACTS] == expected
 
 
+def test_every_one_of_many_types_can_be_predicted(spark, tmp_path):
+    years = [2020] * 10 + [2024]
+    filings = [(f"{word} {n}", word, year) for word in made_up_words(200) for n, year in enumerate(years)]
+    tables = write_tables(
+        tmp_path,
+        building_cases=[case(key, titel=f"Ny {word}", sagsdato=datetime(year, 6, 1)) for key, word, year in filings],
+        case_details=[detail(key, sagsart=word) for key, word, _ in filings],
+    )
+    held_out = case_type_inference(spark, tables).where("NOT is_training").collect()
+    assert len(held_out) == 200 and all(row.predicted_type == row.known_type for row in held_out)
+
+
+def test_a_decisive_rare_word_counts_among_forty_thousand_more_common_ones(spark, tmp_path):
+    words = made_up_words(40_000)
+    titles = [" ".join(words[start::100]) for start in range(100)] * 3 + ["sjælden"] * 2
+    cases = [case(f"{number}f", sagsnummer="1", titel=title) for number, title in enumerate(titles)]
+    tables = write_tables(
+        tmp_path,
+        building_cases=[*cases, *[case(title, sagsnummer="1", titel=title) for title in ("sjælden", "ukendt")]],
+        case_reviews=[{"review_id": n, "sagsuuid": f"{n}f", "is_noise": n >= 300} for n in range(len(cases))],
+    )
+    scores = by_case(noise_case_classifier(spark, tables)).score
+    assert scores["sjælden"] > 2 * scores["ukendt"]
+
+
+@pytest.mark.parametrize("uses", [1, 5])
+def test_many_equally_rare_kinds_each_take_in_their_misspelling(spark, tmp_path, uses):
+    kinds = made_up_words(1_200)
+    titles = kinds * uses + [f"{kind[:5]}æ{kind[6:]}" for kind in kinds]
+    found = task_title_clusters(spark, write_tables(tmp_path, case_tasks=[task(1, None, titel=one) for one in titles]))
+    assert found.groupBy("kind").count().groupBy("count").count().collect() == [(2, 1_200)]
+
+
 def test_variants_of_a_title_fall_into_one_kind(spark, tmp_path):
     # The misspellings are made up for the test.
     kinds = {

@@ -5,75 +5,82 @@ from pyspark.sql import functions as F
 
 from casewatch.functions.text import normalized
 from casewatch.operators.components import connected_components
-from casewatch.operators.fold import Facts, stack, total
+from casewatch.operators.fold import stack
 from casewatch.operators.joins import drop_keys, keep_keys, look_up, pair_rows
-from casewatch.plans.case_facts import per_case
 from casewatch.session import staging
 from casewatch.sources.schemas import CASE_KEY
 from casewatch.sources.tables import CaseTables, Source
 
 PLACEHOLDER_ADDRESS = "ukendt adresse"
+# The letter before a text tells its kind.
+_NUMBER, _TITLE, _ADDRESS = "n", "t", "a"
 
 
 def duplicate_case_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Groups of cases linked, directly or through others, by a case number or by a title and an address.
 
-    Every number, and every combination of a case's titles and addresses, is a mark. Each case is linked to the
-    smallest case with the same mark only, so a mark on n cases makes n links rather than n² pairs. A group is named
-    after its smallest case key.
+    Only distinct texts that at least two cases share take part. Each combination of a case's titles and addresses
+    is a mark, and each case is linked only to the smallest case with the same number or mark, so n cases make n
+    links rather than n² pairs. A group is named after its smallest case key.
     """
-    tables = CaseTables(spark, source)
-    numbers = _texts(tables.cases, "sagsnummer")
-    titles = _texts(tables.cases, "titel")
-    addresses = _texts(tables.details, "sagsadresse").where(F.col("sagsadresse") != PLACEHOLDER_ADDRESS)
-
     with staging(spark) as stage:
-        sprawling = _sprawling_cases(tables)
-        links, ordinary_titles = [], titles
+        shared = stage(_shared(stage(_texts(CaseTables(spark, source)))))
+        titles, addresses = _of_kind(shared, _TITLE), _of_kind(shared, _ADDRESS)
+        links, sprawling = [_links(_of_kind(shared, _NUMBER))], _sprawling_cases(shared)
         if not sprawling.isEmpty():
             sprawling = stage(sprawling)
             links.append(_partners(titles, sprawling).intersect(_partners(addresses, sprawling)))
-            ordinary_titles = drop_keys(titles, sprawling, CASE_KEY)
-        links.append(_links_by_mark(stage(_marks(numbers, ordinary_titles, addresses))))
+            titles = drop_keys(titles, sprawling, CASE_KEY)
+        links.append(_links(_shared(stage(_marks(titles, addresses)))))
         groups = connected_components(stack(*links))
     return groups.toDF(CASE_KEY, "group_id", "group_size")
 
 
-def _sprawling_cases(tables: CaseTables) -> DataFrame:
-    """The rare cases with more combinations of title and address than both tables have rows.
+def _texts(tables: CaseTables) -> DataFrame:
+    """Each case's distinct numbers, titles and addresses, cleaned and not empty."""
 
-    For those it is cheaper to find the cases that share a title, and those that share an address, and intersect them.
-    """
-    rows, details = F.col("rows"), F.col("details")
-    sizes = per_case(Facts(tables.cases, rows=total(F.lit(1))), Facts(tables.details, details=total(F.lit(1))))
-    return sizes.where(rows.cast("double") * details > sizes.agg(F.sum(rows + details)).scalar())
+    def cleaned(rows: DataFrame, **kinds: str) -> DataFrame:
+        texts = [F.concat(F.lit(kind), normalized(name)) for name, kind in kinds.items()]
+        return rows.where(F.col(CASE_KEY).isNotNull()).select(CASE_KEY, F.explode(F.array(*texts)).alias("text"))
+
+    of_cases = cleaned(tables.cases, sagsnummer=_NUMBER, titel=_TITLE)
+    texts = stack(of_cases, cleaned(tables.details, sagsadresse=_ADDRESS))
+    return texts.where(~F.col("text").isin(_NUMBER, _TITLE, _ADDRESS, _ADDRESS + PLACEHOLDER_ADDRESS)).distinct()
+
+
+def _of_kind(texts: DataFrame, kind: str) -> DataFrame:
+    return texts.where(F.col("text").startswith(kind))
 
 
-def _texts(rows: DataFrame, name: str) -> DataFrame:
-    """The case key and one cleaned, non-empty text."""
-    filled = rows.where(F.col(CASE_KEY).isNotNull() & (F.trim(name) != ""))
-    return filled.select(CASE_KEY, normalized(name).alias(name))
+def _shared(texts: DataFrame) -> DataFrame:
+    """The rows whose text several cases have, with the number of those cases and the smallest of them."""
+    counted = texts.groupBy("text").agg(F.count("*").alias("sharers"), F.min(CASE_KEY).alias("first"))
+    return look_up(texts, counted.where(F.col("sharers") > 1), "text")
 
 
-def _marks(numbers: DataFrame, titles: DataFrame, addresses: DataFrame) -> DataFrame:
-    # The title's length tells where the address begins, and sets these marks apart from numbers.
-    place = F.concat_ws(":", F.length("titel"), "titel", "sagsadresse")
-    return stack(
-        numbers.select(CASE_KEY, F.concat(F.lit(":"), "sagsnummer").alias("mark")),
-        pair_rows(titles, addresses, CASE_KEY).select(CASE_KEY, place.alias("mark")),
-    )
+def _links(shared: DataFrame) -> DataFrame:
+    return shared.select(F.col("first").alias("a"), F.col(CASE_KEY).alias("b"))
 
 
-def _links_by_mark(marks: DataFrame) -> DataFrame:
-    shared = (
-        marks.groupBy("mark")
-        .agg(F.min(CASE_KEY).alias("a"), F.max(CASE_KEY).alias("last"))
-        .where(F.col("a") != F.col("last"))
-    )
-    return look_up(marks, shared, "mark").select("a", F.col(CASE_KEY).alias("b"))
+def _marks(titles: DataFrame, addresses: DataFrame) -> DataFrame:
+    titles = titles.select(CASE_KEY, F.col("text").alias("title"))
+    # The title's length tells where the address begins.
+    mark = F.concat_ws(":", F.length("title"), "title", "text")
+    return pair_rows(titles, addresses.select(CASE_KEY, "text"), CASE_KEY).select(CASE_KEY, mark.alias("text"))
+
+
+def _sprawling_cases(shared: DataFrame) -> DataFrame:
+    """The cases that have more marks than there are cases sharing any of their texts.
+
+    For those it is cheaper to list who shares a title and who shares an address, and intersect the two. So each case
+    costs the lesser of two amounts that depend on its own texts alone, and both ways give the same links.
+    """
+    titles, addresses = (F.count_if(F.col("text").startswith(kind)) for kind in (_TITLE, _ADDRESS))
+    costs = shared.groupBy(CASE_KEY).agg((titles.cast("double") * addresses > F.sum("sharers")).alias("sprawls"))
+    return costs.where("sprawls")
 
 
 def _partners(texts: DataFrame, cases: DataFrame) -> DataFrame:
     """Each of the given cases with every case that shares a text with it."""
-    own = keep_keys(texts, cases, CASE_KEY).distinct()
-    return pair_rows(own.toDF("a", "text"), texts.distinct().toDF("b", "text"), "text").select("a", "b").distinct()
+    own = keep_keys(texts, cases, CASE_KEY).select(F.col(CASE_KEY).alias("a"), "text")
+    return pair_rows(own, texts.select(F.col(CASE_KEY).alias("b"), "text"), "text").select("a", "b").distinct()

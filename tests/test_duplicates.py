@@ -2,6 +2,7 @@
 
 import pytest
 
+from casewatch.audits import duplicates
 from casewatch.audits.duplicates import duplicate_case_groups
 from tests.tables import case, detail, write_tables
 
@@ -13,6 +14,8 @@ def test_cases_are_linked_by_a_number_or_by_both_a_title_and_an_address(spark, t
         ("b", " s1", "Hal", "Vej 1"),
         ("b", "S2", "Carport", "Vej 2"),
         *[("b", None, f"Titel {number}", f"Gade {number}") for number in range(further_filings)],
+        *[(f"title {number}", None, f"Titel {number}", None) for number in range(further_filings)],
+        *[(f"address {number}", None, None, f"Gade {number}") for number in range(further_filings)],
         ("c", "S3", "HAL ", "vej 2"),
         ("title only", "S4", "Hal", "Vej 3"),
         ("address only", "S5", "Kvist", "Vej 2"),
@@ -28,3 +31,39 @@ def test_cases_are_linked_by_a_number_or_by_both_a_title_and_an_address(spark, t
     )
     groups = duplicate_case_groups(spark, source)
     assert sorted(groups.collect()) == [("a", "a", 3), ("b", "a", 3), ("c", "a", 3)]
+
+
+@pytest.fixture
+def rows_paired(monkeypatch) -> list[int]:
+    """The size of each join that may multiply rows."""
+    sizes = []
+
+    def counting(left, right, key, pair_rows=duplicates.pair_rows):
+        paired = pair_rows(left, right, key)
+        sizes.append(paired.count())
+        return paired
+
+    monkeypatch.setattr(duplicates, "pair_rows", counting)
+    return sizes
+
+
+def test_repeated_rows_make_no_further_marks(spark, tmp_path, rows_paired):
+    source = write_tables(
+        tmp_path,
+        building_cases=[case(f"{number:03d}") for number in range(200)] * 300,
+        case_details=[detail(f"{number:03d}", sagsadresse=f"Vej {number // 2}") for number in range(200)] * 300,
+    )
+    expected = [(f"{number:03d}", f"{number // 2 * 2:03d}", 2) for number in range(200)]
+    assert sorted(duplicate_case_groups(spark, source).collect()) == expected
+    assert rows_paired == [200]
+
+
+def test_cases_with_thousands_of_titles_and_addresses_stay_cheap(spark, tmp_path, rows_paired):
+    texts = [(key, f"{key == 'alone'} {number}") for key in ("a", "b", "alone") for number in range(3_000)]
+    source = write_tables(
+        tmp_path,
+        building_cases=[case(key, titel=text) for key, text in texts],
+        case_details=[detail(key, sagsadresse=text) for key, text in texts],
+    )
+    assert sorted(duplicate_case_groups(spark, source).collect()) == [("a", "a", 2), ("b", "a", 2)]
+    assert sum(rows_paired) <= 24_000

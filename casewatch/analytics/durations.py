@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casewatch import defaults
@@ -56,8 +56,9 @@ def time_to_close(
     """Per case type, the share of cases still open at each age in days, which tells when a case is unusually old.
 
     An average over closed cases would flatter, since the slowest are still open. This is the
-    Kaplan-Meier estimate, in which an open case counts for as long as it has been seen. Cases without
-    details or a real opening date, and those closed before they opened, are left out.
+    Kaplan-Meier estimate, in which an open case counts for as long as it has been seen. It is null for an age
+    that no case of the type has reached, unless none is left open. Cases without details or a real opening date, and
+    those closed before they opened, are left out.
     """
     tables = CaseTables(spark, source)
     facts = per_case(
@@ -78,11 +79,15 @@ def time_to_close(
         .agg(F.count("*").alias("cases"), F.count_if(~is_open).alias("closings"))
     )
     at_least_as_old = F.sum("cases").over(Window.partitionBy("sagsart").orderBy(days.desc()))
-    shares = {f"open_after_{age}": F.product(F.when(days <= age, F.col("stays_open")).otherwise(1)) for age in ages}
+
+    def still_open(age: int) -> Column:
+        share = F.product(F.when(days <= age, F.col("stays_open")).otherwise(1))
+        return F.when((F.max(days) >= age) | (share == 0), share).alias(f"open_after_{age}")
+
     return (
         histogram.withColumn("stays_open", 1 - F.col("closings") / at_least_as_old)
         .groupBy("sagsart")
-        .agg(F.sum("cases").alias("cases"), *[share.alias(name) for name, share in shares.items()])
+        .agg(F.sum("cases").alias("cases"), *map(still_open, ages))
     )
 
 

@@ -17,13 +17,19 @@ lives AS (
 -- Taken one at a time, closings first, a closing leaves (n - 1) / n of the n cases that were still seen.
 steps AS (
     SELECT *, row_number() OVER (PARTITION BY sagsart ORDER BY days DESC, is_closed) AS seen FROM lives
+),
+curves AS (
+    SELECT sagsart, age, count(*) AS cases, product(if(is_closed AND days <= age, (seen - 1) / seen, 1)) AS share,
+        if(max(days) >= age OR share = 0, share, NULL) AS known_share
+    FROM steps, unnest([90, 180, 365, 730]) AS ages(age)
+    GROUP BY sagsart, age
 )
 SELECT
     sagsart,
-    count(*) AS cases,
-    product(if(is_closed AND days <= 90, (seen - 1) / seen, 1)) AS open_after_90,
-    product(if(is_closed AND days <= 180, (seen - 1) / seen, 1)) AS open_after_180,
-    product(if(is_closed AND days <= 365, (seen - 1) / seen, 1)) AS open_after_365,
-    product(if(is_closed AND days <= 730, (seen - 1) / seen, 1)) AS open_after_730
-FROM steps
-GROUP BY sagsart
+    cases,
+    max(known_share) FILTER (age = 90) AS open_after_90,
+    max(known_share) FILTER (age = 180) AS open_after_180,
+    max(known_share) FILTER (age = 365) AS open_after_365,
+    max(known_share) FILTER (age = 730) AS open_after_730
+FROM curves
+GROUP BY sagsart, cases

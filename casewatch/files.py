@@ -2,7 +2,7 @@
 
 import os
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -65,18 +65,35 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return is_file(spark, child(folder, "_SUCCESS"))
 
 
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    system, path = _resolve(spark, child(folder, "_SUCCESS"))
+    system.create(path).close()
+
+
+def move(spark: SparkSession, origin: str, target: str) -> None:
+    """Rename a folder to a name that is free."""
+    (system, old), (_, new) = _resolve(spark, origin), _resolve(spark, target)
+    if system.exists(new) or not (system.mkdirs(new.getParent()) and system.rename(old, new)):
+        raise OSError(f"{origin} could not be moved to {target}")
+
+
 class OwnFolders:
-    """Writes Parquet folders under fresh names, and can remove those and no others."""
+    """Makes folders under fresh names, and can remove those and no others."""
 
-    def __init__(self, spark: SparkSession, parent: str):
+    def __init__(self, spark: SparkSession, parent: Location):
         self._spark = spark
         self._parent = parent
         self._written: set[str] = set()
 
-    def write(self, rows: DataFrame, label: str) -> str:
+    def create(self, label: str) -> str:
+        """The path of a new folder, which comes into being with the first write."""
         folder = child(self._parent, f"{label}-{uuid.uuid4().hex}")
         self._written.add(folder)
-        marking_writer(rows).mode("errorifexists").parquet(folder)
+        return folder
+
+    def write(self, rows: DataFrame, label: str, options: Mapping[str, int] | None = None) -> str:
+        folder = self.create(label)
+        marking_writer(rows).options(**options or {}).mode("errorifexists").parquet(folder)
         return folder
 
     def remove(self, keep: Iterable[str] = ()) -> None:

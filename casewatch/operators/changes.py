@@ -4,13 +4,14 @@ A tracked table carries three columns of the change that wrote each row, and kee
 rows. That is what stops an old change, delivered late, from undoing a newer one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType, TimestampNTZType
 
 from casewatch.operators.joins import drop_keys
+from casewatch.operators.pruning import near_keys
 
 _TRACKING_FIELDS = [
     StructField("change_id", LongType()),
@@ -62,12 +63,13 @@ def live_rows(tracked: DataFrame) -> DataFrame:
 def not_yet_stored(rows: DataFrame, stored: DataFrame, serial: str, *further_keys: str) -> DataFrame:
     """The rows whose key is not among the stored ones.
 
-    Serial numbers mostly grow with time, so Parquet's statistics let the scan skip nearly all that is stored.
+    Parquet's statistics let the scan skip all but the serial numbers near those of the rows, which are read repeatedly.
     """
-    recent = stored.where(F.col(serial) >= rows.agg(F.min(serial)).scalar())
-    return rows.join(recent, [serial, *further_keys], "left_anti")
+    keys = [serial, *further_keys]
+    known = stored.where(near_keys(rows, serial)).select(*keys).join(rows, keys, "left_semi")
+    return rows.join(known, keys, "left_anti")
 
 
-def first_deliveries(changes: DataFrame, earlier: DataFrame) -> DataFrame:
+def first_deliveries(changes: DataFrame, earlier: DataFrame, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Each change once, unless it is among the earlier ones. Map tasks already drop the copies that they meet."""
-    return not_yet_stored(changes.distinct(), earlier, "change_id")
+    return not_yet_stored(stage(changes.distinct()), earlier, "change_id")

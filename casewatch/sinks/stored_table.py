@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from casewatch import files
 from casewatch.operators.changes import newest_per_key
+from casewatch.operators.ranking import sort_by
 
 # Combines the rows of one folder with those added since.
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
@@ -22,6 +23,7 @@ Merge = Callable[[DataFrame, DataFrame], DataFrame]
 _FOLDER_NAME = re.compile(r"v(\d+)-(\d+)-[0-9a-f]+")
 # A folder is rewritten only when the later ones have grown to this share of its size.
 _REWRITE_SHARE = 0.25
+_SMALL_PAGES = {"parquet.page.row.count.limit": 500, "parquet.block.size": 16 * 2**20}
 
 
 def upsert_by(*keys: str) -> Merge:
@@ -57,13 +59,18 @@ class StoredTable:
         schema: StructType | str,
         merge: Merge | None = None,
         max_folders: int = 16,
+        order: str | None = None,
     ):
-        """Without `merge` rows are only appended. A read never has to open more than `max_folders`."""
+        """Without `merge` rows are only appended. A read never has to open more than `max_folders`.
+
+        Files are sorted by the column `order` and cut into small pages, so that a filter on it reads little.
+        """
         self._spark = spark
         self._folder = folder
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._merge = merge
         self._max_folders = max_folders
+        self._order = order
         self._own = files.OwnFolders(spark, folder)
 
     @property
@@ -144,6 +151,10 @@ class StoredTable:
         return rows if commits else rows.limit(0)
 
     def _write(self, rows: DataFrame, first_version: int, version: int) -> None:
-        self._own.write(rows.to(self._schema), f"v{first_version:08d}-{version:08d}")
+        rows = rows.to(self._schema)
+        if self._order:
+            # A compacted folder is large and stays long, so it pays to give each of its files a range of its own.
+            rows = sort_by(rows, self._order) if first_version < version else rows.sortWithinPartitions(self._order)
+        self._own.write(rows, f"v{first_version:08d}-{version:08d}", _SMALL_PAGES if self._order else None)
         if first_version < version:
             self._own.remove(keep=self._needed())

@@ -27,7 +27,7 @@ class DailyTaskActivity(StreamJob):
 
     @cached_property
     def counted(self) -> StoredTable:
-        return self.table("counted", "change_id long")
+        return self.table("counted", "change_id long", order="change_id")
 
     @cached_property
     def counts(self) -> StoredTable:
@@ -53,7 +53,7 @@ class DailyTaskActivity(StreamJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         with staging(self.spark) as stage:
-            new = stage(first_deliveries(batch, self.counted.read(before=version)))
+            new = stage(first_deliveries(batch, self.counted.read(before=version), stage))
             self.counts.add(_summed(new), version)
             self.counted.add(new, version)
 

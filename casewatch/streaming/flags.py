@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from casewatch.files import Location
 from casewatch.operators.changes import apply_changes, last_changes, live_rows, start_tracking
 from casewatch.operators.fold import stack
-from casewatch.operators.joins import keep_keys
+from casewatch.operators.pruning import with_keys_of
 from casewatch.plans.work import work_changes, work_rows
 from casewatch.session import staging
 from casewatch.sinks.stored_table import StoredTable, upsert_by
@@ -34,6 +34,7 @@ class TimeRegistrationFlags(StreamJob):
             "task_id long, sagsuuid string, registers_time boolean, "
             "change_id long, changed_at timestamp_ntz, is_deleted boolean",
             partial(apply_changes, key="task_id"),
+            order="task_id",
         )
 
     @cached_property
@@ -42,6 +43,7 @@ class TimeRegistrationFlags(StreamJob):
             "flags",
             "sagsuuid string, tasks long, other_tasks long, is_flagged boolean, version long",
             upsert_by(CASE_KEY),
+            order=CASE_KEY,
         )
 
     def prepare(self) -> None:
@@ -58,11 +60,11 @@ class TimeRegistrationFlags(StreamJob):
     def apply(self, batch: DataFrame, version: int) -> None:
         with staging(self.spark) as stage:
             changes = stage(last_changes(batch, "task_id"))
-            before = stage(self.work.read(before=version, only=lambda rows: keep_keys(rows, changes, "task_id")))
+            before = stage(self.work.read(before=version, only=with_keys_of(changes, "task_id")))
             involved = before.unionByName(changes)
             after = last_changes(involved, "task_id")
-            cases = live_rows(involved).select(CASE_KEY).distinct()
-            counts = self.flags.read(before=version, only=lambda rows: rows.join(cases, CASE_KEY, "left_semi"))
+            cases = live_rows(involved).select(CASE_KEY)
+            counts = self.flags.read(before=version, only=with_keys_of(cases, CASE_KEY))
             self.flags.add(_flags_from(stack(counts, _counted(before, -1), _counted(after, 1)), version), version)
             self.work.add(after, version)
 

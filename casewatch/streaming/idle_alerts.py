@@ -10,6 +10,7 @@ from casewatch.files import Location
 from casewatch.functions.dates import interval, period_number
 from casewatch.functions.predicates import is_time_registration
 from casewatch.operators.fold import stack
+from casewatch.operators.pruning import with_keys_of
 from casewatch.session import staging
 from casewatch.sinks.stored_table import StoredTable, upsert_by
 from casewatch.sources.schemas import CASE_KEY, TASK_CHANGES
@@ -37,8 +38,19 @@ class IdleAlerts(StreamJob):
             "spans",
             "sagsuuid string, period long, first_at timestamp_ntz, last_at timestamp_ntz",
             lambda stored, added: _merged_spans(stored.unionByName(added)),
+            order=CASE_KEY,
         )
 
+    @cached_property
+    def endings(self) -> StoredTable:
+        """The ends of the spans in order of time, to find those that fall due."""
+        return self.table("endings", "second long, sagsuuid string", order="second")
+
+    @cached_property
+    def clock(self) -> StoredTable:
+        """One row with the latest change seen."""
+        return self.table("clock", "last_at timestamp_ntz")
+
     @cached_property
     def alerts(self) -> StoredTable:
         return self.table(
@@ -46,6 +58,7 @@ class IdleAlerts(StreamJob):
             "sagsuuid string, silences array<struct<last_work_at: timestamp_ntz, resumed_at: timestamp_ntz>>, "
             "version long",
             upsert_by(CASE_KEY),
+            order=CASE_KEY,
         )
 
     def changes(self) -> DataFrame:
@@ -58,15 +71,22 @@ class IdleAlerts(StreamJob):
         )
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        self.spans.add(_merged_spans(batch), version)
-        earlier = self.spans.read_unmerged(before=version)
-        then, now = _latest(earlier), _latest(self.spans.read_unmerged())
-        due_at = F.col("last_at") + interval(MAX_SILENCE)
-        fell_due = earlier.where((then <= due_at) & (due_at < now))
         with staging(self.spark) as stage:
-            cases = stage(stack(fell_due, batch).select(CASE_KEY).distinct())
-            spans = self.spans.read(only=lambda rows: rows.join(cases, CASE_KEY, "left_semi"))
-            self.alerts.add(_silences(spans, now).withColumn("version", F.lit(version)), version)
+            added = stage(_merged_spans(batch).withColumn("second", _second(F.col("last_at"))))
+            self.spans.add(added, version)
+            self.endings.add(added.where(F.col(CASE_KEY).isNotNull()), version)
+            earlier = self.clock.read(before=version)
+            self.clock.replace(stack(earlier, added).agg(F.max("last_at").alias("last_at")), version)
+            now = self.clock.read()
+            cases = stage(stack(self._fell_due(earlier, now, version), added).select(CASE_KEY).distinct())
+            spans = self.spans.read(only=with_keys_of(cases, CASE_KEY))
+            self.alerts.add(_silences(spans, now.scalar()).withColumn("version", F.lit(version)), version)
+
+    def _fell_due(self, then: DataFrame, now: DataFrame, version: int) -> DataFrame:
+        """The earlier spans whose end came to lie `MAX_SILENCE` back while the clock moved from `then` to `now`."""
+        silent_since = _second(F.max("last_at") - interval(MAX_SILENCE))
+        first, last = (clock.agg(silent_since).first()[0] for clock in (then, now))
+        return self.endings.read(before=version).where(F.col("second").between(F.lit(first), F.lit(last)))
 
     def result(self) -> DataFrame:
         return self.alerts.read().select(CASE_KEY, F.inline("silences"))
@@ -76,8 +96,9 @@ def _merged_spans(spans: DataFrame) -> DataFrame:
     return spans.groupBy(CASE_KEY, "period").agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
 
 
-def _latest(spans: DataFrame) -> Column:
-    return spans.agg(F.max("last_at")).scalar()
+def _second(moment: Column) -> Column:
+    """Parquet's statistics serve filters on numbers, but not on timestamps without zone."""
+    return period_number(moment, timedelta(seconds=1))
 
 
 def _silences(spans: DataFrame, now: Column) -> DataFrame:

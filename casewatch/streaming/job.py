@@ -1,7 +1,7 @@
 """What the streaming jobs share: reading the feeds, checkpoints and numbered batches.
 
 No change is ever too late for these jobs, so no watermark could ever empty a state store. What
-they must remember therefore lives in stored tables, of which a batch reads only what it needs.
+they must remember therefore lives in sorted tables, of which a batch reads the pages with its keys.
 Each batch writes the table version with its own number, and a version is written once, so a batch
 that Spark replays after a stop is neither lost nor doubled.
 """
@@ -55,8 +55,10 @@ class StreamJob(ABC):
     def feed(self, table: str) -> DataFrame:
         return self.source.stream(table, self._files_per_batch)
 
-    def table(self, name: str, schema: StructType | str, merge: Merge | None = None) -> StoredTable:
-        return StoredTable(self.spark, files.child(self.folder, name), schema, merge)
+    def table(
+        self, name: str, schema: StructType | str, merge: Merge | None = None, order: str | None = None
+    ) -> StoredTable:
+        return StoredTable(self.spark, files.child(self.folder, name), schema, merge, order=order)
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Look for new files every `interval`, such as '5 minutes', or stop after those there now."""

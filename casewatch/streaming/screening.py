@@ -25,7 +25,7 @@ class CaseScreening(StreamJob):
     @cached_property
     def routes(self) -> dict[str, StoredTable]:
         schema = StructType([*SCHEMAS[CASE_CHANGES], StructField("rule_id", LongType())])
-        return {route: self.table(route, schema) for route in ("kept", "excluded")}
+        return {route: self.table(route, schema, order="change_id") for route in ("kept", "excluded")}
 
     def changes(self) -> DataFrame:
         return live_rows(self.feed(CASE_CHANGES)).withColumn("rule_id", first_hit(self.source.rules))
@@ -33,7 +33,7 @@ class CaseScreening(StreamJob):
     def apply(self, batch: DataFrame, version: int) -> None:
         earlier = stack(*[table.read(before=version) for table in self.routes.values()])
         with staging(self.spark) as stage:
-            new = stage(first_deliveries(batch, earlier))
+            new = stage(first_deliveries(batch, earlier, stage))
             self.routes["kept"].add(new.where(F.col("rule_id").isNull()), version)
             self.routes["excluded"].add(new.where(F.col("rule_id").isNotNull()), version)
 

@@ -12,6 +12,7 @@ from casewatch.functions.predicates import is_closed, is_in_progress
 from casewatch.operators.changes import first_deliveries, live_rows
 from casewatch.operators.fold import stack
 from casewatch.operators.joins import pair_rows
+from casewatch.operators.pruning import near_keys
 from casewatch.session import staging
 from casewatch.sinks.stored_table import StoredTable
 from casewatch.sources.schemas import CASE_CHANGES, CASE_KEY, TASK_CHANGES
@@ -25,7 +26,7 @@ class WorkAfterClosing(StreamJob):
     """Joins the two feeds. A pair is written by the batch that brings the later-arriving of its changes.
 
     Spark's own stream-stream join would keep all history in its state, with a busy case in one
-    partition. Here the history is a table, of which a batch reads only the periods around its own.
+    partition. Here the history is a table, of which a batch reads only its own cases and periods.
     """
 
     name = "work_after_closing"
@@ -35,8 +36,13 @@ class WorkAfterClosing(StreamJob):
         return self.table(
             "events",
             "is_closing boolean, change_id long, sagsuuid string, task_id long, changed_at timestamp_ntz, period long",
+            order=CASE_KEY,
         )
 
+    @cached_property
+    def seen(self) -> StoredTable:
+        return self.table("seen", "is_closing boolean, change_id long", order="change_id")
+
     @cached_property
     def pairs(self) -> StoredTable:
         return self.table(
@@ -57,19 +63,21 @@ class WorkAfterClosing(StreamJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         period, is_closing = F.col("period"), F.col("is_closing")
-        history = self.events.read(before=version)
+        history, seen = self.events.read(before=version), self.seen.read(before=version)
         with staging(self.spark) as stage:
             # Each feed numbers its own changes.
-            per_feed = [first_deliveries(batch.where(feed), history.where(feed)) for feed in (is_closing, ~is_closing)]
-            new = stage(stack(*per_feed))
+            feeds = (is_closing, ~is_closing)
+            new = stage(stack(*[first_deliveries(batch.where(feed), seen.where(feed), stage) for feed in feeds]))
             periods = new.agg(F.collect_set(period)).first()[0]
-            nearby = history.where(period.isin({number + step for number in periods for step in (-1, 0, 1)}))
+            around = {number + step for number in periods for step in (-1, 0, 1)}
+            nearby = history.where(period.isin(around) & near_keys(new, CASE_KEY))
             found = stack(
                 _pairs(nearby.where(is_closing), new.where(~is_closing)),
                 _pairs(new.where(is_closing), stack(nearby, new).where(~is_closing)),
             )
             self.pairs.add(found, version)
             self.events.add(new, version)
+            self.seen.add(new, version)
 
     def result(self) -> DataFrame:
         return self.pairs.read()

@@ -14,6 +14,7 @@ from casewatch.sources.schemas import CASE_CHANGES, TASK_CHANGES
 from casewatch.sources.tables import locations
 from casewatch.streaming import case_mirror, daily_activity, flags, idle_alerts, screening, work_after_closing
 from tests.comparison import assert_matches_sql, bag
+from tests.metrics import rows_read
 from tests.tables import case, change, odd_rows, task, write_file, write_tables
 
 QUERY_OF_JOB = {
@@ -109,3 +110,18 @@ def test_a_closing_finds_work_that_arrived_before_it_up_to_the_horizon(spark, em
     feeds.deliver(CASE_CHANGES, change(1, START, case("a", tilstand="Afsluttet")))
     pairs = work_after_closing.stream_work_after_closing(spark, feeds.source, tmp_path)
     assert bag(pairs.select("case_change_id", "task_change_id")) == bag([(1, 1), (1, 2)])
+
+
+@pytest.mark.parametrize("job", QUERY_OF_JOB, ids=lambda job: job.name)
+def test_a_small_batch_with_an_old_id_reads_little_of_a_large_state(spark, empty_tables, tmp_path, job):
+    feeds, history = Feeds(tmp_path, empty_tables), 200_000
+
+    def deliver(numbers) -> None:
+        moments = [(number, f"case {number % 150_001}", START + number * timedelta(seconds=30)) for number in numbers]
+        feeds.deliver(TASK_CHANGES, *[change(n, at, task(n, key, titel="Høring")) for n, key, at in moments])
+        feeds.deliver(CASE_CHANGES, *[change(n, at, case(key, tilstand="Afsluttet")) for n, key, at in moments])
+
+    deliver(range(0, 2 * history, 2))
+    job(spark, feeds.source, tmp_path).catch_up()
+    deliver([1, 2 * history + 1])
+    assert 0 < rows_read(spark, job(spark, feeds.source, tmp_path).catch_up) < history / 5

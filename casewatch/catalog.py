@@ -5,16 +5,18 @@ from importlib import resources
 
 from pyspark.sql import DataFrame
 
-from casewatch.analytics import durations, follow_up, task_statistics, trends, workload
+from casewatch.analytics import durations, flow, follow_up, task_statistics, trends, workload
 from casewatch.audits import duplicates, integrity, rule_usage, spellings, verdicts
 from casewatch.jobs import (
     case_tables,
+    change_capture,
     export_ingest,
     ledger,
     report_runs,
     restart_drill,
     snapshot,
     task_merge,
+    workbook_run,
     worklists,
 )
 from casewatch.models import case_type, noise, stall_risk, title_clusters
@@ -27,6 +29,7 @@ Query = Callable[..., DataFrame]
 QUERIES: dict[str, Query] = {
     query.__name__: query
     for query in (
+        workbook_run.source_to_workbooks_run,
         report_runs.daily_report_run,
         report_runs.single_report_run,
         report_runs.time_registration_report,
@@ -36,6 +39,7 @@ QUERIES: dict[str, Query] = {
         report_runs.report_workbook_export,
         restart_drill.report_run_restart,
         snapshot.source_snapshot_load,
+        change_capture.snapshot_change_capture,
         export_ingest.case_export_ingest,
         export_ingest.case_date_coercion,
         task_merge.task_changes_merge,
@@ -79,6 +83,7 @@ QUERIES: dict[str, Query] = {
         durations.decision_lead_times,
         durations.time_to_close,
         durations.activity_gaps,
+        flow.task_flow,
         task_statistics.approx_active_cases,
         task_statistics.approx_task_durations,
         task_statistics.frequent_task_titles,

@@ -4,7 +4,8 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date
 from pathlib import Path
 
@@ -12,10 +13,11 @@ from pyspark.sql import SparkSession
 
 from casewatch import files
 from casewatch.catalog import QUERIES, STREAM_JOBS
-from casewatch.errors import BusinessError, TooManyFailuresError
+from casewatch.errors import BusinessError, IncompleteOutputError, TooManyFailuresError
+from casewatch.functions.predicates import RuleSettings
 from casewatch.jobs.report_runs import ReportRun, daily_report_run
 from casewatch.jobs.retry import RetryPolicy
-from casewatch.jobs.snapshot import take_snapshot
+from casewatch.jobs.snapshot import snapshot_for_reports, take_snapshot
 from casewatch.plans.as_of import source_as_of
 from casewatch.plans.reports import DAILY_REPORTS, REPORTS
 from casewatch.session import build_session
@@ -40,7 +42,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("casewatch").setLevel(logging.INFO)
     try:
         options.run(SparkSession.getActiveSession() or build_session(), options)
-    except (BusinessError, TooManyFailuresError) as error:
+    except (BusinessError, IncompleteOutputError, TooManyFailuresError) as error:
         log.error("%s", error)
         return 1
     return 0
@@ -56,26 +58,41 @@ def _source(spark: SparkSession, options: argparse.Namespace) -> Source:
 
 
 def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
+    def load() -> Source:
+        source = _source(spark, options)
+        if options.snapshot or options.database:
+            return snapshot_for_reports(spark, source, options.output, options.run_date, options.database)
+        return source
+
     daily_report_run(
         spark,
-        _source(spark, options),
+        load,
         options.output,
         options.run_date,
         reports=options.reports,
+        settings=options.settings,
         form=FORMATS[options.format],
         retry=RetryPolicy(fail_when_exhausted=options.fail_when_exhausted),
     )
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
-    run = ReportRun(spark, _source(spark, options), options.output, options.run_date, form=FORMATS[options.format])
+    source, form = _source(spark, options), FORMATS[options.format]
+    run = ReportRun(spark, source, options.output, options.run_date, settings=options.settings, form=form)
     run.write([options.name])
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     query = QUERIES[options.name]
     taken = inspect.signature(query).parameters
-    offered = {"output": options.output, "run_date": options.run_date, "run_dates": [options.run_date]}
+    if "settings" not in taken and options.settings != RuleSettings():
+        raise BusinessError(f"{options.name} takes no settings")
+    offered = {
+        "output": options.output,
+        "run_date": options.run_date,
+        "run_dates": [options.run_date],
+        "settings": options.settings,
+    }
     result = query(spark, _source(spark, options), **{name: offered[name] for name in offered if name in taken})
     if "output" not in taken:
         replacing_writer(result).parquet(files.child(options.output, dated_name(options.run_date, options.name)))
@@ -88,11 +105,23 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
-    database = Database(**json.loads(options.database.read_text(encoding="utf-8")))
-    for table, location in take_snapshot(spark, database.tables(spark), options.output, options.run_date).items():
+    tables = options.database.tables(spark)
+    for table, location in take_snapshot(spark, tables, options.output, options.run_date).items():
         log.info("extracted %s to %s", table, location)
 
 
+def _from_json(kind: type) -> Callable[[str], object]:
+    """Reads the fields of a dataclass from the file that an option names."""
+
+    def read(path: str) -> object:
+        try:
+            return kind(**json.loads(Path(path).read_text(encoding="utf-8")))
+        except (OSError, TypeError, ValueError, BusinessError) as error:
+            raise argparse.ArgumentTypeError(f"{path}: {error}") from error
+
+    return read
+
+
 def _table_location(text: str) -> tuple[str, str]:
     table, _, location = text.partition("=")
     if table not in SCHEMAS or not location:
@@ -118,6 +147,13 @@ def _parser() -> argparse.ArgumentParser:
     batch.add_argument(
         "--apply-changes", action="store_true", help="bring cases and tasks up to the run date from the change feeds"
     )
+    batch.add_argument(
+        "--settings",
+        type=_from_json(RuleSettings),
+        default=RuleSettings(),
+        help=f"JSON file: {', '.join(field.name for field in fields(RuleSettings))}",
+    )
+    database = {"type": _from_json(Database), "help": "JSON file: url, names, properties, connections"}
 
     parser = argparse.ArgumentParser(prog="casewatch", description="Housekeeping reports for building cases.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -126,6 +162,8 @@ def _parser() -> argparse.ArgumentParser:
     daily = commands.add_parser("daily", parents=[batch, form], help="the scheduled report run")
     daily.add_argument("--reports", nargs="+", choices=REPORTS, default=DAILY_REPORTS)
     daily.add_argument("--fail-when-exhausted", action="store_true", help="exit with 1 if all three tries fail")
+    daily.add_argument("--snapshot", action="store_true", help="in each try, first copy the tables and rules")
+    daily.add_argument("--database", **database)
     daily.set_defaults(run=_daily)
 
     report = commands.add_parser("report", parents=[batch, form], help="write one report")
@@ -142,6 +180,6 @@ def _parser() -> argparse.ArgumentParser:
     stream.set_defaults(run=_stream)
 
     extract = commands.add_parser("extract", parents=[output, dated], help="copy the case database to a snapshot")
-    extract.add_argument("--database", type=Path, required=True, help="JSON file: url, names, properties, connections")
+    extract.add_argument("--database", required=True, **database)
     extract.set_defaults(run=_extract)
     return parser

@@ -1,11 +1,14 @@
 """What the words of the case system mean, as tests on single case, detail and task rows."""
 
 import operator
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from casewatch.errors import BusinessError
 from casewatch.functions.text import LOOSE, TextMode, normalized_or_null
 
 # The case system's own values: the closed state, both spellings of "in progress", and the
@@ -15,14 +18,47 @@ IN_PROGRESS_STATUSES = ("Igang", "I gang")
 TIME_REGISTRATION = "Tidsreg"
 
 
-def is_closed(mode: TextMode = LOOSE) -> Column:
-    return mode.equals(F.col("tilstand"), CLOSED_STATE)
+@dataclass(frozen=True)
+class RuleSettings:
+    """The words that decide whether a case is reported, and how texts are compared with them."""
 
+    closed_states: Sequence[str] = (CLOSED_STATE,)
+    in_progress_statuses: Sequence[str] = IN_PROGRESS_STATUSES
+    title_pattern: str = TIME_REGISTRATION
+    ignore_case: bool = True
+    ignore_trailing_spaces: bool = True
 
-def is_unclosed(mode: TextMode = LOOSE) -> Column:
+    def __post_init__(self):
+        for name in ("closed_states", "in_progress_statuses"):
+            texts = getattr(self, name)
+            if not isinstance(texts, list | tuple) or not texts or not all(isinstance(text, str) for text in texts):
+                raise BusinessError(f"{name} must be a list of at least one text")
+        for name, kind in (("title_pattern", str), ("ignore_case", bool), ("ignore_trailing_spaces", bool)):
+            if not isinstance(getattr(self, name), kind):
+                raise BusinessError(f"{name} must be of type {kind.__name__}")
+
+    @property
+    def mode(self) -> TextMode:
+        return TextMode(self.ignore_case, self.ignore_trailing_spaces)
+
+    def is_unclosed(self) -> Column:
+        return is_unclosed(self.mode, self.closed_states)
+
+    def is_in_progress(self) -> Column:
+        return is_in_progress(self.mode, self.in_progress_statuses)
+
+    def is_time_registration(self) -> Column:
+        return title_contains(self.title_pattern, self.mode)
+
+
+def is_closed(mode: TextMode = LOOSE, states: Sequence[str] = (CLOSED_STATE,)) -> Column:
+    return mode.equals(F.col("tilstand"), *states)
+
+
+def is_unclosed(mode: TextMode = LOOSE, states: Sequence[str] = (CLOSED_STATE,)) -> Column:
     """A case row without a state is neither closed nor unclosed: both tests give null."""
     # The plain comparison is implied by the other, but it is one that a Parquet scan can use.
-    return (F.col("tilstand") != CLOSED_STATE) & ~is_closed(mode)
+    return ~F.col("tilstand").isin(*states) & ~is_closed(mode, states)
 
 
 def caseworker() -> Column:
@@ -34,14 +70,14 @@ def lacks_closing_date() -> Column:
     return F.col("afslutningsdato").isNull()
 
 
-def may_be_in_progress() -> Column:
+def may_be_in_progress(statuses: Sequence[str] = IN_PROGRESS_STATUSES) -> Column:
     """A test of the first letter that rules out the finished tasks, which are most, already in the Parquet scan."""
-    initials = sorted({change(text[0]) for text in IN_PROGRESS_STATUSES for change in (str.lower, str.upper)})
+    initials = sorted({change(text.rstrip(" ")[:1]) for text in statuses for change in (str, str.lower, str.upper)})
     return reduce(operator.or_, map(F.col("status").startswith, initials))
 
 
-def is_in_progress(mode: TextMode = LOOSE) -> Column:
-    return may_be_in_progress() & mode.equals(F.col("status"), *IN_PROGRESS_STATUSES)
+def is_in_progress(mode: TextMode = LOOSE, statuses: Sequence[str] = IN_PROGRESS_STATUSES) -> Column:
+    return may_be_in_progress(statuses) & mode.equals(F.col("status"), *statuses)
 
 
 def title_contains(text: str, mode: TextMode = LOOSE) -> Column:

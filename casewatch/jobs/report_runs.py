@@ -1,6 +1,6 @@
 """The report runs: the scheduled one, which writes several reports, and those for a single report."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from casewatch import defaults
 from casewatch.files import Location
-from casewatch.functions.predicates import is_unclosed
+from casewatch.functions.predicates import RuleSettings, is_unclosed
 from casewatch.functions.rules import ExclusionRule
-from casewatch.functions.text import LOOSE, TextMode
 from casewatch.jobs.retry import RetryPolicy
 from casewatch.operators.fold import stack, sum_or_zero
 from casewatch.plans.as_of import source_as_of
@@ -22,32 +21,35 @@ from casewatch.plans.reports import (
     UNDATED_OR_TASKLESS,
     report_named,
     reported_rows,
+    unsettled_tasks,
 )
 from casewatch.session import output_folder
+from casewatch.sinks.publication import publishing
 from casewatch.sinks.report_folder import PARQUET, Csv, ReportFolder, ReportFormat
 from casewatch.sinks.workbook import Workbook
 from casewatch.sources.schemas import CASE_KEY
 from casewatch.sources.tables import CaseTables, Source
 
 UNCLOSED_CASES = "unclosed_cases"
+UNCLOSED_CASES_WORKBOOKS = "unclosed_cases_workbooks"
 _SUMMARY_SCHEMA = "report string, folder string, row_count long, case_count long"
 
 
 class ReportRun:
     """Writes reports from one source into `<output>/<yyyyMMdd> <report>`, replacing those of that date only.
 
-    `rules` replaces the source's own exclusion rules.
+    The source may be a function that loads it, which each write calls anew. `rules` replaces the source's own.
     """
 
     def __init__(
         self,
         spark: SparkSession,
-        source: Source,
+        source: Source | Callable[[], Source],
         output: Location | None = None,
         run_date: date = defaults.RUN_DATE,
         *,
         rules: Sequence[ExclusionRule] | None = None,
-        mode: TextMode = LOOSE,
+        settings: RuleSettings = RuleSettings(),
         form: ReportFormat = PARQUET,
     ):
         self._spark = spark
@@ -55,7 +57,7 @@ class ReportRun:
         self._output = output_folder(spark, output)
         self._run_date = run_date
         self._rules = rules
-        self._mode = mode
+        self._settings = settings
         self._form = form
 
     def folder(self, name: str) -> ReportFolder:
@@ -64,13 +66,15 @@ class ReportRun:
     def write(self, names: Sequence[str]) -> DataFrame:
         """Write the named reports from one load of the sources, and return their rows for `summarize`.
 
-        The rows are computed before any folder is touched, so a failing source destroys no earlier report.
+        They are published together once all are whole, so a run that fails leaves the earlier ones as they were.
         """
         reports = [report_named(name) for name in names]
-        tables = CaseTables(self._spark, self._source)
-        rows = reported_rows(tables, reports, tables.rules if self._rules is None else self._rules, self._mode)
-        for name in names:
-            self.folder(name).write(rows.where(F.col(name)))
+        tables = CaseTables(self._spark, self._source() if callable(self._source) else self._source)
+        rows = reported_rows(tables, reports, tables.rules if self._rules is None else self._rules, self._settings)
+        with publishing(self._spark, self._output) as drafts:
+            for report in reports:
+                form = self._form.titled(self._run_date, report.title)
+                ReportFolder(self._spark, drafts, self._run_date, report.name, form).write(rows.where(report.name))
         return rows
 
     def summarize(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -90,31 +94,36 @@ class ReportRun:
 
 def daily_report_run(
     spark: SparkSession,
-    source: Source,
+    source: Source | Callable[[], Source],
     output: Location | None = None,
     run_date: date = defaults.RUN_DATE,
     *,
     reports: Sequence[str] = DAILY_REPORTS,
     rules: Sequence[ExclusionRule] | None = None,
+    settings: RuleSettings = RuleSettings(),
     form: ReportFormat = PARQUET,
     retry: RetryPolicy = RetryPolicy(),
 ) -> DataFrame:
     """The scheduled run: write the day's reports and return each one's folder, rows and cases.
 
-    A further try loads the sources again and rewrites all reports, which clears whatever the stopped one left and
-    keeps the reports consistent with each other. If every try fails, the result is empty unless `retry` asks for an
-    error.
+    A further try loads the sources again and rewrites all reports, which keeps them consistent with each other.
+    If every try fails, the result is empty unless `retry` asks for an error.
     """
-    run = ReportRun(spark, source, output, run_date, rules=rules, form=form)
+    run = ReportRun(spark, source, output, run_date, rules=rules, settings=settings, form=form)
     rows = retry.run(lambda: run.write(reports))
     return spark.createDataFrame([], _SUMMARY_SCHEMA) if rows is None else run.summarize(rows, reports)
 
 
 def rows_per_case_number(
-    spark: SparkSession, output: Location, run_date: date, reports: Sequence[str] = DAILY_REPORTS
+    spark: SparkSession,
+    output: Location,
+    run_date: date,
+    reports: Sequence[str] = DAILY_REPORTS,
+    form: ReportFormat = PARQUET,
 ) -> DataFrame:
     """Read a date's reports back and count their rows per case number, to reconcile a run after a restart."""
-    written = [ReportFolder(spark, output, run_date, name).read().withColumn("report", F.lit(name)) for name in reports]
+    folders = {name: ReportFolder(spark, output, run_date, name, form) for name in reports}
+    written = [folder.read().withColumn("report", F.lit(name)) for name, folder in folders.items()]
     return stack(*written).groupBy("report", "sagsnummer").agg(F.count("*").alias("row_count"))
 
 
@@ -126,10 +135,11 @@ def single_report_run(
     *,
     report: str = UNDATED_OR_TASKLESS.name,
     rules: Sequence[ExclusionRule] | None = None,
+    settings: RuleSettings = RuleSettings(),
     form: ReportFormat = PARQUET,
 ) -> DataFrame:
     """The manual run: write one report by name, leave the others alone, and return what was written."""
-    run = ReportRun(spark, source, output, run_date, rules=rules, form=form)
+    run = ReportRun(spark, source, output, run_date, rules=rules, settings=settings, form=form)
     run.write([report])
     return run.folder(report).read()
 
@@ -141,19 +151,21 @@ def time_registration_report(
     run_date: date = defaults.RUN_DATE,
     *,
     rules: Sequence[ExclusionRule] | None = None,
+    settings: RuleSettings = RuleSettings(),
 ) -> DataFrame:
     """Write and return the open cases with an undated task whose only work in progress is time registration.
 
     Their task in progress makes these cases look active in the case system, although nobody is working on them.
     """
-    return single_report_run(spark, source, output, run_date, report=TIME_REGISTRATION_ONLY.name, rules=rules)
+    report = TIME_REGISTRATION_ONLY.name
+    return single_report_run(spark, source, output, run_date, report=report, rules=rules, settings=settings)
 
 
 def updated_time_registration_report(
     spark: SparkSession, source: Source, output: Location | None = None, run_date: date = defaults.LATER_RUN_DATE
 ) -> DataFrame:
     """The time-registration report for a date after the snapshot, from the change feeds and not a new extract."""
-    return time_registration_report(spark, source_as_of(spark, source, run_date), output, run_date)
+    return time_registration_report(spark, source_as_of(spark, source, run_date, unsettled_tasks), output, run_date)
 
 
 def no_activity_report(
@@ -163,32 +175,35 @@ def no_activity_report(
     run_date: date = defaults.RUN_DATE,
     *,
     rules: Sequence[ExclusionRule] | None = None,
+    settings: RuleSettings = RuleSettings(),
 ) -> DataFrame:
     """Write and return the open cases that have no unfinished task, or only ones with a deadline.
 
     These cases have no standing work at all. The exclusion rules and columns are those of the other reports.
     """
-    return single_report_run(spark, source, output, run_date, report=NO_ACTIVITY.name, rules=rules)
+    return single_report_run(spark, source, output, run_date, report=NO_ACTIVITY.name, rules=rules, settings=settings)
 
 
 def report_csv_export(
     spark: SparkSession, source: Source, output: Location | None = None, run_date: date = defaults.RUN_DATE
 ) -> DataFrame:
     """Export all unclosed cases as CSV files for spreadsheets, and return the cells read back as text."""
-    return _export_unclosed_cases(spark, source, output, run_date, Csv())
+    return _export_unclosed_cases(spark, source, output, run_date, UNCLOSED_CASES, Csv())
 
 
 def report_workbook_export(
     spark: SparkSession, source: Source, output: Location | None = None, run_date: date = defaults.RUN_DATE
 ) -> DataFrame:
     """Export all unclosed cases as spreadsheet workbooks, and return the rows read back from them."""
-    return _export_unclosed_cases(spark, source, output, run_date, Workbook())
+    form = Workbook().titled(run_date, "Uafsluttede sager")
+    return _export_unclosed_cases(spark, source, output, run_date, UNCLOSED_CASES_WORKBOOKS, form)
 
 
 def _export_unclosed_cases(
-    spark: SparkSession, source: Source, output: Location | None, run_date: date, form: ReportFormat
+    spark: SparkSession, source: Source, output: Location | None, run_date: date, name: str, form: ReportFormat
 ) -> DataFrame:
-    tables = CaseTables(spark, source)
-    folder = ReportFolder(spark, output_folder(spark, output), run_date, UNCLOSED_CASES, form)
-    folder.write(report_rows(tables.cases.where(is_unclosed()), tables.details))
-    return folder.read()
+    tables, output = CaseTables(spark, source), output_folder(spark, output)
+    rows = report_rows(tables.cases.where(is_unclosed()), tables.details)
+    with publishing(spark, output) as drafts:
+        ReportFolder(spark, drafts, run_date, name, form).write(rows)
+    return ReportFolder(spark, output, run_date, name, form).read()

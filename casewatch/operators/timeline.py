@@ -5,7 +5,7 @@ row per block carries what the block needs to know about the others. An ordinary
 block; if no key is hot the summaries are empty and Spark drops them from the plan.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -58,14 +58,14 @@ def running_count(condition: Column) -> Scan:
 
 
 class Timeline:
-    """Runs scans over rows with a non-null key and a time that is unique within the key."""
+    """Runs scans over rows with a non-null key and a time that, with the `ties`, is unique within the key."""
 
-    def __init__(self, source: DataFrame, key: str, time: str):
+    def __init__(self, source: DataFrame, key: str, time: str, ties: Sequence[str] = ()):
         """`source` is sampled once for hot keys; the scanned rows may be any frame derived from it."""
-        self._key, self._time = key, F.col(time)
+        self._key, self._time = key, F.struct(time, *ties) if ties else F.col(time)
         hot = [one.value for one in find_hot_keys(key, source)]
         self._is_hot = F.col(key).isin(hot) if hot else F.lit(False)
-        self._second = F.when(self._is_hot, period_number(self._time, timedelta(seconds=1)))
+        self._second = F.when(self._is_hot, period_number(F.col(time), timedelta(seconds=1)))
         self._cuts = cut_points(source, self._second) if hot else []
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:

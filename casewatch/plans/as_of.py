@@ -1,5 +1,6 @@
 """The case tables as they stood on a date after their snapshot."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,21 +8,33 @@ from pyspark.sql import DataFrame, SparkSession
 from casewatch.functions.dates import day
 from casewatch.operators.changes import last_changes, live_rows
 from casewatch.operators.joins import drop_keys
+from casewatch.session import materialize
 from casewatch.sources.schemas import CASE_CHANGES, CASE_KEY, CASES, TASK_CHANGES, TASKS
 from casewatch.sources.tables import CaseTables, Source, locations
 
 
-def source_as_of(spark: SparkSession, source: Source, run_date: date) -> Source:
-    """A source for any batch query, in which cases and tasks include the changes logged before the date."""
+def source_as_of(
+    spark: SparkSession,
+    source: Source,
+    run_date: date | None = None,
+    only_tasks: Callable[[DataFrame], DataFrame] = lambda tasks: tasks,
+) -> Source:
+    """A source for any batch query, in which cases and tasks include the changes logged before the date, or all.
+
+    The cases are merged at once, since most queries read them several times. `only_tasks` is a filter on
+    single task rows that the query would apply anyway; here it spares the merge the other rows.
+    """
     tables = CaseTables(spark, source)
 
-    def updated(table: str, feed: str, key: str) -> DataFrame:
-        snapshot, changes = tables.read(table), tables.read(feed).where(day("logged_at") < run_date)
+    def updated(table: str, feed: str, key: str, only: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        snapshot, changes = tables.read(table), tables.read(feed)
+        if run_date is not None:
+            changes = changes.where(day("logged_at") < run_date)
         changed = live_rows(last_changes(changes, key)).select(snapshot.columns)
-        return drop_keys(snapshot, changes, key).unionByName(changed)
+        return drop_keys(only(snapshot), changes, key).unionByName(only(changed))
 
     return {
         **locations(source),
-        CASES: updated(CASES, CASE_CHANGES, CASE_KEY),
-        TASKS: updated(TASKS, TASK_CHANGES, "task_id"),
+        CASES: materialize(updated(CASES, CASE_CHANGES, CASE_KEY, lambda cases: cases)),
+        TASKS: updated(TASKS, TASK_CHANGES, "task_id", only_tasks),
     }

@@ -3,7 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casewatch.functions.predicates import is_in_progress, is_time_registration, is_unclosed, lacks_closing_date
+from casewatch.functions.predicates import (
+    RuleSettings,
+    is_in_progress,
+    is_time_registration,
+    is_unclosed,
+    lacks_closing_date,
+)
 from casewatch.operators.fold import Facts, any_row, fold_by_key, largest, present
 from casewatch.operators.joins import keep_keys
 from casewatch.sources.schemas import CASE_KEY
@@ -46,9 +52,9 @@ def per_open_case(tables: CaseTables, *parts: Facts) -> DataFrame:
     return facts.where(F.col("is_unclosed") & F.col("has_open_detail")).drop("is_unclosed", "has_open_detail")
 
 
-def open_rows(cases: DataFrame, details: DataFrame) -> DataFrame:
+def open_rows(cases: DataFrame, details: DataFrame, settings: RuleSettings = RuleSettings()) -> DataFrame:
     """The case rows that are unclosed themselves and have a detail without closing date."""
-    return keep_keys(cases.where(is_unclosed()), details.where(lacks_closing_date()), CASE_KEY)
+    return keep_keys(cases.where(settings.is_unclosed()), details.where(lacks_closing_date()), CASE_KEY)
 
 
 def labels_that_apply(conditions: dict[str, Column]) -> Column:

@@ -12,15 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casewatch.errors import BusinessError
-from casewatch.functions.predicates import (
-    is_in_progress,
-    is_time_registration,
-    is_unclosed,
-    is_undated,
-    may_be_in_progress,
-)
+from casewatch.functions.predicates import RuleSettings, is_undated, may_be_in_progress
 from casewatch.functions.rules import ExclusionRule, is_excluded
-from casewatch.functions.text import LOOSE, TextMode
 from casewatch.operators.fold import Facts, any_row, present
 from casewatch.operators.joins import pair_members
 from casewatch.plans.case_facts import only_time_registration, open_detail_facts, per_case
@@ -31,23 +24,31 @@ from casewatch.sources.tables import CaseTables
 
 @dataclass(frozen=True)
 class Report:
-    """A named test on the columns of `task_facts`.
+    """A named test on the columns of `task_facts`, with the title that its readers know it by.
 
     Only a report that asks whether a case has tasks at all needs the finished ones, which are most.
     """
 
     name: str
+    title: str
     selects: Callable[[], Column]
     needs_all_tasks: bool = False
 
 
 UNDATED_OR_TASKLESS = Report(
-    "undated_or_taskless", lambda: F.col("has_undated_task") | ~F.col("has_task"), needs_all_tasks=True
+    "undated_or_taskless",
+    "Sager uden opgaver eller med udaterede opgaver",
+    lambda: F.col("has_undated_task") | ~F.col("has_task"),
+    needs_all_tasks=True,
 )
 TIME_REGISTRATION_ONLY = Report(
-    "time_registration_only", lambda: F.col("has_undated_task") & only_time_registration()
+    "time_registration_only",
+    "Sager kun med tidsregistreringsaktivitet",
+    lambda: F.col("has_undated_task") & only_time_registration(),
+)
+NO_ACTIVITY = Report(
+    "no_activity", "Sager uden aktivitet eller kun med tidsbegrænsede aktiviteter", lambda: ~F.col("has_undated_task")
 )
-NO_ACTIVITY = Report("no_activity", lambda: ~F.col("has_undated_task"))
 
 REPORTS = {report.name: report for report in (UNDATED_OR_TASKLESS, TIME_REGISTRATION_ONLY, NO_ACTIVITY)}
 DAILY_REPORTS = (UNDATED_OR_TASKLESS.name, TIME_REGISTRATION_ONLY.name)
@@ -59,31 +60,34 @@ def report_named(name: str) -> Report:
     return REPORTS[name]
 
 
-def unsettled_tasks(tasks: DataFrame) -> DataFrame:
+def unsettled_tasks(tasks: DataFrame, settings: RuleSettings = RuleSettings()) -> DataFrame:
     """All tasks that can bear on any of `task_facts` other than `has_task`, by a test that reaches the scan."""
-    return tasks.where(is_undated() | may_be_in_progress())
+    return tasks.where(is_undated() | may_be_in_progress(settings.in_progress_statuses))
 
 
-def task_facts(tasks: DataFrame, mode: TextMode = LOOSE) -> Facts:
-    in_progress = is_in_progress(mode)
+def task_facts(tasks: DataFrame, settings: RuleSettings = RuleSettings()) -> Facts:
+    in_progress = settings.is_in_progress()
     return Facts(
         tasks,
         has_task=present(),
         has_undated_task=any_row(is_undated()),
         has_work=any_row(in_progress),
-        has_other_work=any_row(in_progress & ~is_time_registration(mode)),
+        has_other_work=any_row(in_progress & ~settings.is_time_registration()),
     )
 
 
 def reported_cases(
-    tables: CaseTables, reports: Sequence[Report], rules: Sequence[ExclusionRule], mode: TextMode = LOOSE
+    tables: CaseTables,
+    reports: Sequence[Report],
+    rules: Sequence[ExclusionRule],
+    settings: RuleSettings = RuleSettings(),
 ) -> DataFrame:
     """One row per case that is on any of the reports, with a true or false column named after each."""
     needs_all_tasks = any(report.needs_all_tasks for report in reports)
     facts = per_case(
-        Facts(tables.cases.where(is_unclosed(mode)), is_eligible=any_row(~is_excluded(rules, mode))),
+        Facts(tables.cases.where(settings.is_unclosed()), is_eligible=any_row(~is_excluded(rules, settings.mode))),
         open_detail_facts(tables.details),
-        task_facts(tables.tasks if needs_all_tasks else unsettled_tasks(tables.tasks), mode),
+        task_facts(tables.tasks if needs_all_tasks else unsettled_tasks(tables.tasks, settings), settings),
     )
     return (
         facts.where(F.col("is_eligible") & F.col("has_open_detail"))
@@ -93,8 +97,11 @@ def reported_cases(
 
 
 def reported_rows(
-    tables: CaseTables, reports: Sequence[Report], rules: Sequence[ExclusionRule], mode: TextMode = LOOSE
+    tables: CaseTables,
+    reports: Sequence[Report],
+    rules: Sequence[ExclusionRule],
+    settings: RuleSettings = RuleSettings(),
 ) -> DataFrame:
     """Compute the rows of all the reports together, with the case key and a column that marks each report's own."""
-    cases = reported_cases(tables, reports, rules, mode)
+    cases = reported_cases(tables, reports, rules, settings)
     return pair_members(case_cells(tables.cases), detail_cells(tables.details), cases, CASE_KEY)

@@ -5,13 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewatch.functions.predicates import (
-    TIME_REGISTRATION,
-    is_in_progress,
-    is_time_registration,
-    is_undated,
-    title_contains,
-)
+from casewatch.functions.predicates import TIME_REGISTRATION, RuleSettings, is_undated, title_contains
 from casewatch.functions.rules import is_excluded
 from casewatch.operators.fold import Facts, any_row, present, total
 from casewatch.operators.joins import keep_keys
@@ -32,23 +26,25 @@ def exclusion_filter(spark: SparkSession, source: Source) -> DataFrame:
     return tables.cases.where(~is_excluded(tables.rules))
 
 
-def open_cases(spark: SparkSession, source: Source) -> DataFrame:
+def open_cases(spark: SparkSession, source: Source, settings: RuleSettings = RuleSettings()) -> DataFrame:
     """The case rows that are open by both their own state and a missing closing date, unchanged.
 
     The two can disagree, so neither is trusted alone. One detail without closing date is enough, and a case without
     details is not open.
     """
     tables = CaseTables(spark, source)
-    return open_rows(tables.cases, tables.details)
+    return open_rows(tables.cases, tables.details, settings)
 
 
-def cases_with_task_in_progress(spark: SparkSession, source: Source) -> DataFrame:
+def cases_with_task_in_progress(
+    spark: SparkSession, source: Source, settings: RuleSettings = RuleSettings()
+) -> DataFrame:
     """The case rows with at least one task in progress, whatever their state.
 
     Only the key's membership is tested, so a row comes out as often as it went in, however many tasks match.
     """
     tables = CaseTables(spark, source)
-    return keep_keys(tables.cases, tables.tasks.where(is_in_progress()), CASE_KEY)
+    return keep_keys(tables.cases, tables.tasks.where(settings.is_in_progress()), CASE_KEY)
 
 
 def undated_or_taskless_cases(spark: SparkSession, source: Source) -> DataFrame:
@@ -68,7 +64,10 @@ def undated_or_taskless_cases(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def all_tasks_match(
-    spark: SparkSession, source: Source, patterns: Sequence[str] = PASSIVE_WORK_PATTERNS
+    spark: SparkSession,
+    source: Source,
+    patterns: Sequence[str] = PASSIVE_WORK_PATTERNS,
+    settings: RuleSettings = RuleSettings(),
 ) -> DataFrame:
     """For each pattern, the cases with work in progress whose every such task has it in its title.
 
@@ -79,27 +78,27 @@ def all_tasks_match(
     facts = per_case(
         Facts(tables.cases, is_case=present()),
         Facts(
-            tables.tasks.where(is_in_progress()),
+            tables.tasks.where(settings.is_in_progress()),
             has_work=present(),
-            **{name: any_row(~title_contains(pattern)) for pattern, name in misses.items()},
+            **{name: any_row(~title_contains(pattern, settings.mode)) for pattern, name in misses.items()},
         ),
     )
     matched = labels_that_apply({pattern: ~F.col(name) for pattern, name in misses.items()})
     return facts.where(F.col("is_case") & F.col("has_work")).select(matched.alias("title_pattern"), CASE_KEY)
 
 
-def task_match_counts(spark: SparkSession, source: Source) -> DataFrame:
+def task_match_counts(spark: SparkSession, source: Source, settings: RuleSettings = RuleSettings()) -> DataFrame:
     """Per case key, its task rows in progress and how many are time registration or untitled.
 
     These are the figures from which the report concludes that only time is being registered.
     """
     return (
         CaseTables(spark, source)
-        .tasks.where(F.col(CASE_KEY).isNotNull() & is_in_progress())
+        .tasks.where(F.col(CASE_KEY).isNotNull() & settings.is_in_progress())
         .groupBy(CASE_KEY)
         .agg(
             F.count("*").alias("in_progress"),
-            F.count_if(is_time_registration()).alias("time_registration"),
+            F.count_if(settings.is_time_registration()).alias("time_registration"),
             F.count_if(F.col("titel").isNull()).alias("untitled"),
         )
         .withColumn("only_time_registration", F.col("time_registration") == F.col("in_progress"))

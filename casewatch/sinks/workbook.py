@@ -4,37 +4,54 @@ Spark has no such format. It measures the columns and renders the cells; each ta
 its own range of rows. A report that fits one task is one workbook, and a large one is many.
 """
 
-from dataclasses import dataclass
+import re
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from casewatch import files
 from casewatch.functions.dates import DAY_FIRST, day_first
 from casewatch.functions.text import null_if_empty
+from casewatch.operators.ranges import constant_array
 from casewatch.plans.layout import DATE_COLUMNS, HEADINGS, column_widths
 from casewatch.session import materialize
 from casewatch.sinks import xlsx
-from casewatch.sinks.report_folder import TEXT_SCHEMA, ReportFormat, replacing_writer
+from casewatch.sinks.report_folder import ReportFormat, dated_name, replacing_writer
 
 # Spreadsheets count days from 1900-01-01 as day 1 and take 1900 for a leap year.
 _FIRST_DAY = date(1900, 1, 1)
 _FALSE_LEAP_DAY = 60
 
-# This is the only Python that runs in tasks. It travels with them, so executors need not have the package.
+# The zipping code travels with the tasks, so executors need not have the package.
 cloudpickle.register_pickle_by_value(xlsx)
 
 
+def _spelt(character: str) -> str:
+    """XML cannot carry most control characters, so the format spells them by their number."""
+    return f"_x{ord(character):04X}_"
+
+
+_UNWRITABLE = r"[&<>\x00-\x08\x0b-\x1f\ufffe\uffff]"
+_SPELLINGS = {"&": "&amp;", "<": "&lt;", ">": "&gt;"} | {chr(n): _spelt(chr(n)) for n in (*range(32), 0xFFFE, 0xFFFF)}
+
+
 @dataclass(frozen=True)
 class Workbook(ReportFormat):
     """Writes `.xlsx` files and JSON lines that list them. Empty text reads back as null."""
 
     rows_per_file: int = 250_000
+    file_title: str = "part"
     table_name: str = "Sager"
 
+    def titled(self, run_date: date, title: str) -> "Workbook":
+        return replace(self, file_title=dated_name(run_date, title), table_name=re.sub(r"\W+|^(?=\d)", "_", title))
+
     def write(self, rows: DataFrame, folder: str) -> None:
         spark, rows = rows.sparkSession, materialize(rows)
         measured = column_widths(rows, {heading: heading for heading in rows.columns}).collect()
@@ -42,14 +59,18 @@ class Workbook(ReportFormat):
             cells = [(_date_cell if name in DATE_COLUMNS else _text_cell)(F.col(HEADINGS[name])) for name in HEADINGS]
             rendered = rows.select(F.concat(F.lit("<row>"), *cells, F.lit("</row>")))
         else:
-            rendered = spark.range(1, numPartitions=1).select(F.lit(""))
+            rendered = spark.range(1, numPartitions=1).select(F.lit(None).cast("string"))
         widths = {column.header: column.width for column in measured}
-        zip_rows = partial(xlsx.zip_rows, files.uri(spark, folder), widths, self.table_name, self.rows_per_file)
+        address = files.uri(spark, folder)
+        zip_rows = partial(xlsx.zip_rows, address, self.file_title, widths, self.table_name, self.rows_per_file)
         replacing_writer(rendered.mapInArrow(zip_rows, "file_name string, row_count long")).json(folder)
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         workbooks = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder)
-        cells = workbooks.select("content").mapInArrow(xlsx.unzip_rows, TEXT_SCHEMA)
+        rows = workbooks.select("content").mapInArrow(xlsx.unzip_rows, "markup string")
+        cells = rows.select(_cell_texts(F.col("markup")).alias("cells")).select(
+            *[F.col("cells")[number].alias(heading) for number, heading in enumerate(HEADINGS.values())]
+        )
         return cells.withColumns({HEADINGS[name]: _cell_date(F.col(HEADINGS[name])) for name in DATE_COLUMNS})
 
 
@@ -58,10 +79,26 @@ def _wrapped(content: Column, tags: tuple[str, str]) -> Column:
 
 
 def _text_cell(text: Column) -> Column:
-    text = null_if_empty(text)
-    for sign, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;")):
-        text = F.replace(text, F.lit(sign), F.lit(entity))
-    return _wrapped(text, xlsx.TEXT_CELL)
+    text = F.regexp_replace(null_if_empty(text), "_(?=x[0-9A-Fa-f]{4})", _spelt("_"))
+    return _wrapped(_translated(text, _UNWRITABLE, _SPELLINGS), xlsx.TEXT_CELL)
+
+
+def _cell_texts(markup: Column) -> Column:
+    """The content of each cell of a row that this module has rendered."""
+    meanings = {spelling: sign for sign, spelling in _SPELLINGS.items()} | {_spelt("_"): "_"}
+    contents = F.regexp_extract_all(markup, F.lit(f"{xlsx.EMPTY_CELL}|>([^<]*+)</[tv]>"), 1)
+    return F.transform(contents, lambda text: _translated(null_if_empty(text), r"&\w+;|_x\w{4}_", meanings))
+
+
+def _translated(text: Column, pattern: str, table: Mapping[str, str]) -> Column:
+    """Replace each match of the pattern by its entry in the table, in one pass from the left."""
+    lookup = F.map_from_arrays(constant_array(table, StringType()), constant_array(table.values(), StringType()))
+    parts = F.zip_with(
+        F.split(text, pattern),
+        F.regexp_extract_all(text, F.lit(pattern), 0),
+        lambda plain, found: F.concat_ws("", plain, F.try_element_at(lookup, found)),
+    )
+    return F.when(text.rlike(pattern), F.array_join(parts, "")).otherwise(text)
 
 
 def _date_cell(value: Column) -> Column:

@@ -1,16 +1,16 @@
 """The zip container of an Office Open XML workbook (ECMA-376) with one sheet that holds one table."""
 
 import io
-import re
 import uuid
 import zipfile
 from collections.abc import Iterable, Iterator, Mapping
-from itertools import chain, islice
+from itertools import chain, groupby
+from operator import itemgetter
 from typing import BinaryIO
-from xml.etree import ElementTree
 from xml.sax.saxutils import escape, quoteattr
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 
@@ -22,7 +22,7 @@ DATE_CELL = ('<c s="1"><v>', "</v></c>")
 EMPTY_CELL = "<c/>"
 
 _WIDEST_COLUMN = 255
-_ROWS_PER_BATCH = 10_000
+_BLOCK_BYTES = 2**20
 _SHEET_PART = "xl/worksheets/sheet1.xml"
 _SCHEMAS = "http://schemas.openxmlformats.org"
 _MAIN = f"{_SCHEMAS}/spreadsheetml/2006/main"
@@ -36,41 +36,54 @@ _STYLES = (
     '<cellXfs><xf/><xf numFmtId="164" applyNumberFormat="1"/></cellXfs></styleSheet>'
 )
 
-# XML cannot carry most control characters, so the format spells them _xHHHH_.
-_NEEDS_CODE = re.compile(r"[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4})")
-_CODE = re.compile(r"_x([0-9A-Fa-f]{4})_")
-
 
 def zip_rows(
-    uri: str, widths: Mapping[str, int], table_name: str, rows_per_file: int, batches: Iterator[pa.RecordBatch]
+    uri: str,
+    title: str,
+    widths: Mapping[str, int],
+    table_name: str,
+    rows_per_file: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """Pack a task's rendered rows into workbooks and list those. A lone empty text gives an empty workbook.
+    """Pack a task's rendered rows into workbooks and list those. A lone null gives an empty workbook.
 
     A file gets its name only when it is whole, and a retried task writes the same names again.
     """
     system, folder = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-    rows = chain.from_iterable(batch.column(0).to_pylist() for batch in batches)
-    for number, first in enumerate(rows):
-        name = f"part-{TaskContext.get().partitionId():05d}-{number:03d}.xlsx"
+    for number, parts in groupby(_by_file(batches, rows_per_file), key=itemgetter(0)):
+        name = f"{title}-{TaskContext.get().partitionId():05d}-{number:03d}.xlsx"
         draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
-        own_rows = filter(None, islice(chain([first], rows), rows_per_file))
-        with system.open_output_stream(draft, buffer_size=2**20) as file:
-            row_count = write_workbook(file, own_rows, widths, table_name)
+        with system.open_output_stream(draft, buffer_size=_BLOCK_BYTES) as file:
+            row_count = write_workbook(file, (rows.drop_null() for _, rows in parts), widths, table_name)
         system.move(draft, f"{folder}/{name}")
         yield pa.record_batch({"file_name": [name], "row_count": [row_count]})
 
 
+def _by_file(batches: Iterator[pa.RecordBatch], rows_per_file: int) -> Iterator[tuple[int, pa.Array]]:
+    """The batches cut where a file is full, each part with the number of its file."""
+    done = 0
+    for rows in (batch.column(0) for batch in batches):
+        while len(rows):
+            number, filled = divmod(done, rows_per_file)
+            part, rows = rows[: rows_per_file - filled], rows[rows_per_file - filled :]
+            done += len(part)
+            yield number, part
+
+
 def unzip_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From the contents of workbook files to their cells as text."""
+    """From the contents of workbook files to the markup of their rows below the headings."""
     for content in chain.from_iterable(batch.column(0) for batch in batches):
-        rows = read_workbook(io.BytesIO(content.as_py()))
-        headings = next(rows)
-        while some := list(islice(rows, _ROWS_PER_BATCH)):
-            yield pa.record_batch([pa.array(cells, pa.string()) for cells in zip(*some)], names=headings)
+        with zipfile.ZipFile(io.BytesIO(content.as_py())) as archive, archive.open(_SHEET_PART) as sheet:
+            unfinished, headings = b"", 1
+            while block := sheet.read(_BLOCK_BYTES):
+                *rows, unfinished = (unfinished + block).split(b"</row>")
+                if rows:
+                    yield pa.record_batch({"markup": pa.array(rows[headings:], pa.string())})
+                    headings = 0
 
 
-def write_workbook(file: BinaryIO, rows: Iterable[str], widths: Mapping[str, int], table_name: str) -> int:
-    """Stream `<row>` elements into a workbook under the headings of `widths`, and return their number."""
+def write_workbook(file: BinaryIO, rows: Iterable[pa.Array], widths: Mapping[str, int], table_name: str) -> int:
+    """Stream arrays of `<row>` elements into a workbook under the headings of `widths`, and count the rows."""
     columns = "".join(
         f'<col min="{number}" max="{number}" width="{min(width, _WIDEST_COLUMN)}" customWidth="1"/>'
         for number, width in enumerate(widths.values(), start=1)
@@ -78,26 +91,18 @@ def write_workbook(file: BinaryIO, rows: Iterable[str], widths: Mapping[str, int
     headings = "".join(escape(heading).join(TEXT_CELL) for heading in widths)
     count = 0
     with zipfile.ZipFile(file, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
-        with archive.open(_SHEET_PART, "w") as sheet:
+        with archive.open(_SHEET_PART, "w", force_zip64=True) as sheet:
             sheet.write(f'<worksheet xmlns="{_MAIN}" xmlns:r="{_LINKS}"><cols>{columns}</cols>'.encode())
             sheet.write(f"<sheetData><row>{headings}</row>".encode())
-            for count, row in enumerate(rows, start=1):
-                sheet.write(_NEEDS_CODE.sub(lambda found: f"_x{ord(found[0]):04X}_", row).encode())
+            for some in rows:
+                sheet.write(pc.binary_join(pa.ListArray.from_arrays([0, len(some)], some), "")[0].as_buffer())
+                count += len(some)
             sheet.write(b'</sheetData><tableParts count="1"><tablePart r:id="table"/></tableParts></worksheet>')
         for name, content in _other_parts(list(widths), count, table_name).items():
             archive.writestr(name, content)
     return count
 
 
-def read_workbook(file: BinaryIO) -> Iterator[list[str | None]]:
-    """The headings and then the rows, with dates as their serial numbers."""
-    with zipfile.ZipFile(file) as archive, archive.open(_SHEET_PART) as sheet:
-        rows = (element for _, element in ElementTree.iterparse(sheet) if element.tag == f"{{{_MAIN}}}row")
-        for row in rows:
-            yield [_CODE.sub(lambda code: chr(int(code[1], 16)), "".join(cell.itertext())) or None for cell in row]
-            row.clear()
-
-
 def _other_parts(headings: list[str], row_count: int, table_name: str) -> dict[str, str]:
     # A table spans at least one row below its headings.
     area = f"A1:{_column_letters(len(headings))}{max(row_count, 1) + 1}"

@@ -56,3 +56,22 @@ def test_a_wrong_table_ends_with_an_error_that_names_the_column(run, tmp_path, c
     write_file(tmp_path / "wrong.parquet", "case_details", [])
     assert run("daily", "--table", f"case_tasks={tmp_path / 'wrong.parquet'}") == (1, [])
     assert "column task_id is missing" in caplog.text
+
+
+def test_the_daily_run_takes_its_words_from_settings_and_its_own_snapshot(run, tmp_path):
+    settings = tmp_path / "settings.json"
+    settings.write_text('{"closed_states": ["Modtaget"]}', encoding="utf-8")
+    code, folders = run("daily", "--run-date", "2025-03-04", "--snapshot", "--settings", str(settings))
+    assert (code, folders[0]) == (0, "20250304 snapshot")
+    assert pq.read_table(tmp_path / "output" / "20250304 time_registration_only").num_rows == 0
+
+    snapshot, again = tmp_path / "output" / folders[0], tmp_path / "again"
+    assert main(["daily", "--run-date", "2025-03-04", "--source", str(snapshot), "--output", str(again)]) == 0
+    assert pq.read_table(again / "20250304 time_registration_only").num_rows == 1
+
+
+@pytest.mark.parametrize("content", ['{"closed_states": "Lukket"}', '{"pattern": "x"}', '{"ignore_case": "no"}', "{"])
+def test_faulty_settings_are_refused(run, tmp_path, content):
+    (tmp_path / "settings.json").write_text(content, encoding="utf-8")
+    with pytest.raises(SystemExit):
+        run("daily", "--settings", str(tmp_path / "settings.json"))

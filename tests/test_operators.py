@@ -50,6 +50,16 @@ def test_folding_stacks_tables_without_multiplying_rows(spark):
     assert sorted(folded.collect()) == [("a", 2, True, 0, [0, 1]), ("b", 1, False, 2, []), ("c", 0, False, None, [1])]
 
 
+def test_every_key_above_the_threshold_is_split_however_many_there_are(spark, configure):
+    configure(skew.ROWS_PER_SLICE_SETTING, 10)
+    rows = spark.range(30_000).selectExpr("CASE WHEN id < 15000 THEN id % 500 WHEN id < 18000 THEN -1 ELSE id END key")
+    configure("spark.sql.shuffle.partitions", 40)
+    assert {one.value for one in skew.find_hot_keys("key", rows) if one.slices > 1} == set(range(-1, 500))
+    # Over two tasks, 500 keys of 30 rows each even out by themselves.
+    configure("spark.sql.shuffle.partitions", 2)
+    assert [one.value for one in skew.find_hot_keys("key", rows)] == [-1]
+
+
 def test_hot_keys_are_found_from_a_sample_with_their_heavier_side(spark, configure):
     configure(skew.ROWS_PER_SLICE_SETTING, 5_000)
     number = F.col("id")

@@ -5,9 +5,11 @@ from datetime import date, datetime
 
 import duckdb
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from casewatch.errors import BusinessError, IncompleteOutputError, SchemaError
-from casewatch.jobs.snapshot import open_snapshot, take_snapshot
+from casewatch.jobs.snapshot import snapshot_folder, take_snapshot
 from casewatch.sources.database import Database, number_cuts, range_predicates, uuid_cuts
 from casewatch.sources.schemas import DETAILS, REPORT_SOURCES, REVIEWS, conform
 from casewatch.sources.tables import CaseTables, locations
@@ -46,7 +48,7 @@ def test_a_table_without_location_or_files_is_named(spark, tmp_path):
 def test_a_snapshot_equals_its_source_and_a_reload_replaces_it(spark, odd_tables, tmp_path):
     take_snapshot(spark, write_tables(tmp_path / "other", building_cases=[case("gone")]), tmp_path, RUN_DATE)
     take_snapshot(spark, odd_tables, tmp_path, RUN_DATE)
-    copies, originals = CaseTables(spark, open_snapshot(spark, tmp_path, RUN_DATE)), CaseTables(spark, odd_tables)
+    copies, originals = CaseTables(spark, snapshot_folder(tmp_path, RUN_DATE)), CaseTables(spark, odd_tables)
     for table in REPORT_SOURCES:
         assert bag(copies.read(table)) == bag(originals.read(table))
 
@@ -56,8 +58,19 @@ def test_no_snapshot_is_begun_unless_all_schemas_hold(spark, odd_tables, tmp_pat
     with pytest.raises(SchemaError, match="case_tasks: column task_id is missing"):
         take_snapshot(spark, source, tmp_path, RUN_DATE)
     assert not list(tmp_path.iterdir())
+
+
+def test_a_snapshot_without_its_marker_is_refused_as_a_source(spark, tmp_path):
     with pytest.raises(IncompleteOutputError):
-        open_snapshot(spark, tmp_path, RUN_DATE)
+        CaseTables(spark, write_tables(tmp_path / "20250304 snapshot")).read(DETAILS)
+
+
+def test_a_reload_that_fails_in_one_table_leaves_the_whole_earlier_snapshot(spark, odd_tables, tmp_path):
+    snapshot = take_snapshot(spark, write_tables(tmp_path / "other", building_cases=[case("old")]), tmp_path, RUN_DATE)
+    failing = CaseTables(spark, odd_tables).tasks.withColumn("titel", F.raise_error(F.col("titel")).cast("string"))
+    with pytest.raises(PySparkException):
+        take_snapshot(spark, {**locations(odd_tables), "case_tasks": failing}, tmp_path, RUN_DATE)
+    assert [CaseTables(spark, snapshot).read(table).count() for table in REPORT_SOURCES] == [1, 0, 0]
 
 
 def test_a_snapshot_does_not_overwrite_its_own_source(spark, odd_tables, tmp_path):

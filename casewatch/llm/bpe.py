@@ -37,7 +37,8 @@ class Tokenizer:
         model = settings["model"]
         ids, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-        self._merges = MergeTable(np.array([(ids[a], ids[b], ids[a + b]) for a, b in pairs], np.int32))
+        merges = np.array([(ids[left], ids[right], ids[left + right]) for left, right in pairs], np.int32)
+        self._merges = MergeTable(merges, longest_token=max(map(len, ids)))
         self._inner_symbols = np.array([ids[letter] for letter in BYTE_ALPHABET], np.int32)
         self._final_symbols = np.array([ids[letter + suffix] for letter in BYTE_ALPHABET], np.int32)
 

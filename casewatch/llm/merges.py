@@ -6,9 +6,12 @@ _NO_MERGE = np.iinfo(np.int32).max
 
 
 class MergeTable:
-    """A vocabulary's merges, each given as (left id, right id, merged id), in order of rank."""
+    """A vocabulary's merges, each given as (left id, right id, merged id), in order of rank.
 
-    def __init__(self, merges: np.ndarray):
+    `longest_token` is the most symbols that any token is made of.
+    """
+
+    def __init__(self, merges: np.ndarray, longest_token: int):
         left, right, self._merged = merges.astype(np.int32).reshape(-1, 3).T
         rank = np.arange(len(left), dtype=np.int32)
         # Of a pair that is listed twice, the later rank counts. The last key stops every search.
@@ -19,6 +22,7 @@ class MergeTable:
         first_use = np.full(merges.max(initial=0) + 1, _NO_MERGE)
         np.minimum.at(first_use, np.concatenate([left, right]), np.concatenate([rank, rank]))
         self._enables_earlier = first_use[self._merged] < rank
+        self._reach = None if self._enables_earlier.any() else longest_token
 
     @staticmethod
     def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -50,7 +54,10 @@ class MergeTable:
             finished = np.flatnonzero(~remains)
             tokens[places[finished]] = symbols[finished]
 
-            chosen = self._compatible(np.flatnonzero((ranks == lowest) & remains), ranks, bounds)
+            is_due = ranks == lowest
+            if self._reach and np.diff(bounds).max() > 3 * self._reach:
+                is_due |= ranks == self._lowest_nearby(ranks)
+            chosen = self._compatible(np.flatnonzero(is_due & (ranks != _NO_MERGE)), ranks, bounds)
             symbols[chosen], ends_word[chosen] = self._merged[ranks[chosen]], ends_word[chosen + 1]
             ranks[chosen], remains[chosen + 1] = _NO_MERGE, False
             stale = np.zeros(len(symbols), bool)
@@ -61,13 +68,21 @@ class MergeTable:
             )
         return tokens
 
+    def _lowest_nearby(self, ranks: np.ndarray) -> np.ndarray:
+        """The lowest rank within at least the longest token's length of each place.
+
+        No earlier merge can take a symbol from a pair of that rank, so a very long word merges in many places at once.
+        """
+        blocks = np.pad(np.minimum.reduceat(ranks, np.arange(0, len(ranks), self._reach)), 1, "edge")
+        return np.repeat(np.minimum.reduce([blocks[:-2], blocks[1:-1], blocks[2:]]), self._reach)[: len(ranks)]
+
     def _compatible(self, pairs: np.ndarray, ranks: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The pairs that merging one at a time from the left would also take before any other.
 
         That is every second one of a run like `aaaa`, and only a word's first if its result may join an earlier merge.
         """
         run_start = np.maximum.accumulate(np.where(np.diff(pairs, prepend=-2) > 1, pairs, 0))
-        pairs = pairs[(pairs - run_start) & 1 == 0]
+        pairs = pairs[((pairs - run_start) % 2 == 0) & (ranks[run_start - 1] != ranks[pairs])]
         hasty = self._enables_earlier[ranks[pairs]]
         if hasty.any():
             first_in_word = np.diff(np.searchsorted(bounds, pairs, "right"), prepend=0) > 0

@@ -1,5 +1,7 @@
 import hashlib
 import json
+import random
+import string
 import struct
 
 import numpy as np
@@ -37,6 +39,12 @@ def test_odd_texts_and_special_tokens_match_the_library(both):
     assert_like_the_library(both, [*ODD_TEXTS, *specials, prose(1, 3_000).replace(" ", "")])
 
 
+def test_very_long_words_match_the_library(both):
+    draw = random.Random(0)
+    alphabets = [string.ascii_letters, "ab", "漢字かな", "-=_.*", ["a" * 301, "o" * 150, "l", "n", "aa"], ["-" * 777, ">"]]
+    assert_like_the_library(both, ["".join(draw.choices(parts, k=20_000))[:60_000] for parts in alphabets])
+
+
 def test_characters_of_every_unicode_edition_match_the_library(both):
     codes = [*range(0x3400), *range(0xA640, 0xAC10), *range(0xF900, 0x20000), *range(0x31340, 0x33500, 16)]
     assert_like_the_library(both, [f"A{chr(code)}  {chr(code)}̣b" for code in codes])
@@ -64,7 +72,7 @@ def test_rounds_equal_merging_one_pair_at_a_time(merges, words):
 
     symbols = np.array([symbol for word in words for symbol in word], np.int32)
     ends = np.array([at == len(word) - 1 for word in words for at in range(len(word))], bool)
-    tokens = MergeTable(np.array(merges, np.int32)).apply(symbols, ends)
+    tokens = MergeTable(np.array(merges, np.int32), longest_token=12).apply(symbols, ends)
     assert tokens[tokens >= 0].tolist() == [token for word in words for token in merged(word)]
 
 

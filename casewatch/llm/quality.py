@@ -9,6 +9,7 @@ from casewatch.llm.batches import as_matrix, batch_udf, matrix_rows
 from casewatch.llm.boosting import Boosting, Forest, grow_forest
 from casewatch.llm.columns import column, text_of
 from casewatch.llm.text_statistics import STATISTICS, text_statistics
+from casewatch.session import materialize
 
 MAX_TRAINING_ROWS = 50_000
 
@@ -25,21 +26,20 @@ def fit_quality_model(
 ) -> Forest:
     """Fit on the documents that `labels` marks 0 or 1, or on `max_training_rows` of them, chosen by a hash of the id.
 
-    That bound is also what is broadcast (ids) and what reaches the driver (about 100 bytes a row).
+    That also bounds what is broadcast (the ids) and what is collected for the fit (about 100 bytes a row).
     Labels that are null, have another value, contradict each other or name no document are ignored. A repeated
     label counts once. Without any label, the model scores every text 0.5. Other columns are ignored.
     """
     texts = docs.select(column(id_column).alias("id"), _valid_text(text_column).alias("text"))
-    chosen = (
+    usable = (
         labels.select(column(id_column).alias("id"), column(label_column).cast("double").alias("label"))
         .where(F.col("label").isin(0, 1))
         .groupBy("id")
         .agg(F.min("label").alias("label"), F.max("label").alias("highest"))
         .where(F.col("label") == F.col("highest"))
         .join(texts.select("id").distinct(), "id", "left_semi")
-        .orderBy(F.xxhash64("id"), "id")
-        .limit(max_training_rows)
     )
+    chosen = _lowest_lots(materialize(usable), max_training_rows)
     sample = (
         texts.join(F.broadcast(chosen), "id")
         .select("id", "label", statistics(F.col("text")).alias("statistics"))
@@ -73,5 +73,11 @@ def statistics(text: Column) -> Column:
     return batch_udf(describe_texts, "array<float>")(text)
 
 
+def _lowest_lots(rows: DataFrame, most: int) -> DataFrame:
+    """The rows whose ids hash lowest. A generous threshold comes first, so that few rows meet for the final choice."""
+    lot = F.shiftrightunsigned(F.xxhash64("id"), 11) / 2.0**53
+    return rows.where(lot * rows.count() < 2 * most + 100).orderBy(lot, "id").limit(most)
+
+
 def _valid_text(name: str) -> Column:
     return F.make_valid_utf8(text_of(name))

@@ -5,6 +5,8 @@ All but the last return the columns of `documents`, with `n_chars` counted anew
 other column is dropped. Nulls, repeated rows and empty tables are treated as each stage's operator says.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from casewatch.llm.line_dedup import remove_repeated_chunks
 from casewatch.llm.queries import SOURCE_WEIGHTS, WORD_TOKENIZER
 from casewatch.llm.simhash import drop_near_duplicates
 from casewatch.llm.tables import on_all_cores, read_table, tokenizer_file
-from casewatch.session import output_folder
+from casewatch.session import build_session, output_folder
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -86,3 +88,11 @@ def run(spark: SparkSession, sf_dir: str, output: files.Location | None = None)
         folder = next((one for one in tries if files.is_complete(spark, one)), None)
         docs = spark.read.parquet(folder or files.OwnFolders(spark, output).write(stage(spark, docs, sf_dir), label))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--source", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="folder for the stages; give it again to resume")
+    options = parser.parse_args()
+    run(build_session(), options.source, options.output)

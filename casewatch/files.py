@@ -21,9 +21,9 @@ def _resolve(spark: SparkSession, location: Location):
 
 
 def uri(spark: SparkSession, location: Location) -> str:
-    """The location with its scheme and authority, for code that does not go through Hadoop."""
+    """The location with its scheme and authority, as PyArrow and other code that bypasses Hadoop spells it."""
     system, path = _resolve(spark, location)
-    return system.makeQualified(path).toUri().toASCIIString()
+    return system.makeQualified(path).toUri().toASCIIString().replace("s3a://", "s3://", 1)
 
 
 def is_file(spark: SparkSession, location: str) -> bool:

@@ -49,7 +49,7 @@ def zip_rows(
 
     A file gets its name only when it is whole, and a retried task writes the same names again.
     """
-    system, folder = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    system, folder = fs.FileSystem.from_uri(uri)
     for number, parts in groupby(_by_file(batches, rows_per_file), key=itemgetter(0)):
         name = f"{title}-{TaskContext.get().partitionId():05d}-{number:03d}.xlsx"
         draft = f"{folder}/.{name}.{uuid.uuid4().hex}"

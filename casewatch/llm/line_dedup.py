@@ -69,10 +69,7 @@ def remove_repeated_chunks(
         .groupBy(F.col("first.key").alias("key"))
         .agg(F.collect_list("first.span").alias("originals"))
     )
-    repeats = F.coalesce(F.array_except("spans", "originals"), "spans")
-    numbers = F.flatten(F.transform(repeats, lambda span: F.sequence(span["first"], span["end"] - 1)))
-    removed = F.coalesce(F.sort_array(F.array_distinct(numbers)), F.array())
-    decided = marked.join(originals, "key", "left").withColumn("removed", removed)
+    decided = marked.join(originals, "key", "left").withColumn("removed", _repeated_lines("spans", "originals"))
     results = {text_column: _without_lines(text, F.col("removed")), "removed_lines": F.col("removed")}
     return release(decided, docs, **results)
 
@@ -144,6 +141,21 @@ def _suspects(occurrences: DataFrame) -> DataFrame:
         return materialize(found.groupBy("key").agg(F.collect_set("span").alias("spans")))
 
 
+def _repeated_lines(suspects: str, originals: str) -> Column:
+    """The lines of the suspect spans that are not the first with their bytes."""
+
+    def packed(spans: str) -> Column:
+        # Spark subtracts arrays of numbers by hashing, but arrays of structs pair by pair.
+        numbers = F.transform(spans, lambda span: span["first"].cast("long") * 2**32 + span["end"])
+        return F.coalesce(numbers, F.array())
+
+    def lines_of(span: Column) -> Column:
+        return F.sequence(F.shiftright(span, 32).cast("int"), (span % 2**32).cast("int") - 1)
+
+    repeats = F.array_except(packed(suspects), packed(originals))
+    return F.sort_array(F.array_distinct(F.flatten(F.transform(repeats, lines_of))))
+
+
 def _between(cuts: Column, function: Callable[[Column, Column], Column]) -> Column:
     return F.transform(indices(F.size(cuts) - 1), lambda number: function(cuts[number], cuts[number + 1]))
 

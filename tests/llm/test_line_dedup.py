@@ -71,6 +71,11 @@ def test_a_single_line_goes_only_if_it_is_a_paragraph(spark):
     assert cleaned(spark, texts, Chunking(passage_words=None)) == texts
 
 
+def test_the_copy_of_a_very_long_text_goes_whole(spark):
+    text = "\n".join(f"line {number}" for number in range(200_000))
+    assert cleaned(spark, [text, text]) == [text, ""]
+
+
 def test_odd_rows_without_repeats_come_out_as_they_went_in(odd_documents, no_documents):
     rows = assert_columns_pass_through(remove_repeated_chunks(odd_documents), "removed_lines")
     assert Counter(row[:4] for row in rows) == Counter(odd_rows())

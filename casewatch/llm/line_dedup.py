@@ -52,7 +52,9 @@ def remove_repeated_chunks(
     ordered by their hash. An empty table gives an empty one. A column called `removed_lines` is replaced.
     """
     key = document_key(docs, id_column, text_column)
-    suspects = _suspects(docs.select(key.alias("key"), F.inline(chunks(text_of(text_column), chunking))))
+    # In one select with the generator, the key would be hashed from the whole text again for every chunk.
+    keyed = docs.select(key, text_of(text_column)).toDF("key", "text")
+    suspects = _suspects(keyed.select("key", F.inline(chunks(F.col("text"), chunking))))
 
     # Reaching the text through the whole row makes both joins need the same columns, so they share one shuffle.
     text_position = [name.lower() for name in docs.columns].index(text_column.lower())
@@ -146,11 +148,12 @@ def _repeated_lines(suspects: str, originals: str) -> Column:
 
     def packed(spans: str) -> Column:
         # Spark subtracts arrays of numbers by hashing, but arrays of structs pair by pair.
-        numbers = F.transform(spans, lambda span: span["first"].cast("long") * 2**32 + span["end"])
+        numbers = F.transform(spans, lambda span: (span["end"] - span["first"]).cast("long") * 2**32 + span["first"])
         return F.coalesce(numbers, F.array())
 
     def lines_of(span: Column) -> Column:
-        return F.sequence(F.shiftright(span, 32).cast("int"), (span % 2**32).cast("int") - 1)
+        first, count = (span % 2**32).cast("int"), F.shiftright(span, 32).cast("int")
+        return F.sequence(first, first + count - 1)
 
     repeats = F.array_except(packed(suspects), packed(originals))
     return F.sort_array(F.array_distinct(F.flatten(F.transform(repeats, lines_of))))

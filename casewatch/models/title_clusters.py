@@ -101,9 +101,9 @@ def _links(candidates: DataFrame) -> DataFrame:
     uses, most_uses_nearby = -F.col("a.rarity"), -F.min("b.rarity").over(of_wording)
     return (
         candidates.where((overlap >= SAME_KIND_OVERLAP) | is_misspelt)
-        .withColumns({"overlap": overlap, "shared": shared})
+        .withColumn("overlap", overlap)
         .withColumn("is_variant", (uses == 1) | (most_uses_nearby >= VARIANT_RATIO * uses))
-        .withColumn("place", F.row_number().over(of_wording.orderBy(F.desc("overlap"), F.desc("shared"), "b")))
+        .withColumn("place", F.row_number().over(of_wording.orderBy(F.desc("overlap"), "b")))
         .where(~F.col("is_variant") | (F.col("place") == 1))
         .select("a", "b", "overlap")
     )

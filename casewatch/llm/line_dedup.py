@@ -47,9 +47,10 @@ def remove_repeated_chunks(
     Returns every row with its text cleaned, and `removed_lines`: the numbers, from 0, of the lines taken
     out. Lines end at line feeds. The first occurrence of a line always stays, so no content is lost.
 
-    Null and empty texts are unchanged; a text that repeats another whole becomes empty. Null ids count as
-    last. Rows equal in id and text are one document and get one result; different texts under one id are
-    ordered by their hash. An empty table gives an empty one. A column called `removed_lines` is replaced.
+    Null and empty texts are unchanged. The copy of a whole text becomes empty, unless it is one short line.
+    Null ids count as last. Rows equal in id and text are one document and get one result; different texts under
+    one id go by their hash. An empty table gives an empty one. A column called `removed_lines` is replaced; all
+    others pass through, nulls included.
     """
     key = document_key(docs, id_column, text_column)
     # In one select with the generator, the key would be hashed from the whole text again for every chunk.

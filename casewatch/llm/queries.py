@@ -13,6 +13,7 @@ from casewatch.llm.neighbours import nearest_neighbours
 from casewatch.llm.sharding import assign_shards
 from casewatch.llm.simhash import near_duplicate_groups
 from casewatch.llm.tables import on_all_cores, read_table, tokenizer_file
+from casewatch.operators.fold import stack
 from casewatch.session import output_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -87,11 +88,16 @@ def packed_sequences(
     return packing.write_packed(encoded, output_folder(spark, output), layout, most_tokens=most_tokens)
 
 
-def page_languages(spark: SparkSession, folder: files.Location) -> DataFrame:
-    """The language of every web page, by a text model learnt from the labelled documents."""
-    pages = on_all_cores(read_table(spark, folder, "pages"))
-    identified = identify_pages(pages, fit_language_model(_documents(spark, folder)))
-    return identified.select("page_id", "language", "confidence", "text_language")
+def corpus_languages(spark: SparkSession, folder: files.Location) -> DataFrame:
+    """The language of every web page and every document, by a text model learnt from the labelled documents.
+
+    A row has either a `page_id` or a `doc_id`. Documents have no markup or address, and their source is their host.
+    """
+    docs, pages = _documents(spark, folder), on_all_cores(read_table(spark, folder, "pages"))
+    model, verdict = fit_language_model(docs), ("language", "confidence", "text_language")
+    of_pages = identify_pages(pages, model).select("page_id", *verdict)
+    of_documents = identify_languages(docs, model, host="source").select("doc_id", *verdict)
+    return stack(of_documents, of_pages).select("doc_id", "page_id", *verdict)
 
 
 def shard_assignment(spark: SparkSession, folder: files.Location) -> DataFrame:

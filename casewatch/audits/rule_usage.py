@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from casewatch.functions.rules import CASE_FIELDS, ExclusionRule, is_excluded, matching_rules, rule_ids, rules_on_nulls
 from casewatch.functions.text import words
-from casewatch.operators.fold import Facts, any_row, present, smallest, stack, sum_or_zero
+from casewatch.operators.fold import Facts, any_row, present, stack, sum_or_zero
 from casewatch.operators.joins import look_up
 from casewatch.plans.case_facts import per_case, review_facts, reviewed_as_noise
 from casewatch.sources.schemas import CASE_KEY, REVIEWS

@@ -23,6 +23,7 @@ Merge = Callable[[DataFrame, DataFrame], DataFrame]
 _FOLDER_NAME = re.compile(r"v(\d+)-(\d+)-[0-9a-f]+")
 # A folder is rewritten only when the later ones have grown to this share of its size.
 _REWRITE_SHARE = 0.25
+CHEAP_MERGE_BYTES = 64 * 2**20
 _SMALL_PAGES = {"parquet.page.row.count.limit": 500, "parquet.block.size": 16 * 2**20}
 
 
@@ -107,7 +108,7 @@ class StoredTable:
         version = _unwritten_version(commits, version)
         if version is None:
             return
-        if len(commits) < self._max_folders:
+        if len(commits) < self._max_folders and not self._merges_too_much(commits):
             self._write(rows, version, version)
         else:
             oldest, *later = self._worth_rewriting(commits)
@@ -134,6 +135,13 @@ class StoredTable:
                 before = commit.first_version
         return commits[::-1]
 
+    def _merges_too_much(self, commits: list[_Commit]) -> bool:
+        """Whether the additions, which every reader must merge in, have grown large beside the first folder."""
+        if self._merge is None or len(commits) < 2:
+            return False
+        first, *added = (files.size(self._spark, commit.folder) for commit in commits)
+        return sum(added) >= max(_REWRITE_SHARE * first, CHEAP_MERGE_BYTES)
+
     def _worth_rewriting(self, commits: list[_Commit]) -> list[_Commit]:
         """The latest commits, leaving out the older ones that are still far larger than all that follows them."""
         sizes = [files.size(self._spark, commit.folder) for commit in commits]

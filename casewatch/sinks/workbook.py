@@ -20,7 +20,7 @@ from casewatch.functions.dates import DAY_FIRST, day_first
 from casewatch.functions.text import null_if_empty
 from casewatch.operators.ranges import constant_array
 from casewatch.plans.layout import DATE_COLUMNS, HEADINGS, column_widths
-from casewatch.session import materialize
+from casewatch.session import materialize, shuffle_partitions
 from casewatch.sinks import xlsx
 from casewatch.sinks.report_folder import ReportFormat, dated_name, replacing_writer
 
@@ -66,8 +66,10 @@ class Workbook(ReportFormat):
         replacing_writer(rendered.mapInArrow(zip_rows, "file_name string, row_count long")).json(folder)
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
-        workbooks = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder)
-        rows = workbooks.select("content").mapInArrow(xlsx.unzip_rows, "markup string")
+        listed = spark.read.schema("file_name string").json(folder, pathGlobFilter="*.json")
+        # The names are tiny, so Spark would give them all to one task.
+        spread = listed.repartition(min(len(listed.inputFiles()), shuffle_partitions(spark)))
+        rows = spread.mapInArrow(partial(xlsx.unzip_rows, files.uri(spark, folder)), "markup string")
         cells = rows.select(_cell_texts(F.col("markup")).alias("cells")).select(
             *[F.col("cells")[number].alias(heading) for number, heading in enumerate(HEADINGS.values())]
         )

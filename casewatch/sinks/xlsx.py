@@ -1,6 +1,5 @@
 """The zip container of an Office Open XML workbook (ECMA-376) with one sheet that holds one table."""
 
-import io
 import uuid
 import zipfile
 from collections.abc import Iterable, Iterator, Mapping
@@ -70,10 +69,11 @@ def _by_file(batches: Iterator[pa.RecordBatch], rows_per_file: int) -> Iterator[
             yield number, part
 
 
-def unzip_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From the contents of workbook files to the markup of their rows below the headings."""
-    for content in chain.from_iterable(batch.column(0) for batch in batches):
-        with zipfile.ZipFile(io.BytesIO(content.as_py())) as archive, archive.open(_SHEET_PART) as sheet:
+def unzip_rows(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From the names of workbooks to the markup of their rows below the headings."""
+    system, folder = fs.FileSystem.from_uri(uri)
+    for name in chain.from_iterable(batch.column(0) for batch in batches):
+        with system.open_input_file(f"{folder}/{name}") as file, zipfile.ZipFile(file).open(_SHEET_PART) as sheet:
             unfinished, headings = b"", 1
             while block := sheet.read(_BLOCK_BYTES):
                 *rows, unfinished = (unfinished + block).split(b"</row>")

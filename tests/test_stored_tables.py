@@ -75,6 +75,15 @@ def test_small_additions_are_compacted_without_rewriting_a_large_table(spark, tm
     assert bag(table.read().select("version")) == {(0,): 5_000} | bag(zip(versions_kept))
 
 
+def test_large_additions_are_compacted_by_the_next_write(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("casewatch.sinks.stored_table.CHEAP_MERGE_BYTES", 0)
+    table = keyed_table(spark, tmp_path)
+    for version, keys in enumerate(["ab", "bc", "c"]):
+        table.add(keys_at(spark, keys, version))
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
+    assert dict(table.read().collect()) == {"a": 0, "b": 1, "c": 2}
+
+
 def test_merging_the_feed_in_parts_and_then_again_gives_one_result(spark, odd_tables, tmp_path):
     feed = CaseTables(spark, odd_tables).read("task_changes")
     for part in (feed.where("month(changed_at) > 3"), feed.where("month(changed_at) <= 3")):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from casewatch import files
 from casewatch.llm import bpe, mixing, packing, quality
 from casewatch.llm.columns import hex64, text_of
-from casewatch.llm.language import identify_pages
+from casewatch.llm.language import identify_languages, identify_pages
 from casewatch.llm.language_model import fit_language_model
 from casewatch.llm.line_dedup import remove_repeated_chunks
 from casewatch.llm.neighbours import nearest_neighbours

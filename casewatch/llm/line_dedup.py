@@ -6,6 +6,7 @@ A boundary depends only on the few lines around it, so a passage is cut alike wh
 lines at its two ends share their chunks with what surrounds them, and so may stay.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
@@ -15,7 +16,9 @@ from pyspark.sql import functions as F
 
 from casewatch.llm.columns import bind, carried_names, carry, document_key, indices, release, text_of
 from casewatch.operators.joins import look_up
-from casewatch.session import materialize, staging
+from casewatch.session import materialize, shuffle_partitions, staging
+
+_FREQUENT = 8
 
 
 @dataclass(frozen=True)
@@ -65,13 +68,8 @@ def remove_repeated_chunks(
     def with_content(lines: Column) -> Column:
         return F.transform("spans", lambda span: F.struct(span.alias("span"), _content(lines, span).alias("content")))
 
-    originals = (
-        marked.select("key", F.inline(F.when(F.col("spans").isNotNull(), bind(_lines(text), with_content))))
-        .groupBy(F.xxhash64("content"), "content")
-        .agg(F.min(F.struct("key", "span")).alias("first"))
-        .groupBy(F.col("first.key").alias("key"))
-        .agg(F.collect_list("first.span").alias("originals"))
-    )
+    contents = marked.select("key", F.inline(F.when(F.col("spans").isNotNull(), bind(_lines(text), with_content))))
+    originals = _originals(contents)
     decided = marked.join(originals, "key", "left").withColumn("removed", _repeated_lines("spans", "originals"))
     results = {text_column: _without_lines(text, F.col("removed")), "removed_lines": F.col("removed")}
     return release(decided, docs, **results)
@@ -139,9 +137,27 @@ def _suspects(occurrences: DataFrame) -> DataFrame:
     """Per document, the spans whose hash occurs more than once. Only their bytes need to be compared."""
     with staging(occurrences.sparkSession) as stage:
         occurrences = stage(occurrences)
-        repeated = stage(occurrences.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
-        found = look_up(occurrences, repeated, "hash", "left_semi")
-        return materialize(found.groupBy("key").agg(F.collect_set("span").alias("spans")))
+        repeated = stage(occurrences.groupBy("hash").count().where(F.col("count") > 1))
+        span = F.col("span").withField("frequent", F.col("count") > _FREQUENT)
+        found = look_up(occurrences, repeated, "hash")
+        return materialize(found.groupBy("key").agg(F.collect_set(span).alias("spans")))
+
+
+def _originals(contents: DataFrame) -> DataFrame:
+    """Per document, the spans that are the first in the corpus with their bytes.
+
+    Every task may hold a copy of a frequent chunk, so those copies meet in two steps and never all in one task.
+    """
+    tasks, salt = shuffle_partitions(contents.sparkSession), F.col("salt")
+    task_group = F.pmod(F.hash("key"), F.lit(tasks)) % math.isqrt(tasks)
+    return (
+        contents.groupBy(F.xxhash64("content"), "content", F.when(F.col("span.frequent"), task_group).alias("salt"))
+        .agg(F.min(F.struct("key", "span")).alias("first"))
+        .groupBy(F.when(salt.isNotNull(), F.col("content")), F.when(salt.isNull(), F.col("first")))
+        .agg(F.min("first").alias("first"))
+        .groupBy(F.col("first.key").alias("key"))
+        .agg(F.collect_list("first.span").alias("originals"))
+    )
 
 
 def _repeated_lines(suspects: str, originals: str) -> Column:

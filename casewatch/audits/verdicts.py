@@ -20,14 +20,14 @@ def case_verdicts(spark: SparkSession, source: Source) -> DataFrame:
     For an excluded case, `rule_id` is the lowest rule that hits any of its unclosed rows.
     """
     tables = CaseTables(spark, source)
-    unclosed, hit = F.col("unclosed"), F.col("hit")
+    unclosed, hit, first = F.col("unclosed"), F.col("hit"), first_hit(tables.rules)
     facts = per_case(
         Facts(
-            tables.cases.withColumns({"unclosed": is_unclosed(), "hit": first_hit(tables.rules)}),
+            tables.cases.withColumns({"unclosed": is_unclosed(), "hit": F.when(is_unclosed(), first)}),
             is_case=present(),
             is_unclosed=any_row(unclosed),
             is_eligible=any_row(unclosed & hit.isNull()),
-            rule_id=smallest(F.when(unclosed, hit)),
+            rule_id=smallest(hit),
         ),
         open_detail_facts(tables.details),
         task_facts(unsettled_tasks(tables.tasks)),

@@ -2,7 +2,7 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the source tables.
 All but the last return the columns of `documents`, with `n_chars` counted anew where a text was changed; any
-other column is dropped. Nulls, repeated rows and empty tables are treated as each stage's operator says.
+other column is dropped, whatever its name. Texts of any length are taken whole, and an empty table gives an empty one.
 """
 
 import argparse
@@ -30,7 +30,8 @@ def _documents(docs: DataFrame) -> DataFrame:
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters, and those not clearly in a language that the corpus has labels for.
 
-    A document's source stands in for its host. If no document has a label, all with letters stay.
+    Null and empty texts go. A null `lang` is no label, and if no document has one, all with letters stay. The source,
+    unless null, stands in for a host. Ids play no part, and repeated rows stay or go together.
     """
     docs = _documents(docs)
     model = fit_language_model(docs)
@@ -38,7 +39,10 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out chunks of lines that came earlier in the corpus, and drop the documents of which that leaves nothing."""
+    """Cut out chunks of lines that came earlier in the corpus, and drop the documents of which that leaves nothing.
+
+    Null and empty texts stay. Earlier means a smaller id, with null last, and rows equal in id and text are cut alike.
+    """
     untouched = F.size("removed_lines") == 0
     return (
         remove_repeated_chunks(_documents(docs))
@@ -49,18 +53,27 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group whose fingerprints link at two bits or fewer."""
+    """Keep the document with the smallest id of each group whose fingerprints link at two bits or fewer.
+
+    Texts without words, null included, are one group. Null ids come last, and of repeated rows one stays.
+    """
     return drop_near_duplicates(_documents(docs), shingle_words=3, max_distance=2)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Weigh the sources 5, 2, 1 in turn. A document is there once for each of up to three epochs, under its own id."""
+    """Weigh the sources 5, 2, 1 in turn. A document is there once for each of up to three epochs, under its own id.
+
+    Null is the last source. Texts without words go. Rows with null or repeated ids count like any other.
+    """
     mixed = mixing.mix_sources(_documents(docs), mixing.cycling_weights(SOURCE_WEIGHTS))
     return mixed.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row its `token_ids` and `n_tokens`, and the digest of the text that they decode to."""
+    """Give each row its `token_ids` and `n_tokens`, and the digest of the text that they decode to.
+
+    Every row stays, repeated ones and those with nulls too. Null and empty texts get no ids.
+    """
     encoded = bpe.encode(_documents(docs), bpe.Tokenizer(tokenizer_file(WORD_TOKENIZER)), round_trip=True)
     digest = F.sha2("decoded", 256).alias("decoded_sha256")
     return encoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", digest)

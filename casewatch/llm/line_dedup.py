@@ -2,8 +2,11 @@
 
 A rolling hash runs over the hashes of a text's lines, and a chunk ends wherever that hash is a local
 minimum (Bjørner, Blass and Gurevich, "Content-dependent chunking for differential compression", 2010).
-A boundary depends only on the few lines around it, so a passage is cut alike wherever it stands. The
-lines at its two ends share their chunks with what surrounds them, and so may stay.
+A boundary depends only on the few lines around it, so a passage is cut alike wherever it stands.
+
+The lines at a passage's two ends share their chunks with what surrounds them. They are reached by bridges: further
+chunks that may overlap, each just long enough to be a passage by itself. Bridges are hashed everywhere, but their
+bytes are fetched only where the repeated chunks leave lines over.
 """
 
 import math
@@ -11,7 +14,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casewatch.llm.columns import bind, carried_names, carry, document_key, indices, release, text_of
@@ -28,8 +31,8 @@ class Chunking:
     window: the lines that the rolling hash covers.
     reach: a boundary has the lowest hash within this many lines. Chunks are longer, and average 2 * reach + 1.
     max_lines: a longer stretch without a boundary, such as a run of equal lines, is cut at this interval.
-    passage_words: a line of more words than this is a whole paragraph, and is also compared by itself.
-        With None, no line is ever removed except as part of several.
+    passage_words: a repeated run of lines with more words than this goes whole, wherever the boundaries fall and
+        even if it is a single line. With None, only the chunks between boundaries are compared.
     """
 
     window: int = 2
@@ -58,45 +61,58 @@ def remove_repeated_chunks(
     key = document_key(docs, id_column, text_column)
     # In one select with the generator, the key would be hashed from the whole text again for every chunk.
     keyed = docs.select(key, text_of(text_column)).toDF("key", "text")
-    suspects = _suspects(keyed.select("key", F.inline(chunks(F.col("text"), chunking))))
+    matches = _hash_matches(keyed.select("key", F.inline(chunks(F.col("text"), chunking))))
 
-    # Reaching the text through the whole row makes both joins need the same columns, so they share one shuffle.
+    # Reaching the text through the whole row makes all joins need the same columns, so they share one shuffle.
     text_position = [name.lower() for name in docs.columns].index(text_column.lower())
     text = bind(F.struct(*carried_names(docs)), lambda row: row[carried_names(docs)[text_position]])
-    marked = carry(docs, key=key).join(suspects, "key", "left")
+    rows = carry(docs, key=key)
 
     def with_content(lines: Column) -> Column:
         return F.transform("spans", lambda span: F.struct(span.alias("span"), _content(lines, span).alias("content")))
 
-    contents = marked.select("key", F.inline(F.when(F.col("spans").isNotNull(), bind(_lines(text), with_content))))
-    originals = _originals(contents)
-    decided = marked.join(originals, "key", "left").withColumn("removed", _repeated_lines("spans", "originals"))
+    def compare(suspects: DataFrame) -> DataFrame:
+        fetched = F.inline(F.when(F.col("spans").isNotNull(), bind(_lines(text), with_content)))
+        originals = _originals(rows.join(suspects, "key", "left").select("key", fetched))
+        return suspects.join(originals, "key", "left").withColumn("lines", _repeated_lines("spans", "originals"))
+
+    compared = compare(materialize(_suspects(matches)))
+    compared_again = compare(_doubtful(matches, compared))
+    removed = F.array_union(F.coalesce("lines", F.array()), F.coalesce("further_lines", F.array()))
+    decided = (
+        rows.join(compared.select("key", "lines"), "key", "left")
+        .join(compared_again.select("key", F.col("lines").alias("further_lines")), "key", "left")
+        .withColumn("removed", F.sort_array(removed))
+    )
     results = {text_column: _without_lines(text, F.col("removed")), "removed_lines": F.col("removed")}
     return release(decided, docs, **results)
 
 
 def chunks(text: Column, chunking: Chunking = Chunking()) -> Column:
-    """The removable chunks of a text, each with its `hash` and `span`.
+    """The removable chunks of a text, each with its `hash` and `span`, and whether it `is_bridge`.
 
     A span holds the numbers of its `first` and `last` line, and its `end` after any blank lines that follow.
     """
 
     def of_lines(lines: Column, filled: Column) -> Column:
-        def span(start: Column, stop: Column) -> Column:
+        def describe(run: Column, is_bridge: Column) -> Column:
+            start, stop = _unpack(run)
             end = F.coalesce(F.get(filled, stop), F.size(lines))
-            return F.struct(filled[start].alias("first"), filled[stop - 1].alias("last"), end.alias("end"))
+            span = F.struct(filled[start].alias("first"), filled[stop - 1].alias("last"), end.alias("end"))
+            digest = _chunk_hash(_content(lines, span))
+            return F.struct(digest.alias("hash"), span.alias("span"), is_bridge.alias("is_bridge"))
+
+        def of_runs(runs: Column) -> Column:
+            found = F.transform(runs, lambda run: describe(run, F.lit(False)))
+            if chunking.passage_words is None:
+                return found
+            words = F.transform(filled, lambda number: F.regexp_count(lines[number], F.lit(r"\S+")))
+            further = F.array_except(bind(words, lambda counts: _passages(counts, chunking.passage_words)), runs)
+            return F.concat(found, F.transform(further, lambda run: describe(run, _has_several_lines(run))))
 
         hashes = F.transform(filled, lambda number: F.xxhash64(lines[number]))
-        spans = bind(_boundaries(hashes, chunking), lambda cuts: _between(cuts, span))
-        spans = F.filter(spans, lambda one: one["last"] > one["first"])
-        if chunking.passage_words is not None:
-            long_line = rf"^\s*+(?:\S++\s++){{{chunking.passage_words}}}\S"
-            paragraphs = F.filter(indices(F.size(filled)), lambda place: lines[filled[place]].rlike(long_line))
-            spans = F.concat(spans, F.transform(paragraphs, lambda place: span(place, place + 1)))
-        described = F.transform(
-            spans, lambda one: F.struct(_chunk_hash(_content(lines, one)).alias("hash"), one.alias("span"))
-        )
-        return F.when(F.size(filled) > 0, described).otherwise(F.array())
+        cut = bind(_boundaries(hashes, chunking), lambda cuts: _between(cuts, _pack))
+        return F.when(F.size(filled) > 0, bind(F.filter(cut, _has_several_lines), of_runs)).otherwise(F.array())
 
     def filled_lines(lines: Column) -> Column:
         return F.filter(indices(F.size(lines)), lambda number: lines[number].rlike(r"\S"))
@@ -133,14 +149,76 @@ def _boundaries(hashes: Column, chunking: Chunking) -> Column:
     return bind(bind(hashes, roll), cut)
 
 
-def _suspects(occurrences: DataFrame) -> DataFrame:
-    """Per document, the spans whose hash occurs more than once. Only their bytes need to be compared."""
+def _passages(words: Column, passage_words: int) -> Column:
+    """The shortest runs of over `passage_words` that start at each line, and those that end at each.
+
+    Any longer run is the union of those within it. Every line has a word, which bounds the walk from each.
+    """
+
+    def far_end(place: Column, limit: Column) -> Column:
+        def walk(state: Column, step: Column) -> Column:
+            moved = F.struct((state["words"] + words[step]).alias("words"), step.alias("at"))
+            return F.when(state["words"] > passage_words, state).otherwise(moved)
+
+        def arrival(state: Column) -> Column:
+            return F.when(state["words"] > passage_words, state["at"])
+
+        setting_out = F.struct(F.lit(0).alias("words"), place.alias("at"))
+        return F.aggregate(F.sequence(place, limit), setting_out, walk, arrival)
+
+    places, last = indices(F.size(words)), F.size(words) - 1
+    starting = F.transform(places, lambda at: _pack(at, far_end(at, F.least(at + passage_words, last)) + 1))
+    ending = F.transform(places, lambda at: _pack(far_end(at, F.greatest(at - passage_words, F.lit(0))), at + 1))
+    return F.array_compact(F.concat(starting, ending))
+
+
+def _hash_matches(occurrences: DataFrame) -> DataFrame:
+    """The occurrences of the hashes that occur more than once, each with the key and span of the `earliest`."""
+    place = F.struct("key", "span")
+
+    def marked(span: str, is_copy: Column) -> Column:
+        return F.col(span).withField("frequent", F.col("count") > _FREQUENT).withField("is_copy", is_copy).alias("span")
+
     with staging(occurrences.sparkSession) as stage:
         occurrences = stage(occurrences)
-        repeated = stage(occurrences.groupBy("hash").count().where(F.col("count") > 1))
-        span = F.col("span").withField("frequent", F.col("count") > _FREQUENT)
-        found = look_up(occurrences, repeated, "hash")
-        return materialize(found.groupBy("key").agg(F.collect_set(span).alias("spans")))
+        counted = occurrences.groupBy("hash").agg(F.count("*").alias("count"), F.min(place).alias("earliest"))
+        found = look_up(occurrences, stage(counted.where(F.col("count") > 1)), "hash")
+        span = marked("span", place != F.col("earliest"))
+        earliest = F.struct("earliest.key", marked("earliest.span", F.lit(False))).alias("earliest")
+        return materialize(found.select("key", "hash", "is_bridge", span, earliest))
+
+
+def _suspects(matches: DataFrame) -> DataFrame:
+    """Per document, the spans whose bytes must be compared: those whose hash came earlier, and where it came first."""
+    copies = _without_idle_bridges(matches.where("span.is_copy"))
+    return _per_document(copies.select(F.inline(F.array(F.struct("key", "span"), "earliest"))))
+
+
+def _doubtful(matches: DataFrame, compared: DataFrame) -> DataFrame:
+    """The spans to compare after a hash collision, so nearly always none.
+
+    Where a seeming copy has bytes of its own, a bridge may have been dropped wrongly. All that shares a hash
+    with such a document is then compared, so that no result depends on the hashes.
+    """
+    misjudged = compared.where(F.exists("originals", lambda span: span["is_copy"])).select("key")
+    hashes = matches.join(misjudged, "key", "left_semi").select("hash").distinct()
+    return _per_document(matches.join(hashes, "hash", "left_semi"))
+
+
+def _per_document(spans: DataFrame) -> DataFrame:
+    return spans.groupBy("key").agg(F.collect_set("span").alias("spans"))
+
+
+def _without_idle_bridges(copies: DataFrame) -> DataFrame:
+    """Drop the bridges that lie within an unbroken stretch of a document's other repeated chunks."""
+    in_order = Window.partitionBy("key").orderBy("span.first", "is_bridge", "span.end")
+    chunk_end = F.when(~F.col("is_bridge"), F.col("span.end"))
+    return (
+        copies.withColumn("reached", F.max(chunk_end).over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("stretch", F.count_if(F.col("span.first") > F.coalesce("reached", F.lit(-1))).over(in_order))
+        .withColumn("stretch_end", F.max(chunk_end).over(Window.partitionBy("key", "stretch")))
+        .where(~F.col("is_bridge") | (F.col("span.end") > F.coalesce("stretch_end", F.lit(0))))
+    )
 
 
 def _originals(contents: DataFrame) -> DataFrame:
@@ -164,16 +242,28 @@ def _repeated_lines(suspects: str, originals: str) -> Column:
     """The lines of the suspect spans that are not the first with their bytes."""
 
     def packed(spans: str) -> Column:
-        # Spark subtracts arrays of numbers by hashing, but arrays of structs pair by pair.
-        numbers = F.transform(spans, lambda span: (span["end"] - span["first"]).cast("long") * 2**32 + span["first"])
-        return F.coalesce(numbers, F.array())
+        return F.coalesce(F.transform(spans, lambda span: _pack(span["first"], span["end"])), F.array())
 
-    def lines_of(span: Column) -> Column:
-        first, count = (span % 2**32).cast("int"), F.shiftright(span, 32).cast("int")
-        return F.sequence(first, first + count - 1)
+    def lines_of(run: Column) -> Column:
+        first, end = _unpack(run)
+        return F.sequence(first, end - 1)
 
     repeats = F.array_except(packed(suspects), packed(originals))
-    return F.sort_array(F.array_distinct(F.flatten(F.transform(repeats, lines_of))))
+    return F.flatten(F.transform(repeats, lines_of))
+
+
+def _pack(start: Column, stop: Column) -> Column:
+    """A run as one number, its length above its start. Spark subtracts numbers by hashing, but structs pair by pair."""
+    return stop.cast("long") * 2**32 - start.cast("long") * (2**32 - 1)
+
+
+def _unpack(run: Column) -> tuple[Column, Column]:
+    start = (run % 2**32).cast("int")
+    return start, start + F.shiftright(run, 32).cast("int")
+
+
+def _has_several_lines(run: Column) -> Column:
+    return F.shiftright(run, 32) > 1
 
 
 def _between(cuts: Column, function: Callable[[Column, Column], Column]) -> Column:

@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import accumulate, combinations
 
 import xxhash
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ def cleaned(spark, texts, chunking=Chunking()):
 
 
 def brute_force(texts):
-    """The default chunking, a document and a line at a time."""
+    """The default chunks and every run of lines with over 50 words, a document and a run at a time."""
     seen, results = set(), []
     for text in texts:
         every = text.split("\n")
@@ -25,9 +26,10 @@ def brute_force(texts):
         cuts = [0, *[at for at in range(2, len(filled) - 1) if rolling[at - 1] < min(rolling[at - 2], rolling[at])]]
         cuts = [at for a, b in zip(cuts, [*cuts[1:], len(filled)]) for at in range(a, max(a + 1, b - 1), 16)]
         spans = [(a, b) for a, b in zip(cuts, [*cuts[1:], len(filled)]) if b - a > 1]
-        spans += [(at, at + 1) for at, number in enumerate(filled) if len(every[number].split()) > 50]
+        words = [0, *accumulate(len(every[number].split()) for number in filled)]
+        spans += [(a, b) for a, b in combinations(range(len(words)), 2) if words[b] - words[a] > 50]
         removed = set()
-        for a, b in spans:
+        for a, b in sorted(set(spans)):
             content = tuple(every[filled[a] : filled[b - 1] + 1])
             if content in seen:
                 removed.update(range(filled[a], [*filled, len(every)][b]))
@@ -54,6 +56,23 @@ def test_equal_hashes_remove_nothing_unless_the_bytes_agree(spark, monkeypatch):
     assert cleaned(spark, patchwork(20)) == brute_force(patchwork(20))
 
 
+def test_a_passage_of_over_fifty_words_goes_whole_and_its_surroundings_stay(spark):
+    texts, expected = [], []
+    for count, words in [(2, 26), (3, 17), (3, 45), (5, 11), (8, 8), (30, 8), (17, 3)]:
+        for copy in range(4):
+            before, after = lines(500 + len(texts), copy + 1), lines(600 + len(texts), 3 - copy)
+            texts.append("\n".join([*before, *lines(count * 100 + words, count, words), *after]))
+            expected.append("\n".join([*before, *after]) if copy else texts[-1])
+    assert cleaned(spark, texts) == expected
+
+
+def test_the_bytes_of_a_whole_copy_are_compared_once(spark):
+    text = F.lit("\n".join(f"line {number}" for number in range(500)))
+    occurrences = spark.range(2).select(F.col("id").alias("key"), F.inline(line_dedup.chunks(text)))
+    suspects = line_dedup._suspects(line_dedup._hash_matches(occurrences)).collect()
+    assert [sum(span.end - span.first for span in row.spans) for row in suspects] == [500, 500]
+
+
 def test_a_passage_is_found_at_any_offset_and_its_first_occurrence_stays(spark):
     passage = lines(99, 40)
     texts = ["\n".join([*lines(shift, shift), *passage, *lines(50 + shift, 3)]) for shift in range(1, 9)]

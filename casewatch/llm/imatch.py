@@ -3,7 +3,8 @@
 The lexicon holds the terms that are neither very common nor very rare. A text's signature is the hash
 of its sorted distinct lexicon terms, so it ignores word order, repeats, filler words and typing errors.
 Further signatures from random subsets of the lexicon let some survive the change of a few real terms
-(Chowdhury et al., TOIS 2002; Kołcz, Chowdhury and Alspector, KDD 2004).
+(Chowdhury et al., TOIS 2002; Kołcz, Chowdhury and Alspector, KDD 2004). The near copy of a long text changes
+many terms, so the subsets shrink from one to the next, and some hold just enough of a given text's terms.
 """
 
 import math
@@ -30,15 +31,28 @@ _TERMS_PER_BUCKET = 8
 class Signatures:
     """Which signatures make up a fingerprint: one of the whole lexicon, and one for each of `subsets`.
 
-    share: the part of the lexicon that a subset keeps.
-    min_terms: fewer terms say too little about a text, so that signature hashes all its terms instead.
+    share: the part of the lexicon that the first subset keeps.
+    shrink: each further subset keeps this many times the share of the one before it. By default the last one
+        suits a text with some 3,000 lexicon terms; near copies of much richer texts call for more subsets.
+    min_terms: fewer terms say too little about a text. That signature then hashes all the text's lexicon terms,
+        or if those are too few as well, all its terms.
     """
 
-    subsets: int = 10
-    share: float = 0.33
-    min_terms: int = 5
+    subsets: int = 24
+    share: float = 0.5
+    shrink: float = 0.8
+    min_terms: int = 10
     seed: int = 0
 
+    def __post_init__(self):
+        if self.subsets < 0 or self.min_terms < 1 or not (0 < self.share <= 1 and 0 < self.shrink <= 1):
+            raise ValueError("share and shrink must lie in (0, 1], min_terms be positive and subsets not negative")
+
+    @property
+    def shares(self) -> list[float]:
+        """The part of the lexicon behind each signature."""
+        return [1.0, *[self.share * self.shrink**number for number in range(self.subsets)]]
+
 
 def build_lexicon(
     docs: DataFrame, *, min_idf: float = 0.7, max_idf: float = 7.0, text_column: str = "text"
@@ -78,11 +92,15 @@ class Fingerprinter:
         A column called `name` is replaced; all others pass through, nulls included.
         """
         rows, text = carry(docs, text=text_of(text_column)), F.col("text")
-        if self._contains:
-            kept = F.filter(_distinct_terms(text), self._contains)
-        else:
-            rows, kept = self._join_terms(rows), F.coalesce("terms", F.array())
-        return release(rows, docs, **{name: _fingerprint(text, kept, self._signatures)})
+        if not self._contains:
+            rows = self._join_terms(rows)
+
+        def of_terms(terms: Column) -> Column:
+            kept = F.filter(terms, self._contains) if self._contains else F.sort_array(F.coalesce("terms", F.array()))
+            stand_in = F.when(F.size(terms) > 0, _digest(terms)).otherwise(F.xxhash64(text))
+            return _fingerprint(kept, stand_in, self._signatures)
+
+        return release(rows, docs, **{name: bind(F.sort_array(_distinct_terms(text)), of_terms)})
 
     def _join_terms(self, rows: DataFrame) -> DataFrame:
         """Find each text's lexicon terms by shuffling, for a lexicon too large to send to every task."""
@@ -111,26 +129,24 @@ def _membership_test(lexicon: DataFrame, size: int) -> Callable[[Column], Column
     return lambda term: F.array_contains(table[F.pmod(F.xxhash64(term), count)], F.xxhash64(term))
 
 
-def _fingerprint(text: Column, kept: Column, signatures: Signatures) -> Column:
-    def digest(terms: Column) -> Column:
-        return F.xxhash64(F.concat_ws(" ", terms))
+def _fingerprint(kept: Column, stand_in: Column, signatures: Signatures) -> Column:
+    """The signatures of a text's sorted lexicon terms. If it has too few, each is `stand_in`."""
+    limits = constant_array([int(share * 2**32) for share in signatures.shares], LongType())
+
+    def digest(terms: Column, otherwise: Column) -> Column:
+        return F.when(F.size(terms) >= signatures.min_terms, _digest(terms)).otherwise(otherwise)
+
+    def of_terms(terms: Column, whole: Column) -> Column:
+        def signature(limit: Column, subset: Column) -> Column:
+            def is_drawn(term: Column) -> Column:
+                return F.shiftrightunsigned(F.xxhash64(term, subset, F.lit(signatures.seed)), 32) < limit
+
+            return hex64(bind(F.filter(terms, is_drawn), lambda chosen: digest(chosen, whole)))
 
-    def in_subset(term: Column, subset: Column) -> Column:
-        lot = F.shiftrightunsigned(F.xxhash64(term, subset, F.lit(signatures.seed)), 32)
-        return (subset == 0) | (lot < F.lit(int(signatures.share * 2**32)).cast("long"))
+        return F.concat_ws(_SEPARATOR, F.transform(limits, signature))
 
-    def signature(terms: Column, subset: Column) -> Column:
-        chosen = F.filter(terms, lambda term: in_subset(term, subset))
-        return bind(chosen, lambda some: F.when(F.size(some) >= signatures.min_terms, digest(some)))
+    return bind(kept, lambda terms: bind(digest(terms, stand_in), lambda whole: of_terms(terms, whole)))
 
-    def fill_gaps(found: Column) -> Column:
-        whole = bind(
-            F.sort_array(_distinct_terms(text)),
-            lambda terms: F.when(F.size(terms) > 0, digest(terms)).otherwise(F.xxhash64(text)),
-        )
-        stand_in = F.when(F.exists(found, lambda value: value.isNull()), whole)
-        return bind(stand_in, lambda other: F.transform(found, lambda value: hex64(F.coalesce(value, other))))
 
-    subsets = F.sequence(F.lit(0), F.lit(signatures.subsets))
-    found = bind(F.sort_array(kept), lambda terms: F.transform(subsets, lambda subset: signature(terms, subset)))
-    return F.concat_ws(_SEPARATOR, bind(found, fill_gaps))
+def _digest(terms: Column) -> Column:
+    return F.xxhash64(F.concat_ws(" ", terms))

@@ -21,7 +21,8 @@ from casewatch.jobs.snapshot import snapshot_for_reports, take_snapshot
 from casewatch.plans.as_of import source_as_of
 from casewatch.plans.reports import DAILY_REPORTS, REPORTS
 from casewatch.session import build_session
-from casewatch.sinks.report_folder import PARQUET, Csv, dated_name, replacing_writer
+from casewatch.sinks.publication import publishing
+from casewatch.sinks.report_folder import PARQUET, Csv, dated_name
 from casewatch.sinks.workbook import Workbook
 from casewatch.sources.database import Database
 from casewatch.sources.schemas import SCHEMAS
@@ -95,7 +96,8 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     }
     result = query(spark, _source(spark, options), **{name: offered[name] for name in offered if name in taken})
     if "output" not in taken:
-        replacing_writer(result).parquet(files.child(options.output, dated_name(options.run_date, options.name)))
+        with publishing(result.sparkSession, options.output) as drafts:
+            files.marking_writer(result).parquet(files.child(drafts, dated_name(options.run_date, options.name)))
     log.info("%s is written under %s", options.name, options.output)
 
 

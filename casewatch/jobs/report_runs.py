@@ -74,7 +74,8 @@ class ReportRun:
         with publishing(self._spark, self._output) as drafts:
             for report in reports:
                 form = self._form.titled(self._run_date, report.title)
-                ReportFolder(self._spark, drafts, self._run_date, report.name, form).write(rows.where(report.name))
+                folder = ReportFolder(self._spark, self._output, self._run_date, report.name, form)
+                folder.write_draft(rows.where(report.name), drafts)
         return rows
 
     def summarize(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -202,8 +203,6 @@ def report_workbook_export(
 def _export_unclosed_cases(
     spark: SparkSession, source: Source, output: Location | None, run_date: date, name: str, form: ReportFormat
 ) -> DataFrame:
-    tables, output = CaseTables(spark, source), output_folder(spark, output)
-    rows = report_rows(tables.cases.where(is_unclosed()), tables.details)
-    with publishing(spark, output) as drafts:
-        ReportFolder(spark, drafts, run_date, name, form).write(rows)
-    return ReportFolder(spark, output, run_date, name, form).read()
+    tables, folder = CaseTables(spark, source), ReportFolder(spark, output_folder(spark, output), run_date, name, form)
+    folder.write(report_rows(tables.cases.where(is_unclosed()), tables.details))
+    return folder.read()

@@ -15,7 +15,7 @@ from casewatch.errors import BusinessError
 from casewatch.jobs.report_runs import daily_report_run, rows_per_case_number
 from casewatch.jobs.retry import RetryPolicy
 from casewatch.session import output_folder
-from casewatch.sinks.report_folder import Parquet, replacing_writer
+from casewatch.sinks.report_folder import Parquet
 from casewatch.sources.tables import Source
 
 
@@ -35,7 +35,7 @@ class _StopsInSecondReport(Parquet):
             super().write(rows, folder)
             return
         written_so_far = rows.where(F.hash(*rows.columns) > 0)
-        replacing_writer(written_so_far).option(files.MARKER_OPTION, "false").parquet(folder)
+        files.marking_writer(written_so_far).option(files.MARKER_OPTION, "false").parquet(folder)
         if files.is_complete(rows.sparkSession, folder):
             raise BusinessError(f"{folder} passes for complete although its write was stopped")
         raise PlannedStop

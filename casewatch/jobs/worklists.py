@@ -10,7 +10,8 @@ from casewatch.analytics.workload import assignments
 from casewatch.operators.ranking import top_per_group
 from casewatch.plans.case_facts import only_time_registration
 from casewatch.session import materialize, output_folder, shuffle_partitions
-from casewatch.sinks.report_folder import dated_name, replacing_writer
+from casewatch.sinks.publication import publishing
+from casewatch.sinks.report_folder import dated_name
 from casewatch.sources.schemas import CASE_KEY
 from casewatch.sources.tables import CaseTables, Source
 
@@ -25,7 +26,7 @@ def caseworker_worklists(
     """Write and return each caseworker's oldest open cases that have only time registration in progress.
 
     Each list is a folder `<yyyyMMdd> worklists/caseworker=<name>`. A rerun replaces all lists of
-    the date, so a caseworker who has no such case any more has no list.
+    the date once the new ones are whole, so a caseworker who has no such case any more has no list.
     """
     candidates = assignments(CaseTables(spark, source)).where(
         F.col("sagsbehandler").isNotNull() & only_time_registration()
@@ -42,8 +43,9 @@ def caseworker_worklists(
         .repartition(shuffle_partitions(spark), "caseworker")
         .sortWithinPartitions("caseworker", "list_no")
     )
-    folder = files.child(output_folder(spark, output), dated_name(run_date, "worklists"))
-    replacing_writer(filed).partitionBy("caseworker").parquet(folder)
+    with publishing(spark, output_folder(spark, output)) as drafts:
+        folder = files.child(drafts, dated_name(run_date, "worklists"))
+        files.marking_writer(filed).partitionBy("caseworker").parquet(folder)
     return lists
 
 

@@ -22,7 +22,7 @@ from casewatch.operators.ranges import constant_array
 from casewatch.plans.layout import DATE_COLUMNS, HEADINGS, column_widths
 from casewatch.session import materialize, shuffle_partitions
 from casewatch.sinks import xlsx
-from casewatch.sinks.report_folder import ReportFormat, dated_name, replacing_writer
+from casewatch.sinks.report_folder import ReportFormat, dated_name
 
 # Spreadsheets count days from 1900-01-01 as day 1 and take 1900 for a leap year.
 _FIRST_DAY = date(1900, 1, 1)
@@ -63,7 +63,7 @@ class Workbook(ReportFormat):
         widths = {column.header: column.width for column in measured}
         address = files.uri(spark, folder)
         zip_rows = partial(xlsx.zip_rows, address, self.file_title, widths, self.table_name, self.rows_per_file)
-        replacing_writer(rendered.mapInArrow(zip_rows, "file_name string, row_count long")).json(folder)
+        files.marking_writer(rendered.mapInArrow(zip_rows, "file_name string, row_count long")).json(folder)
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         listed = spark.read.schema("file_name string").json(folder, pathGlobFilter="*.json")

@@ -156,3 +156,4 @@ def test_worklists_get_a_folder_each_and_a_rerun_leaves_no_stale_one(spark, tmp_
 
     assert len(lists_for("bs1", "007", "../vikar/æ")) == 3
     assert lists_for("007") == ["caseworker=007"]
+    assert len(list(tmp_path.glob("_replaced/*/20250101 worklists/caseworker=*"))) == 3

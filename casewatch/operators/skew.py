@@ -20,9 +20,6 @@ DEFAULT_ROWS_PER_SLICE = 25_000
 _SAMPLED_ROWS_PER_SLICE = 100
 # Slices reach their tasks by hashing, which comes out even only if each task gets many.
 _MOST_SLICES_PER_TASK = 16
-# Of a large table, one file in 16 is opened for the sample, but no fewer than this many.
-FEWEST_SAMPLED_FILES = 256
-_SPARSEST_FILE_SAMPLE = 16
 
 
 @dataclass(frozen=True)
@@ -38,15 +35,6 @@ def rows_per_slice(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
 
 
-def sample_rows(rows: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """About the given share of the rows. Unlike `sample` alone, this leaves most files of a large table unread."""
-    one_file_in = min(scanned_files(rows) // FEWEST_SAMPLED_FILES, _SPARSEST_FILE_SAMPLE, int(1 / fraction))
-    if one_file_in < 2:
-        return rows.sample(fraction, seed)
-    file = rows.metadataColumn("_metadata")["file_path"]
-    return rows.where(F.pmod(F.hash(file), F.lit(one_file_in)) == 0).sample(fraction * one_file_in, seed)
-
-
 def find_hot_keys(key: str, *sides: DataFrame) -> list[HotKey]:
     """Every value, null included, for which a join of the sides would give more than a slice of rows.
 
@@ -56,9 +44,7 @@ def find_hot_keys(key: str, *sides: DataFrame) -> list[HotKey]:
     spark = sides[0].sparkSession
     least_slice, most_slices = rows_per_slice(spark), _MOST_SLICES_PER_TASK * shuffle_partitions(spark)
     fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / least_slice)
-    sampled = stack(
-        *[sample_rows(side.select(key, F.lit(n).alias("side")), fraction, seed=n) for n, side in enumerate(sides)]
-    )
+    sampled = stack(*[side.select(key, F.lit(n).alias("side")).sample(fraction, n) for n, side in enumerate(sides)])
     # A key seen once in the sample most likely has one row, so only further sightings are scaled up.
     sizes = [F.greatest(F.count_if(F.col("side") == n) - 1, F.lit(0)) / fraction + 1 for n in range(len(sides))]
     heavy = (

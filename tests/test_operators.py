@@ -70,16 +70,12 @@ def test_hot_keys_are_found_from_a_sample_with_their_heavier_side(spark, configu
     assert all(5 <= one.slices <= 8 for one in hot)
 
 
-def test_a_table_of_many_files_is_sampled_from_some_of_them(spark, configure, monkeypatch, tmp_path):
+def test_hot_keys_are_found_even_if_each_lies_in_one_of_many_files(spark, configure, tmp_path):
     configure(skew.ROWS_PER_SLICE_SETTING, 1_000)
-    monkeypatch.setattr(skew, "FEWEST_SAMPLED_FILES", 40)
-    spark.range(120_000, numPartitions=120).selectExpr("if(id % 3 = 0, 7, id) AS key").write.parquet(f"{tmp_path}/keys")
-    rows = spark.read.parquet(f"{tmp_path}/keys")
-    sample = skew.sample_rows(rows, 0.1, seed=0).where("key <> 7")
-    assert 10 < sample.select(F.floor(F.col("key") / 1_000)).distinct().count() < 70
-    [hot] = skew.find_hot_keys("key", rows)
-    assert hot.value == 7 and hot.slices >= 10
-    assert skew.sample_rows(rows.distinct(), 0.1, seed=0).count() == pytest.approx(8_000, rel=0.1)
+    clustered = spark.range(40_000, numPartitions=8).selectExpr("-1 - id div 5000 AS id")
+    spark.range(5_200, numPartitions=520).union(clustered).toDF("key").write.parquet(f"{tmp_path}/keys")
+    hot = skew.find_hot_keys("key", spark.read.parquet(f"{tmp_path}/keys"))
+    assert sorted(one.value for one in hot) == list(range(-8, 0))
 
 
 def test_a_task_deals_its_rows_alike_in_whatever_order_it_gets_them(spark):

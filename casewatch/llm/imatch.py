@@ -25,6 +25,7 @@ _SEPARATOR = "-"
 # Up to this many terms, a few megabytes, every task gets the lexicon and no text is shuffled.
 BROADCAST_TERMS = 300_000
 _TERMS_PER_BUCKET = 8
+_LOTS = 2**32
 
 
 @dataclass(frozen=True)
@@ -50,8 +51,8 @@ class Signatures:
 
     @property
     def shares(self) -> list[float]:
-        """The part of the lexicon behind each signature."""
-        return [1.0, *[self.share * self.shrink**number for number in range(self.subsets)]]
+        """The part of the lexicon that each subset keeps."""
+        return [self.share * self.shrink**number for number in range(self.subsets)]
 
 
 def build_lexicon(
@@ -131,21 +132,30 @@ def _membership_test(lexicon: DataFrame, size: int) -> Callable[[Column], Column
 
 def _fingerprint(kept: Column, stand_in: Column, signatures: Signatures) -> Column:
     """The signatures of a text's sorted lexicon terms. If it has too few, each is `stand_in`."""
-    limits = constant_array([int(share * 2**32) for share in signatures.shares], LongType())
+    limits = constant_array([int(share * _LOTS) for share in signatures.shares], LongType())
 
-    def digest(terms: Column, otherwise: Column) -> Column:
-        return F.when(F.size(terms) >= signatures.min_terms, _digest(terms)).otherwise(otherwise)
+    def if_enough(members: Column, digest: Column, otherwise: Column) -> Column:
+        return F.when(F.size(members) >= signatures.min_terms, digest).otherwise(otherwise)
 
-    def of_terms(terms: Column, whole: Column) -> Column:
-        def signature(limit: Column, subset: Column) -> Column:
-            def is_drawn(term: Column) -> Column:
-                return F.shiftrightunsigned(F.xxhash64(term, subset, F.lit(signatures.seed)), 32) < limit
+    def all_signatures(codes: Column, whole: Column) -> Column:
+        def of_subset(limit: Column, subset: Column) -> Column:
+            drawn = _draw(codes, limit, F.xxhash64(subset, F.lit(signatures.seed)))
+            return bind(drawn, lambda chosen: if_enough(chosen, F.xxhash64(chosen), whole))
 
-            return hex64(bind(F.filter(terms, is_drawn), lambda chosen: digest(chosen, whole)))
+        return F.transform(F.array_prepend(F.transform(limits, of_subset), whole), hex64)
 
-        return F.concat_ws(_SEPARATOR, F.transform(limits, signature))
+    def of_terms(terms: Column) -> Column:
+        hashed = F.transform(terms, lambda term: F.shiftrightunsigned(F.xxhash64(term), 33))
+        first = if_enough(terms, _digest(terms), stand_in)
+        return bind(hashed, lambda codes: bind(first, lambda whole: all_signatures(codes, whole)))
 
-    return bind(kept, lambda terms: bind(digest(terms, stand_in), lambda whole: of_terms(terms, whole)))
+    return F.concat_ws(_SEPARATOR, bind(kept, of_terms))
+
+
+def _draw(codes: Column, limit: Column, salt: Column) -> Column:
+    """The 31-bit term hashes whose lot is below the limit. A multiplication gives the lot, which spares a hash."""
+    odd = F.shiftrightunsigned(salt, 32).bitwiseOR(1)
+    return bind(odd, lambda factor: F.filter(codes, lambda code: (code * factor).bitwiseAND(_LOTS - 1) < limit))
 
 
 def _digest(terms: Column) -> Column:

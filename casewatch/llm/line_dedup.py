@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casewatch.llm.columns import bind, carried_names, carry, document_key, indices, release, text_of
+from casewatch.llm.crowds import Crowds
 from casewatch.operators.joins import look_up
 from casewatch.session import materialize, shuffle_partitions, staging
 
@@ -59,33 +60,31 @@ def remove_repeated_chunks(
     others pass through, nulls included.
     """
     key = document_key(docs, id_column, text_column)
+    crowds = Crowds(docs, id_column, carry(docs, key=key), F.xxhash64("key"))
     # In one select with the generator, the key would be hashed from the whole text again for every chunk.
-    keyed = docs.select(key, text_of(text_column)).toDF("key", "text")
+    keyed = crowds.thinned(docs.select(key, text_of(text_column)).toDF("key", "text"))
     matches = _hash_matches(keyed.select("key", F.inline(chunks(F.col("text"), chunking))))
 
     # Reaching the text through the whole row makes all joins need the same columns, so they share one shuffle.
     text_position = [name.lower() for name in docs.columns].index(text_column.lower())
     text = bind(F.struct(*carried_names(docs)), lambda row: row[carried_names(docs)[text_position]])
-    rows = carry(docs, key=key)
+    rows = crowds.dealt()
 
     def with_content(lines: Column) -> Column:
         return F.transform("spans", lambda span: F.struct(span.alias("span"), _content(lines, span).alias("content")))
 
     def compare(suspects: DataFrame) -> DataFrame:
         fetched = F.inline(F.when(F.col("spans").isNotNull(), bind(_lines(text), with_content)))
-        originals = _originals(rows.join(suspects, "key", "left").select("key", fetched))
+        originals = _originals(crowds.look_up(rows, suspects, "key").select("key", fetched))
         return suspects.join(originals, "key", "left").withColumn("lines", _repeated_lines("spans", "originals"))
 
     compared = compare(materialize(_suspects(matches)))
     compared_again = compare(_doubtful(matches, compared))
     removed = F.array_union(F.coalesce("lines", F.array()), F.coalesce("further_lines", F.array()))
-    decided = (
-        rows.join(compared.select("key", "lines"), "key", "left")
-        .join(compared_again.select("key", F.col("lines").alias("further_lines")), "key", "left")
-        .withColumn("removed", F.sort_array(removed))
-    )
+    decided = crowds.look_up(rows, compared.select("key", "lines"), "key")
+    decided = crowds.look_up(decided, compared_again.select("key", F.col("lines").alias("further_lines")), "key")
     results = {text_column: _without_lines(text, F.col("removed")), "removed_lines": F.col("removed")}
-    return release(decided, docs, **results)
+    return release(decided.withColumn("removed", F.sort_array(removed)), docs, **results)
 
 
 def chunks(text: Column, chunking: Chunking = Chunking()) -> Column:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from casewatch.llm.columns import carry, column, indices, release, text_of
-from casewatch.operators.ranges import constant_array
+from casewatch.llm.crowds import Crowds
+from casewatch.operators.ranges import constant_array, with_range_number
 from casewatch.operators.ranking import sort_with_rank
 from casewatch.session import materialize, shuffle_partitions
 
@@ -77,18 +78,16 @@ def plan_mix(
     if share < 0 or not 0 < max_epochs < math.inf:
         raise ValueError("share must not be negative, and max_epochs must be positive and finite")
     lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed).cast("long"), column(id_column), column(text_column)), 1)
-    range_bits = (_RANGES_PER_TASK * shuffle_partitions(docs.sparkSession)).bit_length()
     size = F.regexp_count(text_of(text_column), F.lit(_TOKEN)) if size is None else F.coalesce(size, F.lit(0))
-    # As a struct the cell is never null, so the null source joins like any other.
-    cell = F.struct(column(source_column).alias("source"), F.shiftright(lot, 63 - range_bits).alias("range"))
-    rows = carry(docs, cell=cell, lot=lot, size=size.cast("long"))
+    rows = carry(docs, source=column(source_column), lot=lot, size=size.cast("long"))
+    rows = _in_cells(Crowds(docs, id_column, rows, F.col("lot")))
 
     by_source = Window.partitionBy("source")
     cells = materialize(
         rows.groupBy("cell")
         .agg(F.sum("size").alias("size"))
         .withColumn("source", F.col("cell.source"))
-        .withColumns({"earlier": _before(by_source.orderBy("cell.range")), "whole": F.sum("size").over(by_source)})
+        .withColumns({"earlier": _before(by_source.orderBy("cell")), "whole": F.sum("size").over(by_source)})
     )
     sources = materialize(cells.select("source", F.col("whole").alias("source_size")).distinct())
     targets = _targets(materialize(weighting(sources)), share, max_epochs).withColumnRenamed("source", "name")
@@ -128,6 +127,15 @@ def mix_sources(
     return release(copies, docs, **{text_column: F.when(allowed < size, head).otherwise(F.col("text"))})
 
 
+def _in_cells(crowds: Crowds) -> DataFrame:
+    """The rows with their `cell`: a source and a range of lots. A crowd ends a range, and each of its parts is one."""
+    rows = with_range_number(crowds.dealt(), F.col("lot"), crowds.marks, "crowds_passed")
+    range_bits = (_RANGES_PER_TASK * shuffle_partitions(rows.sparkSession)).bit_length()
+    # As a struct the cell is never null, so the null source joins like any other.
+    cell = F.struct("source", F.shiftright("lot", 63 - range_bits).alias("range"), "crowds_passed", "part")
+    return rows.withColumn("cell", cell)
+
+
 def _before(ordered: WindowSpec) -> Column:
     return F.sum("size").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("size")
 

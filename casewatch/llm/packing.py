@@ -29,6 +29,7 @@ from casewatch.errors import BusinessError, IncompleteOutputError
 from casewatch.llm.batches import flat_bytes, lists, offsets_of
 from casewatch.llm.best_fit import best_fit_decreasing
 from casewatch.llm.columns import bind, column, indices
+from casewatch.llm.crowds import Crowds
 
 _INDEX = (
     "file string, row int, n_tokens int, ids_crc32 long, cu_seqlens array<int>, "
@@ -73,8 +74,8 @@ def write_packed(
     spares a pass over `encoded` to count them.
 
     Null and empty documents are just the `end_id`, or without one are left out. Null ids are kept as such, and
-    repeated rows are packed each time. The files do not depend on the order of the rows. An empty table gives
-    an empty index. Other columns are ignored.
+    repeated rows are packed each time. The files do not depend on the order of the rows, unless one is repeated so
+    often that its copies are dealt over all pools. An empty table gives an empty index. Other columns are ignored.
     """
     spark, folder = encoded.sparkSession, files.child(folder)
     if files.list_names(spark, folder):
@@ -93,9 +94,14 @@ def write_packed(
         return F.transform(indices(F.ceil(F.octet_length(whole) / piece_bytes).cast("int")), piece)
 
     address = files.uri(spark, folder)
+    rows = encoded.select(column(id_column).cast("long"), ids).toDF("doc_id", "whole")
     index = (
-        encoded.select(column(id_column).cast("long").alias("doc_id"), F.inline(bind(ids, pieces_of)))
-        .withColumn("pool", F.pmod(F.xxhash64("doc_id", "doc_offset", "ids"), F.lit(pools)).cast("int"))
+        Crowds(encoded, id_column, rows, F.xxhash64("doc_id", "whole"))
+        .dealt(pools)
+        .select("doc_id", "part", F.inline(bind(F.col("whole"), pieces_of)))
+        .withColumn("pool", F.pmod(F.xxhash64("doc_id", "doc_offset", "ids"), F.lit(pools)))
+        .withColumn("pool", ((F.col("pool") + F.col("part")) % pools).cast("int"))
+        .drop("part")
         .repartitionById(pools, "pool")
         .groupBy("pool")
         .applyInArrow(lambda pieces: _pack_pool(pieces, address, packing), _INDEX)

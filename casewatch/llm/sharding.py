@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from casewatch import files
 from casewatch.llm.columns import bind, carry, document_key, release
+from casewatch.llm.crowds import Crowds
 from casewatch.llm.ordering import with_row_numbers
 
 FEISTEL_ROUNDS = 6
@@ -53,7 +54,9 @@ def assign_shards(
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    numbered, count = with_row_numbers(carry(docs, key=document_key(docs, id_column, text_column)))
+    rows = carry(docs, key=document_key(docs, id_column, text_column))
+    rows = Crowds(docs, id_column, rows, F.xxhash64("key")).dealt()
+    numbered, count = with_row_numbers(rows.withColumn("key", F.struct("key.*", "part")))
     shuffled, position = numbered.withColumn("position", permute(F.col("row_number"), count, seed)), F.col("position")
     return release(shuffled, docs, shard=(position % shards).cast("int"), slot=_quotient(position, F.lit(shards)))
 

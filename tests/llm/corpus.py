@@ -26,7 +26,8 @@ ODD_TEXTS = [
 CLASHING_NAMES = (
     "_0 _1 _slice key Count size lot cell range row_number position result hash span spans originals removed "
     "removed_lines fingerprint terms text_key component_id leader copy vote host declared verdict likelihoods language "
-    "confidence score token_ids n_tokens decoded shard slot target taken weight budget epoch id label pool a.b x`y"
+    "confidence score token_ids n_tokens decoded shard slot target taken weight budget epoch id label pool a.b x`y "
+    "part mark whole crowds_passed"
 ).split()
 
 

@@ -5,6 +5,9 @@ of its sorted distinct lexicon terms, so it ignores word order, repeats, filler
 Further signatures from random subsets of the lexicon let some survive the change of a few real terms
 (Chowdhury et al., TOIS 2002; Kołcz, Chowdhury and Alspector, KDD 2004). The near copy of a long text changes
 many terms, so the subsets shrink from one to the next, and some hold just enough of a given text's terms.
+
+None of those outlasts the rewriting of half a text. So the lexicon is also cut at random into slivers, subsets so thin
+that many hold only a term or two of a text. One sliver's signature proves nothing, but their share grades likeness.
 """
 
 import math
@@ -15,17 +18,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
-from casewatch.llm.columns import bind, carry, hex64, release, text_of
+from casewatch.llm.columns import bind, carry, hex64, indices, release, text_of
 from casewatch.operators.joins import look_up
 from casewatch.operators.ranges import constant_array
 from casewatch.session import materialize
 
 _TERM = r"[\p{L}\p{N}\p{M}]+"
 _SEPARATOR = "-"
+_SLIVER_SEPARATOR = "/"
+_SLIVER_HASH_DIGITS = 4
 # Up to this many terms, a few megabytes, every task gets the lexicon and no text is shuffled.
 BROADCAST_TERMS = 300_000
 _TERMS_PER_BUCKET = 8
 _LOTS = 2**32
+_CODES = 2**31
 
 
 @dataclass(frozen=True)
@@ -37,6 +43,8 @@ class Signatures:
         suits a text with some 3,000 lexicon terms; near copies of much richer texts call for more subsets.
     min_terms: fewer terms say too little about a text. That signature then hashes all the text's lexicon terms,
         or if those are too few as well, all its terms.
+    sliver_share: each sliver takes this part of what the earlier ones left of the lexicon, so texts of any length
+        meet some thin ones. Less grades likeness more finely, and makes fingerprints longer.
     """
 
     subsets: int = 24
@@ -44,10 +52,13 @@ class Signatures:
     shrink: float = 0.8
     min_terms: int = 10
     seed: int = 0
+    sliver_share: float = 0.05
 
     def __post_init__(self):
         if self.subsets < 0 or self.min_terms < 1 or not (0 < self.share <= 1 and 0 < self.shrink <= 1):
             raise ValueError("share and shrink must lie in (0, 1], min_terms be positive and subsets not negative")
+        if not 0 < self.sliver_share < 1:
+            raise ValueError("sliver_share must lie between 0 and 1")
 
     @property
     def shares(self) -> list[float]:
@@ -86,7 +97,7 @@ class Fingerprinter:
         self._contains = _membership_test(self._lexicon, size) if size <= broadcast_terms else None
 
     def apply(self, docs: DataFrame, *, text_column: str = "text", name: str = "fingerprint") -> DataFrame:
-        """Add each whole text's fingerprint: its signatures in hex, joined by hyphens.
+        """Add each whole text's fingerprint: its signatures in hex, joined by hyphens, and its slivers' by slashes.
 
         Equal texts get equal fingerprints, and null counts as empty. Texts without any term match only
         if they are equal. Every row is kept, repeated ones too, and an empty table gives an empty one.
@@ -111,10 +122,29 @@ class Fingerprinter:
         return look_up(rows, found.groupBy("text_key").agg(F.collect_set("term").alias("terms")), "text_key", "left")
 
 
+def is_near_copy(first: Column, second: Column) -> Column:
+    """Whether two fingerprints agree on any signature but a sliver's."""
+    return F.array_contains(_agreement(first, second), True)
+
+
 def likeness(first: Column, second: Column) -> Column:
-    """The share of signatures on which two fingerprints agree. Any agreement marks a likely near copy."""
-    agree = F.zip_with(F.split(first, _SEPARATOR), F.split(second, _SEPARATOR), lambda a, b: a == b)
-    return bind(agree, lambda flags: F.size(F.array_remove(flags, False)) / F.size(flags))
+    """The share of signatures on which two fingerprints agree, of slivers counting those that either text touches."""
+
+    def slivers(fingerprint: Column) -> Column:
+        return bind(F.split(fingerprint, _SLIVER_SEPARATOR), lambda parts: F.slice(parts, 2, F.size(parts)))
+
+    def share(flags: Column, both: Column) -> Column:
+        numbers = F.transform(both, lambda one: F.left(one, F.length(one) - _SLIVER_HASH_DIGITS))
+        agreeing = F.size(F.array_remove(flags, False)) + F.size(both) - F.size(F.array_distinct(both))
+        return agreeing / (F.size(flags) + F.size(F.array_distinct(numbers)))
+
+    of_both = F.concat(slivers(first), slivers(second))
+    return bind(_agreement(first, second), lambda flags: bind(of_both, lambda both: share(flags, both)))
+
+
+def _agreement(first: Column, second: Column) -> Column:
+    own, other = (F.split(F.substring_index(one, _SLIVER_SEPARATOR, 1), _SEPARATOR) for one in (first, second))
+    return F.zip_with(own, other, lambda a, b: a == b)
 
 
 def _distinct_terms(text: Column) -> Column:
@@ -131,7 +161,7 @@ def _membership_test(lexicon: DataFrame, size: int) -> Callable[[Column], Column
 
 
 def _fingerprint(kept: Column, stand_in: Column, signatures: Signatures) -> Column:
-    """The signatures of a text's sorted lexicon terms. If it has too few, each is `stand_in`."""
+    """The signatures of a text's sorted lexicon terms. If it has too few, each but the slivers' is `stand_in`."""
     limits = constant_array([int(share * _LOTS) for share in signatures.shares], LongType())
 
     def if_enough(members: Column, digest: Column, otherwise: Column) -> Column:
@@ -142,14 +172,41 @@ def _fingerprint(kept: Column, stand_in: Column, signatures: Signatures) -> Colu
             drawn = _draw(codes, limit, F.xxhash64(subset, F.lit(signatures.seed)))
             return bind(drawn, lambda chosen: if_enough(chosen, F.xxhash64(chosen), whole))
 
-        return F.transform(F.array_prepend(F.transform(limits, of_subset), whole), hex64)
+        wide = F.concat_ws(_SEPARATOR, F.transform(F.array_prepend(F.transform(limits, of_subset), whole), hex64))
+        slivers = bind(F.sort_array(codes), lambda ascending: _slivers(ascending, signatures.sliver_share))
+        return F.concat_ws(_SLIVER_SEPARATOR, wide, slivers)
 
     def of_terms(terms: Column) -> Column:
         hashed = F.transform(terms, lambda term: F.shiftrightunsigned(F.xxhash64(term), 33))
         first = if_enough(terms, _digest(terms), stand_in)
         return bind(hashed, lambda codes: bind(first, lambda whole: all_signatures(codes, whole)))
 
-    return F.concat_ws(_SEPARATOR, bind(kept, of_terms))
+    return bind(kept, of_terms)
+
+
+def _slivers(ascending: Column, share: float) -> Column:
+    """For each sliver that holds any of the term hashes, its number from 1 and a few digits of their hash, in hex.
+
+    A sliver is a range of hashes, so one pass over the sorted ones finds the members of all.
+    """
+
+    def number(code: Column) -> Column:
+        return F.floor(F.log((code + 1) / _CODES) / math.log(1 - share)) + 1
+
+    def of_runs(numbers: Column, cuts: Column) -> Column:
+        def signature(run: Column) -> Column:
+            digest = F.xxhash64(F.slice(ascending, cuts[run] + 1, cuts[run + 1] - cuts[run]))
+            values = 16**_SLIVER_HASH_DIGITS
+            return F.lower(F.hex(numbers[cuts[run]] * values + digest.bitwiseAND(values - 1)))
+
+        return F.transform(indices(F.greatest(F.size(cuts) - 1, F.lit(0))), signature)
+
+    def of_numbers(numbers: Column) -> Column:
+        places = F.sequence(F.lit(0), F.size(numbers))
+        changes = F.filter(places, lambda at: ~F.get(numbers, at).eqNullSafe(F.get(numbers, at - 1)))
+        return bind(changes, lambda cuts: of_runs(numbers, cuts))
+
+    return bind(F.transform(ascending, number), of_numbers)
 
 
 def _draw(codes: Column, limit: Column, salt: Column) -> Column:

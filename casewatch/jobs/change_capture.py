@@ -1,5 +1,6 @@
 """Deriving changes from two full snapshots, for a case database that can only be read whole."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +11,8 @@ from casewatch.errors import BusinessError
 from casewatch.jobs.snapshot import snapshot_folder, take_snapshot
 from casewatch.operators.fold import stack
 from casewatch.operators.joins import look_up
+from casewatch.operators.sizing import estimated_bytes
+from casewatch.operators.skew import find_hot_keys, value_for
 from casewatch.plans.as_of import source_as_of
 from casewatch.session import concurrently, output_folder, staging
 from casewatch.sinks.publication import publishing
@@ -18,6 +21,8 @@ from casewatch.sources.schemas import CASE_KEY, CASES, TASKS
 from casewatch.sources.tables import CaseTables, Source
 
 RECORD_KEYS = {CASES: CASE_KEY, TASKS: "task_id"}
+# Rows take several times their stored size in memory, and a task should sort its share without spilling.
+_STORED_BYTES_PER_TASK = 16 * 2**20
 
 
 def capture_changes(spark: SparkSession, output: files.Location, earlier: date, later: date) -> DataFrame:
@@ -60,35 +65,75 @@ def snapshot_change_capture(
 
 
 def _write_changes(before: DataFrame, after: DataFrame, key: str, folder: str) -> None:
+    """Each record is compared in one place, unless it has too many rows for that."""
+    names = before.columns
+    both = stack(before.withColumn("was", F.lit(True)), after.withColumn("now", F.lit(True)))
+    hot = {one.value: one.slices for one in find_hot_keys(key, both)}
+    is_hot = value_for(F.col(key), hot).isNotNull()
+    with staging(before.sparkSession) as stage:
+        changes = _compare_gathered(both.where(~is_hot), key, names)
+        if hot:
+            changes = stack(changes, _compare_spread(both.where(is_hot), key, names, stage))
+        files.marking_writer(changes).parquet(folder)
+
+
+def _compare_gathered(both: DataFrame, key: str, names: list[str]) -> DataFrame:
+    """One shuffle brings a record's rows together, and only the records that differ go any further."""
+    was, now = F.col("was"), F.col("now")
+    tasks = max(both.sparkSession.sparkContext.defaultParallelism, estimated_bytes(both) // _STORED_BYTES_PER_TASK)
+
+    def rows_of(side: str) -> Column:
+        return F.sort_array(F.collect_set(F.when(F.col(side), F.struct(*names)))).alias(side)
+
+    def if_changed(name: str) -> Column:
+        earlier, later = (F.sort_array(F.array_distinct(side[name])) for side in (was, now))
+        return F.when((F.col("operation") == "update") & (earlier != later), name)
+
+    # Most keys have one row in a snapshot, so grouping before the shuffle would save nothing.
+    records = both.repartition(tasks, key).groupBy(key).agg(rows_of("was"), rows_of("now"))
+    return (
+        records.where(was != now)
+        .withColumn("operation", _operation(F.size(was) > 0, F.size(now) > 0))
+        .select(
+            F.col(key).cast("string").alias("record_key"),
+            "operation",
+            F.array_compact(F.array(*map(if_changed, sorted(names)))).alias("changed_columns"),
+            now,
+        )
+        .select("record_key", "operation", "changed_columns", F.inline_outer(now))
+    )
+
+
+def _compare_spread(both: DataFrame, key: str, names: list[str], stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Only aggregates meet a record's rows, so a key with very many of them burdens no task."""
-    names, was, now = before.columns, F.col("was"), F.col("now")
+    was, now = F.col("was"), F.col("now")
     # Unlike the key, this is never null and so can be joined on.
     record = F.coalesce(F.concat(F.lit(":"), F.col(key).cast("string")), F.lit(""))
-    with staging(before.sparkSession) as stage:
-        both = stack(before.withColumn("was", F.lit(True)), after.withColumn("now", F.lit(True)))
-        rows = stage(both.groupBy(*names).agg(*_sides()).withColumn("record", record))
-        changed = stage(
-            rows.groupBy("record", F.col(key).cast("string").alias("record_key"))
-            .agg(*_sides(), F.bool_or(was != now).alias("differs"))
-            .where("differs")
-            .withColumn("operation", F.when(~was, "insert").when(~now, "delete").otherwise("update"))
-            .select("record", "record_key", "operation")
-        )
-        cells = [F.struct(F.lit(name).alias("name"), F.col(name).cast("string").alias("value")) for name in names]
-        columns = (
-            look_up(rows, changed.where(F.col("operation") == "update"), "record", "left_semi")
-            .select("record", was, now, F.inline(F.array(*cells)))
-            .groupBy("record", "name", "value")
-            .agg(*_sides())
-            .where(was != now)
-            .groupBy("record")
-            .agg(F.sort_array(F.collect_set("name")).alias("names"))
-        )
-        remaining = look_up(rows.where(now), changed.join(columns, "record", "left"), "record")
-        changes = stack(remaining, changed.where(F.col("operation") == "delete")).select(
-            "record_key", "operation", F.coalesce("names", F.array()).alias("changed_columns"), *names
-        )
-        files.marking_writer(changes).parquet(folder)
+    rows = stage(both.groupBy(*names).agg(*_sides()).withColumn("record", record))
+    changed = stage(
+        rows.groupBy("record", F.col(key).cast("string").alias("record_key"))
+        .agg(*_sides(), F.bool_or(was != now).alias("differs"))
+        .where("differs")
+        .select("record", "record_key", _operation(was, now).alias("operation"))
+    )
+    cells = [F.struct(F.lit(name).alias("name"), F.col(name).cast("string").alias("value")) for name in names]
+    columns = (
+        look_up(rows, changed.where(F.col("operation") == "update"), "record", "left_semi")
+        .select("record", was, now, F.inline(F.array(*cells)))
+        .groupBy("record", "name", "value")
+        .agg(*_sides())
+        .where(was != now)
+        .groupBy("record")
+        .agg(F.sort_array(F.collect_set("name")).alias("names"))
+    )
+    remaining = look_up(rows.where(now), changed.join(columns, "record", "left"), "record")
+    return stack(remaining, changed.where(F.col("operation") == "delete")).select(
+        "record_key", "operation", F.coalesce("names", F.array()).alias("changed_columns"), *names
+    )
+
+
+def _operation(was: Column, now: Column) -> Column:
+    return F.when(~was, "insert").when(~now, "delete").otherwise("update")
 
 
 def _sides() -> list[Column]:

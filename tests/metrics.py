@@ -3,12 +3,22 @@
 from collections.abc import Callable
 from contextlib import suppress
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
 def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     """The rows that all tasks of the action read from files."""
+    return _total(spark, action, lambda stage: stage.inputRecords())
+
+
+def rows_moved(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The rows that all tasks of the action shuffled or wrote to files."""
+    return _total(spark, action, lambda stage: stage.shuffleWriteRecords() + stage.outputRecords())
+
+
+def _total(spark: SparkSession, action: Callable[[], object], figure: Callable[[JavaObject], int]) -> int:
     context = spark.sparkContext._jsc.sc()
     first_job = context.dagScheduler().numTotalJobs()
     action()
@@ -17,7 +27,7 @@ def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     stages = {stage for job in jobs if job for stage in job.stageIds}
     total = 0
     for stage in stages:
-        # Spark soon forgets the stages that it skipped, and those read nothing.
+        # Spark soon forgets the stages that it skipped, and those did nothing.
         with suppress(Py4JJavaError):
-            total += context.statusStore().lastStageAttempt(stage).inputRecords()
+            total += figure(context.statusStore().lastStageAttempt(stage))
     return total

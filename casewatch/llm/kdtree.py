embedding_neighbours: sort and verify only what can count

Symptom: The search took 1,855 CPU seconds per GB, 1,621 of them in Python.
Evidence: The search stage had 34 of 40 task seconds. Each query sorted nearly its whole shard by projected distance and fetched most of it row by row, though only a few of those vectors could enter its best.
Fix: The tree walk hands over unsorted shells of points. In a wide shell, a matrix product shared by a group of queries rules out the vectors that cannot count, and only the rest are ranked and verified. The walk's batches, its stopping test and the results are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 209 -> 147 s, shuffle 0.15 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 7978 -> 2753 s, shuffle 10.86 -> 7.58 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 127 -> 40 s, peak JVM execution memory of a task 395 -> 261 MB; with hot keys, at 0.6 GB of input CPU 159 -> 122 s, shuffle 0.12 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -1,11 +1,18 @@
 """A balanced kd-tree in arrays that yields its points in order of distance, a batch at a time."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 
 _LEAF_POINTS = 128
 _FIRST_BATCH, _LARGEST_BATCH = 32, 1024
+# Finding the batches of this many points one by one costs less than sorting all points.
+_FEW_POINTS = 6
+# A walk that has spread over this share of the leaves measures all in one pass, which costs less than fetching them.
+_MANY_LEAVES = 1 / 8
+
+# From point numbers and their squared distances to two masks: the points wanted at once, and those wanted in turn.
+Sieve = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 class KdTree:
@@ -25,36 +32,76 @@ class KdTree:
             widest = (self._high[nodes] - self._low[nodes]).argmax(axis=1)
             order = members[np.arange(len(numbers)), :, widest].argsort(axis=1, kind="stable")
             numbers = np.take_along_axis(numbers, order, axis=1).reshape(2 * len(numbers), -1)
-        self._numbers, self._members = numbers, np.ascontiguousarray(members.transpose(0, 2, 1))
+        # Without coordinates, the filling is never near enough to be yielded.
+        members[numbers >= self._count] = np.nan
+        self._numbers, self._members = numbers, np.ascontiguousarray(members.transpose(2, 0, 1))
 
-    def nearest_first(self, target: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
+    def nearest_first(self, target: np.ndarray, sieve: Sieve | None = None) -> Iterator[tuple[np.ndarray, float]]:
         """Batches of point numbers, each with its least squared distance. No later point is nearer than an earlier.
 
+        A `sieve` is shown each shell of points before it is sorted. What it wants at once comes first, in any order.
+        What it wants in turn comes in the batches, and with the least distances, that it would have without a sieve.
+        """
+        batch = _FIRST_BATCH
+        for points, distances in self._shells(target):
+            edges = [0]
+            while edges[-1] < len(points):
+                edges.append(edges[-1] + batch)
+                batch = min(2 * batch, _LARGEST_BATCH)
+            in_turn = np.ones(len(points), bool)
+            if sieve:
+                at_once, in_turn = sieve(points, distances)
+                if at_once.any():
+                    yield points[at_once], distances.min()
+            for positions, least in _in_batches(distances, in_turn, edges):
+                yield points[positions], least
+
+    def _shells(self, target: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Unsorted point numbers and their squared distances, in shells that lie ever further from the target.
+
         This is best-first search (Hjaltason and Samet, TODS 1999) that opens ever more nodes in a step.
         """
-        nodes, bounds = np.ones(1, np.int64), np.zeros(1)
-        waiting, distances = np.empty(0, np.int64), np.empty(0)
-        width, batch = 4, _FIRST_BATCH
-        while len(nodes):
-            order = bounds.argsort(kind="stable")
-            opened, nodes, bounds = nodes[order[:width]], nodes[order[width:]], bounds[order[width:]]
-            inner, leaves = opened[opened < self._leaves], opened[opened >= self._leaves] - self._leaves
-            if len(inner):
-                children = np.concatenate([2 * inner, 2 * inner + 1])
-                gaps = np.minimum(np.maximum(target, self._low[children]), self._high[children]) - target
-                nodes, bounds = np.append(nodes, children), np.append(bounds, np.einsum("nd,nd->n", gaps, gaps))
-            if len(leaves):
-                gaps, numbers = self._members[leaves] - target[:, None], self._numbers[leaves]
-                real = numbers < self._count
-                waiting = np.append(waiting, numbers[real])
-                distances = np.append(distances, np.einsum("ldp,ldp->lp", gaps, gaps)[real])
-                width *= 4
-
-            is_ready = distances <= bounds.min(initial=np.inf)
-            ready = np.flatnonzero(is_ready)
-            ready = ready[distances[ready].argsort()]
-            while len(ready):
-                yield waiting[ready[:batch]], distances[ready[0]]
-                ready, batch = ready[batch:], min(2 * batch, _LARGEST_BATCH)
-            if is_ready.any():
-                waiting, distances = waiting[~is_ready], distances[~is_ready]
+        gaps = np.minimum(np.maximum(target, self._low), self._high) - target
+        bounds = np.einsum("nd,nd->n", gaps, gaps).tolist()
+        # The leaves' distances in the order of opening. Like the filling, a point that has been yielded has none.
+        opened, distances, of_all_leaves = [], np.empty(self._numbers.shape), None
+        nodes, width = [1], 4
+        while nodes:
+            leaves = [node - self._leaves for node in nodes[:width] if node >= self._leaves]
+            left = [2 * node for node in nodes[:width] if node < self._leaves]
+            nodes = sorted(nodes[width:] + left + [node + 1 for node in left], key=bounds.__getitem__)
+            if leaves:
+                opened, width = opened + leaves, 4 * width
+                if of_all_leaves is None and len(opened) > _MANY_LEAVES * self._leaves:
+                    of_all_leaves = _squared_distances(self._members, target)
+                distances[len(opened) - len(leaves) : len(opened)] = (
+                    _squared_distances(self._members.take(leaves, axis=1), target)
+                    if of_all_leaves is None
+                    else of_all_leaves.take(leaves, axis=0)
+                )
+            waiting = distances[: len(opened)].ravel()
+            if opened and (is_ready := waiting <= (bounds[nodes[0]] if nodes else np.inf)).any():
+                yield self._numbers.take(opened, axis=0).ravel()[is_ready], waiting[is_ready]
+                waiting[is_ready] = np.nan
+
+
+def _squared_distances(members: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """By leaf and point, from coordinates by dimension, leaf and point."""
+    gaps = members - target[:, None, None]
+    return np.einsum("dlp,dlp->lp", gaps, gaps)
+
+
+def _in_batches(distances: np.ndarray, is_wanted: np.ndarray, edges: list[int]) -> Iterator[tuple[np.ndarray, float]]:
+    """Cut the order of all distances at `edges`. For each batch with wanted positions: those, and its least."""
+    wanted, order = np.flatnonzero(is_wanted), None
+    if len(wanted) <= _FEW_POINTS and all(np.count_nonzero(distances == own) == 1 for own in distances[wanted]):
+        wanted = wanted[distances[wanted].argsort()]
+        ranks = [np.count_nonzero(distances < own) for own in distances[wanted]]
+    else:
+        order = distances.argsort()
+        ranks = np.flatnonzero(is_wanted[order])
+        wanted = order[ranks]
+    cuts = np.searchsorted(ranks, edges).tolist()
+    for edge, start, end in zip(edges, cuts, cuts[1:]):
+        if start < end:
+            yield wanted[start:end], np.partition(distances, edge)[edge] if order is None else distances[order[edge]]

@@ -10,7 +10,10 @@ shards' best are merged.
 """
 
 import math
+import sys
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +26,11 @@ from casewatch.llm.kdtree import KdTree
 from casewatch.session import materialize
 
 _FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
+_QUERIES_PER_GROUP = 32
+# Fetching more than this share of a shard row by row costs more than a query's part of a matrix product.
+_WIDE_SHELL = 1 / 8
+
+_Best = tuple[np.ndarray, np.ndarray, int]
 
 
 @dataclass(frozen=True)
@@ -83,10 +91,9 @@ def nearest_neighbours(
             return _FOUND.empty_table()
         shard, length = shard.sort_by("id"), shard["length"][0].as_py()
         index = ShardIndex(shard["id"].to_numpy(), as_matrix(shard["vector"], length), search)
-        found = []
-        for query_id, query in zip(block["id"].to_numpy(), as_matrix(block["vector"], length)):
-            ids, scores, _ = index.best(query, k, query_id if exclude_own else None)
-            found.append((np.full(len(ids), query_id), ids, scores))
+        query_ids = block["id"].to_numpy()
+        best = index.best_of_each(as_matrix(block["vector"], length), k, query_ids if exclude_own else None)
+        found = [(np.full(len(ids), query_id), ids, scores) for query_id, (ids, scores, _) in zip(query_ids, best)]
         return pa.table([np.concatenate(parts) for parts in zip(*found)], _FOUND)
 
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
@@ -100,7 +107,7 @@ def nearest_neighbours(
 
 
 class ShardIndex:
-    """The vectors of one shard, with a kd-tree of their projections."""
+    """The vectors of one shard, each under an id of its own, with a kd-tree of their projections."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, search: Search):
         self._ids, self._vectors = ids, vectors
@@ -111,14 +118,52 @@ class ShardIndex:
         self._tree = KdTree(np.einsum("nd,dm->nm", on_sphere, self._projection))
         self._threshold = chi_square_quantile(search.confidence, search.projections)
 
-    def best(self, query: np.ndarray, k: int, excluded: int | None = None) -> tuple[np.ndarray, np.ndarray, int]:
-        """The ids and scores of the best found, and how many vectors were verified."""
+    def best_of_each(self, queries: np.ndarray, k: int, excluded: Sequence[int] | None = None) -> Iterator[_Best]:
+        """What `best` finds for each query. Groups of queries share the multiplying that wide walks need."""
+        # A group's products take no more memory than the vectors do.
+        size = min(_QUERIES_PER_GROUP, queries.shape[1])
+        for start in range(0, len(queries), size):
+            group = _QueryGroup(queries[start : start + size], self._vectors)
+            for number, query in enumerate(group.queries):
+                own = None if excluded is None else excluded[start + number]
+                yield self.best(query, k, own, partial(group.estimates, number))
+
+    def best(
+        self,
+        query: np.ndarray,
+        k: int,
+        excluded: int | None = None,
+        estimate: Callable[[np.ndarray], np.ndarray] | None = None,
+    ) -> _Best:
+        """The ids and scores of the best found, and how many vectors were verified.
+
+        `estimate` gives the scores of rows up to rounding. It changes neither where the walk stops nor what it finds,
+        but in a wide shell it spares sorting and verifying the vectors that cannot be among the best.
+        """
         norm = _norms(query[None, :])[0]
-        rows, scores, verified = np.empty(0, np.int64), np.empty(0), 0
-        for candidates, projected in self._tree.nearest_first(query / norm @ self._projection[:-1]):
-            worst = scores[-1] if len(scores) == k else -np.inf
+        rows, scores, worst, verified = np.empty(0, np.int64), np.empty(0), -np.inf, 0
+        # Two orders of summing a score differ by less than this. It is infinite if a score might overflow.
+        error = 2 * float(norm) * float(self._scale) * len(query) * sys.float_info.epsilon + sys.float_info.min
+
+        def reach(score: float) -> float:
+            """How far the walk goes while this is its k-th best score."""
             # The small margin keeps rounding from ending the walk among copies of the query.
-            if projected > self._threshold * (2 - 2 * (worst / norm / self._scale) + 1e-12):
+            return self._threshold * (2 - 2 * (score / norm / self._scale) + 1e-12)
+
+        def sieve(shell: np.ndarray, projected: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            if len(shell) <= _WIDE_SHELL * len(self._ids):
+                return np.zeros(len(shell), bool), np.ones(len(shell), bool)
+            estimates = estimate(shell)
+            # Not even the best of this shell could stop the walk before these, so their order does not matter.
+            is_met = projected <= reach(_kth_largest(np.append(scores, estimates), k) + error)
+            # One of those that are met may be the excluded vector.
+            to_beat = max(worst, _kth_largest(estimates.compress(is_met), k + 1) - error)
+            may_count = estimates >= to_beat - error
+            return may_count & is_met, may_count & ~is_met
+
+        target = query / norm @ self._projection[:-1]
+        for candidates, projected in self._tree.nearest_first(target, sieve if estimate and error < np.inf else None):
+            if projected > reach(worst):
                 break
             verified += len(candidates)
             exact = np.einsum("nd,d->n", self._vectors.take(candidates, axis=0), query)
@@ -128,10 +173,23 @@ class ShardIndex:
                 rows, scores = np.append(rows, candidates[better]), np.append(scores, exact[better])
                 order = np.lexsort((self._ids[rows], -scores))[:k]
                 rows, scores = rows[order], scores[order]
+                worst = scores[-1] if len(scores) == k else -np.inf
         # Summed from left to right, a score is the same on every machine.
         return self._ids[rows], np.cumsum(self._vectors[rows] * query, axis=1)[:, -1], verified
 
 
+class _QueryGroup:
+    """Queries that are multiplied with a shard in one pass, once the first of them asks for it."""
+
+    def __init__(self, queries: np.ndarray, vectors: np.ndarray):
+        self.queries, self._vectors, self._products = queries, vectors, None
+
+    def estimates(self, number: int, rows: np.ndarray) -> np.ndarray:
+        if self._products is None:
+            self._products = self.queries @ self._vectors.T
+        return self._products[number].take(rows)
+
+
 def chi_square_quantile(probability: float, degrees: int) -> float:
     """By bisection, with the distribution function as a series of the incomplete gamma function."""
 
@@ -146,6 +204,15 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
     return high
 
 
+def _kth_largest(values: np.ndarray, k: int) -> float:
+    """Minus infinity if there are fewer than `k` values."""
+    if len(values) < k:
+        return -np.inf
+    # The least of k parts' maxima rules out most values before the costlier selection.
+    floor = values[: len(values) // k * k].reshape(k, -1).max(axis=1).min()
+    return np.partition(values[values >= floor], -k)[-k]
+
+
 def _norms(vectors: np.ndarray) -> np.ndarray:
     """Lengths that neither overflow nor vanish for extreme components."""
     largest = np.abs(vectors).max(axis=1)

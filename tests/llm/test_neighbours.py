@@ -27,6 +27,11 @@ def recall(found, vectors: dict, query_ids, k):
     return hits / k / len(query_ids)
 
 
+def unit_vectors(count, length):
+    vectors = np.random.default_rng(3).standard_normal((count, length))
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 @pytest.mark.parametrize("count", [1, 2, 128, 129, 3_000])
 def test_the_tree_yields_every_point_once_in_order_of_distance(count):
     points = np.random.default_rng(count).standard_normal((count, 3)).round(1)
@@ -36,6 +41,15 @@ def test_the_tree_yields_every_point_once_in_order_of_distance(count):
     assert (np.diff(((points[order] - target) ** 2).sum(axis=1)) > -1e-12).all()
 
 
+@pytest.mark.parametrize("spacing", [1_000, 7], ids=["few wanted", "many wanted"])
+@pytest.mark.parametrize("decimals", [12, 0], ids=["distinct points", "copies"])
+def test_a_sieve_leaves_the_wanted_points_in_their_batches(spacing, decimals):
+    tree, target = KdTree(np.random.default_rng(2).standard_normal((5_000, 6)).round(decimals)), np.full(6, 0.3)
+    whole = [(batch[batch % spacing == 0].tolist(), least) for batch, least in tree.nearest_first(target)]
+    sifted = tree.nearest_first(target, lambda points, _: (points < 0, points % spacing == 0))
+    assert [(batch.tolist(), least) for batch, least in sifted] == [(batch, least) for batch, least in whole if batch]
+
+
 def test_quantiles_match_the_printed_tables():
     assert [round(chi_square_quantile(0.95, degrees), 3) for degrees in (1, 6, 12)] == [3.841, 12.592, 21.026]
 
@@ -49,6 +63,37 @@ def test_the_stopping_test_spares_most_of_clustered_data():
     assert verified < 250
 
 
+def test_a_walk_through_most_of_a_shard_verifies_few_vectors():
+    ids, vectors = np.arange(10_000), unit_vectors(10_000, 48)
+    index = ShardIndex(ids, vectors, Search())
+    assert np.mean([index.best(vectors[own], 10, own)[2] for own in ids[:40]]) > 4_000
+    assert np.mean([verified for *_, verified in index.best_of_each(vectors[:40], 10, ids[:40])]) < 400
+
+
+@pytest.mark.parametrize("k", [1, 10, 5_000])
+@pytest.mark.parametrize(
+    "alter",
+    [
+        pytest.param(lambda rows: rows, id="even"),
+        pytest.param(lambda rows: rows[np.arange(len(rows)) // 3], id="each thrice"),
+        pytest.param(lambda rows: np.where(np.arange(len(rows))[:, None] % 4, rows, rows[0]), id="one very common"),
+        pytest.param(lambda rows: rows[0] + 1e-15 * rows, id="apart by rounding"),
+        pytest.param(np.sign, id="tied scores"),
+        pytest.param(lambda rows: rows * np.geomspace(1e-3, 1e3, len(rows))[:, None], id="unequal norms"),
+        pytest.param(lambda rows: rows * 1e-161, id="scores vanish"),
+        pytest.param(lambda rows: rows * 2e154, id="scores overflow"),
+    ],
+)
+def test_estimates_change_neither_what_a_walk_finds_nor_what_it_misses(alter, k):
+    ids, vectors = np.arange(3_000), alter(unit_vectors(3_000, 24))
+    # At this confidence most walks stop short of some true neighbour.
+    index = ShardIndex(ids, vectors, Search(confidence=0.5))
+    with np.errstate(over="ignore", invalid="ignore"):
+        together = index.best_of_each(vectors[:50], k, ids[:50])
+        for own, found in zip(ids[:50], together, strict=True):
+            np.testing.assert_equal(found[:2], index.best(vectors[own], k, own)[:2])
+
+
 def test_recall_holds_over_shards_and_blocks_with_unequal_norms(spark):
     draw = np.random.default_rng(1)
     vectors = dict(enumerate(draw.standard_normal((1_500, 24)) * draw.lognormal(0, 0.5, (1_500, 1))))

embedding_neighbours: keep float vectors as floats until the search

Symptom: The search shuffled 79 MB for 21 MB of embeddings, and that grows with blocks of queries times vectors.
Evidence: 61 MB came from the stage that copies each shard to every block. Float vectors were widened to doubles before they were checkpointed and copied.
Fix: Float vectors stay floats through the checkpoint and the shuffle, and are widened without loss in the task that searches them. Other types are cast to doubles as before, and the scores are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 209 -> 147 s, shuffle 0.15 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 7978 -> 2753 s, shuffle 10.86 -> 7.58 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 127 -> 40 s, peak JVM execution memory of a task 395 -> 261 MB; with hot keys, at 0.6 GB of input CPU 159 -> 122 s, shuffle 0.12 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -89,10 +89,9 @@ def nearest_neighbours(
     def search_tile(block: pa.Table, shard: pa.Table) -> pa.Table:
         if not (len(block) and len(shard)):
             return _FOUND.empty_table()
-        shard, length = shard.sort_by("id"), shard["length"][0].as_py()
-        index = ShardIndex(shard["id"].to_numpy(), as_matrix(shard["vector"], length), search)
-        query_ids = block["id"].to_numpy()
-        best = index.best_of_each(as_matrix(block["vector"], length), k, query_ids if exclude_own else None)
+        index = ShardIndex(*_ids_and_vectors(shard.sort_by("id")), search)
+        query_ids, query_vectors = _ids_and_vectors(block)
+        best = index.best_of_each(query_vectors, k, query_ids if exclude_own else None)
         found = [(np.full(len(ids), query_id), ids, scores) for query_id, (ids, scores, _) in zip(query_ids, best)]
         return pa.table([np.concatenate(parts) for parts in zip(*found)], _FOUND)
 
@@ -219,11 +218,17 @@ def _norms(vectors: np.ndarray) -> np.ndarray:
     return largest * np.linalg.norm(vectors / largest[:, None], axis=1)
 
 
+def _ids_and_vectors(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return rows["id"].to_numpy(), as_matrix(rows["vector"], rows["length"][0].as_py()).astype(np.float64, copy=False)
+
+
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
+    given = rows.select(column(id_column).cast("long").alias("id"), column(vector_column).alias("vector"))
     is_finite = F.forall("vector", lambda value: F.coalesce(F.abs(value.cast("double")) < math.inf, F.lit(False)))
+    # Floats widen without loss, so they are stored and shuffled at half the size and widened where they are searched.
+    carried_type = "array<float>" if dict(given.dtypes)["vector"] == "array<float>" else "array<double>"
     return (
-        rows.select(column(id_column).cast("long").alias("id"), column(vector_column).alias("vector"))
-        .where(F.col("id").isNotNull() & is_finite & F.exists("vector", lambda value: value != 0))
+        given.where(F.col("id").isNotNull() & is_finite & F.exists("vector", lambda value: value != 0))
         .groupBy("id")
-        .agg(F.min("vector").cast("array<double>").alias("vector"))
+        .agg(F.min("vector").cast(carried_type).alias("vector"))
     )

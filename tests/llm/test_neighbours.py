@@ -8,6 +8,7 @@ from casewatch.llm.neighbours import Search, ShardIndex, chi_square_quantile, ne
 from casewatch.llm.queries import embedding_neighbours
 from casewatch.llm.tables import read_table
 from tests.llm.corpus import with_clashing_columns
+from tests.metrics import bytes_shuffled
 
 VECTORS = "vec_id long, embedding array<double>"
 
@@ -124,3 +125,22 @@ def test_odd_rows_take_no_part(spark):
     assert sorted(map(tuple, found)) == [(1, 1, 3, 1e-200), (1, 2, 2, -2.0)]
     assert nearest_neighbours(table, table.limit(0), 5).collect() == []
     assert nearest_neighbours(table.limit(0), table, 5).collect() == []
+
+
+def test_floats_are_shuffled_as_floats_and_scored_as_doubles(spark):
+    vectors = unit_vectors(1_000, 64).tolist()
+    unusable = [None, [], [0.0] * 64, [None, *vectors[0][1:]], [math.nan] * 64, [math.inf] * 64]
+    rows = [*enumerate(vectors), (0, vectors[1]), (None, vectors[2]), *enumerate(unusable, -6)]
+    floats = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    doubles = floats.selectExpr("vec_id", "CAST(embedding AS array<double>)")
+
+    def search(table):
+        found, queries = [], table.where("vec_id < 8")
+        moved = bytes_shuffled(
+            spark, lambda: found.extend(nearest_neighbours(queries, table, 5, Search(block_rows=2)).collect())
+        )
+        return sorted(found), moved
+
+    (of_floats, float_bytes), (of_doubles, double_bytes) = search(floats), search(doubles)
+    assert of_floats == of_doubles and len(of_floats) == 8 * 5
+    assert float_bytes < 0.8 * double_bytes

@@ -18,6 +18,11 @@ def rows_moved(spark: SparkSession, action: Callable[[], object]) -> int:
     return _total(spark, action, lambda stage: stage.shuffleWriteRecords() + stage.outputRecords())
 
 
+def bytes_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The bytes that all tasks of the action wrote to shuffles."""
+    return _total(spark, action, lambda stage: stage.shuffleWriteBytes())
+
+
 def _total(spark: SparkSession, action: Callable[[], object], figure: Callable[[JavaObject], int]) -> int:
     context = spark.sparkContext._jsc.sc()
     first_job = context.dagScheduler().numTotalJobs()

@@ -126,7 +126,9 @@ def _compare_spread(both: DataFrame, key: str, names: list[str], stage: Callable
         .groupBy("record")
         .agg(F.sort_array(F.collect_set("name")).alias("names"))
     )
-    remaining = look_up(rows.where(now), changed.join(columns, "record", "left"), "record")
+    # Once stored, these few records are known to be small, so joining them neither samples nor shuffles the rows.
+    described = stage(changed.join(columns, "record", "left"))
+    remaining = look_up(rows.where(now), described, "record")
     return stack(remaining, changed.where(F.col("operation") == "delete")).select(
         "record_key", "operation", F.coalesce("names", F.array()).alias("changed_columns"), *names
     )

@@ -73,7 +73,10 @@ def _write_changes(before: DataFrame, after: DataFrame, key: str, folder: str) -
     with staging(before.sparkSession) as stage:
         changes = _compare_gathered(both.where(~is_hot), key, names)
         if hot:
-            changes = stack(changes, _compare_spread(both.where(is_hot), key, names, stage))
+            # Parquet can test this plain form of `is_hot`, and so skips the pages that hold no hot key.
+            is_named = F.col(key).isin([value for value in hot if value is not None])
+            hot_rows = both.where(is_named | (F.col(key).isNull() & F.lit(None in hot)))
+            changes = stack(changes, _compare_spread(hot_rows, key, names, stage))
         files.marking_writer(changes).parquet(folder)
 
 

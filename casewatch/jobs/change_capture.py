@@ -21,6 +21,7 @@ from casewatch.sources.schemas import CASE_KEY, CASES, TASKS
 from casewatch.sources.tables import CaseTables, Source
 
 RECORD_KEYS = {CASES: CASE_KEY, TASKS: "task_id"}
+_RECORD_SCHEMA = "record_key string, operation string, changed_columns array<string>"
 # Rows take several times their stored size in memory, and a task should sort its share without spilling.
 _STORED_BYTES_PER_TASK = 16 * 2**20
 
@@ -42,7 +43,7 @@ def capture_changes(spark: SparkSession, output: files.Location, earlier: date,
         concurrently(spark, compare, RECORD_KEYS)
 
     def records(table: str) -> DataFrame:
-        written = spark.read.parquet(files.child(output, name, f"{table}.parquet"))
+        written = spark.read.schema(_RECORD_SCHEMA).parquet(files.child(output, name, f"{table}.parquet"))
         return written.select(F.lit(table).alias("table_name"), "record_key", "operation", "changed_columns")
 
     return stack(*map(records, RECORD_KEYS)).distinct()

@@ -23,6 +23,15 @@ def bytes_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
     return _total(spark, action, lambda stage: stage.shuffleWriteBytes())
 
 
+def stages_without_rows(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The stages of the action that ran tasks but read no rows, as those do that only look up a schema."""
+    return _total(
+        spark,
+        action,
+        lambda stage: stage.numCompleteTasks() > 0 and stage.inputRecords() + stage.shuffleReadRecords() == 0,
+    )
+
+
 def _total(spark: SparkSession, action: Callable[[], object], figure: Callable[[JavaObject], int]) -> int:
     context = spark.sparkContext._jsc.sc()
     first_job = context.dagScheduler().numTotalJobs()
